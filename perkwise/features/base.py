@@ -1,0 +1,138 @@
+"""The session-level base table: recent sessions of active users, with all their details.
+
+Every function takes the columns that its caller needs, and touches only the tables they are in.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from perkwise.functions.literals import literal, named
+from perkwise.functions.numbers import finite
+from perkwise.operators.lookups import lookup
+from perkwise.operators.ranking import first_per_key
+from perkwise.sources import schemas
+from perkwise.sources.warehouse import Warehouse
+
+IS_BOOKED = "(flight_booked OR hotel_booked)"
+
+
+def finite_numbers(frame: DataFrame) -> DataFrame:
+    """The frame with null in place of every NaN and infinite number."""
+    return frame.selectExpr(
+        *(f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in frame.dtypes)
+    )
+
+
+def recent(sessions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows that have a user and start after the warehouse's cut-off."""
+    return sessions.where(f"user_id IS NOT NULL AND session_start > {literal(warehouse.cutoff)}")
+
+
+def one_per_session(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Collapse exact copies to one row per session_id, counting them in `copies`."""
+    # Grouping by every kept column, not only by the id, lets later filters reach the scan.
+    kept = [name for name in rows.columns if name in columns or name == "session_id"]
+    return finite_numbers(rows.groupBy(*kept).agg(F.expr("count(*) AS copies")))
+
+
+def recent_sessions(warehouse: Warehouse, columns: Collection[str]) -> DataFrame:
+    """Each recent session once, with the `copies` that count toward its user's activity."""
+    stored = recent(warehouse.table("sessions"), warehouse)
+    sessions = one_per_session(stored, {"user_id", *columns})
+    if warehouse.deliveries is not None:
+        replaced = warehouse.deliveries.select("session_id")
+        kept = sessions.drop("copies").join(replaced, "session_id", "left_anti")
+        fed = finite_numbers(recent(warehouse.deliveries, warehouse).select(*kept.columns))
+        sessions = kept.unionByName(fed).selectExpr("*", "1L AS copies")
+    if warehouse.user_ids is not None:
+        users, keys = [warehouse.user_ids], session_keys(warehouse)
+        sessions = lookup(sessions, "user_id", users, "session_id", "left_semi", keys)
+    return sessions
+
+
+def session_keys(warehouse: Warehouse) -> DataFrame:
+    """The user and trip of every recent row: a plain scan that shows which keys are hot."""
+    rows = warehouse.table("sessions")
+    if warehouse.deliveries is not None:
+        rows = rows.unionByName(warehouse.deliveries.select(*rows.columns))
+    return recent(rows, warehouse).select("user_id", "trip_id")
+
+
+def active_user_ids(warehouse: Warehouse) -> DataFrame:
+    """The user_id and the number of recent session_rows of each active user."""
+    if warehouse.deliveries is None and warehouse.user_ids is None:
+        rows = session_keys(warehouse).selectExpr("user_id", "1L AS copies")
+    else:
+        rows = recent_sessions(warehouse, [])
+    counted = rows.groupBy("user_id").agg(F.sum("copies").alias("session_rows"))
+    return counted.where(f"session_rows >= {warehouse.min_sessions}")
+
+
+def trip_details(warehouse: Warehouse, columns: Collection[str]) -> list[DataFrame]:
+    """One flight and one hotel per trip, as far as `columns` asks for them.
+
+    Choosing before the join keeps group trips from multiplying flights by hotels.
+    """
+    details = []
+    if wanted := [name for name in schemas.FLIGHT_DETAILS if name in columns]:
+        details.append(_latest_booking(warehouse.table("flights"), "departure_time", wanted))
+    if wanted := [name for name in schemas.HOTEL_DETAILS if name in columns]:
+        hotels = warehouse.table("hotels")
+        hotels = hotels.withColumnRenamed(schemas.STORED_NIGHTLY_PRICE, schemas.NIGHTLY_PRICE)
+        details.append(_latest_booking(hotels, "check_in_time", wanted))
+    return details
+
+
+def user_details(warehouse: Warehouse, columns: Collection[str]) -> list[DataFrame]:
+    """The account columns among `columns`, if there are any."""
+    wanted = [name for name in schemas.USER_DETAILS if name in columns]
+    return [finite_numbers(warehouse.table("users").select("user_id", *wanted))] if wanted else []
+
+
+def with_tracking(sessions: DataFrame, warehouse: Warehouse, columns: Collection[str]) -> DataFrame:
+    """Add the optional tracking columns among `columns`; null for an untracked session."""
+    wanted = [name for name in schemas.TRACKING_DETAILS if name in columns]
+    if not wanted:
+        return sessions
+    tracked = one_per_session(warehouse.table("session_extras"), wanted).drop("copies")
+    return sessions.join(tracked, "session_id", "left")
+
+
+def with_trips(sessions: DataFrame, warehouse: Warehouse, columns: Collection[str]) -> DataFrame:
+    """Add the flight and hotel columns among `columns`; null for a session without them."""
+    details = trip_details(warehouse, columns)
+    if not details:
+        return sessions
+    return lookup(sessions, "trip_id", details, "session_id", key_source=session_keys(warehouse))
+
+
+def base_table(warehouse: Warehouse, columns: Sequence[str] = tuple(schemas.BASE)) -> DataFrame:
+    """The given columns for each recent session of an active user."""
+    sessions = with_tracking(
+        recent_sessions(warehouse, with_join_keys(columns)), warehouse, columns
+    )
+    users = [active_user_ids(warehouse), *user_details(warehouse, columns)]
+    sessions = lookup(sessions, "user_id", users, "session_id", key_source=session_keys(warehouse))
+    sessions = with_trips(sessions.where("session_rows IS NOT NULL"), warehouse, columns)
+    return sessions.selectExpr(*columns)
+
+
+def with_join_keys(columns: Collection[str]) -> set[str]:
+    """`columns`, and trip_id if any of them belongs to a flight or hotel."""
+    of_trips = {*schemas.FLIGHT_DETAILS, *schemas.HOTEL_DETAILS}.intersection(columns)
+    return {*columns, "trip_id"} if of_trips else set(columns)
+
+
+def _latest_booking(bookings: DataFrame, time: str, wanted: Sequence[str]) -> DataFrame:
+    """Per trip, the row with the latest `time`. Null beats all; ties go by the other columns."""
+    details = bookings.columns[1:]
+    # Columns after the last wanted one only decide between rows that look the same to the caller.
+    deciding = max((details.index(name) + 1 for name in wanted if name != time), default=0)
+    order = [time, *(name for name in details[:deciding] if name != time)]
+    candidates = finite_numbers(bookings.selectExpr("trip_id", *order))
+    latest = first_per_key(candidates, ["trip_id"], [f"{name} DESC NULLS FIRST" for name in order])
+    return latest.selectExpr("trip_id", *wanted)

@@ -1,0 +1,27 @@
+"""Python values and named definitions as Spark SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(value: str | float | date | datetime | None) -> str:
+    """The SQL text of a value. Numbers become doubles without losing a digit."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    return f"double('{float(value)!r}')"
+
+
+def named(definitions: Mapping[str, str]) -> list[Column]:
+    """One column per entry of a map from column name to SQL expression."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in definitions.items()]

@@ -1,0 +1,91 @@
+"""Joins from many rows to one row per key, safe against hot and null keys."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from perkwise.sources.sinks import small_frame
+
+# About this much of the key column is counted to tell which keys are hot.
+PROBED_KEY_BYTES = 16 * 2**20
+
+
+def lookup(
+    facts: DataFrame,
+    key: str,
+    dimensions: Sequence[DataFrame],
+    spread_by: str,
+    how: str = "left",
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """Join `facts` to `dimensions` that have at most one row per `key`.
+
+    A dimension within the session's broadcast limit is broadcast. The others share one shuffle
+    of the facts, which rows with a null key skip, and in which each hot key is cut into slices.
+
+    Args:
+        spread_by: a column of `facts` that differs between the rows of one key.
+        how: `left`, `inner` or `left_semi`.
+        key_source: a frame with about the same key frequencies that is cheaper to scan.
+    """
+    large = []
+    for dimension in dimensions:
+        if fits_broadcast(dimension):
+            facts = facts.join(F.broadcast(dimension), key, how)
+        else:
+            large.append(dimension)
+    if not large:
+        return facts
+
+    slices = hot_key_slices(facts if key_source is None else key_source, key)
+    keyed, keys = facts.where(f"{key} IS NOT NULL"), [key]
+    if slices is not None:
+        keys.append("_slice")
+        keyed = _sliced(keyed, slices, key, f"int(pmod(xxhash64({spread_by}), _slices))")
+        large = [_sliced(side, slices, key, "explode(sequence(0, _slices - 1))") for side in large]
+    for dimension in large:
+        keyed = keyed.join(dimension, keys, how)
+    keyed = keyed.drop("_slice")
+    if how != "left":
+        return keyed
+    return keyed.unionByName(facts.where(f"{key} IS NULL"), allowMissingColumns=True)
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
+def hot_key_slices(facts: DataFrame, key: str) -> DataFrame | None:
+    """The keys too frequent for one task, with the number of `_slices` each needs, if any.
+
+    A slice is a quarter of an even shuffle partition, so there are fewer than four hot keys per
+    partition. Frequencies are estimated; they steer only where rows go, never which are kept.
+    """
+    spark = facts.sparkSession
+    all_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = facts.select(key).where(f"{key} IS NOT NULL")
+    share = min(1.0, max(PROBED_KEY_BYTES / max(_estimated_bytes(keys), 1), 1e-4))
+    counts = keys.sample(share, seed=0).rollup(key).count()
+    leaders = dict(counts.orderBy(F.desc("count")).limit(all_slices + 1).collect())
+    slice_rows = leaders.pop(None, 0) / all_slices
+    hot = [
+        (value, math.ceil(rows / slice_rows))
+        for value, rows in leaders.items()
+        if rows > max(slice_rows, 1)
+    ]
+    return small_frame(spark, hot, f"{key} {keys.dtypes[0][1]}, _slices int") if hot else None
+
+
+def _sliced(frame: DataFrame, slices: DataFrame, key: str, slice_number: str) -> DataFrame:
+    counted = frame.join(F.broadcast(slices), key, "left").fillna({"_slices": 1})
+    return counted.selectExpr("*", f"{slice_number} AS _slice").drop("_slices")
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
