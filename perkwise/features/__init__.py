@@ -1,5 +1,5 @@
 """From sessions to users: the base table, the per-user feature tables and the personas.
 
-Each feature builder takes a `Warehouse`, for its active users, or any session-level DataFrame
-with a user_id, for all the users in it.
+Each feature builder takes a `Cohort`, for its active users, or any session-level DataFrame with
+a user_id, for all the users in it.
 """

@@ -5,21 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from perkwise.features import travel
-from perkwise.features.profile import REVENUE_INPUTS
-from perkwise.features.totals import Figures, Sessions, latest, user_totals
-from perkwise.functions.literals import literal, named
-from perkwise.functions.numbers import ratio
+from perkwise.features import profile, travel
+from perkwise.features.totals import Features, Sessions, UserTotals
+from perkwise.functions.columns import Expression, nth_name
+from perkwise.functions.numbers import or_zero
 from perkwise.operators.quantiles import exact_quantiles
 from perkwise.workspace import materialize
 
-INPUTS = (
-    "trip_id", "page_clicks", "cancellation", "hotel_booked", "flight_discount", "hotel_discount",
-    "has_children", "checked_bags", *REVENUE_INPUTS,
-)
-
 ASSIGNMENT = {"user_id": "bigint", "priority": "int", "persona": "string", "perk": "string"}
 
 Thresholds = Mapping[str, float | None]
@@ -33,95 +28,102 @@ class Levels(NamedTuple):
 
 
 class Persona(NamedTuple):
-    """A segment, its perk, and its condition on the measures, with thresholds in braces."""
+    """A segment, its perk, and its condition on the measures and their thresholds."""
 
     name: str
     perk: str
     condition: str
 
 
+DEFAULT_LEVELS = Levels()
+
 # The personas and their perks, by priority from 1. A comparison with null fails.
 PERSONAS = (
     Persona(
         "Jetsetter",
         "1 Free Hotel Night with Flight",
-        "revenue > {high_revenue} AND clicks > {typical_clicks}",
+        "revenue > high_revenue AND clicks > typical_clicks",
     ),
-    Persona("Flexer", "No Cancellation Fees", "cancel_share > {high_cancel_share}"),
-    Persona("Lounger", "Free Hotel Meal", "nights > {high_nights} AND hotels >= {typical_hotels}"),
-    Persona("Packmaster", "Free Checked Bag", "has_children OR bags > {high_bags}"),
-    Persona("Bargainer", "Exclusive Special Discounts", "discount_usage > {high_discount_usage}"),
+    Persona("Flexer", "No Cancellation Fees", "cancel_share > high_cancel_share"),
+    Persona("Lounger", "Free Hotel Meal", "nights > high_nights AND hotels >= typical_hotels"),
+    Persona("Packmaster", "Free Checked Bag", "is_parent OR bags > high_bags"),
+    Persona("Bargainer", "Exclusive Special Discounts", "discount_usage > high_discount_usage"),
     Persona("Default", "10% Discount", "true"),
 )
 
 # The thresholds that the conditions use, as level and measure.
 _THRESHOLDS = (
-    ("high", "revenue"), ("typical", "clicks"), ("high", "cancel_share"), ("high", "nights"),
-    ("typical", "hotels"), ("high", "bags"), ("high", "discount_usage"),
+    ("high", "revenue"),
+    ("typical", "clicks"),
+    ("high", "cancel_share"),
+    ("high", "nights"),
+    ("typical", "hotels"),
+    ("high", "bags"),
+    ("high", "discount_usage"),
 )
-MEASURES = ("has_children", *(measure for _, measure in _THRESHOLDS))
-
-
-def measured_totals(sessions: Sessions, more_inputs: tuple[str, ...] = ()) -> DataFrame:
-    """Per-user totals, also of `more_inputs`, with the measures that the rules look at."""
-    totals = user_totals(sessions, {*INPUTS, *more_inputs}, "trip_id")
-    figures = Figures(totals)
-    measures = {
-        "revenue": figures.revenue(),
-        "clicks": figures.mean("page_clicks"),
-        "cancel_share": f"coalesce({ratio(figures.sum('cancellation'), 'distinct_trip_id')}, 0)",
-        "nights": figures.mean("nights"),
-        "hotels": figures.sum("hotel_booked"),
-        "bags": figures.mean("checked_bags"),
-        "discount_usage": figures.discount_usage(),
+
+
+def measures(totals: UserTotals) -> Features:
+    """What the rules look at."""
+    cancel_share = F.try_divide(totals.sum("cancellation"), totals.distinct("trip_id"))
+    return {
+        "revenue": profile.revenue(totals),
+        "clicks": totals.mean("page_clicks"),
+        "cancel_share": or_zero(cancel_share),
+        "nights": totals.mean("nights"),
+        "hotels": totals.sum("hotel_booked"),
+        "is_parent": totals.account("has_children"),
+        "bags": totals.mean("checked_bags"),
+        "discount_usage": profile.discount_usage(totals),
     }
-    return totals.where("user_id IS NOT NULL").select("*", *named(measures))
 
 
 def user_measures(sessions: Sessions) -> DataFrame:
-    """Per user, only the measures that the rules look at."""
-    return measured_totals(sessions).selectExpr("user_id", *MEASURES)
+    """The measures of each user."""
+    totals = UserTotals(sessions)
+    return totals.select(measures(totals))
 
 
-def fit_thresholds(measures: DataFrame, levels: Levels = Levels()) -> Thresholds:
+def fit_thresholds(users: DataFrame, levels: Levels = DEFAULT_LEVELS) -> Thresholds:
     """The exact quantile behind each threshold, over the users who have that measure."""
     wanted = {
         f"{level}_{measure}": (measure, getattr(levels, level)) for level, measure in _THRESHOLDS
     }
-    quantiles = exact_quantiles(measures, wanted.values())
+    quantiles = exact_quantiles(users, wanted.values())
     return {name: quantiles[quantile] for name, quantile in wanted.items()}
 
 
-def assign(measures: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Add each user's priority, persona and perk under the given thresholds."""
-    values = {name: literal(value) for name, value in thresholds.items()}
-    cases = " ".join(
-        f"WHEN {persona.condition.format(**values)} THEN {priority}"
-        for priority, persona in enumerate(PERSONAS, start=1)
-    )
-    return measures.selectExpr("*", f"CASE {cases} END AS priority").selectExpr(
-        "*", f"{persona_name('priority')} AS persona", f"{perk_name('priority')} AS perk"
+def assign(users: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Add each measured user's priority, persona and perk under the given thresholds."""
+    constants = {name: F.lit(value).cast("double") for name, value in thresholds.items()}
+    matches = (F.when(F.expr(rule.condition), at) for at, rule in enumerate(PERSONAS, start=1))
+    return (
+        users.withColumns(constants)
+        .withColumn("priority", F.coalesce(*matches))
+        .withColumns({"persona": persona_name("priority"), "perk": perk_name("priority")})
+        .drop(*constants)
     )
 
 
-def segment(measures: DataFrame, levels: Levels = Levels()) -> DataFrame:
-    """Add each user's priority, persona and perk, under thresholds fitted to these users."""
-    measures = materialize(measures)
-    return assign(measures, fit_thresholds(measures, levels))
+def segment(users: DataFrame, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
+    """`assign` under thresholds fitted to these same users."""
+    users = materialize(users)
+    return assign(users, fit_thresholds(users, levels))
 
 
 def with_model_features(sessions: Sessions) -> DataFrame:
     """Each user's model features, priority, persona and perk, from one pass over the sessions."""
-    users = segment(measured_totals(sessions, travel.INPUTS))
-    horizon = latest(users, "last_check_out")
-    return travel.model_features_from(users, horizon, keep=("priority", "persona", "perk"))
+    totals = UserTotals(sessions)
+    measured = measures(totals)
+    users = segment(totals.select({**travel.model_definitions(totals), **measured}))
+    return travel.with_recency(users, travel.horizon_of(users)).drop(*measured)
 
 
-def persona_name(priority: str) -> str:
-    """SQL for the persona with this priority."""
-    return f"elt({priority}, {', '.join(literal(persona.name) for persona in PERSONAS)})"
+def persona_name(priority: Expression) -> Column:
+    """The persona with this priority."""
+    return nth_name(priority, [persona.name for persona in PERSONAS])
 
 
-def perk_name(priority: str) -> str:
-    """SQL for the perk of the persona with this priority."""
-    return f"elt({priority}, {', '.join(literal(persona.perk) for persona in PERSONAS)})"
+def perk_name(priority: Expression) -> Column:
+    """The perk of the persona with this priority."""
+    return nth_name(priority, [persona.perk for persona in PERSONAS])

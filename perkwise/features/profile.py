@@ -1,31 +1,25 @@
-"""The wide marketing profile of each user, and the parts of it that stand on their own."""
+"""The wide marketing profile of each user, in parts that also stand on their own."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
-from datetime import datetime
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from perkwise.features.totals import ENGAGEMENT, Figures, Sessions, latest, user_totals
-from perkwise.functions.literals import literal, named
-from perkwise.functions.numbers import band, flag, ratio
+from perkwise.features.totals import Features, Sessions, UserTotals
+from perkwise.functions.numbers import band, flag
 from perkwise.functions.timing import DAYS_PER_YEAR, days_between
-from perkwise.operators.quantiles import approximate_quantiles, exact_quantiles
-from perkwise.sources import schemas
-from perkwise.sources.warehouse import Warehouse
-from perkwise.workspace import materialize
-
-REVENUE_INPUTS = ("base_fare_usd", schemas.NIGHTLY_PRICE, "nights", "rooms")
-CHANNEL_INPUTS = (
-    "device", "is_logged_in", "is_mobile", "email_opens", "email_clicks", "page_views",
+from perkwise.sources.schemas import NIGHTLY_PRICE
+
+# The session columns that the profile counts, averages or ranks, as far as they are present.
+BOOKING_FLAGS = ("flight_booked", "hotel_booked", "flight_discount", "hotel_discount")
+TRACKING_FLAGS = ("is_logged_in", "is_mobile")
+AMOUNTS = (
+    "session_duration_min", "flight_discount_amount", "hotel_discount_amount", "flight_fare_usd",
+    NIGHTLY_PRICE, "hotel_total_spend_usd", "nights", "rooms", "base_fare_usd",
 )
-INPUTS = (
-    *(name for name in schemas.SESSIONS if name != "page_clicks"),
-    *REVENUE_INPUTS, "birthdate", "destination",
-)
-
-# Columns that may name the channel of a session, the preferred one first.
+ENGAGEMENT = ("email_opens", "email_clicks", "page_views", "clicks", "events_count")
 CHANNELS = ("device", "device_type", "os", "browser", "source", "utm_source")
 
 # Right-open age bands. Marketing's established labels are one year off these bounds.
@@ -36,124 +30,130 @@ HIGH_VALUE_LEVEL = 0.9
 FREQUENT_LEVEL = 0.75
 
 
-def profile_features(sessions: Sessions, inputs: Collection[str] = INPUTS) -> DataFrame:
+def profile_features(sessions: Sessions) -> DataFrame:
     """One wide row per user. Features whose input columns are absent are left out."""
-    totals = materialize(_profile_totals(sessions, inputs))
-    figures, data_end = Figures(totals), latest(totals, "last_session_end")
-    totals = totals.where("user_id IS NOT NULL")
+    totals = UserTotals(sessions)
     value = value_flags(totals)
-    bookings = f"{figures.sum('flight_booked')} + {figures.sum('hotel_booked')}"
-
-    features = {"sessions_count": "sessions_count", **_sums_and_means(figures)}
-    features |= {"booking_count": bookings, "booking_rate": ratio(bookings, "sessions_count")}
-    if figures.has("flight_discount") or figures.has("hotel_discount"):
-        features["discount_usage_rate"] = figures.discount_usage()
-    features["total_revenue_usd"] = value["total_revenue_usd"]
-    if figures.has("top_destination"):
-        features["unique_destinations_count"] = "distinct_destination"
-        features["top_destination"] = "top_destination"
-    if figures.has("last_session"):
-        features |= cadence(data_end)
-    if not figures.has("last_session_end"):
-        features.pop("days_since_last_session", None)
-    elif figures.has("birth_day"):
-        features |= age_groups(data_end)
-    if figures.has("top_device"):
-        features["top_device"] = "top_device"
-    features["family_flag"] = flag(f"{figures.mean('rooms')} > 1 OR {figures.mean('nights')} > 4")
-    features |= {name: value[name] for name in ("high_value_flag", "frequent_flag")}
-    return totals.select("user_id", *named(features))
-
-
-def cadence(data_end: datetime | None) -> dict[str, str]:
-    """Definitions of how recently, as seen from `data_end`, and how regularly a user visits."""
-    span = days_between("first_session", "last_session")
+    features = {
+        "sessions_count": totals.session_count(),
+        **_sums(totals, BOOKING_FLAGS + TRACKING_FLAGS),
+        **_means_and_sums(totals, AMOUNTS),
+        **_sums(totals, ["cancellation"]),
+        **_means_and_sums(totals, ENGAGEMENT),
+        **_rates(totals),
+        "total_revenue_usd": value["total_revenue_usd"],
+        **destinations(totals),
+        **cadence(totals),
+        **age_groups(totals),
+        **_top_device(totals),
+        "family_flag": flag((totals.mean("rooms") > 1) | (totals.mean("nights") > 4)),
+        "high_value_flag": value["high_value_flag"],
+        "frequent_flag": value["frequent_flag"],
+    }
+    return totals.select(features)
+
+
+def revenue(totals: UserTotals) -> Column:
+    """Fares plus hotel nights; just the nightly prices, if the sessions hold nothing better."""
+    if totals.has("base_fare_usd") or totals.has("hotel_total_spend_usd"):
+        amount = totals.sum("base_fare_usd") + totals.sum("hotel_total_spend_usd")
+    else:
+        amount = totals.sum("flight_fare_usd") + totals.sum(NIGHTLY_PRICE)
+    # Equal amounts must compare equal to a threshold, whatever order they were added in.
+    return F.round(amount.cast("double"), 8)
+
+
+def discount_usage(totals: UserTotals) -> Column:
+    """Flight and hotel discounts offered per session."""
+    offers = totals.sum("flight_discount") + totals.sum("hotel_discount")
+    return F.try_divide(offers, totals.session_count())
+
+
+def destinations(totals: UserTotals) -> Features:
+    """How many places a user flies to, and which one most often."""
+    if not totals.has("destination"):
+        return {}
     return {
-        "first_session": "first_session",
-        "last_session": "last_session",
-        "days_since_last_session": days_between("last_session", literal(data_end)),
-        "active_span_days": span,
-        "avg_days_between_sessions": ratio(span, "sessions_count - 1"),
+        "unique_destinations_count": totals.distinct("destination"),
+        "top_destination": totals.most_frequent("destination"),
     }
 
 
-def age_groups(data_end: datetime | None) -> dict[str, str]:
-    """Definitions of a user's whole age at `data_end`, and of its band."""
-    last_day = f"unix_date(date({literal(data_end)}))"
-    age = f"int(({last_day} - birth_day) / {literal(DAYS_PER_YEAR)})"
+def cadence(totals: UserTotals) -> Features:
+    """How recently, as seen from the end of the data, and how regularly a user visits."""
+    if not totals.has("session_start"):
+        return {}
+    first, last = totals.min("session_start"), totals.max("session_start")
+    features = {"first_session": first, "last_session": last}
+    if totals.has("session_end"):
+        features["days_since_last_session"] = days_between(last, totals.latest("session_end"))
+    span = days_between(first, last)
+    gap = F.try_divide(span, totals.session_count() - 1)
+    return features | {"active_span_days": span, "avg_days_between_sessions": gap}
+
+
+def age_groups(totals: UserTotals) -> Features:
+    """A user's whole age at the end of the data, and its band."""
+    if not totals.has("birthdate", "session_end"):
+        return {}
+    last_day = F.unix_date(F.to_date(totals.latest("session_end")))
+    age = ((last_day - totals.birth_day()) / DAYS_PER_YEAR).cast("int")
     return {"age": age, "age_group": band(age, AGE_EDGES, AGE_LABELS)}
 
 
-def value_flags(totals: DataFrame, exact: bool = True) -> dict[str, str]:
-    """Measure the revenue and session quantiles of `totals`, and define the flags above them."""
-    revenue = Figures(totals).revenue()
-    measures = totals.selectExpr(f"{revenue} AS revenue", "sessions_count")
-    wanted = [("revenue", HIGH_VALUE_LEVEL), ("sessions_count", FREQUENT_LEVEL)]
-    quantiles = (exact_quantiles if exact else approximate_quantiles)(measures, wanted)
-    high_value, frequent = (f"double({literal(quantiles[each])})" for each in wanted)
+def value_flags(totals: UserTotals) -> Features:
+    """Whether a user's revenue and sessions lie above a quantile of all users."""
+    sessions, spent = totals.session_count(), revenue(totals)
+    high_value = totals.quantile(spent, HIGH_VALUE_LEVEL)
+    frequent = totals.quantile(sessions, FREQUENT_LEVEL)
     return {
-        "sessions_count": "sessions_count",
-        "total_revenue_usd": revenue,
+        "sessions_count": sessions,
+        "total_revenue_usd": spent,
         "revenue_p90": high_value,
         "sessions_p75": frequent,
-        "high_value_flag": flag(f"{revenue} > {high_value}"),
-        "frequent_flag": flag(f"sessions_count > {frequent}"),
+        "high_value_flag": flag(spent > high_value),
+        "frequent_flag": flag(sessions > frequent),
     }
 
 
-def channel_features(sessions: Sessions) -> DataFrame:
-    """Per user: logins, mobile visits, e-mail engagement and the device used most."""
-    totals = user_totals(sessions, CHANNEL_INPUTS, "device").where("user_id IS NOT NULL")
-    figures = Figures(totals)
-    features = _sums(figures, ["is_logged_in", "is_mobile"]) | _means_and_sums(figures, ENGAGEMENT)
-    return totals.select("user_id", *named(features), "top_device")
-
-
-def text_attributes(warehouse: Warehouse) -> DataFrame:
-    """What describes an active user in words: favourite destination, age group, gender and home."""
-    of_account = ["gender", "home_country", "home_city"]
-    inputs = ["destination", "birthdate", "session_end", *of_account]
-    totals = materialize(user_totals(warehouse, inputs, "destination"))
-    age_group = age_groups(latest(totals, "last_session_end"))["age_group"]
-    return totals.selectExpr("user_id", "top_destination", f"{age_group} AS age_group", *of_account)
-
-
-def _profile_totals(sessions: Sessions, inputs: Collection[str]) -> DataFrame:
-    present = sessions.columns if isinstance(sessions, DataFrame) else inputs
-    channel = next((name for name in CHANNELS if name in present), None)
-    totals = user_totals(sessions, set(inputs) - {channel}, "destination")
-    if channel is None:
-        return totals
-    favourites = user_totals(sessions, [channel], channel)
-    return totals.join(
-        favourites.selectExpr("user_id", f"top_{channel} AS top_device"), "user_id", "left"
-    )
-
-
-def _sums_and_means(figures: Figures) -> dict[str, str]:
-    """The plain aggregates of the profile, in the order of its columns."""
-    flags = ["flight_booked", "hotel_booked", "flight_discount", "hotel_discount"]
-    visit = ["session_duration_min", "flight_discount_amount", "hotel_discount_amount"]
-    trip = [schemas.NIGHTLY_PRICE, "hotel_total_spend_usd", "nights", "rooms", "base_fare_usd"]
-    fares = _means_and_sums(figures, ["base_fare_usd"])
+def channels(totals: UserTotals) -> Features:
+    """Logins, mobile visits, e-mail engagement and the device used most."""
     return {
-        **_sums(figures, [*flags, "is_logged_in", "is_mobile"]),
-        **_means_and_sums(figures, visit),
-        **{name.replace("base_fare", "flight_fare"): value for name, value in fares.items()},
-        **_means_and_sums(figures, trip),
-        **_sums(figures, ["cancellation"]),
-        **_means_and_sums(figures, ENGAGEMENT),
+        **_sums(totals, TRACKING_FLAGS),
+        **_means_and_sums(totals, ENGAGEMENT),
+        **_top_device(totals),
     }
 
 
-def _sums(figures: Figures, quantities: Iterable[str]) -> dict[str, str]:
-    return {f"{name}_sum": figures.sum(name) for name in quantities if figures.has(name)}
-
-
-def _means_and_sums(figures: Figures, quantities: Iterable[str]) -> dict[str, str]:
+def text_attributes(totals: UserTotals) -> Features:
+    """What describes a user in words: favourite destination, age group, gender and home."""
     return {
-        f"{name}_{figure}": value(name)
-        for name in quantities
-        if figures.has(name)
-        for figure, value in (("mean", figures.mean), ("sum", figures.sum))
+        "top_destination": totals.most_frequent("destination"),
+        "age_group": age_groups(totals)["age_group"],
+        **{name: totals.account(name) for name in ("gender", "home_country", "home_city")},
     }
+
+
+def _rates(totals: UserTotals) -> Features:
+    bookings = totals.sum("flight_booked") + totals.sum("hotel_booked")
+    per_session = F.try_divide(bookings, totals.session_count())
+    features = {"booking_count": bookings, "booking_rate": per_session}
+    if totals.has("flight_discount") or totals.has("hotel_discount"):
+        features["discount_usage_rate"] = discount_usage(totals)
+    return features
+
+
+def _top_device(totals: UserTotals) -> Features:
+    present = [name for name in totals.sessions.columns if name.lower() in CHANNELS]
+    return {"top_device": totals.most_frequent(present[0])} if present else {}
+
+
+def _sums(totals: UserTotals, quantities: Iterable[str]) -> Features:
+    return {f"{name}_sum": totals.sum(name) for name in filter(totals.has, quantities)}
+
+
+def _means_and_sums(totals: UserTotals, quantities: Iterable[str]) -> Features:
+    features = {}
+    for name in filter(totals.has, quantities):
+        features |= {f"{name}_mean": totals.mean(name), f"{name}_sum": totals.sum(name)}
+    return features

@@ -5,66 +5,69 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from perkwise.features.totals import Figures, Sessions, user_totals
-from perkwise.functions.literals import named
-from perkwise.functions.numbers import flag
-from perkwise.functions.parsing import parse_date
+from perkwise.features.totals import Features, Sessions, UserTotals
+from perkwise.functions.numbers import flag, or_zero
 from perkwise.functions.timing import AGE_DATE, whole_years
 
-INPUTS = (
-    "session_start", "session_end", "page_clicks", "cancellation", "flight_discount",
-    "hotel_discount", "flight_booked", "hotel_booked", "birthdate", "gender", "married",
-    "destination", "base_fare_usd",
-)
-BOOKING_ACTIVITY_INPUTS = ("booking_date", "country", "trip_type")
-
 
 def summary_features(sessions: Sessions, as_of: date = AGE_DATE) -> DataFrame:
-    """Sixteen null-free features per user; those whose inputs are absent are left out."""
-    return summary_features_from(user_totals(sessions, INPUTS, "destination"), as_of)
+    """Sixteen null-free features per user.
+
+    Those whose inputs are absent are left out, and optional columns such as a country or a
+    booking date add some more.
+    """
+    totals = UserTotals(sessions)
+    return totals.select(summary_definitions(totals, as_of))
 
 
-def summary_features_from(
-    totals: DataFrame, as_of: date = AGE_DATE, keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """`summary_features` of ready totals, followed by their `keep` columns."""
-    figures = Figures(totals)
-    candidates = {
-        "age": ("birth_day", lambda day: whole_years(day, as_of)),
-        "avg_clicks": ("page_clicks", figures.mean),
-        "total_cancellation": ("cancellation", figures.sum),
-        "gender": ("gender", lambda gender: flag(f"{gender} = 'M'")),
-        "married": ("married", flag),
-        "session_duration_min": ("session_duration_min", figures.mean),
-        "avg_flight_discount": ("flight_discount", figures.mean),
-        "total_flight_discount": ("flight_discount", figures.sum),
-        "avg_hotel_discount": ("hotel_discount", figures.mean),
-        "total_hotel_discount": ("hotel_discount", figures.sum),
-        "total_sessions": ("row_count", str),
-        "total_flights_booked": ("flight_booked", figures.sum),
-        "total_hotels_booked": ("hotel_booked", figures.sum),
-        "avg_flight_fare_usd": ("base_fare_usd", figures.mean),
-        "total_flight_fare_usd": ("base_fare_usd", figures.sum),
-        "n_unique_destinations": ("distinct_destination", str),
+def summary_definitions(totals: UserTotals, as_of: date = AGE_DATE) -> Features:
+    """The columns of `summary_features`."""
+    # Per feature: the quantity that it needs, and how it is made of that quantity.
+    recipes = {
+        "age": ("birthdate", lambda _: whole_years(totals.birth_day(), as_of)),
+        "avg_clicks": ("page_clicks", totals.mean),
+        "total_cancellation": ("cancellation", totals.sum),
+        "gender": ("gender", lambda name: flag(totals.account(name) == "M")),
+        "married": ("married", lambda name: flag(totals.account(name))),
+        "session_duration_min": ("session_duration_min", totals.mean),
+        "avg_flight_discount": ("flight_discount", totals.mean),
+        "total_flight_discount": ("flight_discount", totals.sum),
+        "avg_hotel_discount": ("hotel_discount", totals.mean),
+        "total_hotel_discount": ("hotel_discount", totals.sum),
+        "total_sessions": ("user_id", totals.count),
+        "total_flights_booked": ("flight_booked", totals.sum),
+        "total_hotels_booked": ("hotel_booked", totals.sum),
+        "avg_flight_fare_usd": ("base_fare_usd", totals.mean),
+        "total_flight_fare_usd": ("base_fare_usd", totals.sum),
+        "avg_age": ("age", totals.mean),
+        "n_unique_destinations": ("destination", totals.distinct),
     }
+    if "hotel_total_spend_usd" in totals.sessions.columns:
+        recipes["avg_hotel_spend_usd"] = ("hotel_total_spend_usd", totals.mean)
+        recipes["total_hotel_spend_usd"] = ("hotel_total_spend_usd", totals.sum)
     features = {
-        name: f"coalesce({derive(source)}, 0)"
-        for name, (source, derive) in candidates.items()
-        if figures.has(source)
+        name: or_zero(derive(quantity))
+        for name, (quantity, derive) in recipes.items()
+        if totals.has(quantity)
     }
-    return totals.where("user_id IS NOT NULL").select("user_id", *named(features), *keep)
+    return features | booking_activity(totals)
 
 
-def booking_activity(tracked: DataFrame) -> DataFrame:
-    """Per user of tracked sessions: the span and months of bookings, and their variety."""
-    dated = tracked.selectExpr("*", f"{parse_date('booking_date')} AS booked_on")
-    figures = {
-        "first_booking": "min(booked_on)",
-        "last_booking": "max(booked_on)",
-        "days_active": "bigint(coalesce(datediff(max(booked_on), min(booked_on)), 0))",
-        "bookings_per_month": "count(DISTINCT trunc(booked_on, 'MM'))",
-        "n_unique_countries": "count(DISTINCT country)",
-        "n_unique_trip_types": "count(DISTINCT trip_type)",
-    }
-    return dated.groupBy("user_id").agg(*named(figures))
+def booking_activity(totals: UserTotals) -> Features:
+    """The span and months of a user's tracked bookings, and their variety, as far as tracked."""
+    features = {}
+    if totals.has("booking_day"):
+        first, last = totals.min("booking_day"), totals.max("booking_day")
+        features |= {
+            "first_booking": first,
+            "last_booking": last,
+            "days_active": or_zero(F.datediff(last, first)).cast("bigint"),
+            "bookings_per_month": totals.distinct("booking_month"),
+        }
+    varieties = {"n_unique_countries": "country", "n_unique_trip_types": "trip_type"}
+    for name, category in varieties.items():
+        if totals.has(category):
+            features[name] = totals.distinct(category)
+    return features

@@ -1,205 +1,274 @@
-"""Per-user sums and counts, from which every feature table is a plain projection.
+"""Per-user aggregates, from which every feature table is a plain projection.
 
-Sessions are added up per user and detail (a trip, a destination, a device) and then per user.
-Both steps combine rows before they shuffle, so an account that holds a third of all sessions
-costs no more than any other, and distinct counts need no second pass over the sessions.
+Every step combines rows before it shuffles them, so an account that holds a third of all
+sessions costs no more than as many sessions of other users.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import datetime
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkwise.features import base
-from perkwise.functions.literals import named
-from perkwise.functions.numbers import ratio
-from perkwise.functions.timing import days_between, minutes_between
+from perkwise.features.cohort import Cohort
+from perkwise.features.quantities import inputs_of, is_supplied, with_quantities
+from perkwise.functions.columns import named
+from perkwise.functions.numbers import or_zero, with_finite_numbers
+from perkwise.functions.timing import local_time
+from perkwise.operators.quantiles import approximate_quantiles, exact_quantiles
 from perkwise.operators.ranking import most_frequent
-from perkwise.sources.schemas import NIGHTLY_PRICE
-from perkwise.sources.warehouse import Warehouse
-
-Sessions = Warehouse | DataFrame
-
-
-class Quantity(NamedTuple):
-    """A number per session, and the session columns it is computed from."""
-
-    expression: str
-    inputs: tuple[str, ...]
-
-
-FLAGS = (
-    "flight_booked", "hotel_booked", "flight_discount", "hotel_discount", "cancellation",
-    "is_logged_in", "is_mobile",
-)
-# Optional engagement counters that a tracking system may add to sessions.
-ENGAGEMENT = ("email_opens", "email_clicks", "page_views", "clicks", "events_count")
-_NUMBERS = (
-    "flight_discount_amount", "hotel_discount_amount", "page_clicks", "base_fare_usd",
-    "checked_bags", "flight_distance_km", NIGHTLY_PRICE, "nights", "rooms", *ENGAGEMENT,
-)
-_VISIT = ("session_start", "session_end")
-_STAY = ("check_in_time", "check_out_time")
-_LEAD = ("session_start", "departure_time")
-
-QUANTITIES = {
-    **{name: Quantity(f"int({name})", (name,)) for name in FLAGS},
-    **{name: Quantity(name, (name,)) for name in _NUMBERS},
-    "session_duration_min": Quantity(minutes_between(*_VISIT), _VISIT),
-    "lead_days": Quantity(days_between(*_LEAD), _LEAD),
-    "lead_days_squared": Quantity(f"pow({days_between(*_LEAD)}, 2)", _LEAD),
-    "stay_days": Quantity(days_between(*_STAY), _STAY),
-    "room_cost": Quantity(f"{NIGHTLY_PRICE} * {days_between(*_STAY)}", (NIGHTLY_PRICE, *_STAY)),
-    "stay_cost": Quantity(
-        f"{NIGHTLY_PRICE} * {days_between(*_STAY)} * rooms", (NIGHTLY_PRICE, *_STAY, "rooms")
-    ),
-    "hotel_total_spend_usd": Quantity(
-        f"{NIGHTLY_PRICE} * coalesce(nights, 0) * coalesce(rooms, 0)",
-        (NIGHTLY_PRICE, "nights", "rooms"),
+from perkwise.sources import schemas
+from perkwise.workspace import materialize
+
+Sessions = Cohort | DataFrame
+Features = Mapping[str, Column]
+
+_KINDS = schemas.BASE | schemas.TRACKING_DETAILS
+_TRIP_COLUMNS = {"trip_id", *schemas.FLIGHT_DETAILS, *schemas.HOTEL_DETAILS}
+
+# Per statistic: its aggregate over sessions, and the aggregate that merges its subtotals.
+_MERGEABLE = {
+    "sum": (F.sum, F.sum),
+    "count": (F.count, F.sum),
+    "squares": (lambda value: F.sum(F.pow(value, 2)), F.sum),
+    "min": (F.min, F.min),
+    "max": (F.max, F.max),
+}
+# Statistics over the subtotals that a user has for each value of a category.
+_PER_VALUE = {
+    "distinct": F.count,
+    "top": lambda category: most_frequent(category, "rows"),
+    "combined": lambda trip: F.count(
+        F.when(F.expr("flight_booked_max > 0 AND hotel_booked_max > 0"), F.col(trip))
     ),
 }
 
-_EXTREMES = {
-    "first_session": ("min", "session_start"),
-    "last_session": ("max", "session_start"),
-    "last_session_end": ("max", "session_end"),
-    "last_check_out": ("max", "check_out_time"),
-}
 
+class _Total(NamedTuple):
+    """A statistic of a quantity. `of_trips` says that only sessions with a trip need be read."""
 
-def user_totals(sessions: Sessions, inputs: Collection[str], detail: str | None = None) -> DataFrame:
-    """The totals of a warehouse's active users, or of all users of a session-level frame.
+    quantity: str
+    statistic: str
+    of_trips: bool = False
 
-    A warehouse supplies the `inputs` columns; a frame, whichever it has. See `roll_up` for the
-    result, to which the account columns are added, birthdate as `birth_day` since 1970.
-    """
-    if isinstance(sessions, DataFrame):
-        return _frame_totals(sessions, detail)
-    return recent_user_totals(sessions, inputs, detail).where("is_active")
+    @property
+    def name(self) -> str:
+        return f"{self.quantity}_{self.statistic}"
 
 
-def recent_user_totals(
-    warehouse: Warehouse, inputs: Collection[str], detail: str | None = None
-) -> DataFrame:
-    """The totals of everyone with a recent session, and whether the user `is_active`.
+class UserTotals:
+    """Builds a table with one row per user from the aggregates that its features ask for.
 
-    Activity and account columns are settled per user, so no session is ever joined by user_id.
-    """
-    sessions = base.recent_sessions(warehouse, base.with_join_keys(inputs))
-    sessions = base.with_trips(base.with_tracking(sessions, warehouse, inputs), warehouse, inputs)
-    totals = roll_up(sessions, detail)
-    for accounts in base.user_details(warehouse, inputs):
-        totals = totals.join(accounts, "user_id", "left")
-    if "birthdate" in inputs:
-        totals = totals.withColumn("birth_day", F.unix_date("birthdate"))
-    return totals.selectExpr("*", f"session_rows >= {warehouse.min_sessions} AS is_active")
-
-
-def roll_up(sessions: DataFrame, detail: str | None = None) -> DataFrame:
-    """One row per user with everything that the columns of `sessions` allow.
-
-    That is `row_count` and `sessions_count`, `<quantity>_sum` and `<quantity>_count` over the
-    non-null values of each quantity, the first and last times, and for the `detail` column its
-    number of `distinct_<detail>` values and the `top_<detail>` one.
+    The methods return columns to define features with, and `select` then computes all of them
+    together. A quantity that the sessions lack has no values: its sum is 0 and its mean null.
+
+        totals = UserTotals(sessions)
+        totals.select({"nights": totals.sum("nights"), "trips": totals.distinct("trip_id")})
     """
-    present = set(sessions.columns)
-    sums = {"row_count": "count(*)"}
-    if "copies" in present:
-        sums["session_rows"] = "sum(copies)"
-    for name, (expression, inputs) in QUANTITIES.items():
-        if present.issuperset(inputs):
-            sums[f"{name}_sum"] = f"coalesce(sum({expression}), 0)"
-            sums[f"{name}_count"] = f"count({expression})"
-    extremes = {name: pick for name, pick in _EXTREMES.items() if pick[1] in present}
-    first_step = {**sums, **{name: f"{pick}({time})" for name, (pick, time) in extremes.items()}}
-
-    if detail not in present:
-        totals = sessions.groupBy("user_id").agg(*named(first_step))
-    else:
-        second_step = {
-            **{name: f"sum({name})" for name in sums},
-            **{name: f"{pick}({name})" for name, (pick, _) in extremes.items()},
-            f"distinct_{detail}": f"count({detail})",
-            **_detail_figures(detail, present),
-        }
-        subtotals = sessions.groupBy("user_id", detail).agg(*named(first_step))
-        totals = subtotals.groupBy("user_id").agg(*named(second_step))
-    return totals.withColumn("sessions_count", F.col("row_count"))
-
-
-class Figures:
-    """SQL for the figures of a totals table; 0 or null where its sessions lacked the input."""
-
-    def __init__(self, totals: DataFrame):
-        self._columns = set(totals.columns)
-
-    def has(self, name: str) -> bool:
-        """Whether the table holds this quantity or column."""
-        return name in self._columns or f"{name}_sum" in self._columns
-
-    def column(self, name: str, default: str) -> str:
-        """A column of the table, or `default` without it."""
-        return name if name in self._columns else default
-
-    def sum(self, quantity: str) -> str:
-        """The sum over the user's sessions; for a flag, the number of true ones."""
-        return self.column(f"{quantity}_sum", "0L")
-
-    def count(self, quantity: str) -> str:
-        """The number of the user's sessions in which the quantity is known."""
-        return self.column(f"{quantity}_count", "0L")
-
-    def mean(self, quantity: str) -> str:
-        """The mean of the known values, null without any."""
-        return ratio(self.sum(quantity), self.count(quantity))
 
-    def revenue(self) -> str:
-        """Fares plus hotel nights, cleared of summation noise so that equal amounts are equal."""
-        if self.has("base_fare_usd") or self.has("hotel_total_spend_usd"):
-            amount = f"{self.sum('base_fare_usd')} + {self.sum('hotel_total_spend_usd')}"
-        else:
-            amount = self.sum(NIGHTLY_PRICE)
-        return f"round(double({amount}), 8)"
+    def __init__(self, sessions: Sessions, exact: bool = True):
+        self.sessions = sessions
+        self._exact = exact
+        self._totals: dict[str, _Total] = {}
+        self._account_columns: set[str] = set()
+        self._latest: dict[str, Column] = {}
+        self._quantiles: dict[str, tuple[Column, float]] = {}
 
-    def discount_usage(self) -> str:
-        """Flight and hotel discounts offered per session."""
-        offers = f"{self.sum('flight_discount')} + {self.sum('hotel_discount')}"
-        return ratio(offers, "sessions_count")
+    def has(self, *quantities: str) -> bool:
+        """Whether the sessions supply all these columns or derived quantities."""
+        return all(is_supplied(name, self.sessions.columns) for name in quantities)
 
+    def row_count(self) -> Column:
+        """The number of rows; in a cohort, each session is one row."""
+        return self._ask(_Total("user_id", "count"))
 
-def latest(totals: DataFrame, time: str) -> datetime | None:
-    """The greatest value of a time column over all users, if the table has any."""
-    return totals.agg(F.max(time)).collect()[0][0] if time in totals.columns else None
+    def session_count(self) -> Column:
+        """The number of distinct sessions; without a session_id, every row is one."""
+        may_repeat = isinstance(self.sessions, DataFrame) and self.has("session_id")
+        return self.distinct("session_id") if may_repeat else self.row_count()
 
+    def sum(self, quantity: str) -> Column:
+        """The sum of the known values, 0 without any; for a flag, the number of true ones."""
+        return or_zero(self._statistic(quantity, "sum", "bigint"))
 
-def _detail_figures(detail: str, present: set[str]) -> dict[str, str]:
-    if detail != "trip_id":
-        return {f"top_{detail}": most_frequent(detail, "row_count")}
-    if present.issuperset(["flight_booked", "hotel_booked"]):
-        has_both = "trip_id IS NOT NULL AND flight_booked_sum > 0 AND hotel_booked_sum > 0"
-        return {"combined_trips": f"count_if({has_both})"}
-    return {}
+    def count(self, quantity: str) -> Column:
+        """The number of known values."""
+        return or_zero(self._statistic(quantity, "count", "bigint"))
 
+    def mean(self, quantity: str) -> Column:
+        """The mean of the known values, null without any."""
+        return F.try_divide(self.sum(quantity), self.count(quantity))
+
+    def deviation(self, quantity: str) -> Column:
+        """The sample deviation of whole numbers, whose sums carry no rounding error."""
+        count, total = self.count(quantity).cast("double"), self.sum(quantity)
+        spread = count * self._statistic(quantity, "squares", "double") - total**2
+        return F.sqrt(F.try_divide(F.greatest(spread, F.lit(0)), count * (count - 1)))
+
+    def min(self, quantity: str) -> Column:
+        """The least known value."""
+        return self._statistic(quantity, "min", _KINDS.get(quantity, "double"))
+
+    def max(self, quantity: str) -> Column:
+        """The greatest known value."""
+        return self._statistic(quantity, "max", _KINDS.get(quantity, "double"))
+
+    def distinct(self, category: str) -> Column:
+        """The number of distinct known values."""
+        return or_zero(self._statistic(category, "distinct", "bigint"))
+
+    def most_frequent(self, category: str) -> Column:
+        """The known value of the most sessions, ties going to the smallest."""
+        return self._statistic(category, "top", "string")
+
+    def combined_trips(self) -> Column:
+        """The number of trips in which some session books a flight and some session a hotel."""
+        if not self.has("trip_id", "flight_booked", "hotel_booked"):
+            return F.lit(0)
+        for booked in ("flight_booked", "hotel_booked"):
+            self._ask(_Total(booked, "max", of_trips=True))
+        return or_zero(self._statistic("trip_id", "combined", "bigint"))
+
+    def account(self, name: str) -> Column:
+        """A column of the user's account; the greatest value, if their rows disagree."""
+        if not self.has(name):
+            return F.lit(None).cast(_KINDS[name])
+        self._account_columns.add(name)
+        return F.col(name)
+
+    def birth_day(self) -> Column:
+        """The birthdate in days since 1970; the mean, if the user's rows disagree."""
+        if not self.has("birthdate"):
+            return F.lit(None).cast("int")
+        self._account_columns.add("birthdate")
+        return F.col("birth_day")
+
+    def is_active(self) -> Column:
+        """Whether the user has enough sessions in their cohort."""
+        return self._ask(_Total("copies", "sum")) >= self.sessions.warehouse.min_sessions
+
+    def latest(self, time: str) -> Column:
+        """The latest value of a time over the sessions of all selected users."""
+        self._latest[f"latest_{time}"] = self.max(time)
+        return F.col(f"latest_{time}")
+
+    def quantile(self, measure: Column, level: float) -> Column:
+        """A quantile of a per-user measure over all selected users; estimated unless `exact`."""
+        name = f"quantile_{len(self._quantiles)}"
+        self._quantiles[name] = (measure, level)
+        return F.col(name)
+
+    def select(self, features: Features, everyone: bool = False) -> DataFrame:
+        """The user_id and the features of a cohort's active users, or of a frame's users.
+
+        With `everyone`, a cohort's other users are included, and so is the group of a frame's
+        rows that have no user.
+        """
+        if isinstance(self.sessions, Cohort):
+            is_active = self.is_active()
+            users = self._cohort_totals(self.sessions)
+            users = users if everyone else users.where(is_active)
+        else:
+            users = self._frame_totals(self.sessions)
+        if self._latest or self._quantiles:
+            users = self._with_overall_figures(materialize(users))
+        users = users if everyone else users.where("user_id IS NOT NULL")
+        return users.select("user_id", *named(features))
+
+    def _statistic(self, quantity: str, statistic: str, kind_if_absent: str) -> Column:
+        if not self.has(quantity):
+            return F.lit(None).cast(kind_if_absent)
+        of_trips = not _TRIP_COLUMNS.isdisjoint(inputs_of(quantity))
+        return self._ask(_Total(quantity, statistic, of_trips))
+
+    def _ask(self, total: _Total) -> Column:
+        self._totals[total.name] = total
+        return F.expr(total.name)
+
+    def _cohort_totals(self, cohort: Cohort) -> DataFrame:
+        """Add up visits, trips and tracking apart, so that each is shuffled with few columns.
+
+        Activity and account columns are settled per user, so no session is joined for them.
+        """
+        totals = self._totals.values()
+        of_trips = [total for total in totals if total.of_trips]
+        tracked = [total for total in totals if _inputs([total]) <= schemas.TRACKING_DETAILS.keys()]
+        of_visits = [total for total in totals if total not in of_trips + tracked]
+
+        minds_copies = any(
+            total.statistic not in ("min", "max") and total.quantity != "copies"
+            for total in of_visits
+        )
+        visits = cohort.sessions if minds_copies else cohort.counted_rows
+        parts = _roll_up(visits(sorted(_inputs(of_visits) - {"copies"})), of_visits)
+        if of_trips:
+            parts += _roll_up(cohort.trip_sessions(_inputs(of_trips)), of_trips)
+        if tracked:
+            parts += _roll_up(cohort.tracked_sessions(_inputs(tracked)), tracked)
+        users = _joined(parts + cohort.details.accounts(self._account_columns))
+        if "birthdate" in self._account_columns:
+            users = users.withColumn("birth_day", F.unix_date("birthdate"))
+        return users
+
+    def _frame_totals(self, rows: DataFrame) -> DataFrame:
+        parts = _roll_up(with_finite_numbers(rows), list(self._totals.values()))
+        accounts = {name: F.max(name) for name in sorted(self._account_columns)}
+        if "birthdate" in accounts:
+            accounts["birth_day"] = F.avg(F.unix_date("birthdate"))
+        if accounts:
+            parts.append(rows.groupBy("user_id").agg(*named(accounts)))
+        return _joined(parts)
+
+    def _with_overall_figures(self, users: DataFrame) -> DataFrame:
+        """Measure the figures over all users, and attach them as constants instead of joining."""
+        constants = {}
+        if self._latest:
+            times = users.agg(*map(F.max, self._latest.values())).first()
+            constants |= zip(self._latest, map(local_time, times), strict=True)
+        if self._quantiles:
+            measures = {name: measure for name, (measure, _) in self._quantiles.items()}
+            wanted = [(name, level) for name, (_, level) in self._quantiles.items()]
+            method = exact_quantiles if self._exact else approximate_quantiles
+            found = method(users.where("user_id IS NOT NULL").select(*named(measures)), wanted)
+            constants |= {name: F.lit(value).cast("double") for (name, _), value in found.items()}
+        return users.withColumns(constants)
+
+
+def _roll_up(sessions: DataFrame, totals: Sequence[_Total]) -> list[DataFrame]:
+    """The totals per user, as one table for each category that they look at, or else just one.
+
+    Sessions are added up per user and value of the category, and then per user. The plain
+    totals ride along with the first category, so they cost no pass of their own.
+    """
+    sessions = with_quantities(sessions, dict.fromkeys(total.quantity for total in totals))
+    plain = [total for total in totals if total.statistic in _MERGEABLE]
+    per_value = [total for total in totals if total.statistic in _PER_VALUE]
+    if not per_value:
+        return [_subtotals(sessions, plain).drop("rows")]
 
-def _frame_totals(rows: DataFrame, detail: str | None) -> DataFrame:
-    """Totals of flat rows, which may repeat a session or disagree about their user.
+    tables = []
+    for category in dict.fromkeys(total.quantity for total in per_value):
+        riders = [] if tables else plain
+        figures = {total.name: _MERGEABLE[total.statistic][1](total.name) for total in riders}
+        for total in per_value:
+            if total.quantity == category:
+                figures[total.name] = _PER_VALUE[total.statistic](category)
+        subtotals = _subtotals(sessions, riders, category)
+        tables.append(subtotals.groupBy("user_id").agg(*named(figures)))
+    return tables
 
-    Rows without a user form one more group, since they count toward the latest times.
-    """
-    per_user = {
-        "session_id": ("sessions_count", "count(DISTINCT session_id)"),
-        "birthdate": ("birth_day", "avg(unix_date(date(birthdate)))"),
-        "gender": ("gender", "max(gender)"),
-        "married": ("married", "max(married)"),
-        "has_children": ("has_children", "max(has_children)"),
-    }
-    figures = dict(figure for column, figure in per_user.items() if column in rows.columns)
-    totals = roll_up(base.finite_numbers(rows), detail)
-    if not figures:
-        return totals
-    accounts = rows.groupBy("user_id").agg(*named(figures))
-    return totals.drop(*figures).join(accounts, "user_id", "left")
+
+def _subtotals(sessions: DataFrame, totals: Sequence[_Total], *by: str) -> DataFrame:
+    figures = {total.name: _MERGEABLE[total.statistic][0](total.quantity) for total in totals}
+    return sessions.groupBy("user_id", *by).agg(F.count("*").alias("rows"), *named(figures))
+
+
+def _inputs(totals: Iterable[_Total]) -> set[str]:
+    return {name for total in totals for name in inputs_of(total.quantity)}
+
+
+def _joined(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda users, more: users.join(more, "user_id", "left"), tables)

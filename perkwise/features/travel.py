@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from perkwise.features.totals import Figures, Sessions, latest, user_totals
-from perkwise.functions.literals import literal, named
-from perkwise.functions.numbers import flag, ratio
-from perkwise.functions.timing import AGE_DATE, days_between, fractional_years
+from perkwise.features.totals import Features, Sessions, UserTotals
+from perkwise.functions.numbers import flag, or_zero
+from perkwise.functions.timing import AGE_DATE, days_between, fractional_years, local_time
 from perkwise.sources import schemas
 from perkwise.workspace import materialize
 
-INPUTS = (
+RECENCY = "last_trip_recency_days"
+LAST_CHECK_OUT = "last_check_out"
+# The recency of a user who never checked out of a hotel.
+NO_TRIP_RECENCY = 9999
+
+# The session-level columns that the model features are made of.
+MODEL_INPUTS = (
     *schemas.SESSIONS, "birthdate", "married", "has_children", "departure_time",
     "check_in_time", "check_out_time", "rooms", schemas.NIGHTLY_PRICE,
 )
 
-# The recency of a user who never checked out of a hotel.
-NO_TRIP_RECENCY = 9999
-
 # The null-free features that the clustering methods take.
 MODEL_FEATURES = {
     "num_trips": "bigint",
@@ -40,7 +43,7 @@ MODEL_FEATURES = {
     "click_to_booking_ratio": "double",
     "avg_lead_time_days": "double",
     "lead_time_variability": "double",
-    "last_trip_recency_days": "bigint",
+    RECENCY: "bigint",
     "age": "double",
     "age_bucket_under_25": "int",
     "age_bucket_25_40": "int",
@@ -55,101 +58,134 @@ MODEL_FEATURES = {
 }
 
 
-def travel_totals(sessions: Sessions) -> DataFrame:
-    """The per-user totals that the features of this module are computed from."""
-    return user_totals(sessions, INPUTS, "trip_id")
-
-
 def travel_features(sessions: Sessions, as_of: date = AGE_DATE) -> DataFrame:
     """The descriptive features: unknown values stay null, and hotel spend is for one room."""
-    totals = materialize(travel_totals(sessions))
-    horizon = latest(totals, "last_check_out")
-    features = _definitions(Figures(totals), as_of, horizon, "room_cost", epsilon=1e-6)
-    return totals.where("user_id IS NOT NULL").select("user_id", *named(features))
+    totals = UserTotals(sessions)
+    recency = days_between(totals.max("check_out_time"), totals.latest("check_out_time"))
+    features = {
+        **_trips(totals),
+        **_spending(totals, "room_cost", epsilon=1e-6),
+        **_engagement(totals, epsilon=1e-6),
+        **_lead_times(totals),
+        RECENCY: recency,
+        "age": fractional_years(totals.birth_day(), as_of),
+        "married": totals.account("married"),
+        "has_children": totals.account("has_children"),
+        **_discounts(totals),
+    }
+    return totals.select(features).drop("total_spend")
 
 
 def model_features(sessions: Sessions, as_of: date = AGE_DATE) -> DataFrame:
     """The features for clustering: all numeric and never null, with defaults for absent inputs."""
-    totals = materialize(travel_totals(sessions))
-    return model_features_from(totals, latest(totals, "last_check_out"), as_of)
-
-
-def model_features_from(
-    totals: DataFrame, horizon: datetime | None, as_of: date = AGE_DATE, keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """`model_features` of ready totals, with recency measured to `horizon`.
-
-    The `keep` columns of the totals are passed through after the features.
-    """
-    figures = Figures(totals)
-    hotel_cost = "stay_cost" if figures.has("stay_cost") else "room_cost"
-    described = _definitions(figures, as_of, horizon, hotel_cost, epsilon=1e-9)
-    features = {name: f"coalesce({value}, 0)" for name, value in described.items()}
-    age, has_children = features["age"], flag(described["has_children"])
-    features |= {
-        "total_spend": f"{described['total_flight_spend']} + {described['total_hotel_spend']}",
-        "last_trip_recency_days": model_recency(figures.column("last_check_out", "NULL"), horizon),
-        "age_bucket_under_25": flag(f"{age} < 25"),
-        "age_bucket_25_40": flag(f"{age} >= 25 AND {age} < 40"),
-        "age_bucket_40_60": flag(f"{age} >= 40 AND {age} < 60"),
-        "age_bucket_60_plus": flag(f"{age} >= 60"),
-        "married": flag(described["married"]),
+    totals = UserTotals(sessions)
+    # A frame's rows without a user get no features, but their check-outs move the horizon.
+    everyone = isinstance(sessions, DataFrame)
+    users = materialize(totals.select(model_definitions(totals, as_of), everyone))
+    return with_recency(users.where("user_id IS NOT NULL"), horizon_of(users))
+
+
+def undated_model_features(sessions: Sessions, as_of: date = AGE_DATE) -> DataFrame:
+    """The table of `model_definitions`, in which each row depends on its own user alone."""
+    totals = UserTotals(sessions)
+    return totals.select(model_definitions(totals, as_of))
+
+
+def model_definitions(totals: UserTotals, as_of: date = AGE_DATE) -> Features:
+    """The model features, with the user's last check-out in place of their recency."""
+    trips = _trips(totals)
+    hotel_cost = "stay_cost" if totals.has("rooms") else "room_cost"
+    age = or_zero(fractional_years(totals.birth_day(), as_of))
+    has_children = flag(totals.account("has_children"))
+    return {
+        **_or_zeros(trips),
+        **_or_zeros(_spending(totals, hotel_cost, epsilon=1e-9)),
+        **_or_zeros(_engagement(totals, epsilon=1e-9)),
+        **_or_zeros(_lead_times(totals)),
+        LAST_CHECK_OUT: totals.max("check_out_time"),
+        "age": age,
+        "age_bucket_under_25": flag(age < 25),
+        "age_bucket_25_40": flag((age >= 25) & (age < 40)),
+        "age_bucket_40_60": flag((age >= 40) & (age < 60)),
+        "age_bucket_60_plus": flag(age >= 60),
+        "married": flag(totals.account("married")),
         "has_children": has_children,
-        "family_travel_intensity": f"{has_children} * {described['num_trips']}",
+        "family_travel_intensity": has_children * trips["num_trips"],
+        **_or_zeros(_discounts(totals)),
     }
-    in_order = {name: features[name] for name in (*MODEL_FEATURES, *features) if name in features}
-    return totals.where("user_id IS NOT NULL").select("user_id", *named(in_order), *keep)
 
 
-def model_recency(last_check_out: str, horizon: datetime | None) -> str:
-    """SQL for the days from a user's last check-out to `horizon`, with the stand-in for none."""
-    return f"coalesce({days_between(last_check_out, literal(horizon))}, {NO_TRIP_RECENCY})"
+def horizon_of(users: DataFrame) -> datetime | None:
+    """The latest check-out of these users, to which recency is measured."""
+    return users.agg(F.max(LAST_CHECK_OUT)).first()[0]
+
+
+def recency_at(horizon: datetime | None) -> Column:
+    """The days from a user's last check-out to `horizon`, with the stand-in for none."""
+    return F.coalesce(days_between(LAST_CHECK_OUT, local_time(horizon)), F.lit(NO_TRIP_RECENCY))
+
 
+def with_recency(users: DataFrame, horizon: datetime | None) -> DataFrame:
+    """Turn each user's last check-out into their recency at `horizon`."""
+    dated = users.withColumn(LAST_CHECK_OUT, recency_at(horizon))
+    return dated.withColumnRenamed(LAST_CHECK_OUT, RECENCY)
 
-def _definitions(
-    figures: Figures, as_of: date, horizon: datetime | None, hotel_cost: str, epsilon: float
-) -> dict[str, str]:
-    """The features both tables share. `epsilon` keeps two of the ratios defined at zero."""
-    trips = figures.column("distinct_trip_id", "0L")
+
+def _trips(totals: UserTotals) -> Features:
+    features = {
+        "num_trips": totals.distinct("trip_id"),
+        "num_flights": totals.sum("flight_booked"),
+        "num_hotels": totals.sum("hotel_booked"),
+        "cancellation_rate": totals.mean("cancellation"),
+    }
+    if "flight_distance_km" in totals.sessions.columns:
+        features["avg_km_flown"] = totals.mean("flight_distance_km")
+    if totals.has("stay_days"):
+        features["avg_trip_duration_days"] = totals.mean("stay_days")
+    features["multi_booking_rate"] = F.try_divide(totals.combined_trips(), features["num_trips"])
+    return features
+
+
+def _spending(totals: UserTotals, hotel_cost: str, epsilon: float) -> Features:
+    """What a user spends. `epsilon` keeps the hotel share defined for those who spend nothing."""
     # By convention of these tables, flight spend adds up discount amounts and not fares.
-    flight_spend = f"double({figures.sum('flight_discount_amount')})"
-    hotel_spend = f"double({figures.sum(hotel_cost)})"
-    spend = f"{flight_spend} + {hotel_spend}"
-    optional_means = {"avg_km_flown": "flight_distance_km", "avg_trip_duration_days": "stay_days"}
-    last_check_out = figures.column("last_check_out", "NULL")
+    on_flights = totals.sum("flight_discount_amount").cast("double")
+    on_hotels = totals.sum(hotel_cost).cast("double")
+    in_all = on_flights + on_hotels
+    return {
+        "total_flight_spend": on_flights,
+        "total_hotel_spend": on_hotels,
+        "total_spend": in_all,
+        "avg_spend_per_trip": F.try_divide(in_all, totals.distinct("trip_id")),
+        "hotel_vs_flight_ratio": F.try_divide(on_hotels, in_all + epsilon),
+    }
+
+
+def _engagement(totals: UserTotals, epsilon: float) -> Features:
+    """How a user browses. `epsilon` keeps clicks per trip defined for those without a trip."""
+    trips = totals.distinct("trip_id") + epsilon
+    return {
+        "num_sessions": totals.session_count(),
+        "avg_session_duration": totals.mean("session_duration_min"),
+        "avg_clicks_per_session": totals.mean("page_clicks"),
+        "click_to_booking_ratio": totals.sum("page_clicks") / trips,
+    }
+
+
+def _lead_times(totals: UserTotals) -> Features:
+    return {
+        "avg_lead_time_days": totals.mean("lead_days"),
+        "lead_time_variability": totals.deviation("lead_days"),
+    }
+
+
+def _discounts(totals: UserTotals) -> Features:
     return {
-        "num_trips": trips,
-        "num_flights": figures.sum("flight_booked"),
-        "num_hotels": figures.sum("hotel_booked"),
-        "cancellation_rate": figures.mean("cancellation"),
-        **{name: figures.mean(of) for name, of in optional_means.items() if figures.has(of)},
-        "multi_booking_rate": ratio(figures.column("combined_trips", "0L"), trips),
-        "total_flight_spend": flight_spend,
-        "total_hotel_spend": hotel_spend,
-        "avg_spend_per_trip": ratio(spend, trips),
-        "hotel_vs_flight_ratio": ratio(hotel_spend, f"{spend} + {literal(epsilon)}"),
-        "num_sessions": "sessions_count",
-        "avg_session_duration": figures.mean("session_duration_min"),
-        "avg_clicks_per_session": figures.mean("page_clicks"),
-        "click_to_booking_ratio": ratio(
-            figures.sum("page_clicks"), f"{trips} + {literal(epsilon)}"
-        ),
-        "avg_lead_time_days": figures.mean("lead_days"),
-        "lead_time_variability": _lead_time_deviation(figures),
-        "last_trip_recency_days": days_between(last_check_out, literal(horizon)),
-        "age": fractional_years(figures.column("birth_day", "NULL"), as_of),
-        "married": figures.column("married", "boolean(NULL)"),
-        "has_children": figures.column("has_children", "boolean(NULL)"),
-        "flight_discount_usage_rate": figures.mean("flight_discount"),
-        "hotel_discount_usage_rate": figures.mean("hotel_discount"),
-        "avg_discount_amount": ratio(
-            f"{flight_spend} + {figures.sum('hotel_discount_amount')}", "row_count"
-        ),
+        "flight_discount_usage_rate": totals.mean("flight_discount"),
+        "hotel_discount_usage_rate": totals.mean("hotel_discount"),
+        "avg_discount_amount": totals.mean("discount_amount"),
     }
 
 
-def _lead_time_deviation(figures: Figures) -> str:
-    """The sample deviation. Lead times are whole days, so their sums carry no rounding error."""
-    count, total = f"double({figures.count('lead_days')})", f"double({figures.sum('lead_days')})"
-    spread = f"greatest({count} * {figures.sum('lead_days_squared')} - {total} * {total}, 0)"
-    return f"sqrt({ratio(spread, f'{count} * ({count} - 1)')})"
+def _or_zeros(features: Features) -> Features:
+    return {name: or_zero(value) for name, value in features.items()}

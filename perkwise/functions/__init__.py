@@ -1,4 +1 @@
-"""Scalar functions. Each takes and returns Spark SQL text, for `selectExpr`, `where` or `expr`.
-
-All of them run in the JVM, and none depends on the session's time zone or ANSI mode.
-"""
+"""Column functions. All run in the JVM, and none depends on the time zone or the ANSI mode."""

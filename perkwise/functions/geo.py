@@ -1,15 +1,22 @@
 """Distances on the globe."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 EARTH_RADIUS_KM = 6371
 
 
-def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """The haversine distance between two points in degrees; null if either is off the globe."""
-    on_globe = (
-        f"abs({lat_a}) <= 90 AND abs({lat_b}) <= 90 AND abs({lon_a}) <= 180 AND abs({lon_b}) <= 180"
-    )
-    haversine = f"""
-        pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
-        + cos(radians({lat_a})) * cos(radians({lat_b}))
-          * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"""
-    return f"IF({on_globe}, 2 * {EARTH_RADIUS_KM} * asin(sqrt(least({haversine}, 1D))), NULL)"
+    narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
+    haversine = _haversine(lat_b - lat_a) + narrowing * _haversine(lon_b - lon_a)
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    return F.when(_on_globe(lat_a, lon_a) & _on_globe(lat_b, lon_b), distance)
+
+
+def _haversine(degrees: Column) -> Column:
+    return F.sin(F.radians(degrees) / 2) ** 2
+
+
+def _on_globe(lat: Column, lon: Column) -> Column:
+    return (F.abs(lat) <= 90) & (F.abs(lon) <= 180)

@@ -1,31 +1,52 @@
-"""Arithmetic that yields null instead of an error or a NaN."""
+"""Arithmetic that keeps NaN out of the results and gives missing values a meaning."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
-from perkwise.functions.literals import literal
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from perkwise.functions.columns import Expression, column
 
-def finite(value: str) -> str:
+
+def finite(value: Expression) -> Column:
     """The value, or null if it is NaN or infinite."""
-    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+    value = column(value)
+    return F.when(F.abs(value) < math.inf, value)
+
+
+def with_finite_numbers(frame: DataFrame) -> DataFrame:
+    """The frame with null in place of every NaN and infinite number."""
+    fractional = [name for name, kind in frame.dtypes if kind in ("double", "float")]
+    return frame.withColumns({name: finite(F.col(name)) for name in fractional})
 
 
-def ratio(numerator: str, denominator: str) -> str:
-    """The quotient as a double, or null if the denominator is 0."""
-    return f"try_divide(double({numerator}), {denominator})"
+def or_zero(value: Expression) -> Column:
+    """The value, or 0 if it is null."""
+    return F.zeroifnull(column(value))
 
 
-def flag(condition: str) -> str:
+def flag(condition: Expression) -> Column:
     """1 if the condition holds, and 0 if it fails or is unknown."""
-    return f"IF({condition}, 1, 0)"
+    return F.when(column(condition), 1).otherwise(0)
 
 
-def band(value: str, edges: Sequence[float], labels: Sequence[str]) -> str:
+def band(value: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
     """The label of the right-open interval between `edges` that holds the value, else null."""
-    cases = " ".join(
-        f"WHEN {value} >= {low} AND {value} < {high} THEN {literal(label)}"
-        for low, high, label in zip(edges[:-1], edges[1:], labels, strict=True)
-    )
-    return f"CASE {cases} END"
+    label = F.when(value < edges[0], None)
+    for upper_edge, name in zip(edges[1:], labels, strict=True):
+        label = label.when(value < upper_edge, name)
+    return label
+
+
+def weighted_sum(
+    columns: Iterable[str], offsets: Iterable[float], weights: Iterable[float]
+) -> Column:
+    """The sum over the columns of (value - offset) x weight.
+
+    It is sent to Spark as one piece of SQL, since a model may have hundreds of such terms.
+    """
+    terms = zip(columns, offsets, weights, strict=True)
+    return F.expr(" + ".join(f"(`{name}` - {at:.17e}) * {by:.17e}" for name, at, by in terms))

@@ -1,66 +1,49 @@
 """Text to typed values. Whatever is not exactly in the expected form becomes null.
 
-Spark's own casts trim spaces and accept forms such as `yes`, `1d` or `2024-1-5`, so each parser
-checks the shape of the text before it casts.
+Spark's own casts trim spaces and accept forms such as `yes`, `1d` or `2024-1-5`, so the shape of
+the text is checked before it is cast.
 """
 
-from perkwise.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from perkwise.functions.numbers import finite
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _INTEGER = r"[+-]?\d++(?:\.0)?"
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-
-
-def _shaped(text: str, pattern: str) -> str:
-    """The text if all of it matches the pattern, else null."""
-    whole = literal(rf"\A{pattern}\z")
-    return f"IF({text} RLIKE {whole}, {text}, NULL)"
-
-
-def parse_boolean(text: str) -> str:
-    """`true` or `false`, in any case."""
-    return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
-
-
-def parse_int(text: str) -> str:
-    """Digits with an optional sign and an optional `.0`, within 32 bits."""
-    return f"try_cast(substring_index({_shaped(text, _INTEGER)}, '.', 1) AS int)"
-
-
-def parse_bigint(text: str) -> str:
-    """Digits with an optional sign and an optional `.0`, within 64 bits."""
-    return f"try_cast(substring_index({_shaped(text, _INTEGER)}, '.', 1) AS bigint)"
-
-
-def parse_double(text: str) -> str:
-    """A finite decimal number with optional sign, point and exponent."""
-    return finite(f"try_cast({_shaped(text, _DECIMAL)} AS double)")
 
+# What the text of a value of each type looks like.
+_SHAPES = {
+    "boolean": "(?i:true|false)",
+    "int": _INTEGER,
+    "bigint": _INTEGER,
+    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
+    "date": _DATE,
+    "timestamp_ntz": f"{_DATE} {_TIME}",
+}
+_MIXED_TIMESTAMP = rf"{_DATE}(?:[ T]{_TIME}(?:\.\d{{1,6}})?)?"
 
-def parse_date(text: str) -> str:
-    """A `yyyy-MM-dd` that exists in the calendar."""
-    return f"try_cast({_shaped(text, _DATE)} AS date)"
 
+def parse(text: Column, kind: str) -> Column:
+    """The text as a value of the Spark type `kind`.
 
-def parse_timestamp(text: str) -> str:
-    """A `yyyy-MM-dd HH:mm:ss` that exists in the calendar."""
-    return f"try_cast({_shaped(text, f'{_DATE} {_TIME}')} AS timestamp_ntz)"
+    Booleans are `true` or `false` in any case. Integers may end in `.0` and must fit their type.
+    Doubles must be finite. Dates are `yyyy-MM-dd` and times `yyyy-MM-dd HH:mm:ss`, and both must
+    exist in the calendar.
+    """
+    if kind == "string":
+        return text
+    shaped = _if_shaped(text, _SHAPES[kind])
+    if kind in ("int", "bigint"):
+        return F.substring_index(shaped, ".", 1).try_cast(kind)
+    return finite(shaped.try_cast(kind)) if kind == "double" else shaped.try_cast(kind)
 
 
-def parse_mixed_timestamp(text: str) -> str:
-    """Like `parse_timestamp`, but also with a `T`, up to six fraction digits, or no time."""
-    pattern = rf"{_DATE}(?:[ T]{_TIME}(?:\.\d{{1,6}})?)?"
-    return f"try_cast({_shaped(text, pattern)} AS timestamp_ntz)"
+def parse_mixed_timestamp(text: Column) -> Column:
+    """A time that may also have a `T`, up to six fraction digits, or only its date."""
+    return _if_shaped(text, _MIXED_TIMESTAMP).try_cast("timestamp_ntz")
 
 
-PARSERS = {
-    "string": str,
-    "boolean": parse_boolean,
-    "int": parse_int,
-    "bigint": parse_bigint,
-    "double": parse_double,
-    "date": parse_date,
-    "timestamp_ntz": parse_timestamp,
-}
+def _if_shaped(text: Column, pattern: str) -> Column:
+    return F.when(text.rlike(rf"\A{pattern}\z"), text)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 
-from perkwise.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from perkwise.functions.columns import Expression, column
 
 # The day that ages refer to unless a job is given another; fixed, so results are repeatable.
 AGE_DATE = date(2024, 8, 1)
@@ -18,43 +20,52 @@ MONTHS = (
     "July", "August", "September", "October", "November", "December",
 )
 
+_EPOCH = date(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
+
 
-def _seconds_between(start: str, end: str) -> str:
-    # timestampdiff would pass through the session's zone and shift times in a summer time gap.
-    elapsed = f"CAST({end} AS timestamp_ntz) - CAST({start} AS timestamp_ntz)"
-    return f"double(CAST({elapsed} AS decimal(18, 6)))"
+def local_time(moment: datetime | None) -> Column:
+    """A Python time as a literal without a zone; `lit` alone would give it the machine's."""
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
-def minutes_between(start: str, end: str) -> str:
+def minutes_between(start: Expression, end: Expression) -> Column:
     """Elapsed minutes with their fraction; negative if `end` is earlier."""
-    return f"({_seconds_between(start, end)} / 60)"
+    return _elapsed(start, end, timedelta(minutes=1))
 
 
-def days_between(start: str, end: str) -> str:
+def days_between(start: Expression, end: Expression) -> Column:
     """Elapsed periods of 24 hours, floored: minus 22 hours is -1."""
-    return f"floor({_seconds_between(start, end)} / 86400)"
+    return F.floor(_elapsed(start, end, timedelta(days=1)))
 
 
-def whole_years(birth_day: str, as_of: date) -> str:
+def whole_years(birth_day: Expression, as_of: date) -> Column:
     """Age in completed years of 365 days, from a birthday given in days since 1970."""
-    return f"int(floor((unix_date({literal(as_of)}) - {birth_day}) / 365))"
+    return F.floor(((as_of - _EPOCH).days - column(birth_day)) / 365).cast("int")
 
 
-def fractional_years(birth_day: str, as_of: date) -> str:
+def fractional_years(birth_day: Expression, as_of: date) -> Column:
     """Age in mean years with their fraction, from a birthday given in days since 1970."""
-    return f"((unix_date({literal(as_of)}) - {birth_day}) / {literal(DAYS_PER_YEAR)})"
+    return ((as_of - _EPOCH).days - column(birth_day)) / DAYS_PER_YEAR
 
 
-def hour_start(time: str) -> str:
+def hour_start(time: str) -> Column:
     """The beginning of the clock hour."""
-    return f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)"
+    parts = (part(time) for part in (F.year, F.month, F.day, F.hour))
+    return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+
+
+def month_start(time: str) -> Column:
+    """The first day of the month."""
+    return F.trunc(F.to_date(time), "month")
 
 
-def weekday_number(time: str) -> str:
+def weekday_number(time: str) -> Column:
     """1 for Monday to 7 for Sunday."""
-    return f"(weekday({time}) + 1)"
+    return F.weekday(time) + 1
 
 
-def calendar_name(number: str, names: Sequence[str]) -> str:
-    """The name of a weekday or month, numbered from 1."""
-    return f"elt({number}, {', '.join(map(literal, names))})"
+def _elapsed(start: Expression, end: Expression, unit: timedelta) -> Column:
+    # timestamp_diff would pass through the session's zone and shift times in a summer time gap.
+    microseconds = F.call_function("div", column(end) - column(start), F.lit(_MICROSECOND))
+    return microseconds / (unit // _MICROSECOND)

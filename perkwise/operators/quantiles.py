@@ -1,55 +1,47 @@
 """Exact quantiles without sorting the data or gathering a column in one task.
 
-Spark's `percentile` keeps every distinct value in the memory of a single task. Here a mergeable
-sketch narrows each wanted rank down to a short stretch of values, and one more scan counts what
-lies below the stretch and sorts only what is inside. Each sketch shortens the stretch several
-hundredfold: one is enough for tens of millions of values, three for a trillion.
+Spark's `percentile` keeps every distinct value in the memory of a single task. Here each scan
+only counts values into a bounded number of bins, and the next scan looks inside the bins that
+hold a wanted rank, until those hold a single value. That takes two scans for a million values
+and about four for a trillion.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from perkwise.functions.literals import literal
+from perkwise.sources.sinks import small_frame
 
 SKETCH_ACCURACY = 10_000
-SKETCH_STEPS = 1_000
-MAX_SORTED_VALUES = 100_000
+# The first scan knows no range yet, so its bins are logarithmic: this many per factor of e.
+BINS_PER_MAGNITUDE = 256
+BINS_PER_ZOOM = 4096
 
-Quantile = tuple[str, float]
+# The name of a series of values, and a level between 0 and 1.
+Quantile = tuple[Hashable, float]
 
 
-@dataclass(frozen=True)
-class _Stretch:
-    """Bounds that enclose the two values a quantile lies between.
+class _Bin(NamedTuple):
+    """The least and the greatest of `size` values that are neighbours in sorted order."""
 
-    `size` is an upper limit on the number of values strictly between the bounds.
-    """
-
-    column: str
-    level: float
-    count: int = 0
-    low: float = -math.inf
-    high: float = math.inf
-    size: float = math.inf
+    low: float
+    high: float
+    size: int
 
-    @property
-    def position(self) -> Fraction:
-        return Fraction(str(self.level)) * (self.count - 1)
 
-    @property
-    def inner_values(self) -> str:
-        inside = f"{self.column} > {literal(self.low)} AND {self.column} < {literal(self.high)}"
-        return f"IF({inside}, double({self.column}), NULL)"
+class _Place(NamedTuple):
+    """Where a wanted value is known to be: at `rank`, counted from 0, within a bin."""
 
-    @property
-    def values_before(self) -> str:
-        return f"count_if({self.column} <= {literal(self.low)})"
+    series: Hashable
+    bin: _Bin
+    rank: int
 
 
 def exact_quantiles(frame: DataFrame, wanted: Iterable[Quantile]) -> dict[Quantile, float | None]:
@@ -57,74 +49,89 @@ def exact_quantiles(frame: DataFrame, wanted: Iterable[Quantile]) -> dict[Quanti
 
     Values must be finite or null. Nulls are skipped, and a column without values gives None.
     """
-    stretches = [_Stretch(column, level) for column, level in dict.fromkeys(wanted)]
-    if not all(0 <= stretch.level <= 1 for stretch in stretches):
+    wanted = list(wanted)
+    values = as_series(frame, list(dict.fromkeys(name for name, _ in wanted)))
+    return weighted_quantiles(values.withColumn("weight", F.lit(1)), wanted)
+
+
+def weighted_quantiles(
+    values: DataFrame, wanted: Sequence[Quantile]
+) -> dict[Quantile, float | None]:
+    """`exact_quantiles` of rows that say with which `weight` a `value` occurs in a `series`."""
+    if not all(0 <= level <= 1 for _, level in wanted):
         raise ValueError("Quantile levels must lie between 0 and 1.")
-    while long := [stretch for stretch in stretches if stretch.size > MAX_SORTED_VALUES]:
-        sketches = _aggregate(frame, [_sketch(stretch) for stretch in long])
-        shorter = {s: _shorten(s, *sketch) for s, sketch in zip(long, sketches, strict=True)}
-        stretches = [shorter.get(stretch, stretch) for stretch in stretches]
-
-    quantiles = {(stretch.column, stretch.level): None for stretch in stretches}
-    filled = [stretch for stretch in stretches if stretch.count]
-    pairs = _aggregate(frame, [_enclosing_values(stretch) for stretch in filled])
-    for stretch, (lower, upper) in zip(filled, pairs, strict=True):
-        weight = float(stretch.position % 1)
-        quantiles[stretch.column, stretch.level] = lower + (upper - lower) * weight
+    magnitude = F.signum("value") * F.log1p(F.abs("value"))
+    bins = _count_bins(values, "series", magnitude * BINS_PER_MAGNITUDE)
+    positions = {
+        (series, level): Fraction(str(level)) * (sum(each.size for each in bins[series]) - 1)
+        for series, level in wanted
+        if series in bins
+    }
+    places = {
+        (series, rank): _locate(series, bins[series], rank)
+        for (series, _), position in positions.items()
+        for rank in (math.floor(position), math.ceil(position))
+    }
+    while vague := {key: at for key, at in places.items() if at.bin.low < at.bin.high}:
+        places |= zip(vague, _zoom(values, list(vague.values())), strict=True)
+
+    quantiles: dict[Quantile, float | None] = dict.fromkeys(wanted)
+    for (series, level), position in positions.items():
+        below = places[series, math.floor(position)].bin.low
+        above = places[series, math.ceil(position)].bin.low
+        quantiles[series, level] = below + (above - below) * float(position % 1)
     return quantiles
 
 
 def approximate_quantiles(
     frame: DataFrame, wanted: Iterable[Quantile]
 ) -> dict[Quantile, float | None]:
-    """One-pass estimates whose rank is off by at most one part in `SKETCH_ACCURACY`."""
+    """One-scan estimates whose rank is off by at most one part in `SKETCH_ACCURACY`."""
     wanted = list(wanted)
     estimates = [
-        f"percentile_approx(double({column}), {literal(level)}, {SKETCH_ACCURACY})"
-        for column, level in wanted
+        F.percentile_approx(F.col(name).cast("double"), level, SKETCH_ACCURACY)
+        for name, level in wanted
     ]
-    return dict(zip(wanted, _aggregate(frame, estimates), strict=True))
-
-
-def _aggregate(frame: DataFrame, aggregates: Sequence[str]) -> Sequence:
-    if not aggregates:
-        return []
-    columns = [f"{aggregate} AS figure_{at}" for at, aggregate in enumerate(aggregates)]
-    return frame.selectExpr(*columns).collect()[0]
-
-
-def _sketch(stretch: _Stretch) -> str:
-    levels = ",".join(str(step / SKETCH_STEPS) for step in range(SKETCH_STEPS + 1))
-    marks = f"""percentile_approx(
-        {stretch.inner_values}, CAST(split('{levels}', ',') AS array<double>), {SKETCH_ACCURACY})"""
-    counts = f"count({stretch.column}), {stretch.values_before}, count({stretch.inner_values})"
-    return f"struct({counts}, {marks})"
-
-
-def _shorten(stretch: _Stretch, count: int, before: int, inside: int, marks: list) -> _Stretch:
-    """Move the bounds to the nearest marks that enclose the position despite the sketch's error."""
-    stretch = replace(stretch, count=count, size=inside)
-    if not inside:
-        return stretch
-    step = inside / SKETCH_STEPS
-    slack = 2 * inside / SKETCH_ACCURACY + 2
-    rank = min(max(float(stretch.position) - before, 0), inside - 1)
-    first, last = math.floor((rank - slack) / step), math.ceil((rank + 1 + slack) / step)
-    return replace(
-        stretch,
-        low=marks[first] if first >= 0 else stretch.low,
-        high=marks[last] if last <= SKETCH_STEPS else stretch.high,
-        size=min(inside, (last - first) * step + 2 * slack),
-    )
+    return dict(zip(wanted, frame.agg(*estimates).first(), strict=True))
 
 
-def _enclosing_values(stretch: _Stretch) -> str:
-    """An aggregate for the sorted values just below and just above the quantile's position."""
-    inner = f"sort_array(collect_list({stretch.inner_values}))"
-    values = [
-        f"""IF({rank}L < {stretch.values_before}, {literal(stretch.low)},
-               coalesce(get({inner}, try_cast({rank}L - {stretch.values_before} AS int)),
-                        {literal(stretch.high)}))"""
-        for rank in (math.floor(stretch.position), math.ceil(stretch.position))
-    ]
-    return f"array({', '.join(values)})"
+def as_series(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The non-null numbers of some columns as rows of `series`, the column's name, and `value`."""
+    numbers = frame.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns))
+    return numbers.unpivot([], None, "series", "value").where("value IS NOT NULL")
+
+
+def _count_bins(values: DataFrame, group: str, position: Column) -> dict[Hashable, list[_Bin]]:
+    """Per group, its bins in rising order; `position` must never fall as the value rises."""
+    counted = values.groupBy(group, F.floor(position)).agg(
+        F.min("value"), F.max("value"), F.sum("weight")
+    )
+    bins = defaultdict(list)
+    for name, _, low, high, size in counted.collect():
+        bins[name].append(_Bin(low, high, size))
+    return {name: sorted(found) for name, found in bins.items()}
+
+
+def _locate(series: Hashable, bins: Sequence[_Bin], rank: int) -> _Place:
+    """The place of the value with this rank among the bins. At a bin's edge the value is known."""
+    for each in bins:
+        if rank in (0, each.size - 1):
+            value = each.high if rank else each.low
+            return _Place(series, _Bin(value, value, 1), 0)
+        if rank < each.size:
+            return _Place(series, each, rank)
+        rank -= each.size
+    raise RuntimeError("The values changed between two scans; materialize them first.")
+
+
+def _zoom(values: DataFrame, places: Sequence[_Place]) -> list[_Place]:
+    """Split the bins of these places with one more scan, and find each place in the finer bins."""
+    spans = list(dict.fromkeys((place.series, place.bin) for place in places))
+    bounds = small_frame(
+        values.sparkSession,
+        [(number, series, span.low, span.high) for number, (series, span) in enumerate(spans)],
+        f"span int, series {dict(values.dtypes)['series']}, low double, high double",
+    )
+    inside = values.join(F.broadcast(bounds), "series").where("value BETWEEN low AND high")
+    finer = _count_bins(inside, "span", F.expr("(value - low) / (high - low)") * BINS_PER_ZOOM)
+    return [_locate(at.series, finer[spans.index((at.series, at.bin))], at.rank) for at in places]

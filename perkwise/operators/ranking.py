@@ -1,6 +1,6 @@
-"""Top rows per group.
+"""Ranks and top rows, overall and per group.
 
-Spark applies the rank filter on the map side too, so each task sends at most `places` rows of a
+Spark applies a rank filter on the map side too, so each task sends at most `places` rows of a
 group into the shuffle, however large the group is.
 """
 
@@ -8,29 +8,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from perkwise.workspace import materialize
+
+Order = Sequence[Column | str]
 
 
 def top_per_group(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], places: int, name: str = "place"
+    frame: DataFrame, key: str, order: Order, places: int, name: str = "place"
 ) -> DataFrame:
-    """The first `places` rows of each group in the given SQL order, numbered from 1."""
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-    ranked = frame.selectExpr("*", f"row_number() OVER ({window}) AS {name}")
-    return ranked.where(f"{name} <= {places}")
+    """The first `places` rows of each group, numbered from 1."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return frame.withColumn(name, place).where(F.col(name) <= places)
+
+
+def first_per_key(frame: DataFrame, key: str, order: Order) -> DataFrame:
+    """The first row of each key."""
+    return top_per_group(frame, key, order, 1, "_place").drop("_place")
 
 
-def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key in the given SQL order."""
-    return top_per_group(frame, keys, order, 1, "_place").drop("_place")
+def top(frame: DataFrame, order: Order, places: int, name: str = "place") -> DataFrame:
+    """The first `places` rows of the whole frame, numbered from 1."""
+    leaders = frame.orderBy(*order).limit(places)
+    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 
-def top(frame: DataFrame, order: Sequence[str], places: int, name: str = "place") -> DataFrame:
-    """The first `places` rows of the whole frame in the given SQL order, numbered from 1."""
-    ranked = frame.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS {name}", "*")
-    return ranked.where(f"{name} <= {places}")
+def numbered(frame: DataFrame, key: str, name: str) -> DataFrame:
+    """All rows numbered from 0 in order of their unique `key`, without a one-task sort."""
+    ranges = materialize(frame.repartitionByRange(key).withColumn("_range", F.spark_partition_id()))
+    # This window and the broadcast see only one row per shuffle partition.
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = ranges.groupBy("_range").count().select("_range", before.alias("_offset"))
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
+    return ranges.join(F.broadcast(offsets), "_range").select(*frame.columns, number.alias(name))
 
 
-def most_frequent(value: str, count: str) -> str:
+def most_frequent(value: str, count: str) -> Column:
     """An aggregate over counted values: the non-null one counted most, ties to the smallest."""
-    return f"min_by({value}, struct(-{count}, {value})) FILTER (WHERE {value} IS NOT NULL)"
+    rank = F.when(F.col(value).isNotNull(), F.struct(-F.col(count), F.col(value)))
+    return F.min(rank)[value]

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from perkwise.functions.literals import literal, named
-from perkwise.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from perkwise.functions.columns import Expression, column, named
+from perkwise.operators.quantiles import SKETCH_ACCURACY, as_series, weighted_quantiles
 from perkwise.operators.ranking import most_frequent
+from perkwise.sources import schemas
 from perkwise.sources.sinks import small_frame
 from perkwise.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+FIVE_NUMBERS = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
 
 
 def numeric_columns(frame: DataFrame, without: Sequence[str] = ("user_id",)) -> list[str]:
@@ -23,7 +26,7 @@ def numeric_columns(frame: DataFrame, without: Sequence[str] = ("user_id",)) ->
     return [field.name for field in fields if field.name not in without]
 
 
-def text_columns(frame: DataFrame, without: Sequence[str] = ()) -> list[str]:
+def text_columns(frame: DataFrame, without: Sequence[str] = ("user_id",)) -> list[str]:
     """The names of the string columns."""
     fields = [field for field in frame.schema if isinstance(field.dataType, StringType)]
     return [field.name for field in fields if field.name not in without]
@@ -31,12 +34,11 @@ def text_columns(frame: DataFrame, without: Sequence[str] = ()) -> list[str]:
 
 def value_presence(frame: DataFrame) -> DataFrame:
     """Per column, its missing_values and present_values, from one scan."""
-    entries = ", ".join(
-        f"named_struct('column_name', '{name}', 'missing_values', count(*) - count({name}), "
-        f"'present_values', count({name}))"
-        for name in frame.columns
+    counts = (f"count(`{name}`) AS `{name}`" for name in frame.columns)
+    counted = frame.selectExpr("count(*) AS _rows", *counts)
+    return counted.unpivot("_rows", None, "column_name", "present_values").selectExpr(
+        "column_name", "_rows - present_values AS missing_values", "present_values"
     )
-    return frame.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
 
 
 def repeated_rows(frame: DataFrame) -> DataFrame:
@@ -47,32 +49,56 @@ def repeated_rows(frame: DataFrame) -> DataFrame:
     )
 
 
-def describe_numbers(frame: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
-    """Per column: count, mean, sample deviation, extremes and quartiles of its non-null values.
+def describe_series(values: DataFrame, names: Sequence[Hashable]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each named `series`.
 
-    Exact quartiles take several scans, so `frame` should be cheap to read again. Estimated ones
-    come from the same single scan as the other figures.
+    Each `value` is counted first, so the input is read once and all further scans are short.
     """
-    levels = QUARTILES.values()
-    if exact:
-        found = exact_quantiles(frame, [(name, level) for name in columns for level in levels])
-
-    def figures(name: str) -> str:
-        value = f"double({name})"
-        if exact:
-            quartiles = f"array({', '.join(literal(found[name, level]) for level in levels)})"
-        else:
-            wanted = ", ".join(map(literal, levels))
-            quartiles = f"percentile_approx({value}, array({wanted}), {SKETCH_ACCURACY})"
-        return f"""named_struct(
-            'column_name', '{name}', 'non_null_count', count({name}), 'mean_value', avg({value}),
-            'std_value', stddev_samp({value}), 'min_value', min({value}), 'max_value', max({value}),
-            'quartiles', CAST({quartiles} AS array<double>))"""
-
-    described = frame.selectExpr(f"array({', '.join(map(figures, columns))}) AS entries")
-    return described.selectExpr("inline(entries)").selectExpr(
-        "column_name",
-        "non_null_count",
+    counted = materialize(values.groupBy("series", "value").agg(F.count("*").alias("weight")))
+    found = weighted_quantiles(counted, list(product(names, FIVE_NUMBERS.values())))
+    spreads = small_frame(
+        values.sparkSession,
+        [(name, *(found[name, level] for level in FIVE_NUMBERS.values())) for name in names],
+        schemas.ddl({"series": counted.dtypes[0][1], **dict.fromkeys(FIVE_NUMBERS, "double")}),
+    )
+    # Sums are taken around the median, so that a large offset costs the variance no digits.
+    sums = {
+        "n": "coalesce(sum(weight), 0)",
+        "shift": "sum(weight * (value - p50)) / sum(weight)",
+        "squares": "sum(weight * pow(value - p50, 2))",
+    }
+    moments = counted.join(F.broadcast(spreads), "series").groupBy("series").agg(*named(sums))
+    return spreads.join(moments, "series", "left").selectExpr(
+        "series",
+        "coalesce(n, 0) AS non_null_count",
+        "p50 + shift AS mean_value",
+        "sqrt(try_divide(greatest(squares - n * shift * shift, 0), n - 1)) AS std_value",
+        *FIVE_NUMBERS,
+    )
+
+
+def describe_numbers(frame: DataFrame) -> DataFrame:
+    """`describe_series` for every numeric column, named in column_name."""
+    columns = numeric_columns(frame)
+    described = describe_series(as_series(frame, columns), columns)
+    return described.withColumnRenamed("series", "column_name")
+
+
+def sketch_numbers(frame: DataFrame) -> DataFrame:
+    """`describe_numbers` from a single scan, with estimated quartiles."""
+    columns = numeric_columns(frame)
+    figures = {
+        "non_null_count": F.count("value"),
+        "mean_value": F.avg("value"),
+        "std_value": F.stddev_samp("value"),
+        "min_value": F.min("value"),
+        "max_value": F.max("value"),
+        "quartiles": F.percentile_approx("value", list(QUARTILES.values()), SKETCH_ACCURACY),
+    }
+    sketched = as_series(frame, columns).groupBy("series").agg(*named(figures))
+    return _for_every_column(sketched, columns).selectExpr(
+        "series AS column_name",
+        "coalesce(non_null_count, 0) AS non_null_count",
         "mean_value",
         "std_value",
         "min_value",
@@ -81,58 +107,63 @@ def describe_numbers(frame: DataFrame, columns: Sequence[str], exact: bool = Tru
     )
 
 
-def describe_texts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group that has rows and per column: its counts and its most frequent value."""
-    values = frame.unpivot(list(by), list(columns), "column_name", "value")
-    counted = values.groupBy(*by, "column_name", "value").agg(F.count("value").alias("holders"))
-    figures = {
-        "non_null_count": "sum(holders)",
-        "distinct_count": "count(value)",
-        "top_value": most_frequent("value", "holders"),
-        "top_count": "max(holders)",
-    }
-    return counted.groupBy(*by, "column_name").agg(*named(figures))
-
-
-def describe_all_texts(frame: DataFrame) -> DataFrame:
-    """`describe_texts` for every text column, with a row even for a column without values."""
+def describe_texts(frame: DataFrame) -> DataFrame:
+    """Per text column: its non-null and distinct counts and its most frequent value."""
     columns = text_columns(frame)
-    blank_row = frame.sparkSession.range(0, 1, 1, 1).select(
-        *named(dict.fromkeys(columns, "string(NULL)"))
-    )
-    described = describe_texts(frame.select(*columns).unionByName(blank_row), columns)
-    return described.withColumn("top_count", F.expr("nullif(top_count, 0)"))
+    values = frame.unpivot([], columns, "series", "value").where("value IS NOT NULL")
+    described = _for_every_column(_text_figures(values, "series"), columns)
+    counted = described.fillna(0, ["non_null_count", "distinct_count"])
+    return counted.withColumnRenamed("series", "column_name")
 
 
-def segment_means(frame: DataFrame, segment: str) -> DataFrame:
+def segment_means(users: DataFrame, segment: str) -> DataFrame:
     """Per value of the `segment` column: n_users and the mean of every numeric feature."""
-    means = {name: f"avg({name})" for name in numeric_columns(frame, ("user_id", segment))}
-    return frame.groupBy(segment).agg(*named({"n_users": "count(*)", **means}))
+    means = {name: F.avg(name) for name in numeric_columns(users, ("user_id", segment))}
+    return users.groupBy(segment).agg(F.count("*").alias("n_users"), *named(means))
 
 
-def segment_modes(frame: DataFrame, segment: str) -> DataFrame:
-    """Per value of the `segment` column and text attribute: the value most users hold."""
-    described = describe_texts(frame, text_columns(frame, [segment]), [segment])
-    return described.selectExpr(segment, "column_name AS attribute", "top_value", "top_count")
+def segment_modes(users: DataFrame, segment: str) -> DataFrame:
+    """Per value of the `segment` column and text attribute: the value that most users hold."""
+    attributes = text_columns(users, ("user_id", segment))
+    values = users.unpivot(segment, attributes, "attribute", "value")
+    return _text_figures(values, segment, "attribute").drop("non_null_count", "distinct_count")
 
 
-def histogram(frame: DataFrame, value: str, bins: int, count_name: str = "row_count") -> DataFrame:
+def histogram(frame: DataFrame, value: Expression, bins: int, count_name: str) -> DataFrame:
     """Equal-width bins from the least to the greatest whole-numbered value, empty ones included.
 
     The greatest value falls in the last bin. If all values are equal, the range is one unit wide.
     """
-    values = frame.selectExpr(f"bigint({value}) AS value").where("value IS NOT NULL")
+    values = frame.select(column(value).cast("bigint").alias("value")).where("value IS NOT NULL")
     counted = materialize(values.groupBy("value").count())
-    low, high = counted.selectExpr("min(value)", "max(value)").collect()[0]
+    low, high = counted.agg(F.min("value"), F.max("value")).first()
     schema = "bin_number int, lower_edge double, upper_edge double"
     if low is None:
         return small_frame(frame.sparkSession, [], f"{schema}, {count_name} bigint")
     if low == high:
-        low, high, bin_number = low - 0.5, high + 0.5, str(bins // 2)
+        low, high, number = low - 0.5, high + 0.5, F.lit(bins // 2)
     else:
-        bin_number = f"least({bins} * (value - {low}) DIV {high - low}, {bins - 1})"
+        number = F.call_function("div", (F.col("value") - low) * bins, F.lit(high - low))
+        number = F.least(number, F.lit(bins - 1)).cast("int")
     edges = [low + (high - low) * at / bins for at in range(bins + 1)]
     all_bins = small_frame(frame.sparkSession, zip(range(bins), edges, edges[1:]), schema)
-    filled = counted.selectExpr(f"int({bin_number}) AS bin_number", "count")
-    filled = filled.groupBy("bin_number").agg(F.sum("count").alias(count_name))
-    return all_bins.join(filled, "bin_number", "left").fillna({count_name: 0})
+    filled = counted.withColumn("bin_number", number).groupBy("bin_number")
+    filled = filled.agg(F.sum("count").alias(count_name))
+    return all_bins.join(filled, "bin_number", "left").fillna(0, [count_name])
+
+
+def _text_figures(values: DataFrame, *keys: str) -> DataFrame:
+    counted = values.groupBy(*keys, "value").agg(F.count("value").alias("holders"))
+    figures = {
+        "non_null_count": F.sum("holders"),
+        "distinct_count": F.count("value"),
+        "top_value": most_frequent("value", "holders"),
+        "top_count": F.max("holders"),
+    }
+    return counted.groupBy(*keys).agg(*named(figures))
+
+
+def _for_every_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The figures of each `series`, with a row of nulls for a column that has none."""
+    names = small_frame(figures.sparkSession, zip(columns), "series string")
+    return names.join(figures, "series", "left")

@@ -6,10 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkwise.features.base import base_table
+from perkwise.features.cohort import Cohort
 from perkwise.reports import Report, completeness, conversion, destinations, seasons
 from perkwise.sources.sinks import write_table
-from perkwise.sources.warehouse import Source, Warehouse
+from perkwise.sources.warehouse import Source
 from perkwise.workspace import concurrently, materialize, output_folder
 
 REPORTS = (
@@ -42,13 +42,13 @@ def exploration_report(
     The base table is joined once; each report then reads only its own columns of it.
     """
     folder = output_folder(spark, output_dir, "exploration_report")
-    sessions = materialize(base_table(Warehouse.of(spark, source)))
+    sessions = materialize(Cohort.of(spark, source).base_table())
 
     def store(report: Report) -> DataFrame:
         return write_table(report(sessions), f"{folder}/{report.__name__}")
 
     reports = (completeness.headline_figures, *REPORTS)
-    return concurrently(spark, [partial(store, report) for report in reports])[0]
+    return concurrently(spark, *(partial(store, report) for report in reports))[0]
 
 
 def discount_conversion(spark: SparkSession, source: Source) -> DataFrame:
@@ -137,4 +137,4 @@ def month_destination_crosstab(spark: SparkSession, source: Source) -> DataFrame
 
 
 def _on_base_table(report: Report, spark: SparkSession, source: Source) -> DataFrame:
-    return report(base_table(Warehouse.of(spark, source), report.columns))
+    return report(Cohort.of(spark, source).base_table(report.columns))

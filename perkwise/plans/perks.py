@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkwise.features import base, personas, profile, travel
-from perkwise.functions.literals import named
-from perkwise.functions.numbers import ratio
+from perkwise.features import personas, profile, travel
+from perkwise.features.cohort import IS_BOOKED, Cohort
+from perkwise.features.personas import DEFAULT_LEVELS, Levels
+from perkwise.features.totals import UserTotals
+from perkwise.functions.columns import named
+from perkwise.functions.numbers import or_zero
 from perkwise.operators import summaries
-from perkwise.operators.lookups import lookup
 from perkwise.operators.ranking import first_per_key
+from perkwise.operators.skew import lookup
 from perkwise.reports import conversion
 from perkwise.sources import feed
 from perkwise.sources.sinks import write_table
 from perkwise.sources.warehouse import Source, Warehouse
-from perkwise.workspace import concurrently, output_folder
+from perkwise.workspace import output_folder
 
 ARMS = ("perk", "control")
 
@@ -24,44 +27,42 @@ def persona_perks(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    typical_level: float = personas.Levels().typical,
-    high_level: float = personas.Levels().high,
+    typical_level: float = DEFAULT_LEVELS.typical,
+    high_level: float = DEFAULT_LEVELS.high,
 ) -> DataFrame:
     """Give every active user one persona and its perk, and store the assignment.
 
     The levels are the quantiles of all active users that the rules take as typical and as high.
     """
-    assigned = _assignment(Warehouse.of(spark, source), personas.Levels(typical_level, high_level))
+    assigned = _assignment(Cohort.of(spark, source), Levels(typical_level, high_level))
     folder = output_folder(spark, output_dir, "persona_perks")
     return write_table(assigned.select(*personas.ASSIGNMENT), f"{folder}/perks")
 
 
 def persona_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """How many users and how much revenue stand behind each persona, even an empty one."""
-    entries = ", ".join(
-        f"named_struct('priority', {priority}, 'n_users', count_if(priority = {priority}), "
-        f"'revenue_usd', coalesce(sum(IF(priority = {priority}, revenue, 0)), 0))"
-        for priority in range(1, len(personas.PERSONAS) + 1)
-    )
-    totals = _assignment(Warehouse.of(spark, source)).selectExpr(
-        f"array({entries}) AS entries", "count(*) AS all_users", "sum(revenue) AS all_revenue"
-    )
-    return totals.selectExpr("*", "inline(entries)").selectExpr(
-        "priority",
-        f"{personas.persona_name('priority')} AS persona",
-        f"{personas.perk_name('priority')} AS perk",
-        "n_users",
-        f"{ratio('n_users', 'all_users')} AS user_share",
-        "revenue_usd",
-        f"{ratio('revenue_usd', 'all_revenue')} AS revenue_share",
-    )
+    entries = []
+    for priority, persona in enumerate(personas.PERSONAS, start=1):
+        is_member = F.col("priority") == priority
+        figures = {
+            "priority": F.lit(priority),
+            "persona": F.lit(persona.name),
+            "perk": F.lit(persona.perk),
+            "n_users": F.count_if(is_member),
+            "user_share": F.avg(is_member.cast("int")),
+            "revenue_usd": or_zero(F.sum(F.when(is_member, F.col("revenue")))),
+        }
+        figures["revenue_share"] = F.try_divide(figures["revenue_usd"], F.sum("revenue"))
+        entries.append(F.struct(*named(figures)))
+    users = _assignment(Cohort.of(spark, source))
+    return users.agg(F.array(entries).alias("entries")).select(F.inline("entries"))
 
 
 def persona_profile_numeric(
     spark: SparkSession, source: Source, segment: str = "persona"
 ) -> DataFrame:
     """The mean of every model feature per `segment`: persona, perk or priority."""
-    users = personas.with_model_features(Warehouse.of(spark, source))
+    users = personas.with_model_features(Cohort.of(spark, source))
     return summaries.segment_means(users.select(segment, *travel.MODEL_FEATURES), segment)
 
 
@@ -69,21 +70,18 @@ def persona_profile_categorical(
     spark: SparkSession, source: Source, segment: str = "persona"
 ) -> DataFrame:
     """The most common value of every text attribute per `segment`: persona, perk or priority."""
-    warehouse = Warehouse.of(spark, source)
-    assigned, attributes = concurrently(
-        spark, [lambda: _assignment(warehouse), lambda: profile.text_attributes(warehouse)]
-    )
-    users = assigned.select("user_id", segment).join(attributes, "user_id")
-    return summaries.segment_modes(users, segment)
+    totals = UserTotals(Cohort.of(spark, source))
+    attributes = profile.text_attributes(totals)
+    users = personas.segment(totals.select({**personas.measures(totals), **attributes}))
+    return summaries.segment_modes(users.select(segment, *attributes), segment)
 
 
 def persona_discount_response(spark: SparkSession, source: Source) -> DataFrame:
     """Each persona's conversion with and without discounts, to judge where discount perks pay."""
-    warehouse = Warehouse.of(spark, source)
-    members = _assignment(warehouse).select("user_id", "persona")
-    sessions = base.recent_sessions(warehouse, conversion.discount_conversion.columns)
-    keys = base.session_keys(warehouse)
-    sessions = lookup(sessions, "user_id", [members], "session_id", "inner", keys)
+    cohort = Cohort.of(spark, source)
+    members = _assignment(cohort).select("user_id", "persona")
+    sessions = cohort.sessions(conversion.discount_conversion.columns)
+    sessions = lookup(sessions, "user_id", [members], cohort.hot, "inner")
     return conversion.discount_conversion(sessions, by=["persona"])
 
 
@@ -92,42 +90,39 @@ def perk_test_lift(spark: SparkSession, source: Source) -> DataFrame:
 
     z_score is the two-proportion test statistic under the pooled booking rate of both arms.
     """
-    warehouse = Warehouse.of(spark, source)
-    offers = warehouse.table("perk_offers").where(
-        f"user_id IS NOT NULL AND sent_at IS NOT NULL AND arm IN {ARMS}"
-    )
+    cohort = Cohort.of(spark, source)
+    offers = cohort.warehouse.table("perk_offers").where(F.col("arm").isin(*ARMS))
+    offers = offers.where("user_id IS NOT NULL AND sent_at IS NOT NULL")
     participants = (
-        first_per_key(offers, ["user_id"], ["sent_at", "offer_id"])
-        .join(_assignment(warehouse).select("user_id", "persona"), "user_id")
-        .join(_last_bookings(warehouse), "user_id", "left")
+        first_per_key(offers, "user_id", ["sent_at", "offer_id"])
+        .join(_assignment(cohort).select("user_id", "persona"), "user_id")
+        .join(_last_bookings(cohort.warehouse), "user_id", "left")
     )
     figures = {}
     for arm in ARMS:
-        users = f"count_if(arm = '{arm}')"
-        bookers = f"count_if(arm = '{arm}' AND last_booking > sent_at)"
-        figures |= {
-            f"{arm}_users": users, f"{arm}_bookers": bookers, f"{arm}_rate": ratio(bookers, users)
-        }
-    pooled = ratio("perk_bookers + control_bookers", "perk_users + control_users")
-    spread = f"{ratio('1', 'perk_users')} + {ratio('1', 'control_users')}"
-    standard_error = f"sqrt({pooled} * (1 - {pooled}) * ({spread}))"
+        in_arm = F.col("arm") == arm
+        users, bookers = F.count_if(in_arm), F.count_if(in_arm & F.expr("last_booking > sent_at"))
+        rate = F.try_divide(bookers, users)
+        figures |= {f"{arm}_users": users, f"{arm}_bookers": bookers, f"{arm}_rate": rate}
+
+    lift = F.expr("perk_rate - control_rate")
+    pooled = F.expr("(perk_bookers + control_bookers) / (perk_users + control_users)")
+    sizes = F.expr("try_divide(1, perk_users) + try_divide(1, control_users)")
+    z_score = F.try_divide(lift, F.sqrt(pooled * (1 - pooled) * sizes))
     arms = participants.groupBy("persona").agg(*named(figures))
-    return arms.selectExpr("*", "perk_rate - control_rate AS lift").selectExpr(
-        "*", f"{ratio('lift', standard_error)} AS z_score"
-    )
+    return arms.withColumns({"lift": lift, "z_score": z_score})
 
 
-def _assignment(warehouse: Warehouse, levels: personas.Levels = personas.Levels()) -> DataFrame:
-    return personas.segment(personas.user_measures(warehouse), levels)
+def _assignment(cohort: Cohort, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
+    return personas.segment(personas.user_measures(cohort), levels)
 
 
 def _last_bookings(warehouse: Warehouse) -> DataFrame:
     """The start of each user's last booking session, once the whole feed is merged in."""
     columns = ["session_id", "user_id", "session_start"]
-    books = f"{base.IS_BOOKED} AND cancellation IS NOT TRUE"
+    books = F.expr(IS_BOOKED) & F.expr("cancellation IS NOT TRUE")
     fed = feed.newest_deliveries(warehouse.table("session_feed"))
-    stored = warehouse.table("sessions").where(books).select(*columns).distinct()
-    bookings = stored.join(fed, "session_id", "left_anti").unionByName(
-        fed.where(books).select(*columns)
-    )
+    stored = warehouse.table("sessions").where(books).select(*columns)
+    kept = stored.dropDuplicates(["session_id"]).join(fed, "session_id", "left_anti")
+    bookings = kept.unionByName(fed.where(books).select(*columns))
     return bookings.groupBy("user_id").agg(F.max("session_start").alias("last_booking"))

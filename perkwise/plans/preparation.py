@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from perkwise.features import base
-from perkwise.features.profile import REVENUE_INPUTS
-from perkwise.functions.literals import named
+from perkwise.features.cohort import Cohort
+from perkwise.functions.columns import Expression, column, named, names_that_hold
+from perkwise.functions.numbers import or_zero
 from perkwise.functions.timing import AGE_DATE
-from perkwise.sources import exports, schemas
+from perkwise.sources import exports
+from perkwise.sources.schemas import NIGHTLY_PRICE
 from perkwise.sources.sinks import write_csv, write_table
 from perkwise.sources.warehouse import Source, Warehouse
 from perkwise.workspace import concurrently, materialize, output_folder
@@ -18,17 +22,17 @@ from perkwise.workspace import concurrently, materialize, output_folder
 
 def base_sessions(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Each recent session of an active user, with its user, flight and hotel; exported as CSV."""
-    table = materialize(base.base_table(Warehouse.of(spark, source)))
+    table = materialize(Cohort.of(spark, source).base_table())
     write_csv(table, f"{output_folder(spark, output_dir, 'base_sessions')}/base_sessions")
     return table
 
 
 def active_users(spark: SparkSession, source: Source) -> DataFrame:
     """The users with enough recent session rows to be segmented. Repeated rows count."""
-    warehouse = Warehouse.of(spark, source)
-    counts = {"session_rows": "sum(copies)", "distinct_sessions": "count(*)"}
-    counted = base.recent_sessions(warehouse, []).groupBy("user_id").agg(*named(counts))
-    return counted.where(f"session_rows >= {warehouse.min_sessions}")
+    cohort = Cohort.of(spark, source)
+    counts = {"session_rows": F.sum("copies"), "distinct_sessions": F.count("*")}
+    users = cohort.sessions([]).groupBy("user_id").agg(*named(counts))
+    return users.where(F.col("session_rows") >= cohort.warehouse.min_sessions)
 
 
 def load_session_export(
@@ -43,10 +47,8 @@ def load_session_export(
     lines = exports.read_lines(Warehouse.of(spark, source), multiline)
     loaded, _ = concurrently(
         spark,
-        [
-            lambda: write_table(exports.loaded_rows(lines), f"{folder}/sessions"),
-            lambda: write_table(exports.rejected_lines(lines), f"{folder}/quarantine"),
-        ],
+        lambda: write_table(exports.loaded_rows(lines), f"{folder}/sessions"),
+        lambda: write_table(exports.rejected_lines(lines), f"{folder}/quarantine"),
     )
     return loaded
 
@@ -54,7 +56,7 @@ def load_session_export(
 def trip_sessions_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """The sessions that carry a trip, marked by whether they cancel it."""
     statuses = {"cancelled": "cancellation", "not_cancelled": "NOT cancellation"}
-    sessions = base.base_table(Warehouse.of(spark, source)).where("trip_id IS NOT NULL")
+    sessions = Cohort.of(spark, source).base_table().where("trip_id IS NOT NULL")
     return _in_groups(sessions, statuses, "trip_status")
 
 
@@ -65,9 +67,9 @@ def demographic_groups(
     groups = {
         "married_with_children": "married AND has_children",
         "single_no_children": "NOT married AND NOT has_children",
-        "under_30": f"{current_year} - year(birthdate) < 30",
+        "under_30": current_year - F.year("birthdate") < 30,
     }
-    return _in_groups(base.base_table(Warehouse.of(spark, source)), groups, "group_name")
+    return _in_groups(Cohort.of(spark, source).base_table(), groups, "group_name")
 
 
 def booking_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,32 +79,32 @@ def booking_groups(spark: SparkSession, source: Source) -> DataFrame:
         "hotel_only": "hotel_booked AND NOT flight_booked",
         "both_booked": "flight_booked AND hotel_booked",
     }
-    return _in_groups(base.base_table(Warehouse.of(spark, source)), groups, "group_name")
+    return _in_groups(Cohort.of(spark, source).base_table(), groups, "group_name")
 
 
 def trip_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """One row per user and trip: when it was booked and cancelled, and its value counted once."""
     columns = [
         "user_id", "trip_id", "session_start", "cancellation", "flight_booked", "hotel_booked",
-        *REVENUE_INPUTS,
+        "base_fare_usd", NIGHTLY_PRICE, "nights", "rooms",
     ]
-    stay = f"{schemas.NIGHTLY_PRICE} * nights * rooms"
+    stay_value = F.col(NIGHTLY_PRICE) * F.col("nights") * F.col("rooms")
     figures = {
         "session_count": "count(*)",
-        "booked_at": "min(IF(cancellation, NULL, session_start))",
-        "cancelled_at": "min(IF(cancellation, session_start, NULL))",
+        "booked_at": "min(session_start) FILTER (WHERE cancellation IS NOT TRUE)",
+        "cancelled_at": "min(session_start) FILTER (WHERE cancellation)",
         "has_flight": "bool_or(flight_booked IS TRUE)",
         "has_hotel": "bool_or(hotel_booked IS TRUE)",
-        "trip_value_usd": f"max(coalesce(base_fare_usd, 0) + coalesce({stay}, 0))",
+        "trip_value_usd": F.max(or_zero("base_fare_usd") + or_zero(stay_value)),
     }
-    sessions = base.base_table(Warehouse.of(spark, source), columns).where("trip_id IS NOT NULL")
+    sessions = Cohort.of(spark, source).base_table(columns).where("trip_id IS NOT NULL")
     trips = sessions.groupBy("user_id", "trip_id").agg(*named(figures))
-    return trips.selectExpr("*", "IF(cancelled_at IS NULL, trip_value_usd, 0) AS kept_value_usd")
+    return trips.withColumn("kept_value_usd", F.expr("IF(cancelled_at IS NULL, trip_value_usd, 0)"))
 
 
-def _in_groups(sessions: DataFrame, groups: Mapping[str, str], label: str) -> DataFrame:
+def _in_groups(sessions: DataFrame, groups: Mapping[str, Expression], label: str) -> DataFrame:
     """Each session once per group whose condition it meets, from a single scan."""
-    memberships = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in groups.items())
-    members = sessions.where(" OR ".join(f"({test})" for test in groups.values()))
-    labelled = members.selectExpr(f"explode(array({memberships})) AS {label}", "*")
-    return labelled.where(f"{label} IS NOT NULL")
+    # Spark can push this filter toward the scan, which it cannot do with the one on the label.
+    members = sessions.where(reduce(operator.or_, map(column, groups.values())))
+    labelled = members.select(names_that_hold(groups).alias(label), "*")
+    return labelled.where(F.col(label).isNotNull())

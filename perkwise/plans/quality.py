@@ -8,10 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkwise.features import base, profile
-from perkwise.functions.literals import named
+from perkwise.features import profile
+from perkwise.features.cohort import Cohort, find_hot_keys
+from perkwise.functions.columns import named, names_that_hold
+from perkwise.functions.numbers import or_zero
+from perkwise.functions.timing import month_start
 from perkwise.operators import summaries
-from perkwise.operators.lookups import lookup
+from perkwise.operators.skew import lookup
 from perkwise.reports import completeness
 from perkwise.sources import exports, schemas
 from perkwise.sources.sinks import small_frame, write_table
@@ -40,7 +43,7 @@ SKETCH_BITS = 14
 
 def null_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The missing values of every base table column that has any."""
-    return completeness.null_profile(base.base_table(Warehouse.of(spark, source)))
+    return completeness.null_profile(Cohort.of(spark, source).base_table())
 
 
 def duplicate_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,7 +52,7 @@ def duplicate_rows(spark: SparkSession, source: Source) -> DataFrame:
     tables = {name: warehouse.table(name) for name in SOURCE_TABLES}
     tables["export"] = exports.loaded_rows(warehouse.table("export_lines")).drop("line_id")
     counts = (
-        summaries.repeated_rows(rows).selectExpr(f"'{name}' AS source_name", "*")
+        summaries.repeated_rows(rows).select(F.lit(name).alias("source_name"), "*")
         for name, rows in tables.items()
     )
     return reduce(DataFrame.unionByName, counts)
@@ -57,32 +60,31 @@ def duplicate_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, source: Source) -> DataFrame:
     """Exact summary statistics, quartiles included, of the base table's numeric columns."""
-    numbers = materialize(_base_columns(spark, source, "int", "double"))
-    return summaries.describe_numbers(numbers, numbers.columns)
+    return summaries.describe_numbers(_base_columns(spark, source, "int", "double"))
 
 
 def approx_describe_numeric(spark: SparkSession, source: Source) -> DataFrame:
-    """`describe_numeric` in a single scan, with estimated quartiles."""
-    numbers = _base_columns(spark, source, "int", "double")
-    return summaries.describe_numbers(numbers, numbers.columns, exact=False)
+    """Summary statistics of the base table's numeric columns, with estimated quartiles."""
+    return summaries.sketch_numbers(_base_columns(spark, source, "int", "double"))
 
 
 def describe_text(spark: SparkSession, source: Source) -> DataFrame:
     """The count, distinct count and most frequent value of the base table's text columns."""
-    return summaries.describe_all_texts(_base_columns(spark, source, "string"))
+    return summaries.describe_texts(_base_columns(spark, source, "string"))
 
 
 def feature_summary_report(spark: SparkSession, source: Source) -> DataFrame:
     """A summary of every feature of the user profiles, to look over before modelling."""
-    profiles = profile.profile_features(Warehouse.of(spark, source)).drop("user_id")
-    numeric, texts = summaries.numeric_columns(profiles), summaries.text_columns(profiles)
-    others = summaries.value_presence(profiles.drop(*numeric, *texts))
-    parts = [
-        summaries.describe_all_texts(profiles),
-        summaries.describe_numbers(profiles, numeric),
-        others.selectExpr("column_name", "present_values AS non_null_count"),
-    ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    profiles = profile.profile_features(Cohort.of(spark, source)).drop("user_id")
+    others = profiles.drop(*summaries.numeric_columns(profiles), *summaries.text_columns(profiles))
+    counted = summaries.value_presence(others).selectExpr(
+        "column_name", "present_values AS non_null_count"
+    )
+    return (
+        summaries.describe_texts(profiles)
+        .unionByName(summaries.describe_numbers(profiles), allowMissingColumns=True)
+        .unionByName(counted, allowMissingColumns=True)
+    )
 
 
 def source_integrity_audit(
@@ -93,25 +95,24 @@ def source_integrity_audit(
     The offending session and trip ids of every check are stored as the table `offenders`.
     """
     warehouse = Warehouse.of(spark, source)
+    rows = warehouse.table("sessions")
+    hot = find_hot_keys(warehouse, ["sessions"], [rows])
+    users = warehouse.table("users").selectExpr("user_id", "true AS is_known_user")
     trips = materialize(_rows_per_trip(warehouse))
-    raw = warehouse.table("sessions")
-    sessions = raw.selectExpr(
+    sessions = rows.selectExpr(
         "session_id", "user_id", "trip_id", "flight_booked", "hotel_booked",
         "session_end < session_start AS ends_early",
     ).distinct()
-    users = warehouse.table("users").selectExpr("user_id", "true AS is_known_user")
-    sessions = lookup(sessions, "user_id", [users], "session_id", key_source=raw)
-    sessions = lookup(sessions, "trip_id", [trips], "session_id", key_source=raw)
-
-    offenders = write_table(
-        _offenders(sessions, "session_id", SESSION_CHECKS).unionByName(
-            _offenders(trips, "trip_id", TRIP_CHECKS)
-        ),
-        f"{output_folder(spark, output_dir, 'source_integrity_audit')}/offenders",
+    sessions = lookup(lookup(sessions, "user_id", [users], hot), "trip_id", [trips], hot)
+
+    offenders = _offenders(sessions, "session_id", SESSION_CHECKS).unionByName(
+        _offenders(trips, "trip_id", TRIP_CHECKS)
     )
-    found = offenders.groupBy("check_name").agg(F.count("*").alias("violations"))
+    folder = output_folder(spark, output_dir, "source_integrity_audit")
+    stored = write_table(offenders, f"{folder}/offenders")
+    found = stored.groupBy("check_name").agg(F.count("*").alias("violations"))
     checks = small_frame(spark, zip([*SESSION_CHECKS, *TRIP_CHECKS]), "check_name string")
-    return checks.join(found, "check_name", "left").fillna({"violations": 0})
+    return checks.join(found, "check_name", "left").fillna(0)
 
 
 def approx_monthly_users(spark: SparkSession, source: Source) -> DataFrame:
@@ -122,39 +123,37 @@ def approx_monthly_users(spark: SparkSession, source: Source) -> DataFrame:
     ids = {"approx_users": "user_id", "approx_sessions": "session_id", "approx_trips": "trip_id"}
     # Hashing first makes empty text count as a value, which the sketch would skip.
     sketches = {
-        name: f"theta_sketch_agg(IF({id_} IS NULL, NULL, xxhash64({id_})), {SKETCH_BITS})"
-        for name, id_ in ids.items()
+        name: F.theta_sketch_agg(F.when(F.isnotnull(key), F.xxhash64(key)), SKETCH_BITS)
+        for name, key in ids.items()
     }
-    merged = named(
-        {"session_rows": "coalesce(sum(session_rows), 0)"}
-        | {name: f"theta_sketch_estimate(theta_union_agg({name}, {SKETCH_BITS}))" for name in ids}
-    )
     sessions = Warehouse.of(spark, source).table("sessions").where("session_start IS NOT NULL")
-    months = sessions.groupBy(F.expr("trunc(date(session_start), 'MM') AS month_start")).agg(
-        *named({"session_rows": "count(*)", **sketches})
+    months = sessions.groupBy(month_start("session_start").alias("month")).agg(
+        F.count("*").alias("session_rows"), *named(sketches)
     )
     # Every month counts toward its own label and toward 'all'; the blank row keeps 'all' present.
-    labels = "array(date_format(month_start, 'yyyy-MM'), 'all')"
-    labelled = months.selectExpr(f"explode({labels}) AS month_label", "*").unionByName(
+    labels = F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
+    labelled = months.withColumn("month_label", labels).unionByName(
         small_frame(spark, [["all"]], "month_label string"), allowMissingColumns=True
     )
-    return labelled.groupBy("month_label").agg(*merged)
+    merged = {name: F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)) for name in ids}
+    return labelled.groupBy("month_label").agg(
+        or_zero(F.sum("session_rows")).alias("session_rows"), *named(merged)
+    )
 
 
 def _base_columns(spark: SparkSession, source: Source, *kinds: str) -> DataFrame:
     columns = [name for name, kind in schemas.BASE.items() if kind in kinds]
-    return base.base_table(Warehouse.of(spark, source), columns)
+    return Cohort.of(spark, source).base_table(columns)
 
 
 def _rows_per_trip(warehouse: Warehouse) -> DataFrame:
     """Per trip_id, its number of rows in sessions, flights and hotels."""
     tables = ("sessions", "flights", "hotels")
-    mentions = (warehouse.table(name).selectExpr("trip_id", f"'{name}' AS at") for name in tables)
+    mentions = (warehouse.table(name).select("trip_id", F.lit(name).alias("at")) for name in tables)
     trips = reduce(DataFrame.unionByName, mentions).where("trip_id IS NOT NULL").groupBy("trip_id")
-    return trips.agg(*named({name: f"count_if(at = '{name}')" for name in tables}))
+    return trips.agg(*named({name: F.count_if(F.col("at") == name) for name in tables}))
 
 
 def _offenders(rows: DataFrame, id_column: str, checks: Mapping[str, str]) -> DataFrame:
-    failed = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in checks.items())
-    listed = rows.selectExpr(f"explode(array({failed})) AS check_name", f"{id_column} AS offender")
-    return listed.where("check_name IS NOT NULL")
+    failed = names_that_hold(checks).alias("check_name")
+    return rows.select(failed, F.col(id_column).alias("offender")).where("check_name IS NOT NULL")

@@ -2,33 +2,36 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkwise.clustering.scaling import Scaler
-from perkwise.clustering.storage import save_model
-from perkwise.features import base, profile, summary, travel
-from perkwise.features.totals import latest, roll_up, user_totals
-from perkwise.functions.geo import great_circle_km
-from perkwise.functions.literals import named
+from perkwise.clustering.points import Points
+from perkwise.clustering.scaling import Moments, Scaler
+from perkwise.clustering.storage import Model
+from perkwise.features import profile, summary, travel
+from perkwise.features.cohort import Cohort
+from perkwise.features.totals import UserTotals
 from perkwise.functions.timing import AGE_DATE
 from perkwise.sources import exports, schemas
 from perkwise.sources.sinks import write_csv
 from perkwise.sources.warehouse import Source, Warehouse
 from perkwise.workspace import concurrently, materialize, output_folder
 
+_WITH_TRACKING = (*schemas.BASE, *schemas.TRACKING_DETAILS)
+
 
 def user_travel_features(spark: SparkSession, source: Source, as_of: date = AGE_DATE) -> DataFrame:
     """Travel, spending, engagement, timing, demographic and discount features; null if unknown."""
-    return travel.travel_features(Warehouse.of(spark, source), as_of)
+    return travel.travel_features(Cohort.of(spark, source), as_of)
 
 
 def user_model_features(
     spark: SparkSession, source: Source, output_dir: str | None = None, as_of: date = AGE_DATE
 ) -> DataFrame:
     """The 29 null-free numeric features that the clustering methods take; stored as CSV."""
-    features = travel.model_features(Warehouse.of(spark, source), as_of)
+    features = travel.model_features(Cohort.of(spark, source), as_of)
     write_csv(features, f"{output_folder(spark, output_dir, 'user_model_features')}/features")
     return features
 
@@ -37,10 +40,10 @@ def standardized_features(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The model features at mean 0 and variance 1. Their means and deviations are stored."""
-    features = travel.model_features(Warehouse.of(spark, source))
-    scaler = Scaler.fit(features)
-    save_model(spark, scaler, f"{output_folder(spark, output_dir, 'standardized_features')}/scaler")
-    return scaler.transform(features)
+    features = travel.model_features(Cohort.of(spark, source))
+    model = _fit_scaling(features)
+    model.save(spark, f"{output_folder(spark, output_dir, 'standardized_features')}/model")
+    return model.transform(features)
 
 
 def export_user_features(
@@ -51,79 +54,87 @@ def export_user_features(
     `source` and `multiline` are as for `load_session_export`.
     """
     folder = output_folder(spark, output_dir, "export_user_features")
-    rows = exports.loaded_rows(exports.read_lines(Warehouse.of(spark, source), multiline))
-    features = travel.model_features(materialize(rows.selectExpr(*travel.INPUTS)))
+    features = travel.model_features(exported_sessions(spark, source, multiline))
     concurrently(
         spark,
-        [
-            lambda: write_csv(features, f"{folder}/features"),
-            lambda: write_csv(Scaler.fit(features).transform(features), f"{folder}/standardized"),
-        ],
+        lambda: write_csv(features, f"{folder}/features"),
+        lambda: write_csv(_fit_scaling(features).transform(features), f"{folder}/standardized"),
     )
     return features
 
 
 def user_features_sessions_only(spark: SparkSession, source: Source) -> DataFrame:
     """The model features of all users from the sessions table alone, with defaults for the rest."""
-    rows = Warehouse.of(spark, source).table("sessions")
-    totals = roll_up(base.one_per_session(rows, schemas.SESSIONS), "trip_id")
-    return travel.model_features_from(totals, horizon=None)
+    everyone = replace(Warehouse.of(spark, source), cutoff=None, min_sessions=1)
+    users = travel.undated_model_features(Cohort.of(spark, everyone).using(schemas.SESSIONS))
+    return travel.with_recency(users, horizon=None)
 
 
 def user_summary_features(spark: SparkSession, source: Source, as_of: date = AGE_DATE) -> DataFrame:
     """The 16 numeric features on which component analyses and cluster-count searches run."""
-    return summary.summary_features(Warehouse.of(spark, source), as_of)
+    return summary.summary_features(Cohort.of(spark, source), as_of)
 
 
 def user_profile_features(spark: SparkSession, source: Source) -> DataFrame:
-    """The marketing profile: rates, revenue, favourite destination, cadence, age and value flags."""
-    return profile.profile_features(Warehouse.of(spark, source))
+    """The marketing profile: rates, revenue, favourite destination, cadence, age and value."""
+    return profile.profile_features(Cohort.of(spark, source))
+
+
+def user_tracked_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """The marketing profile, widened by logins, e-mail engagement and the favourite device."""
+    return profile.profile_features(Cohort.of(spark, source).using(_WITH_TRACKING))
 
 
 def session_cadence(spark: SparkSession, source: Source) -> DataFrame:
     """How recently and how regularly each active user visits, as of the end of the data."""
-    totals = materialize(user_totals(Warehouse.of(spark, source), ["session_start", "session_end"]))
-    cadence = profile.cadence(latest(totals, "last_session_end"))
-    return totals.select("user_id", "sessions_count", *named(cadence))
+    totals = UserTotals(Cohort.of(spark, source))
+    return totals.select({"sessions_count": totals.session_count(), **profile.cadence(totals)})
 
 
 def user_age_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Each active user's age as of the end of the data, and their age group."""
-    totals = materialize(user_totals(Warehouse.of(spark, source), ["birthdate", "session_end"]))
-    return totals.select("user_id", *named(profile.age_groups(latest(totals, "last_session_end"))))
+    totals = UserTotals(Cohort.of(spark, source))
+    return totals.select(profile.age_groups(totals))
 
 
 def user_value_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Flag high-value and frequent users against exact quantiles of all active users."""
-    return _value_flags(Warehouse.of(spark, source), exact=True)
+    totals = UserTotals(Cohort.of(spark, source))
+    return totals.select(profile.value_flags(totals))
 
 
 def approx_value_flags(spark: SparkSession, source: Source) -> DataFrame:
-    """`user_value_flags` against quantiles estimated in a single scan."""
-    return _value_flags(Warehouse.of(spark, source), exact=False)
+    """Flag high-value and frequent users against quantiles estimated in a single scan."""
+    totals = UserTotals(Cohort.of(spark, source), exact=False)
+    return totals.select(profile.value_flags(totals))
 
 
 def user_channel_features(spark: SparkSession, source: Source) -> DataFrame:
     """Device, login and e-mail engagement per active user, from the optional tracking columns."""
-    return profile.channel_features(Warehouse.of(spark, source))
+    totals = UserTotals(Cohort.of(spark, source).using(_WITH_TRACKING))
+    return totals.select(profile.channels(totals))
 
 
 def user_booking_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Per active user: the span and months of tracked bookings, their countries and trip types."""
-    warehouse = Warehouse.of(spark, source)
-    sessions = base.recent_sessions(warehouse, [])
-    inputs = summary.BOOKING_ACTIVITY_INPUTS
-    tracked = base.with_tracking(sessions, warehouse, inputs).dropna("all", subset=inputs)
-    users = base.active_user_ids(warehouse).select("user_id")
-    return users.join(summary.booking_activity(tracked), "user_id", "left").fillna(0)
+    totals = UserTotals(Cohort.of(spark, source).using(_WITH_TRACKING))
+    return totals.select(summary.booking_activity(totals))
 
 
 def user_km_flown(spark: SparkSession, source: Source) -> DataFrame:
     """Each active user's mean great-circle distance from home airport to destination."""
-    places = [
-        "home_airport_lat", "home_airport_lon", "destination_airport_lat", "destination_airport_lon"
-    ]
-    sessions = base.base_table(Warehouse.of(spark, source), ["user_id", *places])
-    measured = sessions.selectExpr("user_id", f"{great_circle_km(*places)} AS km")
-    figures = {"measured_sessions": "count(km)", "avg_km_flown": "avg(km)"}
-    return measured.groupBy("user_id").agg(*named(figures))
+    totals = UserTotals(Cohort.of(spark, source))
+    distance = "flight_distance_km"
+    return totals.select(
+        {"measured_sessions": totals.count(distance), "avg_km_flown": totals.mean(distance)}
+    )
+
+
+def exported_sessions(spark: SparkSession, source: Source, multiline: bool) -> DataFrame:
+    """The loaded rows of a CSV export, parsed once, without the columns no model feature uses."""
+    rows = exports.loaded_rows(exports.read_lines(Warehouse.of(spark, source), multiline))
+    return materialize(rows.selectExpr(*travel.MODEL_INPUTS))
+
+
+def _fit_scaling(features: DataFrame) -> Model:
+    return Model(Scaler.fit(Moments.of(Points.of(features))))

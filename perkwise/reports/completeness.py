@@ -1,10 +1,10 @@
 """How much data there is, and how much of it is missing."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from perkwise.features.base import IS_BOOKED
-from perkwise.functions.literals import named
-from perkwise.functions.numbers import ratio
+from perkwise.features.cohort import IS_BOOKED
+from perkwise.functions.columns import named
 from perkwise.operators.summaries import value_presence
 from perkwise.reports import reads
 from perkwise.sources import schemas
@@ -13,9 +13,9 @@ from perkwise.sources import schemas
 @reads(*schemas.BASE)
 def null_profile(sessions: DataFrame) -> DataFrame:
     """The count and percentage of missing values, for every column that has any."""
-    percent = ratio("100 * missing_values", "missing_values + present_values")
+    percent = F.expr("try_divide(100 * missing_values, missing_values + present_values)")
     incomplete = value_presence(sessions).where("missing_values > 0")
-    return incomplete.selectExpr("*", f"{percent} AS missing_percent")
+    return incomplete.withColumn("missing_percent", percent)
 
 
 @reads(
@@ -24,16 +24,17 @@ def null_profile(sessions: DataFrame) -> DataFrame:
 )
 def headline_figures(sessions: DataFrame) -> DataFrame:
     """One row: the size of the audience, its conversion, and the discounts without an amount."""
-    no_flight_amount = "flight_discount_amount IS NULL"
-    no_hotel_amount = "hotel_discount_amount IS NULL"
+    booked = F.count_if(F.expr(IS_BOOKED))
+    no_flight_amount = F.isnull("flight_discount_amount")
+    no_hotel_amount = F.isnull("hotel_discount_amount")
     figures = {
-        "total_sessions": "count(*)",
-        "total_users": "count(DISTINCT user_id)",
-        "booked_sessions": f"count_if({IS_BOOKED})",
-        "conversion_rate": ratio(f"count_if({IS_BOOKED})", "count(*)"),
-        "null_flight_amounts": f"count_if({no_flight_amount})",
-        "null_hotel_amounts": f"count_if({no_hotel_amount})",
-        "flight_discounts_without_amount": f"count_if(flight_discount AND {no_flight_amount})",
-        "hotel_discounts_without_amount": f"count_if(hotel_discount AND {no_hotel_amount})",
+        "total_sessions": F.count("*"),
+        "total_users": F.count_distinct("user_id"),
+        "booked_sessions": booked,
+        "conversion_rate": F.try_divide(booked, F.count("*")),
+        "null_flight_amounts": F.count_if(no_flight_amount),
+        "null_hotel_amounts": F.count_if(no_hotel_amount),
+        "flight_discounts_without_amount": F.count_if(F.col("flight_discount") & no_flight_amount),
+        "hotel_discounts_without_amount": F.count_if(F.col("hotel_discount") & no_hotel_amount),
     }
     return sessions.agg(*named(figures))

@@ -6,13 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkwise.features.base import IS_BOOKED
-from perkwise.functions.literals import named
-from perkwise.functions.numbers import ratio
+from perkwise.features.cohort import IS_BOOKED
+from perkwise.functions.columns import named
 from perkwise.functions.timing import AGE_DATE, minutes_between, whole_years
-from perkwise.operators.summaries import describe_numbers
+from perkwise.operators.summaries import describe_series
 from perkwise.reports import reads
-from perkwise.workspace import materialize
 
 # The display name of each discount category, and the sessions it covers.
 DISCOUNT_CATEGORIES = {
@@ -26,35 +24,33 @@ DISCOUNT_CATEGORIES = {
 @reads("flight_discount", "hotel_discount", "flight_booked", "hotel_booked")
 def discount_conversion(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The share of booked sessions with and without each kind of discount, per `by` group."""
-    categories = ", ".join(
-        f"named_struct('category', '{name}', 'session_count', count_if({covers}), "
-        f"'booked_sessions', count_if({covers} AND {IS_BOOKED}))"
+    categories = [
+        F.struct(
+            F.lit(name).alias("category"),
+            F.count_if(F.expr(covers)).alias("session_count"),
+            F.count_if(F.expr(covers) & F.expr(IS_BOOKED)).alias("booked_sessions"),
+        )
         for name, covers in DISCOUNT_CATEGORIES.items()
-    )
-    counted = sessions.groupBy(*by).agg(F.expr(f"array({categories}) AS categories"))
-    return counted.selectExpr(*by, "inline(categories)").selectExpr(
-        "*", f"{ratio('booked_sessions', 'session_count')} AS conversion_rate"
-    )
+    ]
+    counted = sessions.groupBy(*by).agg(F.array(categories).alias("categories"))
+    rate = F.try_divide("booked_sessions", "session_count")
+    return counted.select(*by, F.inline("categories")).withColumn("conversion_rate", rate)
 
 
 @reads("session_id", "page_clicks", "session_start", "session_end", "flight_booked", "hotel_booked")
 def unbooked_engagement(sessions: DataFrame) -> DataFrame:
     """Clicks against duration for every session known to have booked nothing."""
-    duration = minutes_between("session_start", "session_end")
-    unbooked = sessions.where("NOT flight_booked AND NOT hotel_booked")
-    return unbooked.selectExpr("session_id", "page_clicks", f"{duration} AS session_duration_min")
+    duration = minutes_between("session_start", "session_end").alias("session_duration_min")
+    return sessions.where(~F.expr(IS_BOOKED)).select("session_id", "page_clicks", duration)
 
 
 @reads("flight_booked", "page_clicks")
 def clicks_distribution(sessions: DataFrame) -> DataFrame:
     """Exact statistics of page clicks, for sessions with and without a flight booking."""
-    sides = sessions.selectExpr(
-        "IF(flight_booked, page_clicks, NULL) AS booked",
-        "IF(NOT flight_booked, page_clicks, NULL) AS unbooked",
-    )
-    described = describe_numbers(materialize(sides), sides.columns).where("non_null_count > 0")
-    return described.withColumn("column_name", F.expr("column_name = 'booked'")).withColumnsRenamed(
-        {"column_name": "flight_booked", "non_null_count": "session_count"}
+    clicks = sessions.selectExpr("flight_booked AS series", "double(page_clicks) AS value").dropna()
+    described = describe_series(clicks, [True, False]).where("non_null_count > 0")
+    return described.withColumnsRenamed(
+        {"series": "flight_booked", "non_null_count": "session_count"}
     )
 
 
@@ -62,7 +58,7 @@ def clicks_distribution(sessions: DataFrame) -> DataFrame:
 def age_histogram(sessions: DataFrame, as_of: date = AGE_DATE) -> DataFrame:
     """Sessions by the user's age in whole years and by whether a flight was booked."""
     known = sessions.where("birthdate IS NOT NULL AND flight_booked IS NOT NULL")
-    age = F.expr(f"{whole_years('unix_date(birthdate)', as_of)} AS age")
+    age = whole_years(F.unix_date("birthdate"), as_of).alias("age")
     return known.groupBy(age, "flight_booked").agg(F.count("*").alias("session_count"))
 
 

@@ -1,10 +1,10 @@
 """Where users fly. Text is compared exactly, and ties in a ranking go to the smaller text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkwise.functions.literals import named
-from perkwise.functions.timing import MONTHS, calendar_name
+from perkwise.functions.columns import nth_name
+from perkwise.functions.timing import MONTHS
 from perkwise.operators.ranking import top, top_per_group
 from perkwise.reports import reads
 from perkwise.workspace import materialize
@@ -15,35 +15,38 @@ _HAS_DEPARTED = "departure_time IS NOT NULL AND destination IS NOT NULL"
 @reads("destination", "departure_time")
 def top_destinations(sessions: DataFrame, places: int = 10) -> DataFrame:
     """The most frequent destinations over 'all' sessions and over the 'departed' ones."""
-    counted = sessions.where("destination IS NOT NULL").groupBy("destination").agg(
-        *named({"sessions": "count(*)", "departures": "count(departure_time)"})
+    entries = (
+        sessions.where("destination IS NOT NULL")
+        .groupBy("destination")
+        .agg(F.count("*").alias("all"), F.count("departure_time").alias("departed"))
+        .unpivot("destination", None, "ranking", "session_count")
+        .where("session_count > 0")
     )
-    entries = counted.selectExpr(
-        "destination",
-        "stack(2, 'all', sessions, 'departed', departures) AS (ranking, session_count)",
-    ).where("session_count > 0")
-    ranked = top_per_group(entries, ["ranking"], ["session_count DESC", "destination"], places)
+    ranked = top_per_group(entries, "ranking", [F.desc("session_count"), "destination"], places)
     return ranked.select("ranking", "place", "destination", "session_count")
 
 
 @reads("destination", "base_fare_usd")
 def priciest_destinations(sessions: DataFrame, places: int = 10) -> DataFrame:
     """The destinations with the highest mean fare."""
-    priced = sessions.where("destination IS NOT NULL AND base_fare_usd IS NOT NULL")
-    fares = priced.groupBy("destination").agg(
-        *named({"avg_fare_usd": "avg(base_fare_usd)", "fare_count": "count(*)"})
+    fares = (
+        sessions.where("destination IS NOT NULL AND base_fare_usd IS NOT NULL")
+        .groupBy("destination")
+        .agg(F.avg("base_fare_usd").alias("avg_fare_usd"), F.count("*").alias("fare_count"))
     )
     # Equal means must tie, whatever order their fares were added in.
-    return top(fares, ["round(avg_fare_usd, 9) DESC", "destination"], places)
+    return top(fares, [F.round("avg_fare_usd", 9).desc(), "destination"], places)
 
 
 @reads("origin_airport", "destination_airport")
 def top_routes(sessions: DataFrame, places: int = 10) -> DataFrame:
     """The most flown routes from one airport to another."""
-    flown = sessions.where("origin_airport IS NOT NULL AND destination_airport IS NOT NULL")
-    routes = flown.groupBy(F.expr("concat(origin_airport, ' -> ', destination_airport) AS route"))
-    counted = routes.agg(F.count("*").alias("session_count"))
-    return top(counted, ["session_count DESC", "route"], places)
+    routes = (
+        sessions.where("origin_airport IS NOT NULL AND destination_airport IS NOT NULL")
+        .groupBy(F.concat_ws(" -> ", "origin_airport", "destination_airport").alias("route"))
+        .agg(F.count("*").alias("session_count"))
+    )
+    return top(routes, [F.desc("session_count"), "route"], places)
 
 
 @reads("destination", "departure_time", "home_city")
@@ -54,10 +57,10 @@ def origins_of_top_destinations(
     pairs = sessions.where(_HAS_DEPARTED).groupBy("destination", "home_city")
     pairs = materialize(pairs.agg(F.count("*").alias("session_count")))
     totals = pairs.groupBy("destination").agg(F.sum("session_count").alias("total"))
-    leaders = top(totals, ["total DESC", "destination"], destinations, "destination_place")
+    leaders = top(totals, [F.desc("total"), "destination"], destinations, "destination_place")
     origins = pairs.where("home_city IS NOT NULL").join(F.broadcast(leaders), "destination")
-    order = ["session_count DESC", "home_city"]
-    return top_per_group(origins, ["destination"], order, cities, "city_place").select(
+    order = [F.desc("session_count"), "home_city"]
+    return top_per_group(origins, "destination", order, cities, "city_place").select(
         "destination_place", "destination", "city_place", "home_city", "session_count"
     )
 
@@ -65,17 +68,22 @@ def origins_of_top_destinations(
 @reads("destination", "departure_time")
 def month_destination_crosstab(sessions: DataFrame, destinations: int = 5) -> DataFrame:
     """Departures per month to the top destinations; null in a month that has none to any."""
-    per_month = ", ".join(f"count_if(month = {number})" for number in range(1, len(MONTHS) + 1))
-    departed = sessions.where(_HAS_DEPARTED).selectExpr("*", "month(departure_time) AS month")
-    counted = departed.groupBy("destination").agg(
-        *named({"total": "count(*)", "per_month": f"array({per_month})"})
+    month = F.month("departure_time")
+    per_month = F.array([F.count_if(month == number) for number in range(1, len(MONTHS) + 1)])
+    counted = (
+        sessions.where(_HAS_DEPARTED)
+        .groupBy("destination")
+        .agg(F.count("*").alias("total"), per_month.alias("per_month"))
     )
-    cells = top(counted, ["total DESC", "destination"], destinations).selectExpr(
-        "destination", "posexplode(per_month) AS (position, flown)"
+    cells = (
+        top(counted, [F.desc("total"), "destination"], destinations)
+        .select("destination", F.posexplode("per_month").alias("position", "departures"))
+        .withColumn("month_number", F.col("position") + 1)
     )
-    return cells.selectExpr(
-        "position + 1 AS month_number",
-        f"{calendar_name('position + 1', MONTHS)} AS month_name",
+    month_has_any = F.sum("departures").over(Window.partitionBy("month_number")) > 0
+    return cells.select(
+        "month_number",
+        nth_name("month_number", MONTHS).alias("month_name"),
         "destination",
-        "IF(sum(flown) OVER (PARTITION BY position) > 0, flown, NULL) AS departures",
+        F.when(month_has_any, F.col("departures")).alias("departures"),
     )

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkwise.features.base import IS_BOOKED
-from perkwise.functions.literals import named
-from perkwise.functions.timing import MONTHS, WEEKDAYS, calendar_name, days_between, weekday_number
+from perkwise.features.cohort import IS_BOOKED
+from perkwise.functions.columns import named, nth_name
+from perkwise.functions.timing import MONTHS, WEEKDAYS, days_between, month_start, weekday_number
 from perkwise.operators.summaries import histogram
 from perkwise.reports import reads
 from perkwise.sources.sinks import small_frame
@@ -16,38 +16,35 @@ from perkwise.sources.sinks import small_frame
 @reads("session_start")
 def sessions_per_day(sessions: DataFrame) -> DataFrame:
     """The number of sessions that start on each calendar day."""
-    days = _timed(sessions).groupBy(F.expr("date(session_start) AS session_date"))
+    days = _timed(sessions).groupBy(F.to_date("session_start").alias("session_date"))
     return days.agg(F.count("*").alias("session_count"))
 
 
 @reads("session_start", "flight_booked")
 def monthly_activity(sessions: DataFrame) -> DataFrame:
     """Sessions and flight bookings, month by month."""
-    months = _timed(sessions).groupBy(F.expr("trunc(date(session_start), 'MM') AS month_start"))
-    counts = {"session_count": "count(*)", "flight_bookings": "count_if(flight_booked)"}
-    return months.agg(*named(counts))
+    months = _timed(sessions).groupBy(month_start("session_start").alias("month_start"))
+    return months.agg(
+        F.count("*").alias("session_count"), F.count_if("flight_booked").alias("flight_bookings")
+    )
 
 
 @reads("session_start", "flight_booked", "hotel_booked")
 def booking_seasonality(sessions: DataFrame) -> DataFrame:
     """Booked sessions by weekday, by hour of the day and by month of the year."""
-    slots = f"""stack(3, 'weekday', {weekday_number("session_start")}, 'hour', hour(session_start),
-                      'month', month(session_start)) AS (dimension, slot)"""
-    slot_name = f"""CASE dimension WHEN 'weekday' THEN {calendar_name("slot", WEEKDAYS)}
-                                   WHEN 'month' THEN {calendar_name("slot", MONTHS)} END"""
-    booked = _timed(sessions).where(IS_BOOKED)
-    counted = booked.selectExpr(slots).groupBy("dimension", "slot").count()
-    return counted.selectExpr("dimension", "slot", f"{slot_name} AS slot_name", "count AS bookings")
+    slots = _booking_times(sessions).unpivot([], None, "dimension", "slot")
+    counted = slots.groupBy("dimension", "slot").agg(F.count("*").alias("bookings"))
+    dimension = F.col("dimension")
+    name = F.when(dimension == "weekday", nth_name("slot", WEEKDAYS))
+    name = name.when(dimension == "month", nth_name("slot", MONTHS))
+    return counted.select("dimension", "slot", name.alias("slot_name"), "bookings")
 
 
 @reads("session_start", "flight_booked", "hotel_booked")
 def booking_heatmap(sessions: DataFrame) -> DataFrame:
     """Booked sessions as a table of weekday by hour, with null in the empty cells."""
-    cells = _timed(sessions).where(IS_BOOKED).selectExpr(
-        f"{weekday_number('session_start')} AS weekday_number", "hour(session_start) AS hour"
-    )
-    hours = range(24)
-    table = cells.groupBy("weekday_number").pivot("hour", list(hours)).count()
+    hours = list(range(24))
+    table = _booking_times(sessions).groupBy("weekday").pivot("hour", hours).count()
     table = table.toDF("weekday_number", *(f"h{hour:02d}" for hour in hours))
     weekdays = _calendar(sessions.sparkSession, "weekday", WEEKDAYS)
     return weekdays.join(table, "weekday_number", "left")
@@ -56,9 +53,10 @@ def booking_heatmap(sessions: DataFrame) -> DataFrame:
 @reads("departure_time", "nights")
 def departures_by_month(sessions: DataFrame) -> DataFrame:
     """Departures and the mean length of stay for each month of the year; null without any."""
-    departed = sessions.where("departure_time IS NOT NULL")
-    months = departed.groupBy(F.expr("month(departure_time) AS month_number")).agg(
-        *named({"departures": "count(*)", "avg_nights": "avg(nights)"})
+    months = (
+        sessions.where("departure_time IS NOT NULL")
+        .groupBy(F.month("departure_time").alias("month_number"))
+        .agg(F.count("*").alias("departures"), F.avg("nights").alias("avg_nights"))
     )
     return _calendar(sessions.sparkSession, "month", MONTHS).join(months, "month_number", "left")
 
@@ -80,5 +78,11 @@ def _timed(sessions: DataFrame) -> DataFrame:
     return sessions.where("session_start IS NOT NULL")
 
 
+def _booking_times(sessions: DataFrame) -> DataFrame:
+    parts = {"weekday": weekday_number, "hour": F.hour, "month": F.month}
+    booked = _timed(sessions).where(IS_BOOKED)
+    return booked.select(*named({name: part("session_start") for name, part in parts.items()}))
+
+
 def _calendar(spark: SparkSession, unit: str, names: Sequence[str]) -> DataFrame:
     return small_frame(spark, enumerate(names, start=1), f"{unit}_number int, {unit}_name string")

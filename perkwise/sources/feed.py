@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from perkwise.operators.ranking import first_per_key
 
@@ -10,7 +11,7 @@ from perkwise.operators.ranking import first_per_key
 def newest_deliveries(feed: DataFrame) -> DataFrame:
     """The version of each session that was received last, ties going to the greater delivery."""
     usable = feed.where("session_id IS NOT NULL")
-    return first_per_key(usable, ["session_id"], ["received_at DESC", "delivery_id DESC"])
+    return first_per_key(usable, "session_id", [F.desc("received_at"), F.desc("delivery_id")])
 
 
 def unusable_deliveries(feed: DataFrame) -> DataFrame:
@@ -18,16 +19,17 @@ def unusable_deliveries(feed: DataFrame) -> DataFrame:
     return feed.where("session_id IS NULL").distinct()
 
 
-def superseding(batch: DataFrame, stored: DataFrame, *carried: str) -> DataFrame:
+def superseding(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest deliveries of `batch` that are newer than what `stored` has for their session.
 
-    A stored row that came from no delivery is older than any. The `carried` columns of the
-    stored row are added, and are null for a session that is not stored yet.
+    Each comes with the stored row that it replaces, as the struct `old`; that is null for a new
+    session. A stored row that came from no delivery is older than any.
     """
-    held = stored.selectExpr(
-        "session_id", "received_at AS held_at", "delivery_id AS held_id", *carried
-    )
-    is_newer = """held_at IS NULL OR received_at > held_at
-                  OR (received_at = held_at AND delivery_id > held_id)"""
+    # Unlike the outer join, this one can broadcast a small batch and spare `stored` a shuffle.
+    named = stored.join(batch.select("session_id").distinct(), "session_id", "left_semi")
+    held = named.select("session_id", F.struct("*").alias("old"))
     compared = newest_deliveries(batch).join(held, "session_id", "left")
-    return compared.where(is_newer).drop("held_at", "held_id")
+    return compared.where(
+        """old.received_at IS NULL OR received_at > old.received_at
+           OR (received_at = old.received_at AND delivery_id > old.delivery_id)"""
+    )

@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     store, location = _locate(spark, path)
@@ -21,6 +16,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at `path`, or of all files below it."""
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly under `path`; none if it does not exist."""
     store, folder = _locate(spark, path)
@@ -29,7 +30,18 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in store.listStatus(folder)]
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a folder that this application just created removed when the application ends."""
-    store, folder = _locate(spark, own_folder)
+def remove(spark: SparkSession, staging_folder: str) -> None:
+    """Remove a staging folder that this application made."""
+    store, folder = _locate(spark, staging_folder)
+    store.delete(folder, True)
+
+
+def remove_at_exit(spark: SparkSession, staging_folder: str) -> None:
+    """Have a staging folder that this application made removed when the application ends."""
+    store, folder = _locate(spark, staging_folder)
     store.deleteOnExit(folder)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -15,14 +15,18 @@ FOLD_EVERY = 16
 class KeyedTable:
     """A table with one row per key, kept as numbered folders that never change once complete.
 
-    Version 0 holds the starting rows, if any; versions 1, 2, ... each hold one batch of changes.
-    A version counts only when its write has finished, and committing it again does nothing, so
-    a job that was stopped can simply repeat its last step. Every `FOLD_EVERY`-th version carries
-    the earlier changes along, which bounds the number of folders that a read opens.
+    The key is the first column of the schema. Version 0 holds the starting rows, if any, and
+    versions 1, 2, ... each hold one batch of changes. A version counts only when its write has
+    finished, and committing it again does nothing, so a job that was stopped can simply repeat
+    its last step. Every `FOLD_EVERY`-th version carries the earlier changes along, which bounds
+    the number of folders that a read opens. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: schemas.Schema):
-        self.spark, self.path, self.key, self.schema = spark, path, key, schema
+    def __init__(self, spark: SparkSession, path: str, schema: schemas.Schema):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.key = next(iter(schema))
         self.version = self._last_complete_version()
 
     @property
@@ -34,16 +38,20 @@ class KeyedTable:
         """Store the starting rows, unless the table exists already."""
         self.commit(0, rows)
 
-    def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Store new or changed rows and deleted keys as `version`; no key may be in both."""
+    def update(self, upserts: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Commit the changes as the next version."""
+        self.commit(max(self.version, 0) + 1, upserts, replacing)
+
+    def commit(self, version: int, upserts: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Store new or changed rows as `version`, and delete the other keys of `replacing`."""
         if version <= self.version:
             return
         if version > max(self.version, 0) + 1:
             raise ValueError(f"{self.path} is at version {self.version}; cannot skip to {version}")
         rows = upserts.selectExpr(*self.schema, "false AS is_deleted")
-        if deletes is not None:
-            tombstones = deletes.selectExpr(self.key, "true AS is_deleted")
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
+        if replacing is not None:
+            rows = rows.join(replacing.select(self.key), self.key, "full")
+            rows = rows.fillna({"is_deleted": True})
         rows = rows.withColumn("version", F.lit(version))
         if version and version % FOLD_EVERY == 0:
             rows = self._newest(rows.unionByName(self._open(_change_versions(version - 1))))
@@ -53,20 +61,18 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of `version`, by default the latest."""
-        has_start = filesystem.is_complete(self.spark, self._folder(0))
+        start = self._open([0] if filesystem.is_complete(self.spark, self._folder(0)) else [])
         versions = _change_versions(self.version if version is None else version)
         if not versions:
-            return self._open([0] if has_start else []).selectExpr(*self.schema)
+            return start.selectExpr(*self.schema)
         changes = self._open(versions)
-        rows = (changes if len(versions) == 1 else self._newest(changes)).where("NOT is_deleted")
-        if has_start:
-            rows = rows.unionByName(self._open([0]).join(changes, self.key, "left_anti"))
-        return rows.selectExpr(*self.schema)
+        changed = (changes if len(versions) == 1 else self._newest(changes)).where("NOT is_deleted")
+        unchanged = start.join(changes, self.key, "left_anti")
+        return changed.unionByName(unchanged).selectExpr(*self.schema)
 
-    def upserted(self, version: int) -> DataFrame:
-        """The rows that `version` added or changed."""
-        rows = self._open([version]).where(f"version = {version} AND NOT is_deleted")
-        return rows.selectExpr(*self.schema)
+    def rows_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows with these distinct keys. A few are broadcast, which spares a shuffle."""
+        return self.read(version).join(keys.select(self.key), self.key, "left_semi")
 
     def _last_complete_version(self) -> int:
         names = filesystem.child_names(self.spark, self.path)
@@ -84,7 +90,7 @@ class KeyedTable:
         return self.spark.read.schema(stored).parquet(*map(self._folder, versions))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        return first_per_key(changes, [self.key], ["version DESC"])
+        return first_per_key(changes, self.key, [F.desc("version")])
 
 
 def _change_versions(version: int) -> list[int]:

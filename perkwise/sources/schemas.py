@@ -78,7 +78,7 @@ TRACKING_DETAILS = {
 # One session with its user, flight and hotel: the base table, and a record of a CSV export.
 BASE = {**SESSIONS, **USER_DETAILS, **FLIGHT_DETAILS, **HOTEL_DETAILS}
 
-DELIVERIES = {"delivery_id": "bigint", "received_at": "timestamp_ntz", **SESSIONS}
+DELIVERY = {"delivery_id": "bigint", "received_at": "timestamp_ntz"}
 
 TABLES: Mapping[str, Schema] = {
     "sessions": SESSIONS,
@@ -86,7 +86,7 @@ TABLES: Mapping[str, Schema] = {
     "flights": {"trip_id": "string", **FLIGHT_DETAILS},
     "hotels": {"trip_id": "string", **_STAY, STORED_NIGHTLY_PRICE: "double"},
     "session_extras": {"session_id": "string", **TRACKING_DETAILS},
-    "session_feed": DELIVERIES,
+    "session_feed": {**DELIVERY, **SESSIONS},
     "export_lines": {"line_id": "bigint", "file_name": "string", "csv_line": "string"},
     "perk_offers": {
         "offer_id": "bigint",

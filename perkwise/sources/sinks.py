@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,11 +29,9 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Store `frame` as CSV files, with times as `yyyy-MM-dd HH:mm:ss` plus any fraction."""
-    columns = [
-        f"string(`{name}`) AS `{name}`" if kind == "timestamp_ntz" else f"`{name}`"
-        for name, kind in frame.dtypes
-    ]
-    frame.selectExpr(*columns).write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    times = [name for name, kind in frame.dtypes if kind == "timestamp_ntz"]
+    printable = frame.withColumns({name: F.col(name).cast("string") for name in times})
+    printable.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -39,6 +40,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**CSV_DIALECT, **strict).csv(path)
 
 
+def write_document(spark: SparkSession, document: Any, path: str) -> None:
+    """Store something small, such as a model or a set of thresholds, as one line of JSON."""
+    small_frame(spark, [[json.dumps(document)]], "value string").write.mode("overwrite").text(path)
+
+
+def read_document(spark: SparkSession, path: str) -> Any:
+    """What `write_document` stored."""
+    [line] = spark.read.text(path).collect()
+    return json.loads(line.value)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as model figures or calendar names, as a DataFrame that needs no job."""
     struct = StructType.fromDDL(schema)

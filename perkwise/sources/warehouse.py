@@ -2,33 +2,32 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import re
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from perkwise.sources import filesystem, schemas
 
+_BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+
 
 @dataclass(frozen=True, eq=False)
 class Warehouse:
     """A folder with one `<table>.parquet` file or directory per table.
 
     Attributes:
-        cutoff: only sessions that start strictly after this time are recent.
+        cutoff: only sessions that start strictly after this time are recent; all, if None.
         min_sessions: a user with at least this many recent session rows is active.
         batch_bytes: about how much input a stream takes in per micro-batch.
-        deliveries: the newest fed version of each session, which replaces the stored one.
-        user_ids: if given, only the sessions of these users are looked at.
     """
 
     spark: SparkSession
     folder: str
-    cutoff: datetime = datetime(2023, 1, 4)
+    cutoff: datetime | None = datetime(2023, 1, 4)
     min_sessions: int = 8
     batch_bytes: int = 64 * 2**30
-    deliveries: DataFrame | None = None
-    user_ids: DataFrame | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Warehouse:
@@ -37,12 +36,21 @@ class Warehouse:
 
     def has_table(self, name: str) -> bool:
         """Whether the folder holds this table."""
-        return filesystem.exists(self.spark, f"{self.folder}/{name}.parquet")
+        return filesystem.exists(self.spark, self._path(name))
+
+    def stored_bytes(self, name: str) -> int:
+        """The size of a table's files."""
+        return filesystem.stored_bytes(self.spark, self._path(name))
+
+    def is_small(self, name: str) -> bool:
+        """Whether a table is within the size that the session would broadcast."""
+        limit = self.spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+        amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
+        return self.stored_bytes(name) <= int(amount) * _BYTE_UNITS[unit]
 
     def table(self, name: str) -> DataFrame:
         """A stored table, as it is."""
-        reader = self.spark.read.schema(schemas.ddl(schemas.TABLES[name]))
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(self._path(name))
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files it has and will get."""
@@ -51,9 +59,8 @@ class Warehouse:
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(pattern)
 
-    def after(self, deliveries: DataFrame, user_ids: DataFrame | None = None) -> Warehouse:
-        """The warehouse as it looks once `deliveries` are merged in, so each session counts once."""
-        return replace(self, deliveries=deliveries, user_ids=user_ids)
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
 
 # What every job takes as input: a folder, or a warehouse with rules of its own.

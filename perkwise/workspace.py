@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from perkwise.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-CONCURRENT_ACTIONS = 6
+CONCURRENT_ACTIONS = 8
 
-T = TypeVar("T")
+_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,21 +47,41 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once, into a new Parquet table that is removed when the application ends.
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `frame` once into a new Parquet table, and read it in `spark` or its own session.
 
     Unlike a cache, the table cuts the lineage and survives lost executors. Unlike a row
-    checkpoint, later passes read only their own columns and joins see its true size.
+    checkpoint, later passes read only their own columns and joins see its true size. It is
+    removed when the enclosing `staging_scope` ends, or else when the application does.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     path = f"{shared_folder(spark)}/staging-{uuid.uuid4().hex}"
     frame.write.mode("errorifexists").parquet(path)
-    filesystem.remove_at_exit(spark, path)
+    if (scoped := _scoped_tables.get()) is None:
+        filesystem.remove_at_exit(spark, path)
+    else:
+        scoped.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving what was materialized inside, so that a long run does not pile it up."""
+    tables: list[str] = []
+    token = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for path in tables:
+            filesystem.remove(spark, path)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]
