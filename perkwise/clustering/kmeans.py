@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from perkwise.clustering.matrices import group_sums, nearest, squared_lengths
 from perkwise.clustering.microclusters import DEFAULT_SEED, MicroClusters
-from perkwise.clustering.points import Block, Points, with_predictions
+from perkwise.clustering.points import Points, with_predictions
 
 STARTS = 10
 MAX_ITERATIONS = 300
@@ -85,10 +85,14 @@ def lloyd(
     settled_share: float = 0.0,
     max_iterations: int = MAX_ITERATIONS,
     spare_centres: np.ndarray | None = None,
+    bystanders: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> list[KMeansModel]:
     """Iterate from each set of starting centres until it is settled, one pass per iteration.
 
-    A centre without users stays where it is, unless there are `spare_centres` to move it to.
+    Args:
+        spare_centres: where a centre without users may move; otherwise it stays.
+        bystanders: per cluster, the number and the summed vectors of further users, who are not
+            among the points and keep their cluster.
     """
     models = [KMeansModel(points.columns, at, at, np.zeros(len(at)), 0.0) for at in starts]
     # Per unsettled model: the centres to try next, and those of the iteration before.
@@ -98,11 +102,13 @@ def lloyd(
             break
         tried, moves = moves, {}
         tallies = _assign_and_add_up(points, list(tried.values()))
-        for (number, (centres, _)), tally in zip(tried.items(), tallies, strict=True):
+        for (number, (centres, before)), tally in zip(tried.items(), tallies, strict=True):
             sizes, sums, inertia, moved_users = tally
             is_complete = spare_centres is None or models[number].sizes.all()
-            if moved_users <= settled_share * sizes.sum() and is_complete:
+            if before is not None and is_complete and moved_users <= settled_share * sizes.sum():
                 continue
+            if bystanders:
+                sizes, sums = sizes + bystanders[0], sums + bystanders[1]
             means = _means(sums, sizes, centres)
             models[number] = KMeansModel(points.columns, centres, means, sizes, float(inertia))
             moves[number] = (_revived(means, sizes, spare_centres), centres)
@@ -118,13 +124,14 @@ def _assign_and_add_up(points: Points, moves: Sequence[tuple]) -> list:
             np.bincount(clusters, minlength=len(centres)),
             group_sums(clusters, vectors, len(centres)),
             squared_lengths(vectors - centres[clusters]).sum(),
-            len(vectors) if before is None else np.sum(clusters != nearest(vectors, before)),
+            0 if before is None else np.sum(clusters != nearest(vectors, before)),
         )
 
-    def tally_all(block: Block) -> list:
-        return [tally(block.vectors, *move) for move in moves]
+    def tally_all(vectors: np.ndarray) -> list:
+        return [tally(vectors, *move) for move in moves]
 
-    return points.sum(tally_all)
+    nobody = np.zeros((0, len(points.columns)))
+    return points.sum(lambda block: tally_all(block.vectors)) or tally_all(nobody)
 
 
 def _means(sums: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> np.ndarray:

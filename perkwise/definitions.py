@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs compute, in DuckDB's dialect.
 
 They live in the `sql` folder beside the jobs, one file per result, and the tests hold each job
-to its statement. A file names the results it builds on in a `-- uses:` line.
+to its statement. In a file, `$name` stands for the whole statement of another result.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def has_statement(name: str) -> bool:
@@ -20,15 +19,5 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained query for a result, over views named like the stored tables."""
-    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
-
-
-def _steps(name: str) -> dict[str, str]:
-    """The text of a result and of everything it builds on, each after what it uses."""
     text = _FILES[name].read_text(encoding="utf-8")
-    steps: dict[str, str] = {}
-    for line in _USES.findall(text):
-        for used in line.split(", "):
-            steps |= _steps(used)
-    return steps | {name: text}
+    return re.sub(r"\$([a-z_]+)", lambda used: statement(used[1]), text)

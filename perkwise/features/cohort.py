@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.features.details import Details
@@ -74,6 +74,10 @@ class Cohort:
         users = replaced.select("user_id").union(deliveries.select("user_id"))
         return materialize(users.dropna().distinct())
 
+    def stays_active(self) -> Column:
+        """Whether a user's `num_sessions` are enough once a merge has dropped the repeated rows."""
+        return F.col("num_sessions") >= self.warehouse.min_sessions
+
     def sessions(self, columns: Collection[str], near: str = "user_id") -> DataFrame:
         """Each session that has a `near` key once, with the `copies` that count toward activity.
 

@@ -79,9 +79,9 @@ def measures(totals: UserTotals) -> Features:
 
 
 def user_measures(sessions: Sessions) -> DataFrame:
-    """The measures of each user."""
+    """The num_sessions and the measures of each user."""
     totals = UserTotals(sessions)
-    return totals.select(measures(totals))
+    return totals.select({"num_sessions": totals.session_count(), **measures(totals)})
 
 
 def fit_thresholds(users: DataFrame, levels: Levels = DEFAULT_LEVELS) -> Thresholds:

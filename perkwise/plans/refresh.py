@@ -84,11 +84,13 @@ def refresh_user_features(
         return touched, materialize(travel.undated_model_features(after_feed))
 
     _, (touched, recomputed) = concurrently(spark, store_original, recompute)
-    untouched = table.read().join(touched, "user_id", "left_anti")
+    stored = table.read()
+    lapsed = stored.where(~cohort.stays_active()).select("user_id")
+    untouched = stored.where(cohort.stays_active()).join(touched, "user_id", "left_anti")
     everyone = untouched.unionByName(recomputed, allowMissingColumns=True)
     recency = travel.recency_at(travel.horizon_of(everyone))
     changed = everyone.where(~recency.eqNullSafe(F.col(travel.RECENCY)))
-    table.update(changed.withColumn(travel.RECENCY, recency), replacing=touched)
+    table.update(changed.withColumn(travel.RECENCY, recency), touched.union(lapsed).distinct())
     return table.read().drop(travel.LAST_CHECK_OUT)
 
 
@@ -111,7 +113,7 @@ def refresh_persona_perks(
     original, (touched, after_feed) = concurrently(
         spark, store_original, lambda: _touched_by_feed(cohort)
     )
-    untouched = original.join(touched, "user_id", "left_anti")
+    untouched = original.where(cohort.stays_active()).join(touched, "user_id", "left_anti")
     new = personas.segment(untouched.unionByName(personas.user_measures(after_feed)))
     stored = table.read()
     table.update(

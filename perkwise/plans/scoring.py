@@ -50,16 +50,17 @@ class Scorer:
         horizon = self.horizon and self.horizon.isoformat()
         write_document(spark, {"horizon": horizon, "model": model}, path)
 
+    def scaled(self, users: DataFrame) -> DataFrame:
+        """The users with their features in the space of the model."""
+        return self.scaler.transform(travel.with_recency(users, self.horizon))
+
     def label_trained(self, users: DataFrame) -> DataFrame:
         """The scaled training users with their cluster and their distance to its mean."""
-        return self.kmeans.transform(self._scaled(users))
+        return self.kmeans.transform(self.scaled(users))
 
     def score(self, users: DataFrame) -> DataFrame:
         """Any users, scaled, with the cluster whose mean is nearest and their distance to it."""
-        return self.kmeans.for_new_users().transform(self._scaled(users))
-
-    def _scaled(self, users: DataFrame) -> DataFrame:
-        return self.scaler.transform(travel.with_recency(users, self.horizon))
+        return self.kmeans.for_new_users().transform(self.scaled(users))
 
 
 def score_inactive_users(

@@ -54,7 +54,7 @@ def export_user_features(
     `source` and `multiline` are as for `load_session_export`.
     """
     folder = output_folder(spark, output_dir, "export_user_features")
-    features = travel.model_features(exported_sessions(spark, source, multiline))
+    features = features_of_export(Warehouse.of(spark, source), multiline)
     concurrently(
         spark,
         lambda: write_csv(features, f"{folder}/features"),
@@ -130,10 +130,10 @@ def user_km_flown(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def exported_sessions(spark: SparkSession, source: Source, multiline: bool) -> DataFrame:
-    """The loaded rows of a CSV export, parsed once, without the columns no model feature uses."""
-    rows = exports.loaded_rows(exports.read_lines(Warehouse.of(spark, source), multiline))
-    return materialize(rows.selectExpr(*travel.MODEL_INPUTS))
+def features_of_export(warehouse: Warehouse, multiline: bool = False) -> DataFrame:
+    """The model features of a CSV export, whose lines are parsed once and only as far as needed."""
+    rows = exports.loaded_rows(exports.read_lines(warehouse, multiline))
+    return travel.model_features(materialize(rows.selectExpr(*travel.MODEL_INPUTS)))
 
 
 def _fit_scaling(features: DataFrame) -> Model:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import math
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkwise.clustering.kmeans import KMeansModel
+from perkwise.clustering.kmeans import SETTLED_SHARE, KMeansModel, lloyd
+from perkwise.clustering.points import Points
+from perkwise.clustering.storage import Model
 from perkwise.features import personas, travel
 from perkwise.features.cohort import Cohort
 from perkwise.plans.scoring import Scorer
@@ -36,7 +37,7 @@ def stream_persona_perks(
         measured = materialize(personas.user_measures(cohort))
         fitted = personas.fit_thresholds(measured)
         write_document(spark, fitted, f"{folder}/thresholds")
-        perks.create(personas.assign(measured, fitted))
+        perks.create(personas.assign(measured.where(cohort.stays_active()), fitted))
     thresholds = read_document(spark, f"{folder}/thresholds")
 
     def update(touched: DataFrame, sessions: Cohort, number: int) -> None:
@@ -58,15 +59,8 @@ def stream_cluster_scoring(
     folder = output_folder(spark, output_dir, "stream_cluster_scoring")
     scores = KeyedTable(spark, f"{folder}/scores", SCORES)
     if not scores.exists:
-        users = materialize(travel.undated_model_features(cohort))
-        fitted = Scorer.train(users)
-        labels = fitted.label_trained(users).selectExpr("user_id", "cluster AS trained_cluster")
-        concurrently(
-            spark,
-            lambda: fitted.save(spark, f"{folder}/model"),
-            lambda: write_table(labels, f"{folder}/trained"),
-        )
-        scores.create(_live_scores(fitted, users))
+        fitted, users = _train(cohort, folder)
+        scores.create(_live_scores(fitted, users.where(cohort.stays_active())))
     scorer = Scorer.load(spark, f"{folder}/model")
 
     def update(touched: DataFrame, sessions: Cohort, number: int) -> None:
@@ -74,8 +68,7 @@ def stream_cluster_scoring(
         scores.commit(number, rescored, replacing=touched)
 
     follow_feed(cohort, folder, update)
-    trained = spark.read.schema(schemas.ddl(TRAINED)).parquet(f"{folder}/trained")
-    return trained.join(scores.read(), "user_id", "full")
+    return _trained_clusters(spark, folder).join(scores.read(), "user_id", "full")
 
 
 def stream_adaptive_segments(
@@ -83,9 +76,10 @@ def stream_adaptive_segments(
 ) -> DataFrame:
     """Let the k-means centres follow the feed, and return each active user's current segment.
 
-    This is online k-means in which every user counts once: a batch takes the users whom it
-    touches out of their centres, and adds their new features to the centres that are nearest
-    now. The model after each batch is kept under `models`; scaling stays as it was trained.
+    This is online k-means in which every user counts once. A batch takes the users whom it
+    touches out of their clusters, and runs Lloyd's algorithm on their new features while all
+    others keep their weight in the centres. The `centres` after each batch are kept, and the
+    scaling stays as it was trained.
 
     Returns:
         Per user: the trained_cluster, if they had one, the cluster whose centre is nearest now,
@@ -95,44 +89,63 @@ def stream_adaptive_segments(
     folder = output_folder(spark, output_dir, "stream_adaptive_segments")
     members = KeyedTable(spark, f"{folder}/members", MEMBERS)
     if not members.exists:
-        users = materialize(travel.undated_model_features(cohort))
-        fitted = Scorer.train(users)
-        fitted.save(spark, f"{folder}/models/0")
-        members.create(fitted.label_trained(users))
+        fitted, users = _train(cohort, folder)
+        lapsed = fitted.label_trained(users.where(~cohort.stays_active()))
+        start = _move_centres(fitted.kmeans, leaving=lapsed, joining=lapsed.limit(0))
+        Model(start).save(spark, f"{folder}/centres/0")
+        members.create(fitted.label_trained(users.where(cohort.stays_active())))
+    scorer = Scorer.load(spark, f"{folder}/model")
+
+    def centres_after(number: int) -> KMeansModel:
+        return Model.load(spark, f"{folder}/centres/{number}").steps[0]
 
     def update(touched: DataFrame, sessions: Cohort, number: int) -> None:
-        scorer = Scorer.load(spark, f"{folder}/models/{number - 1}")
-        joining = materialize(scorer.score(travel.undated_model_features(sessions)))
-        moved = _move_centres(scorer.kmeans, members.rows_for(touched, number - 1), joining)
-        replace(scorer, kmeans=moved).save(spark, f"{folder}/models/{number}")
-        members.commit(number, joining, replacing=touched)
+        leaving = members.rows_for(touched, number - 1)
+        joining = materialize(scorer.scaled(travel.undated_model_features(sessions)))
+        moved = _move_centres(centres_after(number - 1), leaving, joining)
+        Model(moved).save(spark, f"{folder}/centres/{number}")
+        members.commit(number, moved.transform(joining), replacing=touched)
 
     follow_feed(cohort, folder, update)
-    first, last = (Scorer.load(spark, f"{folder}/models/{at}").kmeans for at in (0, members.version))
-    shifts = [float(np.linalg.norm(now - then)) for then, now in zip(first.means, last.means)]
-    current = last.for_new_users().transform(members.read().drop("cluster"))
-    trained = members.read(version=0).selectExpr("user_id", "cluster AS trained_cluster")
+    latest = centres_after(members.version)
+    shifts = [math.dist(then, now) for then, now in zip(scorer.kmeans.means, latest.means)]
     centre_shift = F.get(F.lit(shifts).cast("array<double>"), "cluster").alias("centre_shift")
-    return current.join(trained, "user_id", "left").select(
+    current = latest.for_new_users().transform(members.read().drop("cluster"))
+    return current.join(_trained_clusters(spark, folder), "user_id", "left").select(
         "user_id", "trained_cluster", "cluster", "distance", centre_shift
     )
 
 
+def _train(cohort: Cohort, folder: str) -> tuple[Scorer, DataFrame]:
+    """A scorer of the stored sessions and its users; stores the `model` and `trained` clusters."""
+    spark = cohort.warehouse.spark
+    users = materialize(travel.undated_model_features(cohort))
+    scorer = Scorer.train(users)
+    labels = scorer.label_trained(users).selectExpr("user_id", "cluster AS trained_cluster")
+    concurrently(
+        spark,
+        lambda: scorer.save(spark, f"{folder}/model"),
+        lambda: write_table(labels, f"{folder}/trained"),
+    )
+    return scorer, users
+
+
+def _trained_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(schemas.ddl(TRAINED)).parquet(f"{folder}/trained")
+
+
 def _live_scores(scorer: Scorer, users: DataFrame) -> DataFrame:
     return scorer.score(users).withColumnRenamed("cluster", "live_cluster")
 
 
 def _move_centres(model: KMeansModel, leaving: DataFrame, joining: DataFrame) -> KMeansModel:
-    """The model whose centres are the means of their users after the move; an empty one stays."""
-    moves = leaving.withColumn("sign", F.lit(-1)).unionByName(
-        joining.selectExpr(*MEMBERS, "1 AS sign")
-    )
-    sums = [F.expr(f"sum(sign * {name})") for name in model.columns]
-    changes = moves.where("cluster IS NOT NULL").groupBy("cluster").agg(F.sum("sign"), *sums)
-    sizes, means = model.sizes.copy(), model.means.copy()
-    for cluster, added_users, *added_sums in changes.collect():
-        total = means[cluster] * sizes[cluster] + added_sums
-        sizes[cluster] += added_users
-        if sizes[cluster]:
-            means[cluster] = total / sizes[cluster]
-    return replace(model, centres=means, means=means, sizes=sizes)
+    """The model once some members have left their clusters and some users have settled in."""
+    if not model.k:
+        return model
+    sizes, sums = model.sizes.copy(), model.means * model.sizes[:, None]
+    losses = leaving.groupBy("cluster").agg(F.count("*"), *map(F.sum, model.columns))
+    for cluster, lost_users, *lost_sums in losses.collect():
+        sizes[cluster] -= lost_users
+        sums[cluster] -= lost_sums
+    with Points.of(joining, model.columns).cached() as points:
+        return lloyd(points, [model.means], SETTLED_SHARE, bystanders=(sizes, sums))[0]
