@@ -10,9 +10,10 @@ from pyspark import cloudpickle
 
 from perkwise.features.cohort import Cohort
 from perkwise.session import build_session
+from perkwise.sources.frames import conform
 from perkwise.sources.warehouse import Warehouse
 
-__all__ = ["Cohort", "Warehouse", "build_session"]
+__all__ = ["Cohort", "Warehouse", "build_session", "conform"]
 
 # The few numpy kernels travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkwise.clustering.neighbours import NeighbourSearch, Pairs
@@ -71,12 +71,14 @@ def _possible_members(sites: DataFrame, search: NeighbourSearch, min_neighbours:
 
 def _first_cores(sites: DataFrame, search: NeighbourSearch) -> DataFrame:
     """The id of each site that is in a cluster, with the smallest core id of that cluster."""
-    links = materialize(search.reduce_pairs(sites, _link, "id bigint, node bigint, is_core boolean"))
-    roots = connected_components(links.where("is_core").select("id", "node"))
-    cores = sites.where("is_core").selectExpr("id", "id AS node")
-    reached = cores.unionByName(links.where("NOT is_core").select("id", "node"))
-    first_core = F.min(F.coalesce("root", "node")).alias("first_core")
-    return reached.join(roots, "node", "left").groupBy("id").agg(first_core)
+    schema = "id bigint, node bigint, is_core boolean"
+    links = materialize(search.reduce_pairs(sites, _link, schema))
+    # A core site that lies in several tiles bridges the groups that it has in each of them.
+    lowest = F.min("node").over(Window.partitionBy("id")).alias("lowest")
+    bridges = links.where("is_core").select("node", lowest).where("node != lowest").distinct()
+    reached = links.select("id", "node").union(sites.where("is_core").select("id", "id"))
+    rooted = reached.join(connected_components(bridges), "node", "left")
+    return rooted.groupBy("id").agg(F.min(F.coalesce("root", "node")).alias("first_core"))
 
 
 def _count_neighbours(tile: pa.Table, pairs: Pairs) -> pa.Table:
@@ -89,16 +91,20 @@ def _count_neighbours(tile: pa.Table, pairs: Pairs) -> pa.Table:
 
 
 def _link(tile: pa.Table, pairs: Pairs) -> pa.Table:
-    """Links from sites to core sites: one per core site, and the few that any other site has."""
+    """Each site with the groups of linked core sites that it touches, named by their least id."""
     ids, is_core = tile["id"].to_numpy(), tile["is_core"].to_numpy()
-    roots = np.arange(len(tile))
-    sources, targets = [], []
+    groups, is_paired = np.arange(len(tile)), np.zeros(len(tile), bool)
+    sites, cores = [], []
     for one, other in pairs:
+        is_paired[one] = is_paired[other] = True
         both = is_core[one] & is_core[other]
-        unite(roots, one[both], other[both])
+        unite(groups, one[both], other[both])
+        # These stay few, since a site with many neighbours would be a core site itself.
         mixed = is_core[one] != is_core[other]
-        sources.append(np.where(is_core[one], other, one)[mixed])
-        targets.append(np.where(is_core[one], one, other)[mixed])
-    united = np.flatnonzero(roots != np.arange(len(tile)))
-    sources, targets = np.concatenate([*sources, united]), np.concatenate([*targets, roots[united]])
-    return pa.table({"id": ids[sources], "node": ids[targets], "is_core": is_core[sources]})
+        sites.append(np.where(is_core[one], other, one)[mixed])
+        cores.append(np.where(is_core[one], one, other)[mixed])
+    least_ids = ids.copy()
+    np.minimum.at(least_ids, groups, ids)
+    paired_cores = np.flatnonzero(is_paired & is_core)
+    sites, cores = np.concatenate([*sites, paired_cores]), np.concatenate([*cores, paired_cores])
+    return pa.table({"id": ids[sites], "node": least_ids[groups[cores]], "is_core": is_core[sites]})

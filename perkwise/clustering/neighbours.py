@@ -77,11 +77,15 @@ class NeighbourSearch:
             return reduce_tile(tile, _close_pairs(tile, radius, across_blocks=key[1] != key[2]))
 
         layout = f"{rows.schema.toDDL()}, box int, blocks int, is_host boolean"
-        placed = rows.mapInArrow(place, layout).withColumn("block", F.pmod(F.hash("id"), "blocks"))
-        tiled = placed.withColumn("partner", F.expr("explode(sequence(0, blocks - 1))")).withColumns(
-            {"first": F.least("block", "partner"), "second": F.greatest("block", "partner")}
+        return (
+            rows.mapInArrow(place, layout)
+            .withColumn("block", F.pmod(F.hash("id"), "blocks"))
+            .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
+            .withColumn("first", F.least("block", "partner"))
+            .withColumn("second", F.greatest("block", "partner"))
+            .groupBy("box", "first", "second")
+            .applyInArrow(on_tile, schema)
         )
-        return tiled.groupBy("box", "first", "second").applyInArrow(on_tile, schema)
 
 
 def _lay_out(sample: np.ndarray, share: float, radius: float) -> _Box:

@@ -56,7 +56,10 @@ class Points:
     def of(
         cls, users: DataFrame, columns: Iterable[str] | None = None, labels: Sequence[str] = ()
     ) -> Points:
-        """The null-free `columns`, by default all numeric ones, and whole-numbered `labels`."""
+        """Materialized users by their null-free `columns`, by default all the numeric ones.
+
+        Each of the whole-numbered `labels` columns is a partition of the users.
+        """
         columns = tuple(columns or numeric_columns(users, ("user_id", *labels)))
         features = (f"double(`{name}`)" for name in columns)
         frame = users.selectExpr("xxhash64(user_id)", *features, *labels)

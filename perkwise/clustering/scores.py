@@ -84,7 +84,8 @@ def overlaps(points: Points) -> list[Overlaps]:
     partitions = cut_into_pieces(points)
     found = []
     for clusters, scatter in zip(partitions, _cluster_means(points, partitions, _distance_to_mean)):
-        ratios, rivals = worst_ratios(clusters.means, scatter.values, clusters.means, scatter.values)
+        shapes = clusters.means, scatter.values
+        ratios, rivals = worst_ratios(*shapes, *shapes)
         # A cluster that overlaps nothing has the first other one for its rival.
         rivals = np.where(rivals == np.arange(len(rivals)), min(1, len(rivals) - 1), rivals)
         found.append(Overlaps(*scatter, ratios, scatter.labels[rivals]))

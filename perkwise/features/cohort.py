@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from perkwise.features.details import Details
 from perkwise.functions.numbers import with_finite_numbers
 from perkwise.functions.timing import local_time
-from perkwise.operators.skew import HotKeys, lookup
+from perkwise.operators.skew import HotKeys, lookup, optional_lookup
 from perkwise.sources import schemas
 from perkwise.sources.warehouse import Source, Warehouse
 from perkwise.workspace import materialize
@@ -121,7 +121,7 @@ class Cohort:
         sessions = self.sessions([*columns, "trip_id"] if trips else columns)
         users = [self.active_users(), *self.details.accounts(columns)]
         active = lookup(sessions, "user_id", users, self.hot).where("session_rows IS NOT NULL")
-        return lookup(active, "trip_id", trips, self.hot).selectExpr(*columns)
+        return optional_lookup(active, "trip_id", trips, self.hot).selectExpr(*columns)
 
     def _without_hot_copies(self) -> DataFrame:
         """The rows, made safe to shuffle by session_id."""

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key is hot if it alone would fill this part of an even shuffle partition.
@@ -35,7 +35,7 @@ class HotKeys:
     @classmethod
     def find(cls, keys: DataFrame, about_rows: int) -> HotKeys:
         """Look for hot values in every column of `keys`, with one scan."""
-        partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = _shuffle_partitions(keys.sparkSession)
         sampled_share = SAMPLED_ROWS_PER_PARTITION * partitions / max(about_rows, 1)
         sample = keys.sample(min(sampled_share, 1.0), seed=0)
         hashed = [F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in keys.columns]
@@ -94,27 +94,35 @@ def lookup(
     how: str = "left",
     spread_by: str = "session_id",
 ) -> DataFrame:
-    """Join `facts` to `dimensions` that have at most one row per `key`.
+    """Join `facts`, whose `key` is never null, to `dimensions` with at most one row per key.
 
-    All dimensions share one shuffle of the facts, in which hot keys are salted and which rows
-    with a null key skip. Spark still broadcasts a dimension that it finds small enough.
+    All dimensions share one shuffle of the facts, in which hot keys are salted. Spark still
+    broadcasts a dimension that it finds small enough.
 
     Args:
         hot: the hot keys of the facts, or None if the facts are too few for skew to matter.
         how: `left`, `inner` or `left_semi`.
         spread_by: a column of the facts that differs between the rows of one key.
     """
-    if hot is None or not dimensions:
-        for dimension in dimensions:
-            facts = facts.join(dimension, key, how)
-        return facts
-
-    keyed = hot.split(facts.where(F.col(key).isNotNull()), key, spread_by)
+    hot = hot or HotKeys({key: []}, slices=1)
+    facts = hot.split(facts, key, spread_by)
     for dimension in dimensions:
-        keyed = keyed.join(hot.replicate(dimension, key), hot.salted(key), how)
-    if how == "left":
-        keyed = keyed.unionByName(facts.where(F.col(key).isNull()), allowMissingColumns=True)
-    return keyed.drop(_slice_column(key))
+        facts = facts.join(hot.replicate(dimension, key), hot.salted(key), how)
+    return facts.drop(_slice_column(key)) if hot.any_in(key) else facts
+
+
+def optional_lookup(
+    facts: DataFrame,
+    key: str,
+    dimensions: Sequence[DataFrame],
+    hot: HotKeys | None,
+    spread_by: str = "session_id",
+) -> DataFrame:
+    """A left `lookup` by a key that may be null. The rows without one skip the shuffle."""
+    if hot is None or not dimensions:
+        return lookup(facts, key, dimensions, None)
+    keyed = lookup(facts.where(F.isnotnull(key)), key, dimensions, hot, spread_by=spread_by)
+    return keyed.unionByName(facts.where(F.isnull(key)), allowMissingColumns=True)
 
 
 def balanced_join(
@@ -124,5 +132,10 @@ def balanced_join(
     return lookup(facts, key, [dimension], HotKeys.among(facts.select(key)), how, spread_by)
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _slice_column(key: str) -> str:
     return f"{key}_slice"

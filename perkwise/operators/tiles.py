@@ -29,8 +29,8 @@ class Blocks(NamedTuple):
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Blocks:
         """As few blocks as fit in memory and keep all cores busy, since each one is replicated."""
-        size = rows.count()
-        for_all_cores = math.sqrt(TILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+        size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        for_all_cores = math.sqrt(TILES_PER_CORE * cores)
         count = max(min(for_all_cores, size / MIN_BLOCK_ROWS), size / MAX_BLOCK_ROWS, 1)
         return cls(rows, key, math.ceil(count))
 

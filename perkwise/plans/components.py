@@ -27,7 +27,7 @@ def pca_variance(spark: SparkSession, source: Source, variance_share: float = 0.
 
     components_needed is the fewest components that together explain `variance_share`.
     """
-    moments = Moments.of(Points.of(summary.summary_features(Cohort.of(spark, source))))
+    moments = Moments.of(Points.of(_summaries(spark, source)))
     rows = []
     for scaling, standardize in (("raw", False), ("standardized", True)):
         projection = Projection.fit(moments, standardize)
@@ -40,7 +40,7 @@ def pca_variance(spark: SparkSession, source: Source, variance_share: float = 0.
 
 def pca_loadings(spark: SparkSession, source: Source, variance_share: float = 0.95) -> DataFrame:
     """The weight of each standardized summary feature in the components that explain the share."""
-    moments = Moments.of(Points.of(summary.summary_features(Cohort.of(spark, source))))
+    moments = Moments.of(Points.of(_summaries(spark, source)))
     projection = Projection.fit(moments).explaining(variance_share)
     rows = [
         (component, feature, loading)
@@ -54,8 +54,12 @@ def pca_reduced_features(
     spark: SparkSession, source: Source, variance_share: float = 0.9
 ) -> DataFrame:
     """Each user's score on the components of the summary features that explain the share."""
-    users = materialize(summary.summary_features(Cohort.of(spark, source)))
+    users = _summaries(spark, source)
     projection = Projection.fit(Moments.of(Points.of(users))).explaining(variance_share)
     scores = F.posexplode(vector_of(projection.output_columns)).alias("position", "score")
     scored = projection.transform(users).select("user_id", scores)
     return scored.selectExpr("user_id", "position + 1 AS component", "score")
+
+
+def _summaries(spark: SparkSession, source: Source) -> DataFrame:
+    return materialize(summary.summary_features(Cohort.of(spark, source)))

@@ -14,7 +14,7 @@ from perkwise.functions.columns import named, names_that_hold
 from perkwise.functions.numbers import or_zero
 from perkwise.functions.timing import month_start
 from perkwise.operators import summaries
-from perkwise.operators.skew import lookup
+from perkwise.operators.skew import optional_lookup
 from perkwise.reports import completeness
 from perkwise.sources import exports, schemas
 from perkwise.sources.sinks import small_frame, write_table
@@ -103,7 +103,8 @@ def source_integrity_audit(
         "session_id", "user_id", "trip_id", "flight_booked", "hotel_booked",
         "session_end < session_start AS ends_early",
     ).distinct()
-    sessions = lookup(lookup(sessions, "user_id", [users], hot), "trip_id", [trips], hot)
+    sessions = optional_lookup(sessions, "user_id", [users], hot)
+    sessions = optional_lookup(sessions, "trip_id", [trips], hot)
 
     offenders = _offenders(sessions, "session_id", SESSION_CHECKS).unionByName(
         _offenders(trips, "trip_id", TRIP_CHECKS)

@@ -22,8 +22,9 @@ WITH readings AS (
                 try_cast(f AS TIMESTAMP), NULL)
             FOR f IN fields
         ] AS times,
-        if(regexp_full_match(fields[5], '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?')
-            AND fields[5] >= '0001', try_cast(fields[5] AS TIMESTAMP), NULL) AS session_end
+        if(fields[5] >= '0001' AND regexp_full_match(
+            fields[5], '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?'
+        ), try_cast(fields[5] AS TIMESTAMP), NULL) AS session_end
     FROM ($judged_export_lines)
     WHERE status = 'loaded'
 )

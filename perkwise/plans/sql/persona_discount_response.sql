@@ -1,7 +1,9 @@
 -- Each persona's conversion with and without each kind of discount.
 WITH members AS ($persona_perks),
 covered AS ($discount_categories),
-cells AS (SELECT * FROM (SELECT DISTINCT persona FROM members), (SELECT DISTINCT category FROM covered))
+cells AS (
+    SELECT * FROM (SELECT DISTINCT persona FROM members), (SELECT DISTINCT category FROM covered)
+)
 SELECT
     persona,
     category,

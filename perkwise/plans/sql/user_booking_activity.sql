@@ -3,7 +3,8 @@ WITH dated AS (
     SELECT
         *,
         try_cast(booking_date AS DATE) AS reading,
-        if(length(booking_date) = 10 AND reading::VARCHAR = booking_date, reading, NULL) AS booked_on
+        if(length(booking_date) = 10 AND reading::VARCHAR = booking_date, reading, NULL)
+            AS booked_on
     FROM ($tracked_sessions)
 )
 SELECT

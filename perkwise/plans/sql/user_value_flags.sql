@@ -4,7 +4,8 @@ WITH totals AS (
         user_id,
         count(*) AS sessions_count,
         round(sum(
-            coalesce(base_fare_usd, 0) + coalesce(hotel_price_per_room_night_usd * nights * rooms, 0)
+            coalesce(base_fare_usd, 0)
+            + coalesce(hotel_price_per_room_night_usd * nights * rooms, 0)
         ), 8) AS total_revenue_usd
     FROM ($base_sessions)
     GROUP BY user_id

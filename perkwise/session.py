@@ -13,6 +13,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A join whose smaller side measures at most this per partition needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The ids that a stream remembers in order to drop repeats must not fill the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # The JVM does not compile longer methods, so wide projections are faster in several parts.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The wide feature tables generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to plan a job.

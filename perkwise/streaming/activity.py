@@ -16,7 +16,8 @@ from perkwise.sources.warehouse import Source, Warehouse
 from perkwise.streaming.batches import catch_up
 from perkwise.workspace import concurrently, materialize, output_folder
 
-COUNTS = ("session_count", "booked_sessions", "cancellations")
+# The hourly counts, and which sessions each takes in.
+COUNTS = {"session_count": "true", "booked_sessions": IS_BOOKED, "cancellations": "cancellation"}
 HOURLY_COUNTS = {"hour_start": "timestamp_ntz", **dict.fromkeys(COUNTS, "bigint")}
 HOURS = {**HOURLY_COUNTS, "conversion_rate": "double"}
 # What the newest version of each session has added to its hour, so that it can be taken back.
@@ -68,13 +69,12 @@ def stream_hourly_conversion(
             lambda: contributions.commit(number, changes),
         )
 
-    counted = {"session_count": "true", "booked_sessions": IS_BOOKED, "cancellations": "cancellation"}
     deliveries = Warehouse.of(spark, source).stream("session_feed")
     contributing = deliveries.select(
         "session_id",
         *schemas.DELIVERY,
         hour_start("session_start").alias("hour_start"),
-        *named({name: flag(condition).cast("bigint") for name, condition in counted.items()}),
+        *named({name: flag(condition).cast("bigint") for name, condition in COUNTS.items()}),
     )
     catch_up(contributing, folder, process)
     return hours.read()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from perkwise.features.details import Details
 from perkwise.functions.columns import named
 from perkwise.functions.numbers import or_zero, with_finite_numbers
-from perkwise.operators.skew import HotKeys, lookup
+from perkwise.operators.skew import HotKeys, optional_lookup
 from perkwise.sources import exports, schemas
 from perkwise.sources.batch_table import BatchTable
 from perkwise.sources.warehouse import Source, Warehouse
@@ -89,6 +89,7 @@ def _per_file(counts: DataFrame) -> DataFrame:
 def _with_details(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     details = Details.for_sessions(warehouse, deliveries)
     hot = HotKeys.among(deliveries.select("user_id", "trip_id"))
+    accounts, trips = details.accounts(schemas.BASE), details.trips(schemas.BASE)
     rows = with_finite_numbers(deliveries)
-    rows = lookup(rows, "user_id", details.accounts(schemas.BASE), hot, spread_by="delivery_id")
-    return lookup(rows, "trip_id", details.trips(schemas.BASE), hot, spread_by="delivery_id")
+    rows = optional_lookup(rows, "user_id", accounts, hot, spread_by="delivery_id")
+    return optional_lookup(rows, "trip_id", trips, hot, spread_by="delivery_id")

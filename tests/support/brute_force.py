@@ -105,8 +105,7 @@ def silhouettes(vectors, labels, power=1):
 def overlap_ratios(vectors, labels):
     """Each cluster's scatter, and the matrix of ratios that the Davies-Bouldin index is made of."""
     means = cluster_means(vectors, labels)
-    to_means = distances(vectors, means)
-    scatters = np.array([to_means[labels == of, at].mean() for at, of in enumerate(np.unique(labels))])
+    scatters = distances(vectors, means).mean(axis=0, where=labels[:, None] == np.unique(labels))
     gaps = distances(means, means)
     return scatters, (scatters[:, None] + scatters) / np.where(gaps > 0, gaps, np.inf)
 
