@@ -17,7 +17,9 @@ from perkwise.clustering.matrices import group_sums, nearest, squared_lengths
 from perkwise.clustering.microclusters import DEFAULT_SEED, MicroClusters
 from perkwise.clustering.points import Points, with_predictions
 
-STARTS = 10
+# How many starts are tried for a single cluster count, and for each count of a sweep.
+STARTS = 40
+SWEEP_STARTS = 10
 MAX_ITERATIONS = 300
 # A partition is settled when one more iteration would move at most this share of the users.
 SETTLED_SHARE = 0.005
@@ -68,14 +70,15 @@ def fit_kmeans(
 ) -> KMeansModel:
     """The best of `STARTS` partitions into k clusters; fewer only with fewer distinct vectors."""
     summary = MicroClusters.of(points, seed) if summary is None else summary
-    return fit_each(points, [min(k, len(summary))], summary, seed)[0]
+    start = _best_start(summary, min(k, len(summary)), STARTS, seed)
+    return lloyd(points, [start], SETTLED_SHARE, spare_centres=summary.anchors)[0]
 
 
 def fit_each(
     points: Points, cluster_counts: Iterable[int], summary: MicroClusters, seed: int = DEFAULT_SEED
 ) -> list[KMeansModel]:
     """One model without empty clusters per count; none may exceed the size of the summary."""
-    starts = [_best_start(summary, k, seed) for k in cluster_counts]
+    starts = [_best_start(summary, k, SWEEP_STARTS, seed) for k in cluster_counts]
     return lloyd(points, starts, SETTLED_SHARE, spare_centres=summary.anchors)
 
 
@@ -149,12 +152,12 @@ def _revived(centres: np.ndarray, sizes: np.ndarray, spares: np.ndarray | None)
     return centres
 
 
-def _best_start(summary: MicroClusters, k: int, seed: int) -> np.ndarray:
+def _best_start(summary: MicroClusters, k: int, tries: int, seed: int) -> np.ndarray:
     """The centres of the tightest of several partitions of the micro-clusters, largest first."""
     if not k:
         return summary.means[:0]
     random = np.random.default_rng([seed, k])
-    attempts = [_settle(summary, _spread_out(summary, k, random)) for _ in range(STARTS)]
+    attempts = [_settle(summary, _spread_out(summary, k, random)) for _ in range(tries)]
     _, centres, sizes = min(attempts, key=lambda attempt: attempt[0])
     return centres[np.lexsort([*centres.round(9).T, -sizes])]
 

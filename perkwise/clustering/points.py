@@ -122,7 +122,7 @@ class Points:
 
 def vector_of(columns: Iterable[str]) -> Column:
     """The columns as one array of doubles."""
-    return F.array(*map(F.expr, columns)).cast("array<double>")
+    return F.array(*columns).cast("array<double>")
 
 
 def with_predictions(

@@ -61,6 +61,7 @@ _THRESHOLDS = (
     ("high", "bags"),
     ("high", "discount_usage"),
 )
+NUMERIC_MEASURES = tuple(measure for _, measure in _THRESHOLDS)
 
 
 def measures(totals: UserTotals) -> Features:

@@ -28,6 +28,7 @@ Features = Mapping[str, Column]
 
 _KINDS = schemas.BASE | schemas.TRACKING_DETAILS
 _TRIP_COLUMNS = {"trip_id", *schemas.FLIGHT_DETAILS, *schemas.HOTEL_DETAILS}
+_BOOKED = ("flight_booked", "hotel_booked")
 
 # Per statistic: its aggregate over sessions, and the aggregate that merges its subtotals.
 _MERGEABLE = {
@@ -37,27 +38,35 @@ _MERGEABLE = {
     "min": (F.min, F.min),
     "max": (F.max, F.max),
 }
-# Statistics over the subtotals that a user has for each value of a category.
+# Per statistic of a category: its aggregate over a user's sessions with one value, and the
+# aggregate over those values and their subtotals.
 _PER_VALUE = {
-    "distinct": F.count,
-    "top": lambda category: most_frequent(category, "rows"),
-    "combined": lambda trip: F.count(
-        F.when(F.expr("flight_booked_max > 0 AND hotel_booked_max > 0"), F.col(trip))
+    "distinct": (F.count, lambda category, _: F.count(category)),
+    "top": (F.count, most_frequent),
+    "combined": (
+        lambda _: F.expr("boolean(max(flight_booked)) AND boolean(max(hotel_booked))"),
+        lambda trip, is_combined: F.count(F.when(F.col(is_combined), F.col(trip))),
     ),
 }
 
 
 class _Total(NamedTuple):
-    """A statistic of a quantity. `of_trips` says that only sessions with a trip need be read."""
+    """A statistic of a quantity over a user's sessions."""
 
     quantity: str
     statistic: str
-    of_trips: bool = False
 
     @property
     def name(self) -> str:
         return f"{self.quantity}_{self.statistic}"
 
+    @property
+    def inputs(self) -> set[str]:
+        return {*inputs_of(self.quantity), *(_BOOKED if self.statistic == "combined" else ())}
+
+
+_ROW_COUNT = _Total("user_id", "count")
+
 
 class UserTotals:
     """Builds a table with one row per user from the aggregates that its features ask for.
@@ -83,7 +92,7 @@ class UserTotals:
 
     def row_count(self) -> Column:
         """The number of rows; in a cohort, each session is one row."""
-        return self._ask(_Total("user_id", "count"))
+        return self._ask(_ROW_COUNT)
 
     def session_count(self) -> Column:
         """The number of distinct sessions; without a session_id, every row is one."""
@@ -126,10 +135,8 @@ class UserTotals:
 
     def combined_trips(self) -> Column:
         """The number of trips in which some session books a flight and some session a hotel."""
-        if not self.has("trip_id", "flight_booked", "hotel_booked"):
+        if not self.has(*_BOOKED):
             return F.lit(0)
-        for booked in ("flight_booked", "hotel_booked"):
-            self._ask(_Total(booked, "max", of_trips=True))
         return or_zero(self._statistic("trip_id", "combined", "bigint"))
 
     def account(self, name: str) -> Column:
@@ -181,8 +188,7 @@ class UserTotals:
     def _statistic(self, quantity: str, statistic: str, kind_if_absent: str) -> Column:
         if not self.has(quantity):
             return F.lit(None).cast(kind_if_absent)
-        of_trips = not _TRIP_COLUMNS.isdisjoint(inputs_of(quantity))
-        return self._ask(_Total(quantity, statistic, of_trips))
+        return self._ask(_Total(quantity, statistic))
 
     def _ask(self, total: _Total) -> Column:
         self._totals[total.name] = total
@@ -194,8 +200,8 @@ class UserTotals:
         Activity and account columns are settled per user, so no session is joined for them.
         """
         totals = self._totals.values()
-        of_trips = [total for total in totals if total.of_trips]
-        tracked = [total for total in totals if _inputs([total]) <= schemas.TRACKING_DETAILS.keys()]
+        of_trips = [total for total in totals if total.inputs & _TRIP_COLUMNS]
+        tracked = [total for total in totals if total.inputs & schemas.TRACKING_DETAILS.keys()]
         of_visits = [total for total in totals if total not in of_trips + tracked]
 
         minds_copies = any(
@@ -203,18 +209,18 @@ class UserTotals:
             for total in of_visits
         )
         visits = cohort.sessions if minds_copies else cohort.counted_rows
-        parts = _roll_up(visits(sorted(_inputs(of_visits) - {"copies"})), of_visits)
+        parts = [_roll_up(visits(sorted(_inputs(of_visits) - {"copies"})), of_visits)]
         if of_trips:
-            parts += _roll_up(cohort.trip_sessions(_inputs(of_trips)), of_trips)
+            parts.append(_roll_up(cohort.trip_sessions(_inputs(of_trips)), of_trips))
         if tracked:
-            parts += _roll_up(cohort.tracked_sessions(_inputs(tracked)), tracked)
+            parts.append(_roll_up(cohort.tracked_sessions(_inputs(tracked)), tracked))
         users = _joined(parts + cohort.details.accounts(self._account_columns))
         if "birthdate" in self._account_columns:
             users = users.withColumn("birth_day", F.unix_date("birthdate"))
         return users
 
     def _frame_totals(self, rows: DataFrame) -> DataFrame:
-        parts = _roll_up(with_finite_numbers(rows), list(self._totals.values()))
+        parts = [_roll_up(with_finite_numbers(rows), [_ROW_COUNT, *self._totals.values()])]
         accounts = {name: F.max(name) for name in sorted(self._account_columns)}
         if "birthdate" in accounts:
             accounts["birth_day"] = F.avg(F.unix_date("birthdate"))
@@ -237,37 +243,39 @@ class UserTotals:
         return users.withColumns(constants)
 
 
-def _roll_up(sessions: DataFrame, totals: Sequence[_Total]) -> list[DataFrame]:
-    """The totals per user, as one table for each category that they look at, or else just one.
+def _roll_up(sessions: DataFrame, totals: Sequence[_Total]) -> DataFrame:
+    """The totals per user, from one pass over the sessions.
 
-    Sessions are added up per user and value of the category, and then per user. The plain
-    totals ride along with the first category, so they cost no pass of their own.
+    If some look at a category, sessions are added up per user and value first, so no task ever
+    holds all the values of a user.
     """
     sessions = with_quantities(sessions, dict.fromkeys(total.quantity for total in totals))
-    plain = [total for total in totals if total.statistic in _MERGEABLE]
-    per_value = [total for total in totals if total.statistic in _PER_VALUE]
-    if not per_value:
-        return [_subtotals(sessions, plain).drop("rows")]
-
-    tables = []
-    for category in dict.fromkeys(total.quantity for total in per_value):
-        riders = [] if tables else plain
-        figures = {total.name: _MERGEABLE[total.statistic][1](total.name) for total in riders}
-        for total in per_value:
-            if total.quantity == category:
-                figures[total.name] = _PER_VALUE[total.statistic](category)
-        subtotals = _subtotals(sessions, riders, category)
-        tables.append(subtotals.groupBy("user_id").agg(*named(figures)))
-    return tables
-
-
-def _subtotals(sessions: DataFrame, totals: Sequence[_Total], *by: str) -> DataFrame:
-    figures = {total.name: _MERGEABLE[total.statistic][0](total.quantity) for total in totals}
-    return sessions.groupBy("user_id", *by).agg(F.count("*").alias("rows"), *named(figures))
+    steps = {total: (_MERGEABLE | _PER_VALUE)[total.statistic] for total in totals}
+    subtotals = named({total.name: first(total.quantity) for total, (first, _) in steps.items()})
+    categories = sorted({total.quantity for total in totals if total.statistic in _PER_VALUE})
+    if not categories:
+        return sessions.groupBy("user_id").agg(*subtotals)
+
+    if len(categories) == 1:
+        per_value = sessions.groupBy("user_id", *categories).agg(*subtotals)
+    else:
+        sets = [["user_id", category] for category in categories]
+        grouped = sessions.groupingSets(sets, "user_id", *categories)
+        per_value = grouped.agg((F.grouping(categories[0]) == 0).alias("is_first_set"), *subtotals)
+        # Every set covers all sessions, so only one of them may count toward the plain totals.
+        plain = [total.name for total in totals if total.statistic in _MERGEABLE]
+        once = {name: F.when(F.col("is_first_set"), F.col(name)) for name in plain}
+        per_value = per_value.withColumns(once)
+
+    merged = {}
+    for total, (_, merge) in steps.items():
+        is_plain = total.statistic in _MERGEABLE
+        merged[total.name] = merge(total.name) if is_plain else merge(total.quantity, total.name)
+    return per_value.groupBy("user_id").agg(*named(merged))
 
 
 def _inputs(totals: Iterable[_Total]) -> set[str]:
-    return {name for total in totals for name in inputs_of(total.quantity)}
+    return {name for total in totals for name in total.inputs}
 
 
 def _joined(tables: Sequence[DataFrame]) -> DataFrame:

@@ -95,10 +95,10 @@ def approximate_quantiles(
     return dict(zip(wanted, frame.agg(*estimates).first(), strict=True))
 
 
-def as_series(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def as_series(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The non-null numbers of some columns as rows of `series`, the column's name, and `value`."""
-    numbers = frame.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns))
-    return numbers.unpivot([], None, "series", "value").where("value IS NOT NULL")
+    numbers = frame.selectExpr(*by, *(f"double(`{name}`) AS `{name}`" for name in columns))
+    return numbers.unpivot(list(by), None, "series", "value").where("value IS NOT NULL")
 
 
 def _count_bins(values: DataFrame, group: str, position: Column) -> dict[Hashable, list[_Bin]]:

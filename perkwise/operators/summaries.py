@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Hashable, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from perkwise.functions.columns import Expression, column, named
 from perkwise.operators.quantiles import SKETCH_ACCURACY, as_series, weighted_quantiles
-from perkwise.operators.ranking import most_frequent
+from perkwise.operators.ranking import most_frequent, top_per_group
 from perkwise.sources import schemas
 from perkwise.sources.sinks import small_frame
 from perkwise.workspace import materialize
@@ -129,6 +129,32 @@ def segment_modes(users: DataFrame, segment: str) -> DataFrame:
     return _text_figures(values, segment, "attribute").drop("non_null_count", "distinct_count")
 
 
+def distinguishing_features(users: DataFrame, segment: str, places: int) -> DataFrame:
+    """Per segment, the null-free features whose mean is most `deviations` from the overall mean."""
+    values = as_series(users, numeric_columns(users, ("user_id", segment)), by=[segment])
+    cells = values.groupBy(segment, F.col("series").alias("feature")).agg(
+        F.count("*").alias("size"),
+        F.avg("value").alias("segment_mean"),
+        F.var_pop("value").alias("variance"),
+    )
+
+    def over_all_users(value: Column) -> Column:
+        segments = Window.partitionBy("feature")
+        return F.sum(value * F.col("size")).over(segments) / F.sum("size").over(segments)
+
+    gap = F.col("segment_mean") - F.col("overall_mean")
+    compared = (
+        cells.withColumn("overall_mean", over_all_users(F.col("segment_mean")))
+        .withColumn("deviation", F.sqrt(over_all_users(F.col("variance") + gap**2)))
+        .where("deviation > 1e-12 * abs(overall_mean)")
+        .withColumn("deviations", gap / F.col("deviation"))
+    )
+    # Features that say the same must tie, however their sums were rounded.
+    order = [F.round(F.abs("deviations"), 9).desc(), "feature"]
+    ranked = top_per_group(compared, segment, order, places)
+    return ranked.select(segment, "place", "feature", "segment_mean", "overall_mean", "deviations")
+
+
 def histogram(frame: DataFrame, value: Expression, bins: int, count_name: str) -> DataFrame:
     """Equal-width bins from the least to the greatest whole-numbered value, empty ones included.
 

@@ -1,4 +1,4 @@
-"""The job that runs several clustering methods on the same users, and scores and stores them."""
+"""Jobs that run several clustering methods on the same users, and score and store them."""
 
 from __future__ import annotations
 
@@ -25,8 +25,9 @@ from perkwise.clustering.ward import fit_ward
 from perkwise.features import travel
 from perkwise.features.cohort import Cohort
 from perkwise.plans.clusters import DEFAULT_CLUSTERS
+from perkwise.plans.user_features import features_of_export
 from perkwise.sources.sinks import small_frame, write_csv
-from perkwise.sources.warehouse import Source
+from perkwise.sources.warehouse import Source, Warehouse
 from perkwise.workspace import concurrently, materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -133,6 +134,25 @@ def compare_clustering_methods(
     return Comparison(methods, n_clusters, radius, min_neighbours).run(users, folder)
 
 
+def compare_export_clusterings(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    methods: Sequence[str] = METHODS,
+    n_clusters: int = DEFAULT_CLUSTERS,
+    radius: float = DEFAULT_RADIUS,
+    min_neighbours: int = DEFAULT_MIN_NEIGHBOURS,
+    multiline: bool = False,
+) -> DataFrame:
+    """The comparison of clustering methods for all users of a session-level CSV export.
+
+    `source` and `multiline` are as for `load_session_export`.
+    """
+    users = features_of_export(Warehouse.of(spark, source), multiline)
+    folder = output_folder(spark, output_dir, "compare_export_clusterings")
+    return Comparison(methods, n_clusters, radius, min_neighbours).run(users, folder)
+
+
 def score_partitions(
     users: DataFrame, columns: Sequence[str], labels: Sequence[str], anchors: np.ndarray
 ) -> dict[str, Scores]:

@@ -10,7 +10,7 @@ from perkwise.features.cohort import Cohort
 from perkwise.reports import Report, completeness, conversion, destinations, seasons
 from perkwise.sources.sinks import write_table
 from perkwise.sources.warehouse import Source
-from perkwise.workspace import concurrently, materialize, output_folder
+from perkwise.workspace import concurrently, materialize, output_folder, staging_scope
 
 REPORTS = (
     completeness.null_profile,
@@ -42,13 +42,15 @@ def exploration_report(
     The base table is joined once; each report then reads only its own columns of it.
     """
     folder = output_folder(spark, output_dir, "exploration_report")
-    sessions = materialize(Cohort.of(spark, source).base_table())
 
-    def store(report: Report) -> DataFrame:
+    def store(report: Report, sessions: DataFrame) -> DataFrame:
         return write_table(report(sessions), f"{folder}/{report.__name__}")
 
-    reports = (completeness.headline_figures, *REPORTS)
-    return concurrently(spark, *(partial(store, report) for report in reports))[0]
+    with staging_scope(spark):
+        base = materialize(Cohort.of(spark, source).base_table())
+        reports = (completeness.headline_figures, *REPORTS)
+        headline, *_ = concurrently(spark, *(partial(store, report, base) for report in reports))
+    return headline
 
 
 def discount_conversion(spark: SparkSession, source: Source) -> DataFrame:

@@ -76,6 +76,15 @@ def persona_profile_categorical(
     return summaries.segment_modes(users.select(segment, *attributes), segment)
 
 
+def persona_distinguishing_features(
+    spark: SparkSession, source: Source, segment: str = "persona", places: int = 5
+) -> DataFrame:
+    """The model features in which each `segment` differs most from the average active user."""
+    users = personas.with_model_features(Cohort.of(spark, source))
+    features = users.select(segment, *travel.MODEL_FEATURES)
+    return summaries.distinguishing_features(features, segment, places)
+
+
 def persona_discount_response(spark: SparkSession, source: Source) -> DataFrame:
     """Each persona's conversion with and without discounts, to judge where discount perks pay."""
     cohort = Cohort.of(spark, source)
@@ -91,13 +100,7 @@ def perk_test_lift(spark: SparkSession, source: Source) -> DataFrame:
     z_score is the two-proportion test statistic under the pooled booking rate of both arms.
     """
     cohort = Cohort.of(spark, source)
-    offers = cohort.warehouse.table("perk_offers").where(F.col("arm").isin(*ARMS))
-    offers = offers.where("user_id IS NOT NULL AND sent_at IS NOT NULL")
-    participants = (
-        first_per_key(offers, "user_id", ["sent_at", "offer_id"])
-        .join(_assignment(cohort).select("user_id", "persona"), "user_id")
-        .join(_last_bookings(cohort.warehouse), "user_id", "left")
-    )
+    participants = _participants(cohort).join(_last_bookings(cohort.warehouse), "user_id", "left")
     figures = {}
     for arm in ARMS:
         in_arm = F.col("arm") == arm
@@ -113,6 +116,33 @@ def perk_test_lift(spark: SparkSession, source: Source) -> DataFrame:
     return arms.withColumns({"lift": lift, "z_score": z_score})
 
 
+def perk_test_balance(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether the arms of the perk test were alike beforehand, so that its lift can be trusted.
+
+    Per persona and measure: each arm's users and mean, and the standardized_difference between
+    those means in pooled deviations. Beyond about 0.1, a large test is not well randomized.
+    """
+    measured = _participants(Cohort.of(spark, source)).unpivot(
+        ["persona", "arm"], list(personas.NUMERIC_MEASURES), "measure", "value"
+    )
+    figures, variances = {}, []
+    for arm in ARMS:
+        value = F.when(F.col("arm") == arm, F.col("value"))
+        figures |= {f"{arm}_users": F.count(value), f"{arm}_mean": F.avg(value)}
+        variances.append(F.var_samp(value))
+    gap = figures["perk_mean"] - figures["control_mean"]
+    figures["standardized_difference"] = F.try_divide(gap, F.sqrt(sum(variances) / len(ARMS)))
+    return measured.groupBy("persona", "measure").agg(*named(figures))
+
+
+def _participants(cohort: Cohort) -> DataFrame:
+    """The active users in the perk test, with their measures, persona and first enrolment."""
+    offers = cohort.warehouse.table("perk_offers").where(F.col("arm").isin(*ARMS))
+    offers = offers.where("user_id IS NOT NULL AND sent_at IS NOT NULL")
+    enrolled = first_per_key(offers, "user_id", ["sent_at", "offer_id"])
+    return enrolled.join(_assignment(cohort), "user_id")
+
+
 def _assignment(cohort: Cohort, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     return personas.segment(personas.user_measures(cohort), levels)
 

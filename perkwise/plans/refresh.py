@@ -6,7 +6,8 @@ differs from the stored state, so it can be repeated after a stop or when the fe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from perkwise.sources import feed, schemas
 from perkwise.sources.keyed_table import KeyedTable
 from perkwise.sources.sinks import write_table
 from perkwise.sources.warehouse import Source, Warehouse
-from perkwise.workspace import concurrently, materialize, output_folder
+from perkwise.workspace import concurrently, materialize, output_folder, staging_scope
 
 MERGED_SESSIONS = {
     **schemas.SESSIONS,
@@ -71,26 +72,10 @@ def refresh_user_features(
 
     Features are computed anew only for the users whom the feed touches.
     """
-    cohort = Cohort.of(spark, source, expects_feed=True)
     folder = output_folder(spark, output_dir, "refresh_user_features")
     table = KeyedTable(spark, f"{folder}/features", STORED_FEATURES)
-
-    def store_original() -> None:
-        if not table.exists:
-            table.create(_dated(materialize(travel.undated_model_features(cohort))))
-
-    def recompute() -> tuple[DataFrame, DataFrame]:
-        touched, after_feed = _touched_by_feed(cohort)
-        return touched, materialize(travel.undated_model_features(after_feed))
-
-    _, (touched, recomputed) = concurrently(spark, store_original, recompute)
-    stored = table.read()
-    lapsed = stored.where(~cohort.stays_active()).select("user_id")
-    untouched = stored.where(cohort.stays_active()).join(touched, "user_id", "left_anti")
-    everyone = untouched.unionByName(recomputed, allowMissingColumns=True)
-    recency = travel.recency_at(travel.horizon_of(everyone))
-    changed = everyone.where(~recency.eqNullSafe(F.col(travel.RECENCY)))
-    table.update(changed.withColumn(travel.RECENCY, recency), touched.union(lapsed).distinct())
+    with staging_scope(spark):
+        _refresh_features(table, Cohort.of(spark, source, expects_feed=True))
     return table.read().drop(travel.LAST_CHECK_OUT)
 
 
@@ -101,32 +86,53 @@ def refresh_persona_perks(
 
     Only the users whom the feed touches are measured anew, but the thresholds move for everyone.
     """
-    cohort = Cohort.of(spark, source, expects_feed=True)
     folder = output_folder(spark, output_dir, "refresh_persona_perks")
     table = KeyedTable(spark, f"{folder}/perks", personas.ASSIGNMENT)
+    with staging_scope(spark):
+        _refresh_perks(table, Cohort.of(spark, source, expects_feed=True))
+
+    before = table.read(version=0).selectExpr("user_id", "persona AS old_persona")
+    after = table.read().selectExpr("user_id", "persona AS new_persona", "perk")
+    status = """CASE WHEN old_persona IS NULL THEN 'added' WHEN new_persona IS NULL THEN 'removed'
+                     WHEN old_persona != new_persona THEN 'changed' ELSE 'same' END"""
+    return before.join(after, "user_id", "full").withColumn("status", F.expr(status))
+
+
+def _refresh_features(table: KeyedTable, cohort: Cohort) -> None:
+    def store_original() -> None:
+        if not table.exists:
+            users = materialize(travel.undated_model_features(cohort))
+            recency = travel.recency_at(travel.horizon_of(users))
+            table.create(users.withColumn(travel.RECENCY, recency))
+
+    recompute = partial(_rebuild_touched, cohort, travel.undated_model_features)
+    _, (touched, rebuilt) = concurrently(table.spark, store_original, recompute)
+    stored = table.read()
+    lapsed = stored.where(~cohort.stays_active()).select("user_id")
+    untouched = stored.where(cohort.stays_active()).join(touched, "user_id", "left_anti")
+    # Rebuilt users have no recency yet, and the others need a new one if the horizon has moved.
+    everyone = untouched.unionByName(rebuilt, allowMissingColumns=True)
+    recency = travel.recency_at(travel.horizon_of(everyone))
+    changed = everyone.where(~recency.eqNullSafe(F.col(travel.RECENCY)))
+    table.update(changed.withColumn(travel.RECENCY, recency), touched.union(lapsed).distinct())
 
+
+def _refresh_perks(table: KeyedTable, cohort: Cohort) -> None:
     def store_original() -> DataFrame:
         measured = materialize(personas.user_measures(cohort))
-        table.create(personas.assign(measured, personas.fit_thresholds(measured)))
+        if not table.exists:
+            table.create(personas.assign(measured, personas.fit_thresholds(measured)))
         return measured
 
-    original, (touched, after_feed) = concurrently(
-        spark, store_original, lambda: _touched_by_feed(cohort)
-    )
+    remeasure = partial(_rebuild_touched, cohort, personas.user_measures)
+    original, (touched, rebuilt) = concurrently(table.spark, store_original, remeasure)
     untouched = original.where(cohort.stays_active()).join(touched, "user_id", "left_anti")
-    new = personas.segment(untouched.unionByName(personas.user_measures(after_feed)))
-    stored = table.read()
+    new, stored = personas.segment(untouched.unionByName(rebuilt)), table.read()
     table.update(
         new.join(stored, ["user_id", "priority"], "left_anti"),
         replacing=stored.join(new, "user_id", "left_anti"),
     )
 
-    before = table.read(version=0).selectExpr("user_id", "persona AS old_persona")
-    after = table.read().selectExpr("user_id", "persona AS new_persona", "perk")
-    status = """CASE WHEN old_persona IS NULL THEN 'added' WHEN new_persona IS NULL THEN 'removed'
-                     WHEN old_persona != new_persona THEN 'changed' ELSE 'same' END"""
-    return before.join(after, "user_id", "full").withColumn("status", F.expr(status))
-
 
 def _by_arrival(deliveries: DataFrame, batches: int) -> Iterator[DataFrame]:
     """The deliveries of each of some equally long periods, which together hold them all."""
@@ -140,12 +146,10 @@ def _by_arrival(deliveries: DataFrame, batches: int) -> Iterator[DataFrame]:
         yield deliveries.where(before_end & ~before_start)
 
 
-def _touched_by_feed(cohort: Cohort) -> tuple[DataFrame, Cohort]:
-    """The users whom the feed touches, and their sessions once all of it is merged in."""
+def _rebuild_touched(
+    cohort: Cohort, build: Callable[[Cohort], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The users whom the feed touches, and what `build` makes of their merged sessions."""
     deliveries = cohort.warehouse.table("session_feed")
     touched = cohort.users_touched_by(deliveries)
-    return touched, cohort.after(feed.newest_deliveries(deliveries), touched)
-
-
-def _dated(users: DataFrame) -> DataFrame:
-    return users.withColumn(travel.RECENCY, travel.recency_at(travel.horizon_of(users)))
+    return touched, materialize(build(cohort.after(feed.newest_deliveries(deliveries), touched)))

@@ -1,10 +1,5 @@
 -- The booking rates of both arms of the perk test, per persona.
-WITH enrolled AS (
-    SELECT *
-    FROM perk_offers
-    WHERE user_id IS NOT NULL AND sent_at IS NOT NULL AND arm IN ('perk', 'control')
-    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY sent_at, offer_id) = 1
-),
+WITH enrolled AS ($perk_test_enrolments),
 bookers AS (
     SELECT DISTINCT user_id, true AS has_booked
     FROM enrolled JOIN ($merge_session_feed) USING (user_id)

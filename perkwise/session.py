@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A join whose smaller side measures at most this per partition needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sorts and aggregations reserve whole pages, and the default of up to 64 MB slows short tasks.
+    "spark.buffer.pageSize": "8m",
     # The ids that a stream remembers in order to drop repeats must not fill the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

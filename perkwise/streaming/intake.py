@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,10 +81,18 @@ def stream_session_enrichment(
             lambda: quarantine.append(number, deliveries.where("session_id IS NULL")),
         )
 
-    catch_up(warehouse.stream("session_feed").dropDuplicates(["delivery_id"]), folder, process)
+    feed = warehouse.stream("session_feed")
+    first_seen = feed.mapInArrow(_thin_out_repeats, feed.schema).dropDuplicates(["delivery_id"])
+    catch_up(first_seen, folder, process)
     return sessions.read()
 
 
+def _thin_out_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats within each task, since a stream would shuffle them all to a single one."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["delivery_id"], return_index=True)[1])
+
+
 def _per_file(counts: DataFrame) -> DataFrame:
     return counts.groupBy("file_name").agg(*named({name: or_zero(F.sum(name)) for name in COUNTS}))
 

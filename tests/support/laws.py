@@ -120,6 +120,42 @@ def compare_clustering_methods(result, expected, features="user_model_features")
     assert_array_equal(labels["dbscan"], brute_force.dbscan(vectors, 0.5, 5)[0])
 
 
+def compare_export_clusterings(result, expected):
+    compare_clustering_methods(result, expected, features="export_user_features")
+
+
+def cluster_scatter(result, expected):
+    vectors = expected.users("standardized_features").to_numpy()
+    plane = vectors @ brute_force.principal_axes(vectors)[0][:2].T
+    counts = np.zeros((50, 50))
+    np.add.at(counts, (result.grid_x, result.grid_y), result.n_users)
+    assert_array_equal(counts, np.histogram2d(*plane.T, bins=50)[0])
+    assert set(result.cluster) == {0, 1, 2, 3}
+    _assert_close(result.n_users @ result[["pc1", "pc2"]], 0)
+
+
+def cluster_profile_categorical(result, expected):
+    assert len(result) == 4 * 5 and set(result.cluster) == {0, 1, 2, 3}
+    users = expected.query(
+        f"SELECT * FROM ({statement('user_profile_features')}) LEFT JOIN users USING (user_id)"
+    ).to_pandas()
+    assert (result.groupby("attribute").n_users.sum() == len(users)).all()
+    assert (result.top_count <= result.n_users).all()
+    for (attribute, value), count in result.groupby(["attribute", "top_value"]).top_count:
+        assert 0 < count.sum() <= (users[attribute] == value).sum()
+
+
+def ward_dendrogram(result, expected):
+    vectors, result = expected.users("standardized_features").to_numpy(), result.sort_values("step")
+    last = result.iloc[-1]
+    assert list(result.groups_left) == list(range(len(result), 0, -1))
+    assert last.kept_users + last.absorbed_users == len(vectors)
+    assert (np.diff(result.height) > -1e-9).all()
+    # The last three merges cost what four groups save over one.
+    exact = brute_force.sum_of_squares(vectors, brute_force.ward(vectors, 4))
+    assert_allclose(np.sum(vectors**2) - np.sum(result.height[-3:] ** 2) / 2, exact, rtol=0.1)
+
+
 def saved_cluster_profiles(result, expected):
     users, result = expected.users("user_model_features"), result.sort_values("cluster")
     raw, means = users.to_numpy(float), result[users.columns].to_numpy()

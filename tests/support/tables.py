@@ -111,7 +111,7 @@ def awkward_tables(seed=0, hot_copies=False):
     def export_line():
         noise = ["two", "3.0", "+7", " 1", "1e3", "1e999", "NaN", "?", "TRUE", "2023-02-30", "a\nb"]
         fields = {name: value(kind) for name, kind in schemas.BASE.items() if kind != "bigint"}
-        fields["user_id"] = draw.choice([1, 2, 3, "4.0", "guest", None])
+        fields["user_id"] = draw.choice([*range(12), "4.0", "guest", None])
         fields |= {name: draw.choice(noise) for name in draw.sample(list(schemas.BASE), 3)}
         line = csv_line(**fields)
         broken = [None, "", ",".join(schemas.BASE), line[:40], line + ",", 'x"' + line]
