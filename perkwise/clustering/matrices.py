@@ -26,7 +26,7 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
 
 
 def squared_distances(
-    left: np.ndarray, right: np.ndarray, padding: np.ndarray | float = 0.0
+    left: np.ndarray, right: np.ndarray, padding: np.ndarray | float = 0.0, step: int | None = None
 ) -> Iterator[tuple[slice, np.ndarray]]:
     """Chunks of `left` with their squared distances to all of `right`, plus that side's padding.
 
@@ -36,7 +36,7 @@ def squared_distances(
     left_lengths, right_lengths = (squared_lengths(side) * (1 - ROUNDING) for side in (left, right))
     left = np.vstack([left.T, left_lengths, np.ones(len(left))]).T
     right = np.vstack([-2 * right.T, np.ones(len(right)), right_lengths + padding])
-    step = max(CHUNK_DISTANCES // max(right.shape[1], 1), 16)
+    step = step or max(CHUNK_DISTANCES // max(right.shape[1], 1), 16)
     for start in range(0, len(left), step):
         rows = slice(start, start + step)
         squared = left[rows] @ right

@@ -8,7 +8,6 @@ may have at most `MAX_CLUSTERS` clusters; `pairwise` scores those that have more
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +34,23 @@ class Pieces(NamedTuple):
     means: np.ndarray
     spreads: np.ndarray
 
+    def merged(self) -> Pieces:
+        """The same clusters in one piece each."""
+        labels, owners = np.unique(self.labels, return_inverse=True)
+        sizes = np.bincount(owners, self.sizes)
+        means = group_sums(owners, self.means * self.sizes[:, None], len(labels)) / sizes[:, None]
+        squares = self.sizes * (self.spreads + squared_lengths(self.means - means[owners]))
+        spreads = np.bincount(owners, squares) / sizes
+        return Pieces(labels, np.zeros_like(labels), sizes, means, spreads)
+
+
+class Members(NamedTuple):
+    """Some users of a partition, with their nearest anchor if its clusters are cut into pieces."""
+
+    vectors: np.ndarray
+    labels: np.ndarray
+    anchors: np.ndarray | None
+
 
 class ClusterMeans(NamedTuple):
     """The clusters of a partition in order of their labels, with the mean of a value in each."""
@@ -71,7 +87,7 @@ def silhouettes(points: Points, anchors: np.ndarray) -> list[ClusterMeans]:
     root of their mean squared distance, which the piece's mean and spread give exactly. Pieces
     are small beside those distances, and the excess largely cancels in the silhouette's ratio.
     """
-    return _cluster_means(points, cut_into_pieces(points, anchors), partial(_fit, anchors=anchors))
+    return _cluster_means(points, cut_into_pieces(points, anchors), _fit, anchors)
 
 
 def squared_silhouettes(points: Points) -> list[ClusterMeans]:
@@ -117,35 +133,32 @@ def cut_into_pieces(points: Points, anchors: np.ndarray | None = None) -> list[P
     return partitions
 
 
-def mean_distances(
-    vectors: np.ndarray, labels: np.ndarray, pieces: Pieces, anchors: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
+def mean_distances(users: Members, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Each user's mean distance to the rest of their own cluster, and to the closest other one.
 
     The first is NaN if the user is alone or the pieces lack their cluster, and the second is
-    infinite if there is no other cluster. Without anchors, distances are squared.
+    infinite if there is no other cluster. For users without anchors, distances are squared.
     """
     clusters, starts = np.unique(pieces.labels, return_index=True)
     sizes = np.add.reduceat(pieces.sizes, starts)
-    if anchors is not None:
+    if users.anchors is not None:
         keys = _piece_keys(pieces.labels, pieces.anchors)
-        own_keys = _piece_keys(labels, nearest(vectors, anchors))
+        own_keys = _piece_keys(users.labels, users.anchors)
         own_pieces = keys.searchsorted(own_keys).clip(max=len(keys) - 1)
         # The user's own zero distance is part of their piece's mean square; this takes it out.
         without_self = 1 - (keys[own_pieces] == own_keys) / pieces.sizes[own_pieces]
 
-    own, other = np.empty(len(vectors)), np.empty(len(vectors))
-    for rows, distances in squared_distances(vectors, pieces.means, pieces.spreads):
-        if anchors is not None:
+    totals = np.empty((len(users.labels), len(clusters)))
+    for rows, distances in squared_distances(users.vectors, pieces.means, pieces.spreads):
+        if users.anchors is not None:
             distances[np.arange(len(distances)), own_pieces[rows]] *= without_self[rows]
             np.sqrt(distances, out=distances)
         distances *= pieces.sizes
-        totals = np.add.reduceat(distances, starts, axis=1)
-        is_own = labels[rows, None] == clusters
-        peers = is_own @ (sizes - 1)
-        own[rows] = (totals * is_own).sum(axis=1) / np.where(peers > 0, peers, np.nan)
-        other[rows] = np.where(is_own, np.inf, totals / sizes).min(axis=1)
-    return own, other
+        totals[rows] = np.add.reduceat(distances, starts, axis=1)
+    is_own = users.labels[:, None] == clusters
+    peers = is_own @ (sizes - 1)
+    own = totals.sum(axis=1, where=is_own) / np.where(peers > 0, peers, np.nan)
+    return own, np.min(totals / sizes, axis=1, where=~is_own, initial=np.inf)
 
 
 def worst_ratios(
@@ -167,39 +180,41 @@ def worst_ratios(
 def _cluster_means(
     points: Points,
     partitions: Sequence[Pieces],
-    value: Callable[[np.ndarray, np.ndarray, Pieces], np.ndarray],
+    value: Callable[[Members, Pieces], np.ndarray],
+    anchors: np.ndarray | None = None,
 ) -> list[ClusterMeans]:
     """Per partition and cluster, the mean of a value of its users, from one pass."""
-    all_clusters = [np.unique(pieces.labels) for pieces in partitions]
-    if any(len(clusters) > MAX_CLUSTERS for clusters in all_clusters):
+    wholes = [pieces.merged() for pieces in partitions]
+    if any(len(clusters.labels) > MAX_CLUSTERS for clusters in wholes):
         raise ValueError(f"A partition has more than {MAX_CLUSTERS} clusters.")
 
     def tally(block: Block) -> list:
+        around = None if anchors is None else nearest(block.vectors, anchors)
         sums = []
-        for labels, pieces, clusters in zip(block.labels, partitions, all_clusters, strict=True):
-            values = np.column_stack([np.ones(len(labels)), value(block.vectors, labels, pieces)])
-            sums.append(group_sums(clusters.searchsorted(labels), values, len(clusters)))
+        for labels, pieces, clusters in zip(block.labels, partitions, wholes, strict=True):
+            values = value(Members(block.vectors, labels, around), pieces)
+            own = clusters.labels.searchsorted(labels)
+            sums.append(np.bincount(own, values, len(clusters.labels)))
         return sums
 
     return [
-        ClusterMeans(clusters, sums[:, 0].astype(np.int64), sums[:, 1] / sums[:, 0])
-        for clusters, sums in zip(all_clusters, points.sum(tally) if partitions else [])
+        ClusterMeans(clusters.labels, clusters.sizes.astype(np.int64), sums / clusters.sizes)
+        for clusters, sums in zip(wholes, points.sum(tally) if partitions else [], strict=True)
     ]
 
 
-def _fit(
-    vectors: np.ndarray, labels: np.ndarray, pieces: Pieces, anchors: np.ndarray | None = None
-) -> np.ndarray:
+def _fit(users: Members, pieces: Pieces) -> np.ndarray:
     """Each user's silhouette; 0 if they are alone or have no distance to anyone."""
-    own, other = mean_distances(vectors, labels, pieces, anchors)
+    own, other = mean_distances(users, pieces)
     larger = np.maximum(own, other)
     is_defined = np.isfinite(larger) & (larger > 0)
     return np.divide(other - own, larger, out=np.zeros(len(own)), where=is_defined)
 
 
-def _distance_to_mean(vectors: np.ndarray, labels: np.ndarray, clusters: Pieces) -> np.ndarray:
-    own = clusters.labels.searchsorted(labels)
-    return np.sqrt(squared_lengths(vectors - clusters.means[own])) * (clusters.spreads[own] > 0)
+def _distance_to_mean(users: Members, clusters: Pieces) -> np.ndarray:
+    own = clusters.labels.searchsorted(users.labels)
+    distances = np.sqrt(squared_lengths(users.vectors - clusters.means[own]))
+    return np.where(clusters.spreads[own] > 0, distances, 0)
 
 
 def _piece_keys(labels: np.ndarray, anchors: np.ndarray | int) -> np.ndarray:

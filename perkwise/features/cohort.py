@@ -126,7 +126,7 @@ class Cohort:
     def _without_hot_copies(self) -> DataFrame:
         """The rows, made safe to shuffle by session_id."""
         has_hot_copies = self.hot is not None and self.hot.any_in(_COPIES_KEY)
-        return self.rows.distinct() if has_hot_copies else self.rows
+        return self.rows.dropDuplicates(["session_id"]) if has_hot_copies else self.rows
 
 
 def recent(rows: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 MIN_BLOCK_ROWS = 2**11
 MAX_BLOCK_ROWS = 2**17
-TILES_PER_CORE = 8
+TILES_PER_CORE = 4
 
 
 class Blocks(NamedTuple):
@@ -27,11 +27,24 @@ class Blocks(NamedTuple):
     count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> Blocks:
-        """As few blocks as fit in memory and keep all cores busy, since each one is replicated."""
-        size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        for_all_cores = math.sqrt(TILES_PER_CORE * cores)
-        count = max(min(for_all_cores, size / MIN_BLOCK_ROWS), size / MAX_BLOCK_ROWS, 1)
+    def few(cls, rows: DataFrame, key: str) -> Blocks:
+        """As few blocks as fit in memory, since the other table is replicated for each."""
+        return cls._up_to(rows, key, 1)
+
+    @classmethod
+    def many(cls, rows: DataFrame, key: str) -> Blocks:
+        """Enough blocks to keep all cores busy, if the other table has few."""
+        return cls._up_to(rows, key, _wanted_tiles(rows))
+
+    @classmethod
+    def square(cls, rows: DataFrame, key: str) -> Blocks:
+        """Enough blocks to keep all cores busy, if the table meets itself."""
+        return cls._up_to(rows, key, math.sqrt(2 * _wanted_tiles(rows)))
+
+    @classmethod
+    def _up_to(cls, rows: DataFrame, key: str, wanted: float) -> Blocks:
+        size = rows.count()
+        count = max(min(wanted, size / MIN_BLOCK_ROWS), size / MAX_BLOCK_ROWS, 1)
         return cls(rows, key, math.ceil(count))
 
 
@@ -60,3 +73,7 @@ def map_tiles(
 
     tiles = tiled(left, "_left", "_right", right.count)
     return tiles.cogroup(tiled(right, "_right", "_left", left.count)).applyInArrow(on_tile, schema)
+
+
+def _wanted_tiles(rows: DataFrame) -> int:
+    return TILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism

@@ -249,8 +249,7 @@ def test_many_clusters_are_scored_in_tiles_to_the_same_result(spark, monkeypatch
     assert (direct["alone"], direct["one"]) == (Scores(len(labels)), Scores(1))
 
     monkeypatch.setattr(scores, "MAX_CLUSTERS", 2)
-    monkeypatch.setattr(tiles, "MIN_BLOCK_ROWS", 3)
-    monkeypatch.setattr(tiles, "TILES_PER_CORE", 1)
+    monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", 40)
     tiled = score_partitions(users, names(vectors), list(partitions), anchors)
     for name in partitions:
         assert tiled[name] == pytest.approx(direct[name])
