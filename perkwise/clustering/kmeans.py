@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -65,11 +66,28 @@ class KMeansModel:
         return with_predictions(users, self.columns, predict, "cluster int, distance double")
 
 
+class _Move(NamedTuple):
+    """The centres to try next, and those of the iteration before, if there was one."""
+
+    centres: np.ndarray
+    before: np.ndarray | None = None
+
+    def tally(self, vectors: np.ndarray) -> tuple:
+        """Cluster sizes and sums, the inertia, and how many users change their cluster."""
+        clusters = nearest(vectors, self.centres)
+        return (
+            np.bincount(clusters, minlength=len(self.centres)),
+            group_sums(clusters, vectors, len(self.centres)),
+            squared_lengths(vectors - self.centres[clusters]).sum(),
+            np.inf if self.before is None else np.sum(clusters != nearest(vectors, self.before)),
+        )
+
+
 def fit_kmeans(
     points: Points, k: int, seed: int = DEFAULT_SEED, summary: MicroClusters | None = None
 ) -> KMeansModel:
     """The best of `STARTS` partitions into k clusters; fewer only with fewer distinct vectors."""
-    summary = MicroClusters.of(points, seed) if summary is None else summary
+    summary = MicroClusters.of(points, k, seed) if summary is None else summary
     start = _best_start(summary, min(k, len(summary)), STARTS, seed)
     return lloyd(points, [start], SETTLED_SHARE, spare_centres=summary.anchors)[0]
 
@@ -86,7 +104,6 @@ def lloyd(
     points: Points,
     starts: Sequence[np.ndarray],
     settled_share: float = 0.0,
-    max_iterations: int = MAX_ITERATIONS,
     spare_centres: np.ndarray | None = None,
     bystanders: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> list[KMeansModel]:
@@ -98,43 +115,30 @@ def lloyd(
             among the points and keep their cluster.
     """
     models = [KMeansModel(points.columns, at, at, np.zeros(len(at)), 0.0) for at in starts]
-    # Per unsettled model: the centres to try next, and those of the iteration before.
-    moves = {number: (start, None) for number, start in enumerate(starts) if len(start)}
-    for _ in range(max_iterations):
-        if not moves:
+    unsettled = {number: _Move(start) for number, start in enumerate(starts) if len(start)}
+    for _ in range(MAX_ITERATIONS):
+        if not unsettled:
             break
-        tried, moves = moves, {}
-        tallies = _assign_and_add_up(points, list(tried.values()))
-        for (number, (centres, before)), tally in zip(tried.items(), tallies, strict=True):
-            sizes, sums, inertia, moved_users = tally
-            is_complete = spare_centres is None or models[number].sizes.all()
-            if before is not None and is_complete and moved_users <= settled_share * sizes.sum():
+        tallies = _tally(points, list(unsettled.values()))
+        for number, (sizes, sums, inertia, moved) in zip(list(unsettled), tallies, strict=True):
+            # This pass has shown how stable the model of the pass before is.
+            is_stable = moved <= settled_share * sizes.sum()
+            if is_stable and (spare_centres is None or models[number].sizes.all()):
+                del unsettled[number]
                 continue
             if bystanders:
                 sizes, sums = sizes + bystanders[0], sums + bystanders[1]
+            centres = unsettled[number].centres
             means = _means(sums, sizes, centres)
             models[number] = KMeansModel(points.columns, centres, means, sizes, float(inertia))
-            moves[number] = (_revived(means, sizes, spare_centres), centres)
+            unsettled[number] = _Move(_revived(means, sizes, spare_centres), before=centres)
     return models
 
 
-def _assign_and_add_up(points: Points, moves: Sequence[tuple]) -> list:
-    """Per move: cluster sizes and sums, the inertia, and how many users change their cluster."""
-
-    def tally(vectors: np.ndarray, centres: np.ndarray, before: np.ndarray | None) -> tuple:
-        clusters = nearest(vectors, centres)
-        return (
-            np.bincount(clusters, minlength=len(centres)),
-            group_sums(clusters, vectors, len(centres)),
-            squared_lengths(vectors - centres[clusters]).sum(),
-            0 if before is None else np.sum(clusters != nearest(vectors, before)),
-        )
-
-    def tally_all(vectors: np.ndarray) -> list:
-        return [tally(vectors, *move) for move in moves]
-
-    nobody = np.zeros((0, len(points.columns)))
-    return points.sum(lambda block: tally_all(block.vectors)) or tally_all(nobody)
+def _tally(points: Points, moves: Sequence[_Move]) -> list:
+    """The tally of each move over all users, from one pass."""
+    found = points.sum(lambda block: [move.tally(block.vectors) for move in moves])
+    return found or [move.tally(np.zeros((0, len(points.columns)))) for move in moves]
 
 
 def _means(sums: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from perkwise.clustering.points import Block, Points
 
 DEFAULT_SEED = 42
 MICRO_CLUSTERS = 512
+PER_CLUSTER = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,11 +26,11 @@ class MicroClusters:
     means: np.ndarray
 
     @classmethod
-    def of(
-        cls, points: Points, seed: int = DEFAULT_SEED, limit: int = MICRO_CLUSTERS
-    ) -> MicroClusters:
-        """Draw up to `limit` anchors, and count and average the users around each."""
-        anchors = draw_anchors(points, limit, seed)
+    def of(cls, points: Points, for_clusters: int = 1, seed: int = DEFAULT_SEED) -> MicroClusters:
+        """Draw anchors enough for that many clusters, and count and average the users at each."""
+        if for_clusters < 1:
+            raise ValueError("There must be at least one cluster.")
+        anchors = draw_anchors(points, max(MICRO_CLUSTERS, PER_CLUSTER * for_clusters), seed)
         if not len(anchors):
             return cls(anchors, np.zeros(0), anchors)
 

@@ -18,8 +18,8 @@ from perkwise.clustering.points import Block, Points
 MAX_CLUSTERS = 1_000
 # How many anchors the clusters should be cut at for an estimate of the silhouette.
 SILHOUETTE_ANCHORS = 256
-# A spread below this part of the mean squared length is rounding noise.
-_NO_SPREAD = 1e-11
+# A spread or a distance below this part of the figures that it comes from is rounding noise.
+_NOISE = 1e-11
 
 
 class Pieces(NamedTuple):
@@ -128,7 +128,7 @@ def cut_into_pieces(points: Points, anchors: np.ndarray | None = None) -> list[P
     for keys, sums in points.aggregate(tally, merge) or []:
         sizes, mean_squares, means = sums[:, 0], sums[:, 1] / sums[:, 0], sums[:, 2:] / sums[:, :1]
         spreads = mean_squares - squared_lengths(means)
-        spreads[spreads < _NO_SPREAD * mean_squares] = 0
+        spreads[spreads < _NOISE * mean_squares] = 0
         partitions.append(Pieces(*np.divmod(keys, 2**31), sizes, means, spreads))
     return partitions
 
@@ -170,8 +170,8 @@ def worst_ratios(
     """
     worst, rivals = np.empty(len(means)), np.empty(len(means), int)
     for rows, squared in squared_distances(means, rival_means):
-        distances = np.where(squared > 0, np.sqrt(squared), np.inf)
-        ratios = (scatters[rows, None] + rival_scatters) / distances
+        distances, widths = np.sqrt(squared), scatters[rows, None] + rival_scatters
+        ratios = widths / np.where(distances > _NOISE * widths, distances, np.inf)
         worst[rows] = ratios.max(axis=1)
         rivals[rows] = np.isclose(ratios, worst[rows, None], rtol=1e-12, atol=0).argmax(axis=1)
     return worst, rivals

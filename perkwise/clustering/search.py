@@ -30,7 +30,7 @@ def sweep(
     """A model for each count below the number of distinct vectors, all from the same passes."""
     if not points.columns:
         return []
-    summary = MicroClusters.of(points, seed)
+    summary = MicroClusters.of(points, max(cluster_counts), seed)
     return fit_each(points, [k for k in cluster_counts if k < len(summary)], summary, seed)
 
 

@@ -1,25 +1,20 @@
-"""Per-user aggregates, from which every feature table is a plain projection.
-
-Every step combines rows before it shuffles them, so an account that holds a third of all
-sessions costs no more than as many sessions of other users.
-"""
+"""Per-user aggregates, from which every feature table is a plain projection."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkwise.features.cohort import Cohort
-from perkwise.features.quantities import inputs_of, is_supplied, with_quantities
+from perkwise.features.quantities import is_supplied
+from perkwise.features.rollup import BOOKED_FLAGS, Total, roll_up
 from perkwise.functions.columns import named
 from perkwise.functions.numbers import or_zero, with_finite_numbers
 from perkwise.functions.timing import local_time
 from perkwise.operators.quantiles import approximate_quantiles, exact_quantiles
-from perkwise.operators.ranking import most_frequent
 from perkwise.sources import schemas
 from perkwise.workspace import materialize
 
@@ -28,44 +23,7 @@ Features = Mapping[str, Column]
 
 _KINDS = schemas.BASE | schemas.TRACKING_DETAILS
 _TRIP_COLUMNS = {"trip_id", *schemas.FLIGHT_DETAILS, *schemas.HOTEL_DETAILS}
-_BOOKED = ("flight_booked", "hotel_booked")
-
-# Per statistic: its aggregate over sessions, and the aggregate that merges its subtotals.
-_MERGEABLE = {
-    "sum": (F.sum, F.sum),
-    "count": (F.count, F.sum),
-    "squares": (lambda value: F.sum(F.pow(value, 2)), F.sum),
-    "min": (F.min, F.min),
-    "max": (F.max, F.max),
-}
-# Per statistic of a category: its aggregate over a user's sessions with one value, and the
-# aggregate over those values and their subtotals.
-_PER_VALUE = {
-    "distinct": (F.count, lambda category, _: F.count(category)),
-    "top": (F.count, most_frequent),
-    "combined": (
-        lambda _: F.expr("boolean(max(flight_booked)) AND boolean(max(hotel_booked))"),
-        lambda trip, is_combined: F.count(F.when(F.col(is_combined), F.col(trip))),
-    ),
-}
-
-
-class _Total(NamedTuple):
-    """A statistic of a quantity over a user's sessions."""
-
-    quantity: str
-    statistic: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.quantity}_{self.statistic}"
-
-    @property
-    def inputs(self) -> set[str]:
-        return {*inputs_of(self.quantity), *(_BOOKED if self.statistic == "combined" else ())}
-
-
-_ROW_COUNT = _Total("user_id", "count")
+_ROW_COUNT = Total("user_id", "count")
 
 
 class UserTotals:
@@ -81,7 +39,7 @@ class UserTotals:
     def __init__(self, sessions: Sessions, exact: bool = True):
         self.sessions = sessions
         self._exact = exact
-        self._totals: dict[str, _Total] = {}
+        self._totals: set[Total] = set()
         self._account_columns: set[str] = set()
         self._latest: dict[str, Column] = {}
         self._quantiles: dict[str, tuple[Column, float]] = {}
@@ -135,7 +93,7 @@ class UserTotals:
 
     def combined_trips(self) -> Column:
         """The number of trips in which some session books a flight and some session a hotel."""
-        if not self.has(*_BOOKED):
+        if not self.has(*BOOKED_FLAGS):
             return F.lit(0)
         return or_zero(self._statistic("trip_id", "combined", "bigint"))
 
@@ -155,7 +113,7 @@ class UserTotals:
 
     def is_active(self) -> Column:
         """Whether the user has enough sessions in their cohort."""
-        return self._ask(_Total("copies", "sum")) >= self.sessions.warehouse.min_sessions
+        return self._ask(Total("copies", "sum")) >= self.sessions.warehouse.min_sessions
 
     def latest(self, time: str) -> Column:
         """The latest value of a time over the sessions of all selected users."""
@@ -168,30 +126,26 @@ class UserTotals:
         self._quantiles[name] = (measure, level)
         return F.col(name)
 
-    def select(self, features: Features, everyone: bool = False) -> DataFrame:
-        """The user_id and the features of a cohort's active users, or of a frame's users.
-
-        With `everyone`, a cohort's other users are included, and so is the group of a frame's
-        rows that have no user.
-        """
+    def select(self, features: Features, inactive_too: bool = False) -> DataFrame:
+        """The user_id and the features of a cohort's active users, or of all a frame's users."""
         if isinstance(self.sessions, Cohort):
             is_active = self.is_active()
             users = self._cohort_totals(self.sessions)
-            users = users if everyone else users.where(is_active)
+            users = users if inactive_too else users.where(is_active)
         else:
             users = self._frame_totals(self.sessions)
         if self._latest or self._quantiles:
             users = self._with_overall_figures(materialize(users))
-        users = users if everyone else users.where("user_id IS NOT NULL")
-        return users.select("user_id", *named(features))
+        # A frame's rows without a user are dropped only now, as they count toward latest times.
+        return users.where("user_id IS NOT NULL").select("user_id", *named(features))
 
     def _statistic(self, quantity: str, statistic: str, kind_if_absent: str) -> Column:
         if not self.has(quantity):
             return F.lit(None).cast(kind_if_absent)
-        return self._ask(_Total(quantity, statistic))
+        return self._ask(Total(quantity, statistic))
 
-    def _ask(self, total: _Total) -> Column:
-        self._totals[total.name] = total
+    def _ask(self, total: Total) -> Column:
+        self._totals.add(total)
         return F.expr(total.name)
 
     def _cohort_totals(self, cohort: Cohort) -> DataFrame:
@@ -199,7 +153,7 @@ class UserTotals:
 
         Activity and account columns are settled per user, so no session is joined for them.
         """
-        totals = self._totals.values()
+        totals = sorted(self._totals)
         of_trips = [total for total in totals if total.inputs & _TRIP_COLUMNS]
         tracked = [total for total in totals if total.inputs & schemas.TRACKING_DETAILS.keys()]
         of_visits = [total for total in totals if total not in of_trips + tracked]
@@ -209,18 +163,18 @@ class UserTotals:
             for total in of_visits
         )
         visits = cohort.sessions if minds_copies else cohort.counted_rows
-        parts = [_roll_up(visits(sorted(_inputs(of_visits) - {"copies"})), of_visits)]
+        parts = [roll_up(visits(sorted(_inputs(of_visits) - {"copies"})), of_visits)]
         if of_trips:
-            parts.append(_roll_up(cohort.trip_sessions(_inputs(of_trips)), of_trips))
+            parts.append(roll_up(cohort.trip_sessions(_inputs(of_trips)), of_trips))
         if tracked:
-            parts.append(_roll_up(cohort.tracked_sessions(_inputs(tracked)), tracked))
+            parts.append(roll_up(cohort.tracked_sessions(_inputs(tracked)), tracked))
         users = _joined(parts + cohort.details.accounts(self._account_columns))
         if "birthdate" in self._account_columns:
             users = users.withColumn("birth_day", F.unix_date("birthdate"))
         return users
 
     def _frame_totals(self, rows: DataFrame) -> DataFrame:
-        parts = [_roll_up(with_finite_numbers(rows), [_ROW_COUNT, *self._totals.values()])]
+        parts = [roll_up(with_finite_numbers(rows), sorted({_ROW_COUNT, *self._totals}))]
         accounts = {name: F.max(name) for name in sorted(self._account_columns)}
         if "birthdate" in accounts:
             accounts["birth_day"] = F.avg(F.unix_date("birthdate"))
@@ -243,38 +197,7 @@ class UserTotals:
         return users.withColumns(constants)
 
 
-def _roll_up(sessions: DataFrame, totals: Sequence[_Total]) -> DataFrame:
-    """The totals per user, from one pass over the sessions.
-
-    If some look at a category, sessions are added up per user and value first, so no task ever
-    holds all the values of a user.
-    """
-    sessions = with_quantities(sessions, dict.fromkeys(total.quantity for total in totals))
-    steps = {total: (_MERGEABLE | _PER_VALUE)[total.statistic] for total in totals}
-    subtotals = named({total.name: first(total.quantity) for total, (first, _) in steps.items()})
-    categories = sorted({total.quantity for total in totals if total.statistic in _PER_VALUE})
-    if not categories:
-        return sessions.groupBy("user_id").agg(*subtotals)
-
-    if len(categories) == 1:
-        per_value = sessions.groupBy("user_id", *categories).agg(*subtotals)
-    else:
-        sets = [["user_id", category] for category in categories]
-        grouped = sessions.groupingSets(sets, "user_id", *categories)
-        per_value = grouped.agg((F.grouping(categories[0]) == 0).alias("is_first_set"), *subtotals)
-        # Every set covers all sessions, so only one of them may count toward the plain totals.
-        plain = [total.name for total in totals if total.statistic in _MERGEABLE]
-        once = {name: F.when(F.col("is_first_set"), F.col(name)) for name in plain}
-        per_value = per_value.withColumns(once)
-
-    merged = {}
-    for total, (_, merge) in steps.items():
-        is_plain = total.statistic in _MERGEABLE
-        merged[total.name] = merge(total.name) if is_plain else merge(total.quantity, total.name)
-    return per_value.groupBy("user_id").agg(*named(merged))
-
-
-def _inputs(totals: Iterable[_Total]) -> set[str]:
+def _inputs(totals: Iterable[Total]) -> set[str]:
     return {name for total in totals for name in total.inputs}
 
 

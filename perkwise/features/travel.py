@@ -78,11 +78,11 @@ def travel_features(sessions: Sessions, as_of: date = AGE_DATE) -> DataFrame:
 
 def model_features(sessions: Sessions, as_of: date = AGE_DATE) -> DataFrame:
     """The features for clustering: all numeric and never null, with defaults for absent inputs."""
-    totals = UserTotals(sessions)
-    # A frame's rows without a user get no features, but their check-outs move the horizon.
-    everyone = isinstance(sessions, DataFrame)
-    users = materialize(totals.select(model_definitions(totals, as_of), everyone))
-    return with_recency(users.where("user_id IS NOT NULL"), horizon_of(users))
+    users = materialize(undated_model_features(sessions, as_of))
+    if isinstance(sessions, DataFrame) and "check_out_time" in sessions.columns:
+        # A frame's rows without a user get no features, but their check-outs move the horizon.
+        return with_recency(users, sessions.agg(F.max("check_out_time")).first()[0])
+    return with_recency(users, horizon_of(users))
 
 
 def undated_model_features(sessions: Sessions, as_of: date = AGE_DATE) -> DataFrame:

@@ -60,8 +60,9 @@ def ward_clusters(
     """Each user's group after bottom-up merging by Ward's criterion."""
     users = travel.model_features(Cohort.of(spark, source))
     with FeatureSpace.of(users) as space:
-        groups = fit_ward(space.scaled.columns, MicroClusters.of(space.scaled), n_clusters)
-    return Model(space.scaler, groups).transform(users).select("user_id", "cluster")
+        leaves = MicroClusters.of(space.scaled, n_clusters)
+    model = Model(space.scaler, fit_ward(space.scaled.columns, leaves, n_clusters))
+    return model.transform(users).select("user_id", "cluster")
 
 
 def dbscan_clusters(

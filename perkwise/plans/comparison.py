@@ -6,14 +6,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkwise.clustering import pairwise, scores
-from perkwise.clustering.dbscan import DEFAULT_MIN_NEIGHBOURS, DEFAULT_RADIUS, NOISE, dbscan
+from perkwise.clustering import scores
+from perkwise.clustering.dbscan import DEFAULT_MIN_NEIGHBOURS, DEFAULT_RADIUS, dbscan
+from perkwise.clustering.evaluation import evaluate
 from perkwise.clustering.kmeans import fit_kmeans
 from perkwise.clustering.microclusters import DEFAULT_SEED, MicroClusters, draw_anchors
 from perkwise.clustering.mixture import fit_mixture
@@ -36,14 +35,6 @@ METHODS = ("kmeans", "gmm", "agg", "dbscan")
 _SCORES = "n_clusters int, silhouette double, davies_bouldin double"
 
 
-class Scores(NamedTuple):
-    """The clusters of a partition without its noise, and two scores that count noise as one."""
-
-    n_clusters: int
-    silhouette: float | None = None
-    davies_bouldin: float | None = None
-
-
 @dataclass(frozen=True)
 class Comparison:
     """Which methods to run, and their parameters."""
@@ -60,49 +51,49 @@ class Comparison:
         The folder gets the CSV tables `features`, `standardized`, `projection`, `metrics` and
         `labels_<method>`, and under `models` the `scaler` and each method that has a model.
         """
-        spark = users.sparkSession
-        for unknown in sorted(set(self.methods) - set(METHODS)):
-            log.warning("Skipping the unknown clustering method %r.", unknown)
-        methods = [method for method in METHODS if method in self.methods]
-
+        spark, methods = users.sparkSession, self._known_methods()
         with FeatureSpace.of(users) as space:
-            scaled = materialize(space.scaler.transform(users))
+            columns, scaled = space.scaled.columns, materialize(space.scaler.transform(users))
             plane = Projection.fit(space.moments).leading(2).transform(users)
-            models, density_labels, anchors, *_ = concurrently(
+            steps, density_labels, anchors, *_ = concurrently(
                 spark,
                 partial(self._fit_models, space.scaled),
-                partial(self._density_labels, scaled, space.scaled.columns),
+                partial(self._density_labels, scaled, columns),
                 partial(draw_anchors, space.scaled, scores.SILHOUETTE_ANCHORS),
                 partial(write_csv, users, f"{folder}/features"),
                 partial(write_csv, scaled, f"{folder}/standardized"),
                 partial(write_csv, plane.select("user_id", "pc1", "pc2"), f"{folder}/projection"),
-                partial(Model(space.scaler).save, spark, f"{folder}/models/scaler"),
             )
 
-        labelled = materialize(_with_labels(scaled, models, density_labels))
-        found = score_partitions(labelled, space.scaled.columns, methods, anchors)
+        labelled = materialize(_with_labels(scaled, steps, density_labels))
+        models = {method: Model(space.scaler, step) for method, step in steps.items()}
+        models["scaler"] = Model(space.scaler)
+        found, *_ = concurrently(
+            spark,
+            partial(evaluate, labelled, columns, methods, anchors),
+            *(partial(_write_labels, labelled, method, folder) for method in methods),
+            *(partial(models[name].save, spark, f"{folder}/models/{name}") for name in models),
+        )
         rows = [(method, *found[method]) for method in methods]
         metrics = small_frame(spark, rows, f"method string, {_SCORES}")
-        writes = [partial(write_csv, metrics.coalesce(1), f"{folder}/metrics")]
-        for method in methods:
-            labels = labelled.select("user_id", F.col(method).alias(f"cluster_{method}"))
-            writes.append(partial(write_csv, labels, f"{folder}/labels_{method}"))
-        for method, step in models.items():
-            model = Model(space.scaler, step)
-            writes.append(partial(model.save, spark, f"{folder}/models/{method}"))
-        concurrently(spark, *writes)
+        write_csv(metrics.coalesce(1), f"{folder}/metrics")
 
         if not methods:
             return small_frame(spark, [], f"method string, user_id bigint, cluster int, {_SCORES}")
         results = labelled.unpivot("user_id", methods, "method", "cluster")
         return results.join(F.broadcast(metrics), "method")
 
+    def _known_methods(self) -> list[str]:
+        for unknown in sorted(set(self.methods) - set(METHODS)):
+            log.warning("Skipping the unknown clustering method %r.", unknown)
+        return [method for method in METHODS if method in self.methods]
+
     def _fit_models(self, points: Points) -> dict[str, Step]:
         """The methods that have a model. They share one summary, and the mixture its start."""
         wanted = set(self.methods)
         if wanted.isdisjoint(["kmeans", "gmm", "agg"]):
             return {}
-        summary = MicroClusters.of(points, self.seed)
+        summary = MicroClusters.of(points, self.n_clusters, self.seed)
         models: dict[str, Step] = {}
         if not wanted.isdisjoint(["kmeans", "gmm"]):
             models["kmeans"] = fit_kmeans(points, self.n_clusters, self.seed, summary)
@@ -153,36 +144,6 @@ def compare_export_clusterings(
     return Comparison(methods, n_clusters, radius, min_neighbours).run(users, folder)
 
 
-def score_partitions(
-    users: DataFrame, columns: Sequence[str], labels: Sequence[str], anchors: np.ndarray
-) -> dict[str, Scores]:
-    """The scores of each label column of materialized users, whose clusters count from 0.
-
-    A partition has none if it has fewer than two clusters, or if every user stands alone.
-    """
-    user_count, *highest = users.agg(F.count("*"), *map(F.max, labels)).first()
-    if not user_count or not labels:
-        return dict.fromkeys(labels, Scores(0))
-    few = [label for label, last in zip(labels, highest) if last + 1 < scores.MAX_CLUSTERS]
-
-    found = {}
-    with Points.of(users, columns, few).cached() as points:
-        fits, overlaps = scores.silhouettes(points, anchors), scores.overlaps(points)
-    for label, fit, overlap in zip(few, fits, overlaps, strict=True):
-        found[label] = Scores(int(np.sum(fit.labels != NOISE)))
-        if found[label].n_clusters > 1 and len(fit.labels) < user_count:
-            found[label] = Scores(found[label].n_clusters, fit.overall, overlap.davies_bouldin)
-
-    for label in sorted(set(labels) - set(few)):
-        groups, has_noise = users.agg(F.count_distinct(label), F.min(label) == NOISE).first()
-        found[label] = Scores(groups - has_noise)
-        if found[label].n_clusters > 1 and groups < user_count:
-            silhouette = pairwise.silhouette_of_many(users, columns, label, anchors)
-            davies_bouldin = pairwise.davies_bouldin_of_many(users, columns, label)
-            found[label] = Scores(found[label].n_clusters, silhouette, davies_bouldin)
-    return found
-
-
 def _with_labels(
     scaled: DataFrame, models: Mapping[str, Step], density_labels: DataFrame | None
 ) -> DataFrame:
@@ -190,3 +151,8 @@ def _with_labels(
     for method, model in models.items():
         scaled = model.transform(scaled).selectExpr(*scaled.columns, f"cluster AS {method}")
     return scaled if density_labels is None else scaled.join(density_labels, "user_id")
+
+
+def _write_labels(labelled: DataFrame, method: str, folder: str) -> None:
+    labels = labelled.select("user_id", F.col(method).alias(f"cluster_{method}"))
+    write_csv(labels, f"{folder}/labels_{method}")

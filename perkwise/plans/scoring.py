@@ -70,7 +70,7 @@ def score_inactive_users(
     path = f"{output_folder(spark, output_dir, 'score_inactive_users')}/model"
     totals = UserTotals(Cohort.of(spark, source))
     features = {**travel.model_definitions(totals), "is_active": totals.is_active()}
-    users = materialize(totals.select(features, everyone=True))
+    users = materialize(totals.select(features, inactive_too=True))
     active, inactive = users.where("is_active"), users.where("NOT is_active")
     Scorer.train(active).save(spark, path)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,16 +32,20 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in store.listStatus(folder)]
 
 
-def remove(spark: SparkSession, staging_folder: str) -> None:
-    """Remove a staging folder that this application made."""
-    store, folder = _locate(spark, staging_folder)
-    store.delete(folder, True)
+class StagingFolder:
+    """A folder under a name that it makes up itself. No other path is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/staging-{uuid.uuid4().hex}"
+        self._store, self._location = _locate(spark, self.path)
 
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._store.delete(self._location, True)
 
-def remove_at_exit(spark: SparkSession, staging_folder: str) -> None:
-    """Have a staging folder that this application made removed when the application ends."""
-    store, folder = _locate(spark, staging_folder)
-    store.deleteOnExit(folder)
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._store.deleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):

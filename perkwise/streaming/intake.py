@@ -35,7 +35,8 @@ def stream_export_intake(
 ) -> DataFrame:
     """Load export lines as they arrive, and return a quality tally per file.
 
-    Typed rows are appended to `sessions`, and broken lines to the `quarantine`.
+    `source` holds either an export_lines table or the CSV files themselves. Typed rows are
+    appended to `sessions`, and broken lines to the `quarantine`.
     """
     folder = output_folder(spark, output_dir, "stream_export_intake")
     sessions = BatchTable(spark, f"{folder}/sessions", AUDITED_ROWS)
@@ -56,7 +57,7 @@ def stream_export_intake(
         counted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), outcomes)
         tallies.append(number, _per_file(counted))
 
-    catch_up(Warehouse.of(spark, source).stream("export_lines"), folder, process)
+    catch_up(exports.stream_lines(Warehouse.of(spark, source)), folder, process)
     return _per_file(tallies.read())
 
 

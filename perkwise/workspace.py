@@ -14,12 +14,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from perkwise.sources import filesystem
+from perkwise.sources.filesystem import StagingFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
-_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+_scope: ContextVar[list[StagingFolder] | None] = ContextVar("staging_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,26 +55,26 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     removed when the enclosing `staging_scope` ends, or else when the application does.
     """
     spark = spark or frame.sparkSession
-    path = f"{shared_folder(spark)}/staging-{uuid.uuid4().hex}"
-    frame.write.mode("errorifexists").parquet(path)
-    if (scoped := _scoped_tables.get()) is None:
-        filesystem.remove_at_exit(spark, path)
+    folder = StagingFolder(spark, shared_folder(spark))
+    frame.write.mode("errorifexists").parquet(folder.path)
+    if (scope := _scope.get()) is None:
+        folder.remove_at_exit()
     else:
-        scoped.append(path)
-    return spark.read.schema(frame.schema).parquet(path)
+        scope.append(folder)
+    return spark.read.schema(frame.schema).parquet(folder.path)
 
 
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove on leaving what was materialized inside, so that a long run does not pile it up."""
-    tables: list[str] = []
-    token = _scoped_tables.set(tables)
+    folders: list[StagingFolder] = []
+    token = _scope.set(folders)
     try:
         yield
     finally:
-        _scoped_tables.reset(token)
-        for path in tables:
-            filesystem.remove(spark, path)
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from perkwise.clustering import neighbours, pairwise, points, scores, search
+from perkwise.clustering import microclusters, neighbours, pairwise, points, scores, search
 from perkwise.clustering.dbscan import dbscan
+from perkwise.clustering.evaluation import Scores, evaluate
 from perkwise.clustering.kmeans import fit_kmeans, lloyd
 from perkwise.clustering.microclusters import MICRO_CLUSTERS, MicroClusters, draw_anchors
 from perkwise.clustering.mixture import fit_mixture
@@ -16,7 +17,6 @@ from perkwise.clustering.scaling import FeatureSpace, Moments, Scaler
 from perkwise.clustering.storage import Model
 from perkwise.clustering.ward import fit_ward
 from perkwise.operators import skew, tiles
-from perkwise.plans.comparison import Scores, score_partitions
 from perkwise.workspace import materialize
 from tests.support import brute_force
 from tests.support.expected import by_user
@@ -138,10 +138,11 @@ def test_ward_is_exact_for_few_distinct_vectors(spark):
     assert_same_partition(collected(model.transform(users)).cluster, brute_force.ward(vectors, 5))
 
 
-def test_ward_on_micro_clusters_is_close_to_exact(spark):
+def test_ward_on_micro_clusters_is_close_to_exact(spark, monkeypatch):
+    monkeypatch.setattr(microclusters, "MICRO_CLUSTERS", 128)
     vectors, _ = blobs([600, 400, 200, 100, 50], 10, spread=1.0)
     users = as_users(spark, vectors)
-    model = fit_ward(names(vectors), MicroClusters.of(Points.of(users), limit=128), 4)
+    model = fit_ward(names(vectors), MicroClusters.of(Points.of(users)), 4)
     labels = collected(model.transform(users)).cluster.to_numpy()
     exact = brute_force.sum_of_squares(vectors, brute_force.ward(vectors, 4))
     assert brute_force.sum_of_squares(vectors, labels) <= 1.1 * exact
@@ -225,6 +226,13 @@ def test_linear_scores_are_exact(spark):
     assert index == pytest.approx(brute_force.davies_bouldin(vectors, labels))
 
 
+def test_clusters_around_the_same_mean_have_the_ratio_zero(spark):
+    vectors = np.array([[0.1], [0.2], [-0.3], [-7.0], [7.0]])
+    labelled = Points.of(as_users(spark, vectors, group=[4, 4, 4, 9, 9]), labels=["group"])
+    [overlaps] = scores.overlaps(labelled)
+    assert (overlaps.davies_bouldin, list(overlaps.rivals)) == (0, [9, 4])
+
+
 @pytest.mark.parametrize("width", [1, 3, 8, 29])
 def test_silhouette_estimates_hold_for_heavy_tails_and_tiny_clusters(spark, width):
     vectors, clouds = blobs([1500, 800, 300, 6], width, spread=1.5)
@@ -245,11 +253,11 @@ def test_many_clusters_are_scored_in_tiles_to_the_same_result(spark, monkeypatch
     partitions = {"mixed": labels, "alone": np.arange(len(labels)), "one": (labels > 0) * -1}
     users = as_users(spark, vectors, **partitions)
     anchors = draw_anchors(Points.of(users, names(vectors)), 32)
-    direct = score_partitions(users, names(vectors), list(partitions), anchors)
+    direct = evaluate(users, names(vectors), list(partitions), anchors)
     assert (direct["alone"], direct["one"]) == (Scores(len(labels)), Scores(1))
 
     monkeypatch.setattr(scores, "MAX_CLUSTERS", 2)
     monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", 40)
-    tiled = score_partitions(users, names(vectors), list(partitions), anchors)
+    tiled = evaluate(users, names(vectors), list(partitions), anchors)
     for name in partitions:
         assert tiled[name] == pytest.approx(direct[name])

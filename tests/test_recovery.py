@@ -12,10 +12,18 @@ from perkwise.jobs import all_jobs
 from perkwise.plans import refresh
 from perkwise.sources.batch_table import BatchTable
 from perkwise.sources.keyed_table import KeyedTable
-from perkwise.streaming import activity, live_segments
+from perkwise.streaming import activity, intake, live_segments
 from tests.support import laws
 from tests.support.expected import Expected, assert_same_rows
-from tests.support.tables import MAY, add_file, awkward_tables, delivery, visits, write_warehouse
+from tests.support.tables import (
+    MAY,
+    add_file,
+    awkward_tables,
+    csv_line,
+    delivery,
+    visits,
+    write_warehouse,
+)
 
 # Per job: the input that grows, and an output whose second batch is followed by an outage.
 JOBS = {
@@ -100,6 +108,18 @@ def test_streamed_export_lines_are_stored_exactly_once(interrupted):
     )
 
 
+def test_csv_files_are_taken_in_once_as_they_arrive(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    # Made-up lines: a header, a record with two unreadable values, and a cut-off record.
+    (inbox / "a.csv").write_text(f"session_id,\n{csv_line(nights='two', married='?')}\nx,1")
+    first = intake.stream_export_intake(spark, inbox, tmp_path / "out").collect()
+    assert first == [("a.csv", 1, 1, 1, 2)]
+    (inbox / "b.csv").write_text(csv_line(nights=2))
+    second = intake.stream_export_intake(spark, inbox, tmp_path / "out").collect()
+    assert sorted(second) == [*first, ("b.csv", 1, 0, 0, 0)]
+
+
 @pytest.mark.parametrize("name", ["stream_session_enrichment", "merge_session_feed"])
 def test_deliveries_without_a_session_are_quarantined_once(interrupted, name):
     *_, expected, folder = interrupted[name].result()

@@ -26,7 +26,7 @@ def contents(frame):
 
 def test_a_folder_of_csv_files_loads_and_quarantines(spark, tmp_path):
     # All lines are made up, and the last three are broken on purpose.
-    name = 'The "Grand", ' + "x" * 50_000
+    name = 'The "Grand", ' + 'x"' * 50_000
     good = csv_line(session_id="a", user_id="guest", nights="2.0", hotel_name=name, gender=" F")
     broken = [good[:60], good + ",", csv_line(session_id="b").replace("b", 'b"')]
     (tmp_path / "in").mkdir()
