@@ -8,13 +8,14 @@ join those links across tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkwise.clustering.neighbours import NeighbourSearch, Pairs
+from perkwise.clustering.neighbours import NeighbourSearch, Tile
 from perkwise.clustering.points import vector_of
 from perkwise.functions.numbers import or_zero
 from perkwise.operators.components import connected_components, unite
@@ -62,7 +63,8 @@ def dbscan(
 
 def _possible_members(sites: DataFrame, search: NeighbourSearch, min_neighbours: int) -> DataFrame:
     """The sites that are not noise for lack of any neighbour, and whether each `is_core`."""
-    per_tile = search.reduce_pairs(sites, _count_neighbours, "id bigint, others bigint")
+    count = partial(_count_neighbours, enough=min_neighbours)
+    per_tile = search.map_tiles(sites, count, "id bigint, others bigint")
     counts = per_tile.groupBy("id").agg(F.sum("others").alias("others"))
     is_core = F.col("weight") + or_zero("others") >= min_neighbours
     counted = sites.join(counts, "id", "left").withColumn("is_core", is_core)
@@ -72,7 +74,7 @@ def _possible_members(sites: DataFrame, search: NeighbourSearch, min_neighbours:
 def _first_cores(sites: DataFrame, search: NeighbourSearch) -> DataFrame:
     """The id of each site that is in a cluster, with the smallest core id of that cluster."""
     schema = "id bigint, node bigint, is_core boolean"
-    links = materialize(search.reduce_pairs(sites, _link, schema))
+    links = materialize(search.map_tiles(sites, _link, schema))
     # A core site that lies in several tiles bridges the groups that it has in each of them.
     lowest = F.min("node").over(Window.partitionBy("id")).alias("lowest")
     bridges = links.where("is_core").select("node", lowest).where("node != lowest").distinct()
@@ -81,21 +83,22 @@ def _first_cores(sites: DataFrame, search: NeighbourSearch) -> DataFrame:
     return rooted.groupBy("id").agg(F.min(F.coalesce("root", "node")).alias("first_core"))
 
 
-def _count_neighbours(tile: pa.Table, pairs: Pairs) -> pa.Table:
-    weights = tile["weight"].to_numpy()
-    others = np.zeros(len(tile), np.int64)
-    for one, other in pairs:
+def _count_neighbours(tile: Tile, enough: int) -> pa.Table:
+    """The users at other sites near each site; counting may stop once it has enough in all."""
+    weights = tile.rows["weight"].to_numpy()
+    positions, others = np.arange(len(weights)), np.zeros_like(weights)
+    for one, other in tile.close_pairs(lambda: np.where(weights + others < enough, positions, -1)):
         np.add.at(others, one, weights[other])
         np.add.at(others, other, weights[one])
-    return pa.table({"id": tile["id"], "others": others}).filter(others > 0)
+    return pa.table({"id": tile.rows["id"], "others": others}).filter(others > 0)
 
 
-def _link(tile: pa.Table, pairs: Pairs) -> pa.Table:
+def _link(tile: Tile) -> pa.Table:
     """Each site with the groups of linked core sites that it touches, named by their least id."""
-    ids, is_core = tile["id"].to_numpy(), tile["is_core"].to_numpy()
-    groups, is_paired = np.arange(len(tile)), np.zeros(len(tile), bool)
+    ids, is_core = tile.rows["id"].to_numpy(), tile.rows["is_core"].to_numpy()
+    groups, is_paired = np.arange(len(ids)), np.zeros(len(ids), bool)
     sites, cores = [], []
-    for one, other in pairs:
+    for one, other in tile.close_pairs(lambda: np.where(is_core, groups, -1)):
         is_paired[one] = is_paired[other] = True
         both = is_core[one] & is_core[other]
         unite(groups, one[both], other[both])

@@ -22,14 +22,53 @@ from pyspark.sql import functions as F
 from perkwise.clustering.matrices import as_matrix, squared_distances, squared_lengths
 
 BOX_ROWS = 2_048
-BLOCK_ROWS = 32_768
+BLOCK_ROWS = 131_072
 SAMPLED_ROWS_PER_BOX = 64
 MAX_SAMPLED_ROWS = 262_144
 CUTS_TRIED_PER_AXIS = 15
 _HOSTS_AT_A_TIME = 256
 
-# Chunks of close pairs, as two arrays of row positions in a tile.
-Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
+@dataclass(frozen=True, eq=False)
+class Tile:
+    """The rows of one task, hosts first. If they are two blocks, only pairs across them count."""
+
+    rows: pa.Table
+    radius: float
+    across_blocks: bool
+
+    def close_pairs(
+        self, current_groups: Callable[[], np.ndarray]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Chunks of the close pairs that include a host, each once, as arrays of row positions.
+
+        Rows that the caller has put in the same group by then are not compared. In a crowd they
+        soon all are, so the work stays about linear however many pairs are close.
+        """
+        vectors, blocks = as_matrix(self.rows["vector"]), self.rows["block"].to_numpy()
+        for hosts, others, groups in self._comparisons(current_groups):
+            for rows, squared in squared_distances(vectors[others], vectors[hosts]):
+                other, host = np.divmod(np.flatnonzero(squared <= self.radius**2), len(hosts))
+                other, host = others[rows][other], hosts[host]
+                is_wanted = (host < other) & (groups[host] != groups[other])
+                is_wanted &= (blocks[host] != blocks[other]) == self.across_blocks
+                if is_wanted.any():
+                    yield host[is_wanted], other[is_wanted]
+
+    def _comparisons(self, current_groups: Callable[[], np.ndarray]) -> Iterator[tuple]:
+        """Growing runs of hosts with the rows after them; a run's largest group skips its own."""
+        positions = np.arange(len(self.rows))
+        all_hosts, start = positions[self.rows["is_host"].to_numpy()], 0
+        while start < len(all_hosts):
+            hosts = all_hosts[start : start + min(start + 16, _HOSTS_AT_A_TIME)]
+            others, groups = positions[start:], current_groups()
+            names, sizes = np.unique(groups[hosts], return_counts=True)
+            in_crowd = (groups == names[sizes.argmax()]) & (4 * sizes.max() > len(hosts))
+            if in_crowd[hosts].any():
+                yield hosts[in_crowd[hosts]], others[~in_crowd[others]], groups
+            if not in_crowd[hosts].all():
+                yield hosts[~in_crowd[hosts]], others, groups
+            start += len(hosts)
 
 
 class _Box(NamedTuple):
@@ -60,10 +99,10 @@ class NeighbourSearch:
         sample = as_matrix(sampled) if len(sampled) else np.zeros((0, 1))
         return cls(radius, _lay_out(sample, share, radius))
 
-    def reduce_pairs(
-        self, rows: DataFrame, reduce_tile: Callable[[pa.Table, Pairs], pa.Table], schema: str
+    def map_tiles(
+        self, rows: DataFrame, reduce_tile: Callable[[Tile], pa.Table], schema: str
     ) -> DataFrame:
-        """What `reduce_tile` makes of each tile's rows and close pairs; pairs are never emitted."""
+        """What `reduce_tile` makes of each tile and its close pairs, which stay in the task."""
         space, radius = self.space, self.radius
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,8 +112,8 @@ class NeighbourSearch:
                 yield pa.record_batch(dict(zip(copies.column_names, copies.columns)) | places)
 
         def on_tile(key, tile):
-            tile = tile.sort_by([("is_host", "descending")])
-            return reduce_tile(tile, _close_pairs(tile, radius, across_blocks=key[1] != key[2]))
+            hosts_first = tile.sort_by([("is_host", "descending"), ("id", "ascending")])
+            return reduce_tile(Tile(hosts_first, radius, across_blocks=key[1] != key[2]))
 
         layout = f"{rows.schema.toDDL()}, box int, blocks int, is_host boolean"
         return (
@@ -159,17 +198,3 @@ def _places(space: _Box, vectors: np.ndarray, radius: float) -> tuple[np.ndarray
             pending += _descend(box, vectors, hosts, guests, radius)
     boxes, blocks, is_host = np.repeat(np.int32(places), [len(rows) for rows in groups], axis=0).T
     return np.concatenate(groups), {"box": boxes, "blocks": blocks, "is_host": is_host > 0}
-
-
-def _close_pairs(tile: pa.Table, radius: float, across_blocks: bool) -> Pairs:
-    """The close pairs that include a host, each once, in a tile whose hosts come first."""
-    vectors, blocks = as_matrix(tile["vector"]), tile["block"].to_numpy()
-    hosts = vectors[: np.count_nonzero(tile["is_host"].to_numpy())]
-    for start in range(0, len(hosts), _HOSTS_AT_A_TIME):
-        some_hosts = hosts[start : start + _HOSTS_AT_A_TIME]
-        for rows, squared in squared_distances(vectors[start:], some_hosts):
-            later, host = np.divmod(np.flatnonzero(squared <= radius**2), len(some_hosts))
-            later, host = later + start + rows.start, host + start
-            counts = (host < later) & ((blocks[host] != blocks[later]) == across_blocks)
-            if counts.any():
-                yield host[counts], later[counts]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from perkwise.sources.sinks import small_frame
 
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2_000
 # The first scan knows no range yet, so its bins are logarithmic: this many per factor of e.
 BINS_PER_MAGNITUDE = 256
 BINS_PER_ZOOM = 4096

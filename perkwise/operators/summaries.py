@@ -85,35 +85,33 @@ def describe_numbers(frame: DataFrame) -> DataFrame:
 
 
 def sketch_numbers(frame: DataFrame) -> DataFrame:
-    """`describe_numbers` from a single scan, with estimated quartiles."""
-    columns = numeric_columns(frame)
-    figures = {
-        "non_null_count": F.count("value"),
-        "mean_value": F.avg("value"),
-        "std_value": F.stddev_samp("value"),
-        "min_value": F.min("value"),
-        "max_value": F.max("value"),
-        "quartiles": F.percentile_approx("value", list(QUARTILES.values()), SKETCH_ACCURACY),
-    }
-    sketched = as_series(frame, columns).groupBy("series").agg(*named(figures))
-    return _for_every_column(sketched, columns).selectExpr(
-        "series AS column_name",
-        "coalesce(non_null_count, 0) AS non_null_count",
-        "mean_value",
-        "std_value",
-        "min_value",
-        *(f"quartiles[{at}] AS {name}" for at, name in enumerate(QUARTILES)),
-        "max_value",
-    )
+    """`describe_numbers` from a single scan and without a shuffle, with estimated quartiles."""
+
+    def figures(name: str) -> Column:
+        value = F.col(name).cast("double")
+        quartiles = F.percentile_approx(value, list(QUARTILES.values()), SKETCH_ACCURACY)
+        described = {
+            "column_name": F.lit(name),
+            "non_null_count": F.count(value),
+            "mean_value": F.avg(value),
+            "std_value": F.stddev_samp(value),
+            "min_value": F.min(value),
+            **{quartile: quartiles[at] for at, quartile in enumerate(QUARTILES)},
+            "max_value": F.max(value),
+        }
+        return F.struct(*named(described))
+
+    sketched = frame.agg(F.array(*map(figures, numeric_columns(frame))).alias("columns"))
+    return sketched.select(F.inline("columns"))
 
 
 def describe_texts(frame: DataFrame) -> DataFrame:
     """Per text column: its non-null and distinct counts and its most frequent value."""
     columns = text_columns(frame)
-    values = frame.unpivot([], columns, "series", "value").where("value IS NOT NULL")
-    described = _for_every_column(_text_figures(values, "series"), columns)
-    counted = described.fillna(0, ["non_null_count", "distinct_count"])
-    return counted.withColumnRenamed("series", "column_name")
+    values = frame.unpivot([], columns, "column_name", "value").where("value IS NOT NULL")
+    names = small_frame(frame.sparkSession, zip(columns), "column_name string")
+    described = names.join(_text_figures(values, "column_name"), "column_name", "left")
+    return described.fillna(0, ["non_null_count", "distinct_count"])
 
 
 def segment_means(users: DataFrame, segment: str) -> DataFrame:
@@ -187,9 +185,3 @@ def _text_figures(values: DataFrame, *keys: str) -> DataFrame:
         "top_count": F.max("holders"),
     }
     return counted.groupBy(*keys).agg(*named(figures))
-
-
-def _for_every_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The figures of each `series`, with a row of nulls for a column that has none."""
-    names = small_frame(figures.sparkSession, zip(columns), "series string")
-    return names.join(figures, "series", "left")

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark import TaskContext
 
 from perkwise.clustering import microclusters, neighbours, pairwise, points, scores, search
 from perkwise.clustering.dbscan import dbscan
@@ -16,7 +17,7 @@ from perkwise.clustering.points import Points
 from perkwise.clustering.scaling import FeatureSpace, Moments, Scaler
 from perkwise.clustering.storage import Model
 from perkwise.clustering.ward import fit_ward
-from perkwise.operators import skew, tiles
+from perkwise.operators import components, skew, tiles
 from perkwise.workspace import materialize
 from tests.support import brute_force
 from tests.support.expected import by_user
@@ -58,6 +59,18 @@ def test_scaling_survives_offsets_constants_and_a_merge_in_stages(spark, monkeyp
     assert (scaled.x2 == 0).all()
 
 
+def test_failed_tasks_and_lost_blocks_change_no_sum(spark):
+    def count_on_second_attempt(block):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+        return len(block.vectors)
+
+    with Points.of(as_users(spark, np.ones((100, 2)))).cached() as cached:
+        assert cached.sum(count_on_second_attempt) == 100
+        cached.frame.unpersist(blocking=True)
+        assert cached.sum(lambda block: len(block.vectors)) == 100
+
+
 def test_components_stop_where_the_variance_does(spark):
     line = np.outer(np.arange(10.0), [3, -4, 0])
     projection = Projection.fit(Moments.of(Points.of(as_users(spark, line))), standardize=False)
@@ -194,6 +207,16 @@ def test_dbscan_is_exact_across_boxes_and_tiles(shuffling_spark, monkeypatch, ma
     assert_array_equal(result.cluster, labels)
 
 
+def test_a_crowd_is_not_compared_pair_by_pair():
+    crowd = np.random.default_rng(0).normal(0, 0.01, (5000, 4))
+    rows = pa.table({"vector": list(crowd), "block": [0] * 5000, "is_host": [True] * 5000})
+    groups, compared = np.arange(5000), 0
+    for one, other in neighbours.Tile(rows, 0.5, across_blocks=False).close_pairs(groups.copy):
+        components.unite(groups, one, other)
+        compared += len(one)
+    assert not groups.any() and compared < 20 * len(crowd)
+
+
 def test_a_border_user_joins_the_lower_cluster_and_links_none(spark):
     line = np.array([[4.0], [3.0], [5.0], [5.0], [2.0], [1.0], [1.0], [9.0]])
     result = collected(dbscan(as_users(spark, line), ["x0"], radius=1.0, min_neighbours=4))
