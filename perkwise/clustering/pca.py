@@ -54,6 +54,10 @@ class Projection:
         is_needed = (explained_before < share - 1e-12) & (self.variance_ratios > 0)
         return self.leading(np.count_nonzero(is_needed))
 
+    def keeping(self, components: float) -> Projection:
+        """`explaining` a share below 1, and else that many `leading` axes."""
+        return self.explaining(components) if components < 1 else self.leading(int(components))
+
     def explained_variance(self) -> list[tuple[int, float, float]]:
         """Per axis: its number from 1, its share of the variance, and the running total."""
         return list(zip(count(1), self.variance_ratios, np.cumsum(self.variance_ratios)))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perkwise.features.cohort import Cohort
 from perkwise.reports import Report, completeness, conversion, destinations, seasons
@@ -46,9 +48,9 @@ def exploration_report(
     def store(report: Report, sessions: DataFrame) -> DataFrame:
         return write_table(report(sessions), f"{folder}/{report.__name__}")
 
+    reports = (completeness.headline_figures, *REPORTS)
     with staging_scope(spark):
-        base = materialize(Cohort.of(spark, source).base_table())
-        reports = (completeness.headline_figures, *REPORTS)
+        base = materialize(_slimmed(Cohort.of(spark, source).base_table(), reports))
         headline, *_ = concurrently(spark, *(partial(store, report, base) for report in reports))
     return headline
 
@@ -138,5 +140,12 @@ def month_destination_crosstab(spark: SparkSession, source: Source) -> DataFrame
     return _on_base_table(destinations.month_destination_crosstab, spark, source)
 
 
+def _slimmed(sessions: DataFrame, reports: Iterable[Report]) -> DataFrame:
+    """Of the columns that only the null profile reads, keep just whether they hold a value."""
+    readers = (report for report in reports if report is not completeness.null_profile)
+    unread = set(sessions.columns).difference(*(report.columns for report in readers))
+    return sessions.withColumns({name: F.when(F.isnotnull(name), True) for name in unread})
+
+
 def _on_base_table(report: Report, spark: SparkSession, source: Source) -> DataFrame:
     return report(Cohort.of(spark, source).base_table(report.columns))

@@ -1,4 +1,8 @@
-"""Jobs that segment users by k-means and choose the number of segments."""
+"""Jobs that segment users by k-means and choose the number of segments.
+
+Where a job takes `components`, that is the share of the variance to keep if it is below 1, and
+else the number of principal axes.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.clustering.kmeans import fit_kmeans
+from perkwise.clustering.microclusters import DEFAULT_SEED
 from perkwise.clustering.pca import Projection
 from perkwise.clustering.scaling import FeatureSpace
 from perkwise.clustering.search import CLUSTER_COUNTS, Candidate, best_of, rate, sweep
@@ -19,11 +24,15 @@ from perkwise.sources.sinks import small_frame, write_csv
 from perkwise.sources.warehouse import Source
 from perkwise.workspace import concurrently, materialize, output_folder
 
-VARIANCE_SHARE = 0.95
+DEFAULT_COMPONENTS = 0.95
 
 
 def quick_segments(
-    spark: SparkSession, source: Source, output_dir: str | None = None, n_clusters: int = 4
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    n_clusters: int = 4,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """A first segmentation on the unscaled summary features, with its silhouette and a 2-D view.
 
@@ -31,7 +40,7 @@ def quick_segments(
     """
     users = _summaries(spark, source)
     with FeatureSpace.of(users) as space:
-        [(model, silhouette)] = rate(space.raw, [fit_kmeans(space.raw, n_clusters)])
+        [(model, silhouette)] = rate(space.raw, [fit_kmeans(space.raw, n_clusters, seed)])
     view = Projection.fit(space.moments, standardize=False).leading(2)
     _write_components(spark, view, output_folder(spark, output_dir, "quick_segments"))
     score = F.lit(silhouette).cast("double").alias("silhouette")
@@ -43,6 +52,7 @@ def best_k_segments(
     source: Source,
     output_dir: str | None = None,
     cluster_counts: Sequence[int] = CLUSTER_COUNTS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Segment users on the unscaled summary features, at the count with the best silhouette.
 
@@ -52,7 +62,7 @@ def best_k_segments(
     folder = output_folder(spark, output_dir, "best_k_segments")
     users = _summaries(spark, source)
     with FeatureSpace.of(users) as space:
-        candidates = rate(space.raw, sweep(space.raw, cluster_counts))
+        candidates = rate(space.raw, sweep(space.raw, cluster_counts, seed))
     segmented = _in_best_partition(users, candidates)
     profiles = segment_means(segmented.select(*users.columns, "cluster"), "cluster")
     concurrently(
@@ -68,8 +78,9 @@ def cluster_report(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    variance_share: float = VARIANCE_SHARE,
+    components: float = DEFAULT_COMPONENTS,
     cluster_counts: Sequence[int] = CLUSTER_COUNTS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Segment users in the leading components of the summary features, and export the `report`.
 
@@ -77,7 +88,7 @@ def cluster_report(
     """
     folder = output_folder(spark, output_dir, "cluster_report")
     users = _summaries(spark, source)
-    report = _segment_in_components(users, folder, variance_share, cluster_counts)
+    report = segment_in_components(users, folder, components, cluster_counts, seed)
     write_csv(report, f"{folder}/report")
     return report
 
@@ -86,8 +97,9 @@ def travel_feature_segments(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    variance_share: float = VARIANCE_SHARE,
+    components: float = DEFAULT_COMPONENTS,
     cluster_counts: Sequence[int] = CLUSTER_COUNTS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Segment users in the leading components of their numeric travel features.
 
@@ -96,32 +108,38 @@ def travel_feature_segments(
     folder = output_folder(spark, output_dir, "travel_feature_segments")
     features = travel.travel_features(Cohort.of(spark, source))
     users = materialize(features.drop("married", "has_children").fillna(0))
-    segmented = _segment_in_components(users, folder, variance_share, cluster_counts)
+    segmented = segment_in_components(users, folder, components, cluster_counts, seed)
     return segmented.select("user_id", "cluster", "pc1", "pc2", "best_k", "silhouette")
 
 
 def plane_kmeans_clusters(
-    spark: SparkSession, source: Source, output_dir: str | None = None, n_clusters: int = 5
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    components: float = 2.0,
+    n_clusters: int = 5,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cluster users in the plane of the first two components, and store it all as one `model`."""
     users = _summaries(spark, source)
     with FeatureSpace.of(users) as space:
-        plane = Projection.fit(space.moments).leading(2)
-        model = Model(plane, fit_kmeans(space.raw.through(plane), n_clusters))
+        plane = Projection.fit(space.moments).keeping(components)
+        model = Model(plane, fit_kmeans(space.raw.through(plane), n_clusters, seed))
     model.save(spark, f"{output_folder(spark, output_dir, 'plane_kmeans_clusters')}/model")
-    return model.transform(users).select("user_id", "pc1", "pc2", "cluster")
+    return model.transform(users).select("user_id", *plane.output_columns, "cluster")
 
 
 def elbow_sweep(
     spark: SparkSession,
     source: Source,
-    variance_share: float = VARIANCE_SHARE,
+    components: float = DEFAULT_COMPONENTS,
     cluster_counts: Sequence[int] = CLUSTER_COUNTS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The k-means inertia and centres per cluster count, in the leading summary components."""
     with FeatureSpace.of(_summaries(spark, source)) as space:
-        components = Projection.fit(space.moments).explaining(variance_share)
-        models = sweep(space.raw.through(components), cluster_counts)
+        projection = Projection.fit(space.moments).keeping(components)
+        models = sweep(space.raw.through(projection), cluster_counts, seed)
     rows = [(model.k, model.inertia, model.centres.tolist()) for model in models]
     return small_frame(spark, rows, "k int, inertia double, centers array<array<double>>")
 
@@ -129,12 +147,14 @@ def elbow_sweep(
 def silhouette_sweep(
     spark: SparkSession,
     source: Source,
-    variance_share: float = VARIANCE_SHARE,
+    components: float = DEFAULT_COMPONENTS,
     cluster_counts: Sequence[int] = CLUSTER_COUNTS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The silhouette and centres per cluster count, and which count is best."""
     with FeatureSpace.of(_summaries(spark, source)) as space:
-        _, candidates = _search_components(space, variance_share, cluster_counts)
+        projection = Projection.fit(space.moments).keeping(components)
+        candidates = _candidates_in(projection, space, cluster_counts, seed)
     best = best_of(candidates)
     rows = [
         (each.model.k, each.silhouette, each is best, each.model.centres.tolist())
@@ -144,41 +164,43 @@ def silhouette_sweep(
     return small_frame(spark, rows, schema)
 
 
-def _summaries(spark: SparkSession, source: Source) -> DataFrame:
-    return materialize(summary.summary_features(Cohort.of(spark, source)))
-
-
-def _search_components(
-    space: FeatureSpace, variance_share: float, cluster_counts: Sequence[int]
-) -> tuple[Projection, list[Candidate]]:
-    """Partition the leading components, but score on all the standardized features."""
-    components = Projection.fit(space.moments).explaining(variance_share)
-    models = sweep(space.raw.through(components), cluster_counts)
-    return components, rate(space.scaled, models, fitted_in=components.of_scaled_features())
-
-
-def _segment_in_components(
-    users: DataFrame, folder: str, variance_share: float, cluster_counts: Sequence[int]
+def segment_in_components(
+    users: DataFrame, folder: str, components: float, cluster_counts: Sequence[int], seed: int
 ) -> DataFrame:
+    """Add cluster, pc1, pc2, best_k and silhouette to any materialized table of user features."""
     spark = users.sparkSession
     with FeatureSpace.of(users) as space:
-        components, candidates = _search_components(space, variance_share, cluster_counts)
+        all_axes = Projection.fit(space.moments)
+        kept = all_axes.keeping(components)
+        candidates = _candidates_in(kept, space, cluster_counts, seed)
     concurrently(
         spark,
-        lambda: _write_components(spark, components, folder),
+        lambda: _write_components(spark, kept, folder),
         lambda: _write_scores(spark, candidates, folder),
     )
-    with_view = Projection.fit(space.moments).leading(max(len(components.axes), 2))
-    segmented = _in_best_partition(with_view.transform(users), candidates)
+    projected = all_axes.leading(max(len(kept.axes), 2)).transform(users)
+    segmented = _in_best_partition(projected, candidates)
     return segmented.select(*users.columns, "cluster", "pc1", "pc2", "best_k", "silhouette")
 
 
+def _summaries(spark: SparkSession, source: Source) -> DataFrame:
+    return materialize(summary.summary_features(Cohort.of(spark, source)))
+
+
+def _candidates_in(
+    projection: Projection, space: FeatureSpace, cluster_counts: Sequence[int], seed: int
+) -> list[Candidate]:
+    """Partitions of the projected users, scored on all their standardized features."""
+    models = sweep(space.raw.through(projection), cluster_counts, seed)
+    return rate(space.scaled, models, fitted_in=projection.of_scaled_features())
+
+
 def _in_best_partition(users: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
     """Add cluster, best_k and silhouette; without any candidate, no user is left."""
     best = best_of(candidates)
     if best is None:
         unknown = ("int(NULL) AS cluster", "int(NULL) AS best_k", "double(NULL) AS silhouette")
-        return users.limit(0).selectExpr("*", *unknown)
+        return users.where("false").selectExpr("*", *unknown)
     chosen = {"best_k": F.lit(best.model.k), "silhouette": F.lit(best.silhouette)}
     return best.model.transform(users).withColumns(chosen)
 

@@ -158,6 +158,16 @@ def test_optional_columns_add_features(spark):
     assert (wide.top_device, wide.events_count_mean, wide.total_revenue_usd) == ("ios", 4, 30)
 
 
+def test_a_cohort_can_offer_distances_and_tracking_too(shuffling_spark, sample_tables):
+    offered = [*schemas.BASE, *schemas.TRACKING_DETAILS, "flight_distance_km"]
+    cohort = Cohort.of(shuffling_spark, sample_tables).using(offered)
+    expected = Expected(sample_tables)
+    flown = expected.table("user_km_flown").drop_columns("measured_sessions")
+    assert_same_rows(travel.travel_features(cohort).select(flown.column_names).toArrow(), flown)
+    booked = expected.table("user_booking_activity")
+    assert_same_rows(summary.summary_features(cohort).select(booked.column_names).toArrow(), booked)
+
+
 def test_foreign_frames_are_conformed(spark):
     rows = [("ann", "2023-05-01 10:00:00", "2023-05-01T10:30:00", 1, "Oslo")] * 2
     rows.append(("ann", "soon", None, 0, "Rome"))
