@@ -79,7 +79,7 @@ def _first_cores(sites: DataFrame, search: NeighbourSearch) -> DataFrame:
     lowest = F.min("node").over(Window.partitionBy("id")).alias("lowest")
     bridges = links.where("is_core").select("node", lowest).where("node != lowest").distinct()
     reached = links.select("id", "node").union(sites.where("is_core").select("id", "id"))
-    rooted = reached.join(connected_components(bridges), "node", "left")
+    rooted = balanced_join(reached, "node", connected_components(bridges), "left", spread_by="id")
     return rooted.groupBy("id").agg(F.min(F.coalesce("root", "node")).alias("first_core"))
 
 

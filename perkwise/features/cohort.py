@@ -61,9 +61,11 @@ class Cohort:
         The stored sessions are scanned once, and all further work follows the history of these
         users alone. From here on a session counts once toward its user's activity.
         """
-        stored = self._without_hot_copies().join(deliveries, "session_id", "left_anti")
-        merged = stored.unionByName(recent(deliveries, self.warehouse).select(*stored.columns))
-        rows = materialize(lookup(merged, "user_id", [user_ids], self.hot, "left_semi"))
+        stored, fed = (
+            lookup(rows.select(*schemas.SESSIONS), "user_id", [user_ids], self.hot, "left_semi")
+            for rows in (self._without_hot_copies(), recent(deliveries, self.warehouse))
+        )
+        rows = materialize(stored.join(deliveries, "session_id", "left_anti").unionByName(fed))
         details = Details.for_sessions(self.warehouse, rows)
         return replace(self, rows=rows, details=details, counts_copies=False)
 
@@ -124,9 +126,12 @@ class Cohort:
         return optional_lookup(active, "trip_id", trips, self.hot).selectExpr(*columns)
 
     def _without_hot_copies(self) -> DataFrame:
-        """The rows, made safe to shuffle by session_id."""
-        has_hot_copies = self.hot is not None and self.hot.any_in(_COPIES_KEY)
-        return self.rows.dropDuplicates(["session_id"]) if has_hot_copies else self.rows
+        """The rows, made safe to shuffle by session_id. Only hot sessions are moved for that."""
+        if self.hot is None or not self.hot.any_in(_COPIES_KEY):
+            return self.rows
+        rows, is_hot = _with_copies_key(self.rows), self.hot.is_hot(_COPIES_KEY)
+        collapsed = rows.where(is_hot).dropDuplicates(["session_id"])
+        return rows.where(~is_hot).unionByName(collapsed).drop(_COPIES_KEY)
 
 
 def recent(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -143,6 +148,10 @@ def find_hot_keys(
     """The hot users, trips and sessions among the `rows` of some tables; None if they are small."""
     if all(map(warehouse.is_small, tables)):
         return None
-    copies = F.xxhash64("user_id", "session_start").alias(_COPIES_KEY)
-    keys = reduce(DataFrame.union, (part.select("user_id", "trip_id", copies) for part in rows))
-    return HotKeys.find(keys, sum(map(warehouse.stored_bytes, tables)) // _BYTES_PER_SESSION)
+    keys = (_with_copies_key(part).select("user_id", "trip_id", _COPIES_KEY) for part in rows)
+    about_rows = sum(map(warehouse.stored_bytes, tables)) // _BYTES_PER_SESSION
+    return HotKeys.find(reduce(DataFrame.union, keys), about_rows)
+
+
+def _with_copies_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_COPIES_KEY, F.xxhash64("user_id", "session_start"))

@@ -64,6 +64,10 @@ class HotKeys:
         """Whether the column has a hot value."""
         return bool(self.hashes[key])
 
+    def is_hot(self, key: str) -> Column:
+        """Whether a row holds one of them."""
+        return F.xxhash64(key).isin(self.hashes[key])
+
     def salted(self, key: str) -> list[str]:
         """The columns to shuffle by in place of `key`."""
         return [key, _slice_column(key)] if self.any_in(key) else [key]
@@ -72,19 +76,16 @@ class HotKeys:
         """Deal the rows of each hot value out to slices, by a column that differs among them."""
         if not self.any_in(key) or _slice_column(key) in rows.columns:
             return rows
-        number = F.when(self._is_hot(key), F.pmod(F.hash(spread_by), self.slices)).otherwise(0)
+        number = F.when(self.is_hot(key), F.pmod(F.hash(spread_by), self.slices)).otherwise(0)
         return rows.withColumn(_slice_column(key), number)
 
     def replicate(self, dimension: DataFrame, key: str) -> DataFrame:
         """Repeat the row of each hot value for every slice."""
         if not self.any_in(key):
             return dimension
-        last = F.when(self._is_hot(key), self.slices - 1).otherwise(0)
+        last = F.when(self.is_hot(key), self.slices - 1).otherwise(0)
         return dimension.withColumn(_slice_column(key), F.explode(F.sequence(F.lit(0), last)))
 
-    def _is_hot(self, key: str) -> Column:
-        return F.xxhash64(key).isin(self.hashes[key])
-
 
 def lookup(
     facts: DataFrame,

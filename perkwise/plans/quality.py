@@ -50,7 +50,7 @@ def duplicate_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The number of fully repeated rows in each source table and in the loaded export."""
     warehouse = Warehouse.of(spark, source)
     tables = {name: warehouse.table(name) for name in SOURCE_TABLES}
-    tables["export"] = exports.loaded_rows(warehouse.table("export_lines")).drop("line_id")
+    tables["export"] = exports.loaded_rows(exports.read_lines(warehouse)).drop("line_id")
     counts = (
         summaries.repeated_rows(rows).select(F.lit(name).alias("source_name"), "*")
         for name, rows in tables.items()

@@ -1,7 +1,7 @@
 """Jobs that bring stored tables up to date with the session feed.
 
-The first run into an output folder stores the starting table. Every run then writes only what
-differs from the stored state, so it can be repeated after a stop or when the feed has grown.
+The first run into an output folder stores the starting table. Every run then writes only the
+rows that the feed affects, and can be repeated after a stop or when the feed has grown.
 """
 
 from __future__ import annotations

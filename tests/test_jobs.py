@@ -1,6 +1,8 @@
 """Every job against its SQL statement, or else against brute force, on several kinds of tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -67,3 +69,8 @@ def test_job(inputs, results, tables, job):
         assert result.num_rows == ROWS_WITHOUT_INPUT.get(job, 0)
     else:
         getattr(laws, job)(result.to_pandas(), expected)
+
+
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^- \[?`(\w+)`", guide, re.MULTILINE)) == sorted(JOBS)
