@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.features.cohort import Cohort
+from perkwise.functions.timing import AGE_DATE
 from perkwise.reports import Report, completeness, conversion, destinations, seasons
 from perkwise.sources.sinks import write_table
 from perkwise.sources.warehouse import Source
@@ -56,87 +58,87 @@ def exploration_report(
 
 
 def discount_conversion(spark: SparkSession, source: Source) -> DataFrame:
-    """The conversion of sessions with and without a flight or hotel discount."""
+    """Whether discounts sell: the booked share of sessions that were offered one, and the rest."""
     return _on_base_table(conversion.discount_conversion, spark, source)
 
 
 def unbooked_engagement(spark: SparkSession, source: Source) -> DataFrame:
-    """Clicks against duration for the sessions that ended without a booking."""
+    """The clicks and minutes of each visit that booked nothing, to spot interest that was lost."""
     return _on_base_table(conversion.unbooked_engagement, spark, source)
 
 
 def clicks_distribution(spark: SparkSession, source: Source) -> DataFrame:
-    """The distribution of page clicks in sessions with and without a flight booking."""
+    """How much more visitors click when they book a flight: mean, spread and quartiles."""
     return _on_base_table(conversion.clicks_distribution, spark, source)
 
 
-def age_histogram(spark: SparkSession, source: Source) -> DataFrame:
-    """Sessions by the user's age and by whether a flight was booked."""
-    return _on_base_table(conversion.age_histogram, spark, source)
+def age_histogram(spark: SparkSession, source: Source, as_of: date = AGE_DATE) -> DataFrame:
+    """Which ages visit and which fly: sessions per year of age, split by flight booking."""
+    return _on_base_table(conversion.age_histogram, spark, source, as_of=as_of)
 
 
 def booking_share_by_children(spark: SparkSession, source: Source) -> DataFrame:
-    """The share of flight-booking sessions among users with and without children."""
+    """Whether parents book a flight in more or fewer of their visits than other users."""
     return _on_base_table(conversion.booking_share_by_children, spark, source)
 
 
 def sessions_per_day(spark: SparkSession, source: Source) -> DataFrame:
-    """The sessions of active users per calendar day."""
+    """The daily traffic of active users, which shows trends and gaps in the data."""
     return _on_base_table(seasons.sessions_per_day, spark, source)
 
 
 def monthly_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """Sessions and flight bookings, month by month."""
+    """Whether flight bookings keep pace with traffic: both counts for each month."""
     return _on_base_table(seasons.monthly_activity, spark, source)
 
 
 def booking_seasonality(spark: SparkSession, source: Source) -> DataFrame:
-    """Booked sessions by weekday, by hour of the day and by month of the year."""
+    """When people book, for timing campaigns: bookings per weekday, hour and calendar month."""
     return _on_base_table(seasons.booking_seasonality, spark, source)
 
 
 def booking_heatmap(spark: SparkSession, source: Source) -> DataFrame:
-    """Booked sessions as a table of weekday by hour."""
+    """The booking week at a glance: a row per weekday and a column per hour."""
     return _on_base_table(seasons.booking_heatmap, spark, source)
 
 
 def departures_by_month(spark: SparkSession, source: Source) -> DataFrame:
-    """Departures and the mean length of stay for each month of the year."""
+    """When people travel and for how long: departures and mean hotel nights per calendar month."""
     return _on_base_table(seasons.departures_by_month, spark, source)
 
 
-def nights_histogram(spark: SparkSession, source: Source) -> DataFrame:
-    """The distribution of hotel nights in 20 equal-width bins."""
-    return _on_base_table(seasons.nights_histogram, spark, source)
+def nights_histogram(spark: SparkSession, source: Source, bins: int = 20) -> DataFrame:
+    """How long hotel stays are, as a histogram of nights."""
+    return _on_base_table(seasons.nights_histogram, spark, source, bins=bins)
 
 
-def lead_time_histogram(spark: SparkSession, source: Source) -> DataFrame:
-    """How many days ahead flights are booked, in 10 equal-width bins."""
-    return _on_base_table(seasons.lead_time_histogram, spark, source)
+def lead_time_histogram(spark: SparkSession, source: Source, bins: int = 10) -> DataFrame:
+    """How early people plan, as a histogram of days from session to departure."""
+    return _on_base_table(seasons.lead_time_histogram, spark, source, bins=bins)
 
 
-def top_destinations(spark: SparkSession, source: Source) -> DataFrame:
-    """The ten most frequent destinations, over all sessions and over those with a departure."""
-    return _on_base_table(destinations.top_destinations, spark, source)
+def top_destinations(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
+    """Where demand is: the leading destinations, with and without flights that lack a date."""
+    return _on_base_table(destinations.top_destinations, spark, source, places=places)
 
 
-def priciest_destinations(spark: SparkSession, source: Source) -> DataFrame:
-    """The ten destinations with the highest mean fare."""
-    return _on_base_table(destinations.priciest_destinations, spark, source)
+def priciest_destinations(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
+    """Where a booking is worth most: the leading destinations by mean fare."""
+    return _on_base_table(destinations.priciest_destinations, spark, source, places=places)
 
 
-def top_routes(spark: SparkSession, source: Source) -> DataFrame:
-    """The ten most flown routes from one airport to another."""
-    return _on_base_table(destinations.top_routes, spark, source)
+def top_routes(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
+    """The busiest connections between two airports, each direction on its own."""
+    return _on_base_table(destinations.top_routes, spark, source, places=places)
 
 
 def origins_of_top_destinations(spark: SparkSession, source: Source) -> DataFrame:
-    """The five leading home cities of travellers to each of the three top destinations."""
+    """Where to advertise the three biggest destinations: the five cities that send most to each."""
     return _on_base_table(destinations.origins_of_top_destinations, spark, source)
 
 
 def month_destination_crosstab(spark: SparkSession, source: Source) -> DataFrame:
-    """Departures by month to the five top destinations, which shows their seasons."""
+    """The high and low seasons of the five biggest destinations, as departures per month."""
     return _on_base_table(destinations.month_destination_crosstab, spark, source)
 
 
@@ -147,5 +149,5 @@ def _slimmed(sessions: DataFrame, reports: Iterable[Report]) -> DataFrame:
     return sessions.withColumns({name: F.when(F.isnotnull(name), True) for name in unread})
 
 
-def _on_base_table(report: Report, spark: SparkSession, source: Source) -> DataFrame:
-    return report(Cohort.of(spark, source).base_table(report.columns))
+def _on_base_table(report: Report, spark: SparkSession, source: Source, **options) -> DataFrame:
+    return report(Cohort.of(spark, source).base_table(report.columns), **options)

@@ -40,7 +40,7 @@ def persona_perks(
 
 
 def persona_distribution(spark: SparkSession, source: Source) -> DataFrame:
-    """How many users and how much revenue stand behind each persona, even an empty one."""
+    """What each perk would reach: every persona's users and revenue, and its share of both."""
     entries = []
     for priority, persona in enumerate(personas.PERSONAS, start=1):
         is_member = F.col("priority") == priority
@@ -86,7 +86,7 @@ def persona_distinguishing_features(
 
 
 def persona_discount_response(spark: SparkSession, source: Source) -> DataFrame:
-    """Each persona's conversion with and without discounts, to judge where discount perks pay."""
+    """Which personas a discount moves: `discount_conversion` for each of them."""
     cohort = Cohort.of(spark, source)
     members = _assignment(cohort).select("user_id", "persona")
     sessions = cohort.sessions(conversion.discount_conversion.columns)

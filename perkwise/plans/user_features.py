@@ -30,7 +30,7 @@ def user_travel_features(spark: SparkSession, source: Source, as_of: date = AGE_
 def user_model_features(
     spark: SparkSession, source: Source, output_dir: str | None = None, as_of: date = AGE_DATE
 ) -> DataFrame:
-    """The 29 null-free numeric features that the clustering methods take; stored as CSV."""
+    """The input of the clustering jobs: 29 numbers per active user, never null; stored as CSV."""
     features = travel.model_features(Cohort.of(spark, source), as_of)
     write_csv(features, f"{output_folder(spark, output_dir, 'user_model_features')}/features")
     return features
@@ -71,7 +71,7 @@ def user_features_sessions_only(spark: SparkSession, source: Source) -> DataFram
 
 
 def user_summary_features(spark: SparkSession, source: Source, as_of: date = AGE_DATE) -> DataFrame:
-    """The 16 numeric features on which component analyses and cluster-count searches run."""
+    """Sixteen numbers that sum up each active user; the input of the component and segment jobs."""
     return summary.summary_features(Cohort.of(spark, source), as_of)
 
 
@@ -86,7 +86,7 @@ def user_tracked_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def session_cadence(spark: SparkSession, source: Source) -> DataFrame:
-    """How recently and how regularly each active user visits, as of the end of the data."""
+    """Who is drifting away: each active user's days since their last visit, and usual gap."""
     totals = UserTotals(Cohort.of(spark, source))
     return totals.select({"sessions_count": totals.session_count(), **profile.cadence(totals)})
 
@@ -98,13 +98,13 @@ def user_age_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def user_value_flags(spark: SparkSession, source: Source) -> DataFrame:
-    """Flag high-value and frequent users against exact quantiles of all active users."""
+    """Mark the top tenth of active users by revenue, and the top quarter by sessions."""
     totals = UserTotals(Cohort.of(spark, source))
     return totals.select(profile.value_flags(totals))
 
 
 def approx_value_flags(spark: SparkSession, source: Source) -> DataFrame:
-    """Flag high-value and frequent users against quantiles estimated in a single scan."""
+    """`user_value_flags` with both borders estimated in a single scan."""
     totals = UserTotals(Cohort.of(spark, source), exact=False)
     return totals.select(profile.value_flags(totals))
 

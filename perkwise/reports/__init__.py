@@ -17,10 +17,10 @@ class Report(Protocol):
     __name__: str
     columns: tuple[str, ...]
 
-    def __call__(self, sessions: DataFrame) -> DataFrame: ...
+    def __call__(self, sessions: DataFrame, **options) -> DataFrame: ...
 
 
-def reads(*columns: str) -> Callable[[Callable[[DataFrame], DataFrame]], Report]:
+def reads(*columns: str) -> Callable[[Callable[..., DataFrame]], Report]:
     """Declare a report's input columns, so that only the tables holding them are joined."""
 
     def declare(report):

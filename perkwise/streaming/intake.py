@@ -64,7 +64,7 @@ def stream_export_intake(
 def stream_session_enrichment(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Attach user, flight and hotel details to each delivery as it arrives, dropping repeats.
+    """Widen the session feed to the columns of the base table, each delivery once.
 
     The rows are appended to `sessions`; deliveries that name no session go to the `quarantine`.
     """
