@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Distances are computed this many at a time, which keeps them in the processor's cache.
-CHUNK_DISTANCES = 2**17
+CHUNK_DISTANCES = 2**16
 # Squared distances that differ by less than this part of the squared lengths are rounding noise.
 ROUNDING = 1e-14
 

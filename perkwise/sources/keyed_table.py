@@ -9,7 +9,7 @@ from perkwise.operators.ranking import first_per_key
 from perkwise.sources import filesystem, schemas
 from perkwise.sources.sinks import small_frame
 
-FOLD_EVERY = 16
+FOLD_EVERY = 8
 
 
 class KeyedTable:
@@ -18,8 +18,10 @@ class KeyedTable:
     The key is the first column of the schema. Version 0 holds the starting rows, if any, and
     versions 1, 2, ... each hold one batch of changes. A version counts only when its write has
     finished, and committing it again does nothing, so a job that was stopped can simply repeat
-    its last step. Every `FOLD_EVERY`-th version carries the earlier changes along, which bounds
-    the number of folders that a read opens. There must be one writer at a time.
+    its last step. There must be one writer at a time.
+
+    Every 8th version carries the 7 before it along, every 64th the 63 before it, and so on. A
+    read therefore opens few folders, and a row is rewritten only a few times in its life.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: schemas.Schema):
@@ -53,8 +55,8 @@ class KeyedTable:
             rows = rows.join(replacing.select(self.key), self.key, "full")
             rows = rows.fillna({"is_deleted": True})
         rows = rows.withColumn("version", F.lit(version))
-        if version and version % FOLD_EVERY == 0:
-            rows = self._newest(rows.unionByName(self._open(_change_versions(version - 1))))
+        if carried := [v for v in _change_versions(version - 1) if v > version - _span(version)]:
+            rows = self._newest(rows.unionByName(self._open(carried)))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self._folder(version))
         self.version = version
@@ -95,4 +97,9 @@ class KeyedTable:
 
 def _change_versions(version: int) -> list[int]:
     """The versions that together hold every change up to `version`."""
-    return list(range(max(version - version % FOLD_EVERY, 1), version + 1))
+    return [*_change_versions(version - _span(version)), version] if version > 0 else []
+
+
+def _span(version: int) -> int:
+    """How many versions' changes a version from 1 up holds, its own included."""
+    return 1 if version % FOLD_EVERY else FOLD_EVERY * _span(version // FOLD_EVERY)

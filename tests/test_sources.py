@@ -1,5 +1,6 @@
 """Reading exports, and the tables and files that jobs write."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -65,15 +66,20 @@ def test_upserts_and_deletes_survive_folding(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "FOLD_EVERY", 2)
     table = KeyedTable(spark, str(tmp_path), STOCK)
     assert not table.exists and not contents(table.read())
-    table.create(stock(spark, {1: "a", 2: "b", 3: "c"}))
-    table.update(stock(spark, {2: "B", 4: "d"}), replacing=stock(spark, {1: None, 2: None}))
-    table.update(stock(spark, {4: "D"}))
-    table.update(stock(spark, {1: "again"}), replacing=stock(spark, {4: None, 9: None}))
+    states = [dict.fromkeys(range(8), "start")]
+    table.create(stock(spark, states[0]))
+    draw = random.Random(0)
+    for version in range(1, 8):
+        upserts = dict.fromkeys(draw.sample(range(16), 3), f"version {version}")
+        replaced = dict.fromkeys(draw.sample(range(16), 2))
+        table.update(stock(spark, upserts), replacing=stock(spark, replaced))
+        kept = {key: value for key, value in states[-1].items() if key not in replaced}
+        states.append(kept | upserts)
 
     reopened = KeyedTable(spark, str(tmp_path), STOCK)
-    assert contents(reopened.read()) == [(1, "again"), (2, "B"), (3, "c")]
-    assert contents(reopened.read(version=2)) == [(2, "B"), (3, "c"), (4, "D")]
-    assert contents(reopened.read(version=0)) == [(1, "a"), (2, "b"), (3, "c")]
+    assert contents(reopened.read()) == sorted(states[-1].items())
+    for version, state in enumerate(states):
+        assert contents(reopened.read(version)) == sorted(state.items())
 
 
 def test_a_version_counts_once_and_only_when_complete(spark, tmp_path):
