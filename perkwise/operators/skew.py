@@ -65,7 +65,7 @@ class HotKeys:
         return bool(self.hashes[key])
 
     def is_hot(self, key: str) -> Column:
-        """Whether a row holds one of them."""
+        """Whether a row's value in the column is hot."""
         return F.xxhash64(key).isin(self.hashes[key])
 
     def salted(self, key: str) -> list[str]:

@@ -48,6 +48,7 @@ class Comparison:
     def run(self, users: DataFrame, folder: str) -> DataFrame:
         """Per method and user of a feature table: the cluster, and the scores of the method.
 
+        `users` must be materialized, with a whole-numbered user_id and null-free numbers.
         The folder gets the CSV tables `features`, `standardized`, `projection`, `metrics` and
         `labels_<method>`, and under `models` the `scaler` and each method that has a model.
         """
