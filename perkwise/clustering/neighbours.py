@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkwise.clustering.matrices import as_matrix, squared_distances, squared_lengths
+from perkwise.clustering.matrices import ROUNDING, as_matrix, squared_distances, squared_lengths
 
 BOX_ROWS = 2_048
 BLOCK_ROWS = 131_072
@@ -93,7 +93,7 @@ class NeighbourSearch:
     def fit(cls, rows: DataFrame, radius: float) -> NeighbourSearch:
         """Lay out the boxes for these materialized rows. Any layout gives the same pairs."""
         # A distance of exactly the radius must count, whichever way it was rounded.
-        radius *= 1 + 1e-10
+        radius *= 1 + 10 * ROUNDING
         share = min(SAMPLED_ROWS_PER_BOX / BOX_ROWS, MAX_SAMPLED_ROWS / (rows.count() + 1), 1.0)
         sampled = rows.select("vector").sample(share, seed=0).toArrow()["vector"]
         sample = as_matrix(sampled) if len(sampled) else np.zeros((0, 1))

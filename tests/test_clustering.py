@@ -224,6 +224,13 @@ def test_a_border_user_joins_the_lower_cluster_and_links_none(spark):
     assert list(np.flatnonzero(result.is_core)) == [0, 4]
 
 
+def test_the_radius_forgives_rounding_and_nothing_more(spark):
+    line = np.array([[0.6], [1.1], [5.0], [5.5 + 1e-11]])
+    assert line[1] - line[0] > 0.5
+    result = collected(dbscan(as_users(spark, line), ["x0"], radius=0.5, min_neighbours=2))
+    assert list(result.cluster) == [0, 0, -1, -1]
+
+
 def odd_partition():
     """Overlapping clouds, equal vectors within and across clusters, and a lone user."""
     vectors, labels = blobs([150, 90, 20], 5, spread=1.0)
