@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from perkwise.clustering import pairwise, scores
 from perkwise.clustering.dbscan import NOISE
 from perkwise.clustering.points import Points
+from perkwise.functions.columns import named
 
 
 class Scores(NamedTuple):
@@ -50,6 +52,31 @@ def evaluate(
     return found
 
 
+def agreement(users: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """For each two label columns, the adjusted Rand index (Hubert and Arabie, 1985).
+
+    It is 1 for equal partitions, about 0 for unrelated ones, and null if both are trivial. The
+    pairs of users that it speaks of are counted from group sizes alone.
+    """
+    comparisons = [
+        F.struct(*named({"first": F.lit(one), "second": F.lit(other), "x": one, "y": other}))
+        for one, other in combinations(labels, 2)
+    ]
+    cells = users.groupBy(*labels).count().select("count", F.inline(F.array(comparisons)))
+    names = ["first", "second"]
+    margins = [[*names, "x", "y"], [*names, "x"], [*names, "y"], names]
+    sizes = cells.groupingSets(margins, *margins[0]).agg(
+        F.grouping_id().alias("margin"), F.sum("count").cast("double").alias("size")
+    )
+    in_both, in_first, in_second, all_pairs = (
+        F.sum(F.when(F.col("margin") == margin, F.expr("size * (size - 1) / 2")))
+        for margin in range(len(margins))
+    )
+    by_chance = in_first * F.try_divide(in_second, all_pairs)
+    index = F.try_divide(in_both - by_chance, (in_first + in_second) / 2 - by_chance)
+    return sizes.groupBy(*names).agg(index.alias("adjusted_rand_index"))
+
+
 def _shapes(users: DataFrame, labels: Sequence[str]) -> list[tuple[str, int, int, int]]:
     """Per label column: its groups with and without the noise, and the size of the largest."""
     if not labels:

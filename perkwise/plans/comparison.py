@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from perkwise.clustering import scores
 from perkwise.clustering.dbscan import DEFAULT_MIN_NEIGHBOURS, DEFAULT_RADIUS, dbscan
-from perkwise.clustering.evaluation import evaluate
+from perkwise.clustering.evaluation import agreement, evaluate
 from perkwise.clustering.kmeans import fit_kmeans
 from perkwise.clustering.microclusters import DEFAULT_SEED, MicroClusters, draw_anchors
 from perkwise.clustering.mixture import fit_mixture
@@ -21,7 +21,7 @@ from perkwise.clustering.points import Points
 from perkwise.clustering.scaling import FeatureSpace
 from perkwise.clustering.storage import Model, Step
 from perkwise.clustering.ward import fit_ward
-from perkwise.features import travel
+from perkwise.features import personas, travel
 from perkwise.features.cohort import Cohort
 from perkwise.plans.clusters import DEFAULT_CLUSTERS
 from perkwise.plans.user_features import features_of_export
@@ -58,7 +58,7 @@ class Comparison:
             plane = Projection.fit(space.moments).leading(2).transform(users)
             steps, density_labels, anchors, *_ = concurrently(
                 spark,
-                partial(self._fit_models, space.scaled),
+                partial(self.fit_models, space.scaled),
                 partial(self._density_labels, scaled, columns),
                 partial(draw_anchors, space.scaled, scores.SILHOUETTE_ANCHORS),
                 partial(write_csv, users, f"{folder}/features"),
@@ -84,12 +84,7 @@ class Comparison:
         results = labelled.unpivot("user_id", methods, "method", "cluster")
         return results.join(F.broadcast(metrics), "method")
 
-    def _known_methods(self) -> list[str]:
-        for unknown in sorted(set(self.methods) - set(METHODS)):
-            log.warning("Skipping the unknown clustering method %r.", unknown)
-        return [method for method in METHODS if method in self.methods]
-
-    def _fit_models(self, points: Points) -> dict[str, Step]:
+    def fit_models(self, points: Points) -> dict[str, Step]:
         """The methods that have a model. They share one summary, and the mixture its start."""
         wanted = set(self.methods)
         if wanted.isdisjoint(["kmeans", "gmm", "agg"]):
@@ -104,6 +99,11 @@ class Comparison:
             models["agg"] = fit_ward(points.columns, summary, self.n_clusters)
         return {method: model for method, model in models.items() if method in wanted}
 
+    def _known_methods(self) -> list[str]:
+        for unknown in sorted(set(self.methods) - set(METHODS)):
+            log.warning("Skipping the unknown clustering method %r.", unknown)
+        return [method for method in METHODS if method in self.methods]
+
     def _density_labels(self, scaled: DataFrame, columns: Sequence[str]) -> DataFrame | None:
         if "dbscan" not in self.methods:
             return None
@@ -145,6 +145,17 @@ def compare_export_clusterings(
     return Comparison(methods, n_clusters, radius, min_neighbours).run(users, folder)
 
 
+def clustering_agreement(
+    spark: SparkSession, source: Source, n_clusters: int = DEFAULT_CLUSTERS
+) -> DataFrame:
+    """Whether the personas, k-means, the mixture and Ward's hierarchy find the same segments."""
+    users = personas.with_model_features(Cohort.of(spark, source))
+    with FeatureSpace.of(users, travel.MODEL_FEATURES) as space:
+        steps = Comparison(n_clusters=n_clusters).fit_models(space.scaled)
+    scaled = space.scaler.transform(users).withColumn("persona", F.col("priority"))
+    return agreement(_with_labels(scaled, steps, None), ["persona", *steps])
+
+
 def _with_labels(
     scaled: DataFrame, models: Mapping[str, Step], density_labels: DataFrame | None
 ) -> DataFrame:

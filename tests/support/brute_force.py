@@ -112,3 +112,11 @@ def overlap_ratios(vectors, labels):
 
 def davies_bouldin(vectors, labels):
     return overlap_ratios(vectors, labels)[1].max(axis=1).mean()
+
+
+def adjusted_rand_index(one, other):
+    """The share of row pairs on which two partitions agree, beyond what chance would give."""
+    left, right = np.triu_indices(len(one), 1)
+    in_one, in_other = one[left] == one[right], other[left] == other[right]
+    by_chance = in_one.mean() * in_other.mean() + (~in_one).mean() * (~in_other).mean()
+    return (np.mean(in_one == in_other) - by_chance) / (1 - by_chance)

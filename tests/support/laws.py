@@ -6,6 +6,7 @@ Each takes the result as a pandas frame and the `Expected` results on the same t
 import numpy as np
 from numpy.testing import assert_allclose, assert_array_equal
 
+from perkwise.clustering.microclusters import MICRO_CLUSTERS
 from perkwise.definitions import statement
 from perkwise.features.travel import NO_TRIP_RECENCY, RECENCY
 from tests.support import brute_force
@@ -124,6 +125,17 @@ def compare_export_clusterings(result, expected):
     compare_clustering_methods(result, expected, features="export_user_features")
 
 
+def clustering_agreement(result, expected):
+    indexes = result.set_index(["first", "second"], verify_integrity=True).adjusted_rand_index
+    assert len(indexes) == 6 and indexes.between(-0.5, 1).all()
+    vectors = expected.users("standardized_features").to_numpy()
+    # Ward's groups are known beforehand only while every user is a micro-cluster.
+    if len(vectors) <= MICRO_CLUSTERS:
+        priorities = expected.users("persona_perks").priority.to_numpy()
+        wanted = brute_force.adjusted_rand_index(priorities, brute_force.ward(vectors, 4))
+        _assert_close(indexes["persona", "agg"], wanted)
+
+
 def cluster_scatter(result, expected):
     vectors = expected.users("standardized_features").to_numpy()
     plane = vectors @ brute_force.principal_axes(vectors)[0][:2].T

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 
 from perkwise.clustering import microclusters, neighbours, pairwise, points, scores, search
 from perkwise.clustering.dbscan import dbscan
-from perkwise.clustering.evaluation import Scores, evaluate
+from perkwise.clustering.evaluation import Scores, agreement, evaluate
 from perkwise.clustering.kmeans import fit_kmeans, lloyd
 from perkwise.clustering.microclusters import MICRO_CLUSTERS, MicroClusters, draw_anchors
 from perkwise.clustering.mixture import fit_mixture
@@ -291,3 +291,14 @@ def test_many_clusters_are_scored_in_tiles_to_the_same_result(spark, monkeypatch
     tiled = evaluate(users, names(vectors), list(partitions), anchors)
     for name in partitions:
         assert tiled[name] == pytest.approx(direct[name])
+
+
+def test_agreement_matches_a_count_of_all_pairs(spark):
+    vectors, labels = odd_partition()
+    partitions = {"a": labels, "renamed": 9 - labels, "side": (vectors[:, 0] > 0) * 1}
+    partitions |= {"whole": labels * 0, "alone": np.arange(len(labels))}
+    found = agreement(as_users(spark, vectors, **partitions), list(partitions)).collect()
+    assert len(found) == 10
+    for first, second, index in found:
+        wanted = brute_force.adjusted_rand_index(partitions[first], partitions[second])
+        assert index == pytest.approx(wanted, abs=1e-12)
