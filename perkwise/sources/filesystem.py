@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -37,8 +38,16 @@ class StagingFolder:
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent}/staging-{uuid.uuid4().hex}"
+        self._spark = spark
         self._store, self._location = _locate(spark, self.path)
 
+    def write(self, name: str, content: bytes) -> str:
+        """Store a new file in the folder, and return its full address."""
+        store, location = _locate(self._spark, f"{self.path}/{name}")
+        with closing(store.create(location, False)) as stream:
+            stream.write(content)
+        return store.makeQualified(location).toString()
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._store.delete(self._location, True)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar, copy_context
-from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,27 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from perkwise.sources.filesystem import StagingFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 8
 
+# Where sessions on one machine work if they name no checkpoint folder. An application may set it.
+single_machine_folder: str | None = None
+
 _scope: ContextVar[list[StagingFolder] | None] = ContextVar("staging_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the cluster.
 
-    Only a session that runs on one machine may leave it unset and use a temporary folder.
+    Only a session that runs on one machine may leave it unset. That one works in
+    `single_machine_folder`, or else in its SQL warehouse.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    return _single_machine_folder()
-
-
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="perkwise-")
+    return single_machine_folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -47,16 +45,23 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, release_shuffles: bool = False
+) -> DataFrame:
     """Compute `frame` once into a new Parquet table, and read it in `spark` or its own session.
 
     Unlike a cache, the table cuts the lineage and survives lost executors. Unlike a row
     checkpoint, later passes read only their own columns and joins see its true size. It is
     removed when the enclosing `staging_scope` ends, or else when the application does.
+
+    Args:
+        release_shuffles: free the disk of the frame's shuffles as soon as the table is written,
+            and not when the JVM next collects its garbage.
     """
     spark = spark or frame.sparkSession
     folder = StagingFolder(spark, shared_folder(spark))
-    frame.write.mode("errorifexists").parquet(folder.path)
+    with _enabled(frame.sparkSession, SHUFFLE_CLEANUP_SETTING) if release_shuffles else nullcontext():
+        frame.write.mode("errorifexists").parquet(folder.path)
     if (scope := _scope.get()) is None:
         folder.remove_at_exit()
     else:
@@ -64,6 +69,25 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 
+def materialize_result(
+    spark: SparkSession, build: Callable[..., DataFrame], *arguments: Any
+) -> DataFrame:
+    """`materialize` what `build` returns, and then remove all that it materialized on the way."""
+    outside = copy_context()
+    with staging_scope(spark):
+        return outside.run(materialize, build(*arguments), release_shuffles=True)
+
+
+@contextmanager
+def _enabled(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove on leaving what was materialized inside, so that a long run does not pile it up."""
