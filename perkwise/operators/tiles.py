@@ -2,6 +2,7 @@
 
 Both tables are cut into blocks, and a task gets one block of each: a tile. It reduces the tile
 to a few values per row, so memory stays bounded and pairs of rows are never emitted or shuffled.
+Tiles are worked in waves, which bounds the partitions of a stage and the copies of blocks on disk.
 """
 
 from __future__ import annotations
@@ -14,9 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from perkwise.workspace import materialize_in_turn
+
 MIN_BLOCK_ROWS = 2**11
 MAX_BLOCK_ROWS = 2**17
 TILES_PER_CORE = 4
+# A wave has at most this many blocks of each table, or as many as keep all cores busy.
+WAVE_BLOCKS = 32
 
 
 class Blocks(NamedTuple):
@@ -57,13 +62,16 @@ def map_tiles(
     the same object twice.
     """
     is_symmetric = left is right
+    side = max(WAVE_BLOCKS, math.isqrt(_wanted_tiles(left.rows)))
 
-    def tiled(side: Blocks, own: str, other: str, other_count: int) -> GroupedData:
-        rows = side.rows.withColumn(own, F.pmod(F.xxhash64(side.key), side.count).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+    def tiled(blocks: Blocks, own: str, other: str, wave: dict[str, range]) -> GroupedData:
+        rows = blocks.rows.withColumn(own, F.pmod(F.xxhash64(blocks.key), blocks.count).cast("int"))
+        rows = rows.where(F.col(own).between(wave[own][0], wave[own][-1]))
+        partners = F.sequence(F.lit(wave[other][0]), F.lit(wave[other][-1]))
+        rows = rows.withColumn(other, F.explode(partners))
         rows = rows.where("_left <= _right") if is_symmetric else rows
         # Tiles are light in bytes but heavy in work, so Spark must not merge their partitions.
-        spread = rows.repartition(2 * left.count * right.count, "_left", "_right")
+        spread = rows.repartition(2 * len(wave[own]) * len(wave[other]), "_left", "_right")
         return spread.groupBy("_left", "_right")
 
     def on_tile(numbers, one, other):
@@ -71,8 +79,18 @@ def map_tiles(
             return pa.table({})
         return reduce_tile(one, one if is_symmetric and numbers[0] == numbers[1] else other)
 
-    tiles = tiled(left, "_left", "_right", right.count)
-    return tiles.cogroup(tiled(right, "_right", "_left", left.count)).applyInArrow(on_tile, schema)
+    def reduced(wave: dict[str, range]) -> DataFrame:
+        tiles = tiled(left, "_left", "_right", wave).cogroup(tiled(right, "_right", "_left", wave))
+        return tiles.applyInArrow(on_tile, schema)
+
+    waves = [
+        {"_left": range(left.count)[i : i + side], "_right": range(right.count)[j : j + side]}
+        for i in range(0, left.count, side)
+        for j in range(i if is_symmetric else 0, right.count, side)
+    ]
+    if len(waves) == 1:
+        return reduced(waves[0])
+    return materialize_in_turn(map(reduced, waves))
 
 
 def _wanted_tiles(rows: DataFrame) -> int:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar, copy_context
@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from perkwise.sources.filesystem import StagingFolder
 
@@ -60,13 +61,20 @@ def materialize(
     """
     spark = spark or frame.sparkSession
     folder = StagingFolder(spark, shared_folder(spark))
-    with _enabled(frame.sparkSession, SHUFFLE_CLEANUP_SETTING) if release_shuffles else nullcontext():
+    with _releasing_shuffles(frame.sparkSession) if release_shuffles else nullcontext():
         frame.write.mode("errorifexists").parquet(folder.path)
-    if (scope := _scope.get()) is None:
-        folder.remove_at_exit()
-    else:
-        scope.append(folder)
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    return _read_staged(spark, folder, frame.schema)
+
+
+def materialize_in_turn(frames: Iterable[DataFrame]) -> DataFrame:
+    """`materialize` one or more frames into a single table, each after the one before is done."""
+    folder = None
+    for frame in frames:
+        spark = frame.sparkSession
+        folder = folder or StagingFolder(spark, shared_folder(spark))
+        with _releasing_shuffles(spark):
+            frame.write.mode("append").parquet(folder.path)
+    return _read_staged(spark, folder, frame.schema)
 
 
 def materialize_result(
@@ -78,14 +86,22 @@ def materialize_result(
         return outside.run(materialize, build(*arguments), release_shuffles=True)
 
 
+def _read_staged(spark: SparkSession, folder: StagingFolder, schema: StructType) -> DataFrame:
+    if (scope := _scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
+    return spark.read.schema(schema).parquet(folder.path)
+
+
 @contextmanager
-def _enabled(spark: SparkSession, setting: str) -> Iterator[None]:
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
