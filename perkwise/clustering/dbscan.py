@@ -54,9 +54,9 @@ def dbscan(
         return users.select("user_id", F.lit(NOISE).alias("cluster"), F.lit(False).alias("is_core"))
 
     members = materialize(candidates.join(_first_cores(candidates, search), "id"))
-    clusters = numbered(members.where("id = first_core").select("first_core"), "first_core", "rank")
+    clusters = numbered(members.where("id = first_core").select("first_core"), "first_core")
     members = balanced_join(members, "first_core", clusters, "inner", spread_by="id")
-    labels = members.selectExpr("vector", "int(rank) AS cluster", "is_core")
+    labels = members.selectExpr("vector", "int(number) AS cluster", "is_core")
     labelled = balanced_join(vectors, "vector", labels, "left", spread_by="user_id")
     return labelled.drop("vector").fillna({"cluster": NOISE, "is_core": False})
 

@@ -35,14 +35,26 @@ def top(frame: DataFrame, order: Order, places: int, name: str = "place") -> Dat
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 
-def numbered(frame: DataFrame, key: str, name: str) -> DataFrame:
-    """All rows numbered from 0 in order of their unique `key`, without a one-task sort."""
+def numbered(frame: DataFrame, *order: Column | str) -> DataFrame:
+    """All rows with their `number` in this order, from 0; no task sorts more than one range."""
+    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    placed = materialize(ranges.withColumns(places))
+    # This window and the broadcast see only one row per shuffle partition.
+    extents = placed.groupBy("_range").agg(F.count("*").alias("n"), F.min("number").alias("first"))
+    shifts = extents.selectExpr("_range", "sum(n) OVER (ORDER BY _range) - n - first AS _shift")
+    shifted = placed.join(F.broadcast(shifts), "_range")
+    return shifted.select(*frame.columns, F.expr("number + _shift").alias("number"))
+
+
+def running_total(frame: DataFrame, key: str, weight: str, name: str) -> DataFrame:
+    """All rows with the sum of `weight` up to their unique `key`, without a one-task sort."""
     ranges = materialize(frame.repartitionByRange(key).withColumn("_range", F.spark_partition_id()))
     # This window and the broadcast see only one row per shuffle partition.
-    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    offsets = ranges.groupBy("_range").count().select("_range", before.alias("_offset"))
-    number = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
-    return ranges.join(F.broadcast(offsets), "_range").select(*frame.columns, number.alias(name))
+    sums = ranges.groupBy("_range").agg(F.sum(weight).alias("n"))
+    offsets = sums.selectExpr("_range", "sum(n) OVER (ORDER BY _range) - n AS _offset")
+    total = F.col("_offset") + F.sum(weight).over(Window.partitionBy("_range").orderBy(key))
+    return ranges.join(F.broadcast(offsets), "_range").select(*frame.columns, total.alias(name))
 
 
 def most_frequent(value: str, count: str) -> Column:

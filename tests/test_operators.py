@@ -45,8 +45,10 @@ def test_numbering_runs_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     keys = session.range(1000).select(F.xxhash64("id").alias("key"))
-    rows = sorted(ranking.numbered(keys, "key", "number").collect())
+    rows = sorted(ranking.numbered(keys, "key").collect())
     assert [row.number for row in rows] == list(range(1000))
+    totals = ranking.running_total(keys.withColumn("weight", F.lit(2)), "key", "weight", "total")
+    assert [row.total for row in sorted(totals.collect())] == list(range(2, 2001, 2))
 
 
 def test_most_frequent_skips_null_and_breaks_ties_by_code_point(spark):
