@@ -1,4 +1,4 @@
-"""Ways to identify, number and regroup rows that the operators share."""
+"""Ways to identify and regroup rows that the operators share."""
 
 from __future__ import annotations
 
@@ -6,11 +6,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from perkwise.workspace import materialize
-
 # A document is its id and its text. The two columns are never null and tell documents apart even
 # where ids are missing or used twice; repeated rows share them.
 DOCUMENT_KEY = ["id_key", "text_key"]
@@ -25,18 +23,6 @@ def document_key() -> list[Column]:
     ]
 
 
-def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """The rows with their `number` in this order, from 0; no task sorts more than one range."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
-    placed = materialize(ranges.withColumns(places))
-    # One row per shuffle partition, whatever the size of the table.
-    extents = placed.groupBy("range").agg(F.count("*").alias("n"), F.min("number").alias("first"))
-    shifts = extents.selectExpr("range", "sum(n) OVER (ORDER BY range) - n - first AS shift")
-    shifted = placed.join(F.broadcast(shifts), "range")
-    return shifted.select(*rows.columns, F.expr("number + shift").alias("number"))
-
-
 def whole_groups(
     batches: Iterator[pa.RecordBatch], opens_group: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

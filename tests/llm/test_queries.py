@@ -12,7 +12,6 @@ from tokenizers import Tokenizer
 
 from perkwise.llm import queries, stages, statements
 from perkwise.llm.fingerprints import fingerprint_documents, phrase_signatures
-from perkwise.llm.rows import numbered
 from perkwise.sources.filesystem import child_names
 from perkwise.workspace import materialize, shared_folder
 from tests.llm.support import bag, documents, prose, with_clashes
@@ -144,11 +143,3 @@ def test_every_stage_takes_effect_on_odd_rows(shuffling_spark):
     assert distinct == bag(row[:2] for row in clean + rows[-2:])
     assert set(mixed) <= set(distinct) and set(mixed.values()) == {1, 2}
     assert tokens == mixed
-
-
-def test_rows_are_numbered_across_ranges(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = numbered(session.range(5_000).selectExpr("id * 7919 % 5000 AS value"), "value")
-    assert len(rows.inputFiles()) > 1
-    assert rows.count() == rows.where("number = value").count() == 5_000
