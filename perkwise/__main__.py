@@ -5,9 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date, datetime
 
 from perkwise import Warehouse, build_session
+from perkwise.clustering.precision import DEFAULT_PRECISION, Precision
 from perkwise.jobs import all_jobs
 from perkwise.sources.sinks import write_table
 
@@ -18,6 +20,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_path = options.pop("job"), options.pop("result")
     spark = build_session()
     source = Warehouse(spark, *map(options.pop, ("source", "cutoff", "min_sessions")))
+    if "precision" in inspect.signature(job).parameters:
+        options["precision"] = Precision(*map(options.pop, asdict(DEFAULT_PRECISION)))
     result = job(spark, source, **options)
     if result_path:
         write_table(result, result_path)
@@ -37,17 +41,18 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--result", help="store the result here as Parquet")
         command.add_argument("--cutoff", type=datetime.fromisoformat, default=Warehouse.cutoff)
         command.add_argument("--min-sessions", type=int, default=Warehouse.min_sessions)
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, **_read_like(parameter.default))
+        defaults = {x.name: x.default for x in list(inspect.signature(job).parameters.values())[2:]}
+        if "precision" in defaults:
+            defaults |= asdict(defaults.pop("precision"))
+        for option, default in defaults.items():
+            flag = "--" + option.replace("_", "-")
+            command.add_argument(flag, default=default, **_read_like(default))
     return parser
 
 
 def _read_like(default: object) -> dict:
     """How to read an option that has this default."""
     match default:
-        case bool():
-            return {"action": argparse.BooleanOptionalAction}
         case tuple():
             return {"nargs": "+", "type": type(default[0])}
         case date():

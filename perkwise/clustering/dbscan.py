@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkwise.clustering.neighbours import NeighbourSearch, Tile
-from perkwise.clustering.points import vector_of
+from perkwise.clustering.sites import per_user, sites_of
 from perkwise.functions.numbers import or_zero
 from perkwise.operators.components import connected_components, unite
 from perkwise.operators.ranking import numbered
@@ -42,33 +42,28 @@ def dbscan(
     """
     if radius < 0 or min_neighbours < 1:
         raise ValueError("The radius must not be negative, and min_neighbours must be positive.")
-    vectors = users.select("user_id", vector_of(columns).alias("vector"))
-    sites = materialize(
-        vectors.groupBy("vector").agg(
-            F.min("user_id").cast("bigint").alias("id"), F.count("*").alias("weight")
-        )
-    )
+    sites = sites_of(users, columns)
     search = NeighbourSearch.fit(sites, radius)
     candidates = materialize(_possible_members(sites, search, min_neighbours))
     if candidates.where("is_core").isEmpty():
         return users.select("user_id", F.lit(NOISE).alias("cluster"), F.lit(False).alias("is_core"))
 
-    members = materialize(candidates.join(_first_cores(candidates, search), "id"))
+    cores = _first_cores(candidates.drop("site"), search)
+    members = materialize(candidates.drop("vector").join(cores, "id"))
     clusters = numbered(members.where("id = first_core").select("first_core"), "first_core")
     members = balanced_join(members, "first_core", clusters, "inner", spread_by="id")
-    labels = members.selectExpr("vector", "int(number) AS cluster", "is_core")
-    labelled = balanced_join(vectors, "vector", labels, "left", spread_by="user_id")
-    return labelled.drop("vector").fillna({"cluster": NOISE, "is_core": False})
+    labels = members.selectExpr("site", "int(number) AS cluster", "is_core")
+    return per_user(users, columns, labels).fillna({"cluster": NOISE, "is_core": False})
 
 
 def _possible_members(sites: DataFrame, search: NeighbourSearch, min_neighbours: int) -> DataFrame:
     """The sites that are not noise for lack of any neighbour, and whether each `is_core`."""
     count = partial(_count_neighbours, enough=min_neighbours)
-    per_tile = search.map_tiles(sites, count, "id bigint, others bigint")
+    per_tile = search.map_tiles(sites.drop("site"), count, "id bigint, others bigint")
     counts = per_tile.groupBy("id").agg(F.sum("others").alias("others"))
     is_core = F.col("weight") + or_zero("others") >= min_neighbours
     counted = sites.join(counts, "id", "left").withColumn("is_core", is_core)
-    return counted.where("is_core OR others > 0").select("id", "vector", "is_core")
+    return counted.where("is_core OR others > 0").select("id", "site", "vector", "is_core")
 
 
 def _first_cores(sites: DataFrame, search: NeighbourSearch) -> DataFrame:

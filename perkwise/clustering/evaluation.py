@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from perkwise.clustering import pairwise, scores
 from perkwise.clustering.dbscan import NOISE
 from perkwise.clustering.points import Points
 from perkwise.functions.columns import named
+from perkwise.workspace import concurrently
 
 
 class Scores(NamedTuple):
@@ -25,11 +26,12 @@ class Scores(NamedTuple):
 
 
 def evaluate(
-    users: DataFrame, columns: Sequence[str], labels: Sequence[str], anchors: np.ndarray
+    users: DataFrame, columns: Sequence[str], labels: Sequence[str], tolerance: float
 ) -> dict[str, Scores]:
     """The scores of each label column of materialized users.
 
     A partition has none if it has fewer than two clusters, or if every user stands alone.
+    Silhouettes are refined until they settle within the `tolerance`.
     """
     found = dict.fromkeys(labels, Scores(0))
     few = []
@@ -40,13 +42,15 @@ def evaluate(
         if groups <= scores.MAX_CLUSTERS:
             few.append(label)
         else:
-            silhouette = pairwise.silhouette_of_many(users, columns, label, anchors)
+            estimate = partial(pairwise.silhouette_of_many, users, columns, label)
+            silhouette = scores.refined(estimate, float, Points.of(users, columns), tolerance)
             davies_bouldin = pairwise.davies_bouldin_of_many(users, columns, label)
             found[label] = Scores(n_clusters, silhouette, davies_bouldin)
 
     if few:
         with Points.of(users, columns, few).cached() as points:
-            fits, overlaps = scores.silhouettes(points, anchors), scores.overlaps(points)
+            both = partial(scores.silhouettes, points, tolerance), partial(scores.overlaps, points)
+            fits, overlaps = concurrently(users.sparkSession, *both)
         for label, fit, overlap in zip(few, fits, overlaps, strict=True):
             found[label] = Scores(found[label].n_clusters, fit.overall, overlap.davies_bouldin)
     return found

@@ -6,6 +6,7 @@ final centres already, so a few passes over the users finish it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from perkwise.clustering.matrices import group_sums, nearest, squared_lengths
 from perkwise.clustering.microclusters import DEFAULT_SEED, MicroClusters
 from perkwise.clustering.points import Points, with_predictions
+from perkwise.clustering.precision import DEFAULT_PRECISION, Precision
+
+log = logging.getLogger(__name__)
 
 # How many starts are tried for a single cluster count, and for each count of a sweep.
 STARTS = 40
 SWEEP_STARTS = 10
-MAX_ITERATIONS = 300
-# A partition is settled when one more iteration would move at most this share of the users.
-SETTLED_SHARE = 0.005
+UNTIL_NONE_MOVES = Precision(settled_share=0.0)
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,6 +37,8 @@ class KMeansModel:
         means: the mean of each cluster's training users; the centres, once no user moves.
         sizes: the number of training users in each cluster.
         inertia: the sum of their squared distances to their centre.
+        iterations: the passes over the users that led to these centres.
+        converged: false if the fit gave up before the users had settled.
     """
 
     columns: Sequence[str]
@@ -42,6 +46,8 @@ class KMeansModel:
     means: np.ndarray
     sizes: np.ndarray
     inertia: float
+    iterations: int = 0
+    converged: bool = True
 
     @property
     def k(self) -> int:
@@ -84,26 +90,34 @@ class _Move(NamedTuple):
 
 
 def fit_kmeans(
-    points: Points, k: int, seed: int = DEFAULT_SEED, summary: MicroClusters | None = None
+    points: Points,
+    k: int,
+    seed: int = DEFAULT_SEED,
+    precision: Precision = DEFAULT_PRECISION,
+    summary: MicroClusters | None = None,
 ) -> KMeansModel:
     """The best of `STARTS` partitions into k clusters; fewer only with fewer distinct vectors."""
-    summary = MicroClusters.of(points, k, seed) if summary is None else summary
+    summary = MicroClusters.of(points, k, seed, precision.leaves) if summary is None else summary
     start = _best_start(summary, min(k, len(summary)), STARTS, seed)
-    return lloyd(points, [start], SETTLED_SHARE, spare_centres=summary.anchors)[0]
+    return lloyd(points, [start], precision, spare_centres=summary.anchors)[0]
 
 
 def fit_each(
-    points: Points, cluster_counts: Iterable[int], summary: MicroClusters, seed: int = DEFAULT_SEED
+    points: Points,
+    cluster_counts: Iterable[int],
+    summary: MicroClusters,
+    seed: int = DEFAULT_SEED,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> list[KMeansModel]:
     """One model without empty clusters per count; none may exceed the size of the summary."""
     starts = [_best_start(summary, k, SWEEP_STARTS, seed) for k in cluster_counts]
-    return lloyd(points, starts, SETTLED_SHARE, spare_centres=summary.anchors)
+    return lloyd(points, starts, precision, spare_centres=summary.anchors)
 
 
 def lloyd(
     points: Points,
     starts: Sequence[np.ndarray],
-    settled_share: float = 0.0,
+    precision: Precision = UNTIL_NONE_MOVES,
     spare_centres: np.ndarray | None = None,
     bystanders: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> list[KMeansModel]:
@@ -116,13 +130,13 @@ def lloyd(
     """
     models = [KMeansModel(points.columns, at, at, np.zeros(len(at)), 0.0) for at in starts]
     unsettled = {number: _Move(start) for number, start in enumerate(starts) if len(start)}
-    for _ in range(MAX_ITERATIONS):
+    for iteration in range(1, precision.max_iterations + 1):
         if not unsettled:
             break
         tallies = _tally(points, list(unsettled.values()))
         for number, (sizes, sums, inertia, moved) in zip(list(unsettled), tallies, strict=True):
             # This pass has shown how stable the model of the pass before is.
-            is_stable = moved <= settled_share * sizes.sum()
+            is_stable = moved <= precision.settled_share * sizes.sum()
             if is_stable and (spare_centres is None or models[number].sizes.all()):
                 del unsettled[number]
                 continue
@@ -130,8 +144,12 @@ def lloyd(
                 sizes, sums = sizes + bystanders[0], sums + bystanders[1]
             centres = unsettled[number].centres
             means = _means(sums, sizes, centres)
-            models[number] = KMeansModel(points.columns, centres, means, sizes, float(inertia))
+            figures = centres, means, sizes, float(inertia), iteration
+            models[number] = KMeansModel(points.columns, *figures)
             unsettled[number] = _Move(_revived(means, sizes, spare_centres), before=centres)
+    for number in unsettled:
+        models[number] = replace(models[number], converged=False)
+        log.warning("K-means for k=%d did not converge in %d passes.", models[number].k, iteration)
     return models
 
 
@@ -182,12 +200,13 @@ def _spread_out(summary: MicroClusters, k: int, random: np.random.Generator) ->
 
 def _settle(summary: MicroClusters, centres: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """Lloyd's algorithm on the micro-clusters: its inertia, centres and cluster sizes."""
-    clusters = nearest(summary.means, centres)
-    for _ in range(MAX_ITERATIONS):
+    clusters, inertia = nearest(summary.means, centres), np.inf
+    while True:
         members = (clusters == np.arange(len(centres))[:, None]) * summary.sizes
         sizes = members.sum(axis=1)
         centres = _means(members @ summary.means, sizes, centres)
-        before, clusters = clusters, nearest(summary.means, centres)
-        if (clusters == before).all():
-            break
-    return squared_lengths(summary.means - centres[clusters]) @ summary.sizes, centres, sizes
+        clusters = nearest(summary.means, centres)
+        gaps = squared_lengths(summary.means - centres[clusters])
+        before, inertia = inertia, gaps @ summary.sizes
+        if not inertia < before:
+            return inertia, centres, sizes

@@ -1,4 +1,4 @@
-"""A summary of all users as a few hundred small groups, from which larger clusters are built."""
+"""A summary of all users as many small groups, from which larger clusters are built."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ import numpy as np
 
 from perkwise.clustering.matrices import ROUNDING, group_sums, nearest, squared_lengths
 from perkwise.clustering.points import Block, Points
+from perkwise.clustering.precision import DEFAULT_PRECISION
 
 DEFAULT_SEED = 42
-MICRO_CLUSTERS = 512
 PER_CLUSTER = 16
 
 
@@ -18,29 +18,40 @@ PER_CLUSTER = 16
 class MicroClusters:
     """Every user belongs to the nearest of the `anchors`, which are distinct user vectors.
 
-    If there are only a few distinct vectors, each is an anchor.
+    If there are only a few distinct vectors, each is an anchor. `squares` are the summed squared
+    distances of a group's users to its mean: the detail that the summary gives up.
     """
 
     anchors: np.ndarray
     sizes: np.ndarray
     means: np.ndarray
+    squares: np.ndarray
 
     @classmethod
-    def of(cls, points: Points, for_clusters: int = 1, seed: int = DEFAULT_SEED) -> MicroClusters:
-        """Draw anchors enough for that many clusters, and count and average the users at each."""
+    def of(
+        cls,
+        points: Points,
+        for_clusters: int = 1,
+        seed: int = DEFAULT_SEED,
+        leaves: int = DEFAULT_PRECISION.leaves,
+    ) -> MicroClusters:
+        """Draw `leaves` anchors, or more for very many clusters, and sum up the users at each."""
         if for_clusters < 1:
             raise ValueError("There must be at least one cluster.")
-        anchors = draw_anchors(points, max(MICRO_CLUSTERS, PER_CLUSTER * for_clusters), seed)
+        anchors = draw_anchors(points, max(leaves, PER_CLUSTER * for_clusters), seed)
         if not len(anchors):
-            return cls(anchors, np.zeros(0), anchors)
+            return cls(anchors, np.zeros(0), anchors, np.zeros(0))
 
         def tally(block: Block) -> tuple:
             groups = nearest(block.vectors, anchors)
-            sizes = np.bincount(groups, minlength=len(anchors))
-            return sizes, group_sums(groups, block.vectors, len(anchors))
-
-        sizes, sums = points.sum(tally)
-        return cls(anchors, sizes, sums / sizes[:, None])
+            gaps = squared_lengths(block.vectors - anchors[groups])
+            sizes, squares = (np.bincount(groups, x, len(anchors)) for x in (None, gaps))
+            return sizes, group_sums(groups, block.vectors, len(anchors)), squares
+
+        sizes, sums, squares = points.sum(tally)
+        means = sums / sizes[:, None]
+        squares = np.maximum(squares - sizes * squared_lengths(means - anchors), 0)
+        return cls(anchors, sizes, means, squares)
 
     def __len__(self) -> int:
         return len(self.anchors)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,12 +12,12 @@ from pyspark.sql import DataFrame
 from perkwise.clustering.kmeans import KMeansModel
 from perkwise.clustering.matrices import nearest, squared_lengths
 from perkwise.clustering.points import Block, Points, with_predictions
+from perkwise.clustering.precision import DEFAULT_PRECISION, Precision
+
+log = logging.getLogger(__name__)
 
 # Added to every variance, so that constant and collinear features leave a covariance invertible.
 REGULARIZATION = 1e-6
-MAX_ITERATIONS = 100
-# The fit ends when an iteration changes the mean log density by less than this.
-TOLERANCE = 1e-3
 
 # From vectors to each user's probability per component, and the log density at each user.
 Posterior = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -24,12 +25,14 @@ Posterior = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True, eq=False)
 class MixtureModel:
-    """The weight, mean and covariance of each component."""
+    """The weight, mean and covariance of each component, and how their fit ended."""
 
     columns: Sequence[str]
     weights: np.ndarray
     means: np.ndarray
     covariances: np.ndarray
+    iterations: int = 0
+    converged: bool = True
 
     def posterior(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A row of the users' probabilities per component, and the log density at each user."""
@@ -58,7 +61,9 @@ class MixtureModel:
         return with_predictions(users, self.columns, predict, schema)
 
 
-def fit_mixture(points: Points, start: KMeansModel) -> MixtureModel:
+def fit_mixture(
+    points: Points, start: KMeansModel, precision: Precision = DEFAULT_PRECISION
+) -> MixtureModel:
     """Fit one component per cluster of a k-means partition, with one pass per iteration."""
     centres = start.centres
     if not start.k:
@@ -68,12 +73,13 @@ def fit_mixture(points: Points, start: KMeansModel) -> MixtureModel:
         return np.eye(len(centres))[:, nearest(vectors, centres)], np.full(len(vectors), -np.inf)
 
     model, fit = _iterate(points, by_cluster, start.means)
-    for _ in range(MAX_ITERATIONS):
+    for iteration in range(1, precision.max_iterations + 1):
         earlier_fit = fit
         model, fit = _iterate(points, model.posterior, model.means)
-        if abs(fit - earlier_fit) < TOLERANCE:
-            break
-    return model
+        if abs(fit - earlier_fit) < precision.density_tolerance:
+            return replace(model, iterations=iteration)
+    log.warning("The mixture did not converge in %d passes.", iteration)
+    return replace(model, iterations=iteration, converged=False)
 
 
 def _iterate(points: Points, posterior: Posterior, near: np.ndarray) -> tuple[MixtureModel, float]:

@@ -1,31 +1,24 @@
 """An exact search for all pairs of vectors within a radius, without comparing all pairs.
 
-Feature space is cut into boxes of a few thousand rows. A row is a host in its own box, and a
-guest in every later box that lies within the radius of it, so each close pair meets in exactly
-one task. The cuts are chosen on a sample, where few rows lie near them; the gaps in count and
-0/1 features cost nothing. A box that stays too crowded is worked in tiles of bounded size.
+A row is a host in its own box, and a guest in every later box that lies within the radius of it,
+so each close pair meets in exactly one task. The boxes are cut where few rows lie near; the gaps
+in count and 0/1 features cost nothing. A box that stays crowded is worked in tiles of bounded size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkwise.clustering.matrices import ROUNDING, as_matrix, squared_distances, squared_lengths
+from perkwise.clustering.boxes import BOX_ROWS, Boxes
+from perkwise.clustering.matrices import ROUNDING, as_matrix, squared_distances
+from perkwise.operators.tiles import spread_out
 
-BOX_ROWS = 2_048
-BLOCK_ROWS = 131_072
-SAMPLED_ROWS_PER_BOX = 64
-MAX_SAMPLED_ROWS = 262_144
-CUTS_TRIED_PER_AXIS = 15
 _HOSTS_AT_A_TIME = 256
 
 
@@ -71,130 +64,36 @@ class Tile:
             start += len(hosts)
 
 
-class _Box(NamedTuple):
-    """A part of feature space, worked in `blocks`, or else cut in two `halves` along an axis."""
-
-    number: int
-    low: np.ndarray
-    high: np.ndarray
-    blocks: int = 1
-    axis: int = 0
-    halves: tuple[_Box, ...] = ()
-
-
 @dataclass(frozen=True, eq=False)
 class NeighbourSearch:
     """Finds close pairs among rows that have a unique `id` and a `vector`."""
 
     radius: float
-    space: _Box
+    boxes: Boxes
 
     @classmethod
     def fit(cls, rows: DataFrame, radius: float) -> NeighbourSearch:
         """Lay out the boxes for these materialized rows. Any layout gives the same pairs."""
         # A distance of exactly the radius must count, whichever way it was rounded.
         radius *= 1 + 10 * ROUNDING
-        share = min(SAMPLED_ROWS_PER_BOX / BOX_ROWS, MAX_SAMPLED_ROWS / (rows.count() + 1), 1.0)
-        sampled = rows.select("vector").sample(share, seed=0).toArrow()["vector"]
-        sample = as_matrix(sampled) if len(sampled) else np.zeros((0, 1))
-        return cls(radius, _lay_out(sample, share, radius))
+        return cls(radius, Boxes.fit(rows, radius))
 
     def map_tiles(
         self, rows: DataFrame, reduce_tile: Callable[[Tile], pa.Table], schema: str
     ) -> DataFrame:
         """What `reduce_tile` makes of each tile and its close pairs, which stay in the task."""
-        space, radius = self.space, self.radius
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                positions, places = _places(space, as_matrix(batch["vector"]), radius)
-                copies = batch.take(positions)
-                yield pa.record_batch(dict(zip(copies.column_names, copies.columns)) | places)
+        radius = self.radius
 
         def on_tile(key, tile):
             hosts_first = tile.sort_by([("is_host", "descending"), ("id", "ascending")])
             return reduce_tile(Tile(hosts_first, radius, across_blocks=key[1] != key[2]))
 
-        layout = f"{rows.schema.toDDL()}, box int, blocks int, is_host boolean"
-        return (
-            rows.mapInArrow(place, layout)
+        tiled = (
+            self.boxes.place(rows.withColumn("reach", F.lit(radius)), hosts=True)
             .withColumn("block", F.pmod(F.hash("id"), "blocks"))
             .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
             .withColumn("first", F.least("block", "partner"))
             .withColumn("second", F.greatest("block", "partner"))
-            .groupBy("box", "first", "second")
-            .applyInArrow(on_tile, schema)
         )
-
-
-def _lay_out(sample: np.ndarray, share: float, radius: float) -> _Box:
-    """Cut the space in two, again and again, for rows of which `sample` is the given share."""
-    numbers = count()
-
-    def divided(box: _Box, hosts: np.ndarray, guests: np.ndarray) -> _Box:
-        is_crowded = len(hosts) > SAMPLED_ROWS_PER_BOX
-        cut = _cheapest_cut(sample[hosts], sample[guests], radius) if is_crowded else None
-        if cut is None:
-            blocks = math.ceil((len(hosts) + len(guests)) / share / BLOCK_ROWS)
-            return box._replace(blocks=max(blocks, 1))
-        axis, at = cut
-        on_axis = np.arange(sample.shape[1]) == axis
-        lower = _Box(next(numbers), box.low, np.where(on_axis, at, box.high))
-        upper = _Box(next(numbers), np.where(on_axis, at, box.low), box.high)
-        box = box._replace(axis=axis, halves=(lower, upper))
-        halves = _descend(box, sample, hosts, guests, radius)
-        return box._replace(halves=tuple(divided(*half) for half in halves))
-
-    unbounded, everyone = np.full(sample.shape[1], np.inf), np.arange(len(sample))
-    return divided(_Box(next(numbers), -unbounded, unbounded), everyone, everyone[:0])
-
-
-def _cheapest_cut(hosts: np.ndarray, guests: np.ndarray, radius: float) -> tuple[int, float] | None:
-    """The axis and position of the cut that leaves the fewest comparisons, if one saves any."""
-    best_work, best_cut = len(hosts) * (len(hosts) / 2 + len(guests)), None
-    ranks = np.linspace(0, len(hosts), CUTS_TRIED_PER_AXIS + 2)[1:-1].astype(int)
-    for axis, (own, others) in enumerate(zip(np.sort(hosts.T), np.sort(guests.T), strict=True)):
-        below = np.union1d(own.searchsorted(own[ranks]), own.searchsorted(own[ranks], "right"))
-        below = below[(below >= max(ranks[0], 1)) & (below <= ranks[-1])]
-        # In a gap between values, cut out of reach of the lower one, and if possible of both.
-        last, following = own[below - 1], own[below]
-        cuts = np.minimum(np.maximum((last + following) / 2, last + 1.01 * radius), following)
-        lower_guests = others.searchsorted(cuts + radius)
-        upper_guests = len(others) - others.searchsorted(cuts - radius)
-        upper_guests += below - own.searchsorted(cuts - radius)
-        above = len(own) - below
-        work = below * (below / 2 + lower_guests) + above * (above / 2 + upper_guests)
-        if len(work) and work.min() < best_work:
-            best_work, best_cut = work.min(), (axis, float(cuts[work.argmin()]))
-    return best_cut
-
-
-def _descend(
-    box: _Box, vectors: np.ndarray, hosts: np.ndarray, guests: np.ndarray, radius: float
-) -> Iterator[tuple[_Box, np.ndarray, np.ndarray]]:
-    """Each half of a box with the positions of its hosts and guests among `vectors`."""
-
-    def in_reach(half: _Box, rows: np.ndarray) -> np.ndarray:
-        gaps = vectors[rows] - np.clip(vectors[rows], half.low, half.high)
-        return rows[squared_lengths(gaps) <= radius**2]
-
-    lower, upper = box.halves
-    to_cut = upper.low[box.axis] - vectors[hosts, box.axis]
-    crossing = hosts[(to_cut > 0) & (to_cut <= radius)]
-    yield lower, hosts[to_cut > 0], in_reach(lower, guests)
-    yield upper, hosts[to_cut <= 0], np.concatenate([in_reach(upper, guests), crossing])
-
-
-def _places(space: _Box, vectors: np.ndarray, radius: float) -> tuple[np.ndarray, dict]:
-    """The position of each vector once per box that it is host or guest in, and those places."""
-    everyone = np.arange(len(vectors))
-    pending, groups, places = [(space, everyone, everyone[:0])], [], []
-    while pending:
-        box, hosts, guests = pending.pop()
-        if not box.halves:
-            groups += [hosts, guests]
-            places += [(box.number, box.blocks, True), (box.number, box.blocks, False)]
-        elif len(hosts) or len(guests):
-            pending += _descend(box, vectors, hosts, guests, radius)
-    boxes, blocks, is_host = np.repeat(np.int32(places), [len(rows) for rows in groups], axis=0).T
-    return np.concatenate(groups), {"box": boxes, "blocks": blocks, "is_host": is_host > 0}
+        tiles = spread_out(tiled, 1 + self.boxes.n_rows // BOX_ROWS, "box", "first", "second")
+        return tiles.applyInArrow(on_tile, schema)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from perkwise.clustering.points import Block, Points
 from perkwise.functions.numbers import weighted_sum
+from perkwise.operators.summaries import numeric_columns
 
 # A feature whose values differ by less than this part of their size differs only by rounding.
 CONSTANT_WITHIN = 1e-12
@@ -50,6 +51,16 @@ class Scaler:
         """The scaler for the users with these moments."""
         return cls(moments.columns, moments.means, np.sqrt(moments.covariance.diagonal()))
 
+    @classmethod
+    def of(cls, users: DataFrame, columns: Iterable[str] | None = None) -> Scaler:
+        """The scaler for null-free `columns`, by default all numeric ones, from one aggregate."""
+        columns = tuple(columns or numeric_columns(users))
+        kinds = "avg({0})", "stddev_pop({0})", "double(max({0})) - min({0})"
+        figures = (kind.format(f"`{name}`") for kind in kinds for name in columns)
+        found = np.nan_to_num(np.array(users.selectExpr(*figures).first(), float))
+        means, deviations, spans = found.reshape(len(kinds), -1)
+        return cls(columns, means, deviations * (spans > CONSTANT_WITHIN * np.abs(means)))
+
     @property
     def output_columns(self) -> Sequence[str]:
         """Scaled features keep their names."""

@@ -8,19 +8,25 @@ may have at most `MAX_CLUSTERS` clusters; `pairwise` scores those that have more
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from functools import partial
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 
 from perkwise.clustering.matrices import group_sums, nearest, squared_distances, squared_lengths
+from perkwise.clustering.microclusters import draw_anchors
 from perkwise.clustering.points import Block, Points
+from perkwise.workspace import concurrently
 
 MAX_CLUSTERS = 1_000
-# How many anchors the clusters should be cut at for an estimate of the silhouette.
-SILHOUETTE_ANCHORS = 256
+# The anchors of the first estimate of a silhouette, and by what factor they grow while it moves.
+FIRST_ANCHORS = 256
+ANCHOR_GROWTH = 4
 # A spread or a distance below this part of the figures that it comes from is rounding noise.
 _NOISE = 1e-11
 
+T = TypeVar("T")
+
 
 class Pieces(NamedTuple):
     """The clusters of a partition, each cut into the pieces that lie around different anchors.
@@ -80,7 +86,36 @@ class Overlaps(NamedTuple):
         return float(self.worst_ratios.mean())
 
 
-def silhouettes(points: Points, anchors: np.ndarray) -> list[ClusterMeans]:
+def silhouettes(points: Points, tolerance: float) -> list[ClusterMeans]:
+    """`silhouettes_at` so many anchors that every partition's overall score has settled."""
+    estimate = partial(silhouettes_at, points)
+    return refined(estimate, lambda fits: [fit.overall for fit in fits], points, tolerance)
+
+
+def refined(
+    estimate: Callable[[np.ndarray], T],
+    figures: Callable[[T], Sequence[float] | float],
+    points: Points,
+    tolerance: float,
+) -> T:
+    """The estimate at ever more anchors, until its figures move by no more than the tolerance.
+
+    It ends at the latest when every distinct vector is an anchor, where the estimate is exact.
+    """
+    wanted = FIRST_ANCHORS
+    anchors = draw_anchors(points, wanted)
+    both = partial(estimate, anchors[::ANCHOR_GROWTH]), partial(estimate, anchors)
+    coarse, fine = concurrently(points.frame.sparkSession, *both)
+    while len(anchors) > wanted // 2:
+        if np.allclose(figures(coarse), figures(fine), rtol=0, atol=tolerance):
+            break
+        wanted *= ANCHOR_GROWTH
+        anchors = draw_anchors(points, wanted)
+        coarse, fine = fine, estimate(anchors)
+    return fine
+
+
+def silhouettes_at(points: Points, anchors: np.ndarray) -> list[ClusterMeans]:
     """Estimates of the mean Euclidean silhouette, in which no user is left out.
 
     The one approximation: a user's mean distance to the members of a piece is taken to be the

@@ -9,10 +9,11 @@ import numpy as np
 
 from perkwise.clustering.kmeans import KMeansModel, fit_each
 from perkwise.clustering.matrices import nearest
-from perkwise.clustering.microclusters import DEFAULT_SEED, MicroClusters, draw_anchors
+from perkwise.clustering.microclusters import DEFAULT_SEED, MicroClusters
 from perkwise.clustering.pca import Projection
 from perkwise.clustering.points import Points
-from perkwise.clustering.scores import SILHOUETTE_ANCHORS, silhouettes
+from perkwise.clustering.precision import DEFAULT_PRECISION, Precision
+from perkwise.clustering.scores import silhouettes
 
 CLUSTER_COUNTS = tuple(range(2, 11))
 
@@ -24,33 +25,38 @@ class Candidate(NamedTuple):
     silhouette: float | None
 
 
-def sweep(
-    points: Points, cluster_counts: Sequence[int] = CLUSTER_COUNTS, seed: int = DEFAULT_SEED
-) -> list[KMeansModel]:
-    """A model for each count below the number of distinct vectors, all from the same passes."""
-    if not points.columns:
-        return []
-    summary = MicroClusters.of(points, max(cluster_counts), seed)
-    return fit_each(points, [k for k in cluster_counts if k < len(summary)], summary, seed)
-
-
-def rate(
-    points: Points, models: Sequence[KMeansModel], fitted_in: Projection | None = None
-) -> list[Candidate]:
-    """Score the models by their silhouette among `points`, even if `fitted_in` a projection."""
-    if all(model.k < 2 for model in models):
-        return [Candidate(model, None) for model in models]
-    all_centres = [model.centres for model in models]
-
-    def label(vectors: np.ndarray) -> list[np.ndarray]:
-        vectors = fitted_in.apply(vectors) if fitted_in else vectors
-        return [nearest(vectors, centres) for centres in all_centres]
-
-    scores = silhouettes(points.labelled(label), draw_anchors(points, SILHOUETTE_ANCHORS))
-    return [
-        Candidate(model, score.overall if model.k > 1 else None)
-        for model, score in zip(models, scores, strict=True)
-    ]
+class Search(NamedTuple):
+    """The cluster counts to try, and how."""
+
+    cluster_counts: Sequence[int] = CLUSTER_COUNTS
+    seed: int = DEFAULT_SEED
+    precision: Precision = DEFAULT_PRECISION
+
+    def sweep(self, points: Points) -> list[KMeansModel]:
+        """A model for each count below the number of distinct vectors, from the same passes."""
+        if not points.columns:
+            return []
+        counts, seed, precision = self
+        summary = MicroClusters.of(points, max(counts), seed, precision.leaves)
+        return fit_each(points, [k for k in counts if k < len(summary)], summary, seed, precision)
+
+    def rate(
+        self, points: Points, models: Sequence[KMeansModel], fitted_in: Projection | None = None
+    ) -> list[Candidate]:
+        """Score the models by their silhouette among `points`, even if `fitted_in` a projection."""
+        if all(model.k < 2 for model in models):
+            return [Candidate(model, None) for model in models]
+        all_centres = [model.centres for model in models]
+
+        def label(vectors: np.ndarray) -> list[np.ndarray]:
+            vectors = fitted_in.apply(vectors) if fitted_in else vectors
+            return [nearest(vectors, centres) for centres in all_centres]
+
+        scores = silhouettes(points.labelled(label), self.precision.silhouette_tolerance)
+        return [
+            Candidate(model, score.overall if model.k > 1 else None)
+            for model, score in zip(models, scores, strict=True)
+        ]
 
 
 def best_of(candidates: Sequence[Candidate]) -> Candidate | None:

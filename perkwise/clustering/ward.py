@@ -1,8 +1,8 @@
 """Ward's hierarchical clustering, with micro-clusters of all users as the leaves.
 
 Merging single users would take time quadratic in their number. The first merges only join near
-neighbours, though, and the micro-clusters stand in for them. With few users, each distinct
-vector is a leaf and the hierarchy is exact.
+neighbours, though, and the micro-clusters stand in for them. The more leaves a job asks for, the
+finer the hierarchy; it is exact once each distinct vector is a leaf.
 """
 
 from __future__ import annotations
@@ -69,12 +69,16 @@ def merges(leaves: MicroClusters) -> Iterator[Merge]:
         costs = squared_lengths(means - means[group]) / (1 / sizes + 1 / sizes[group])
         return np.where(is_open & (np.arange(len(leaves)) != group), costs, np.inf)
 
-    costs = np.array([costs_with(group) for group in range(len(leaves))])
+    # A union is never closer to a third group than both its parts were, so partners stay valid.
+    partners, least = np.zeros(len(leaves), int), np.full(len(leaves), np.inf)
+    stale = range(len(leaves))
     for _ in range(len(leaves) - 1):
-        kept, absorbed = pair = sorted(divmod(int(costs.argmin()), len(leaves)))
-        yield Merge(kept, absorbed, *map(int, sizes[pair]), float(costs[kept, absorbed]))
+        for group in stale:
+            costs = costs_with(group)
+            partners[group], least[group] = costs.argmin(), costs.min()
+        kept, absorbed = pair = sorted([int(least.argmin()), int(partners[least.argmin()])])
+        yield Merge(kept, absorbed, *map(int, sizes[pair]), float(least.min()))
         means[kept] = np.average(means[pair], axis=0, weights=sizes[pair])
         sizes[kept] += sizes[absorbed]
-        is_open[absorbed] = False
-        costs[absorbed] = costs[:, absorbed] = np.inf
-        costs[kept] = costs[:, kept] = costs_with(kept)
+        is_open[absorbed], least[absorbed], partners[kept] = False, np.inf, absorbed
+        stale = np.flatnonzero(is_open & np.isin(partners, pair))

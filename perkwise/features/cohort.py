@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,10 @@ from perkwise.features.details import Details
 from perkwise.functions.numbers import with_finite_numbers
 from perkwise.functions.timing import local_time
 from perkwise.operators.skew import HotKeys, lookup, optional_lookup
-from perkwise.sources import schemas
-from perkwise.sources.warehouse import Source, Warehouse
-from perkwise.workspace import materialize
+from perkwise.sources import filesystem, schemas
+from perkwise.sources.sinks import read_document, write_document
+from perkwise.sources.warehouse import DETAIL_TABLES, Source, Warehouse
+from perkwise.workspace import concurrently, materialize
 
 IS_BOOKED = "flight_booked OR hotel_booked"
 
@@ -32,7 +33,7 @@ class Cohort:
     Attributes:
         rows: the session rows, repeated ones included.
         hot: their hot keys, or None if they are too few for skew to matter.
-        columns: the session-level columns that feature builders may use.
+        wanted: the session-level columns that feature builders may use, if they are stored.
         counts_copies: whether repeated rows count toward a user's activity.
     """
 
@@ -40,41 +41,67 @@ class Cohort:
     rows: DataFrame
     details: Details
     hot: HotKeys | None
-    columns: tuple[str, ...] = tuple(schemas.BASE)
+    wanted: tuple[str, ...] = tuple(schemas.BASE)
     counts_copies: bool = True
 
     @classmethod
-    def of(cls, spark: SparkSession, source: Source, expects_feed: bool = False) -> Cohort:
-        """The cohort of the stored sessions; with `expects_feed`, ready for the feed's skew too."""
+    def of(cls, spark: SparkSession, source: Source) -> Cohort:
+        """The cohort of the stored sessions."""
         warehouse = Warehouse.of(spark, source)
-        tables = ["sessions", "session_feed"] if expects_feed else ["sessions"]
+        rows = recent(warehouse.table("sessions"), warehouse)
+        hot = find_hot_keys(warehouse, ["sessions"], [rows])
+        return cls(warehouse, rows, Details(warehouse), hot)
+
+    @classmethod
+    def for_feed(cls, spark: SparkSession, source: Source, folder: str) -> Cohort:
+        """The same for a job that follows the feed over many runs, and keeps its state in `folder`.
+
+        Its tables can be looked up by key. The hot keys of sessions and feed are found only once.
+        """
+        warehouse = replace(Warehouse.of(spark, source), lookup_dir=f"{folder}/lookups")
+        tables, path = ["sessions", "session_feed"], f"{folder}/hot_keys"
         rows = [recent(warehouse.table(name), warehouse) for name in tables]
-        return cls(warehouse, rows[0], Details(warehouse), find_hot_keys(warehouse, tables, rows))
+        if filesystem.is_complete(spark, path):
+            hot = HotKeys(**read_document(spark, path))
+        elif hot := find_hot_keys(warehouse, tables, rows):
+            write_document(spark, asdict(hot), path)
+        return cls(warehouse, rows[0], Details(warehouse), hot)
+
+    @cached_property
+    def columns(self) -> tuple[str, ...]:
+        """Those of the wanted columns that the stored tables really have."""
+        details = set(self.wanted).difference(schemas.SESSIONS)
+        tables = ["sessions", *(x for x in DETAIL_TABLES if details & schemas.TABLES[x].keys())]
+        reads = (partial(self.warehouse.stored_columns, name) for name in tables)
+        stored = {name for names in concurrently(self.warehouse.spark, *reads) for name in names}
+        if schemas.STORED_NIGHTLY_PRICE in stored:
+            stored.add(schemas.NIGHTLY_PRICE)
+        return tuple(name for name in self.wanted if name in stored)
 
     def using(self, columns: Collection[str]) -> Cohort:
         """The same sessions with more or fewer columns on offer to the feature builders."""
-        return replace(self, columns=tuple(columns))
+        return replace(self, wanted=tuple(columns))
 
-    def after(self, deliveries: DataFrame, user_ids: DataFrame) -> Cohort:
-        """The sessions of some users once `deliveries`, one per session, replace the stored ones.
+    def after(self, fed: DataFrame, user_ids: DataFrame) -> Cohort:
+        """The sessions of some users once the `fed` ones replace the stored ones.
 
-        The stored sessions are scanned once, and all further work follows the history of these
-        users alone. From here on a session counts once toward its user's activity.
+        A fed row that `is_vacated` only says that its session has gone to another user. All work
+        follows the history of these users alone, and a session now counts once toward activity.
         """
-        stored, fed = (
+        stored = self.warehouse.rows_near("sessions", "user_id", user_ids)
+        stored, current = (
             lookup(rows.select(*schemas.SESSIONS), "user_id", [user_ids], self.hot, "left_semi")
-            for rows in (self._without_hot_copies(), recent(deliveries, self.warehouse))
+            for rows in (self._recent(stored), recent(fed.where("NOT is_vacated"), self.warehouse))
         )
-        rows = materialize(stored.join(deliveries, "session_id", "left_anti").unionByName(fed))
+        rows = materialize(stored.join(fed, "session_id", "left_anti").unionByName(current))
         details = Details.for_sessions(self.warehouse, rows)
         return replace(self, rows=rows, details=details, counts_copies=False)
 
-    def users_touched_by(self, deliveries: DataFrame) -> DataFrame:
-        """Each user that the deliveries name, or under whom one of their sessions is stored."""
-        session_ids = deliveries.select("session_id").distinct()
-        replaced = self._without_hot_copies().join(session_ids, "session_id", "left_semi")
-        users = replaced.select("user_id").union(deliveries.select("user_id"))
-        return materialize(users.dropna().distinct())
+    def owners_of(self, sessions: DataFrame) -> DataFrame:
+        """The session_id and stored user_id of each of these distinct sessions that is stored."""
+        columns = "session_id", "user_id", "session_start"
+        stored = self._recent(self.warehouse.rows_near("sessions", "session_id", sessions, columns))
+        return stored.join(sessions, "session_id", "left_semi").select("session_id", "user_id")
 
     def stays_active(self) -> Column:
         """Whether a user's `num_sessions` are enough once a merge has dropped the repeated rows."""
@@ -125,18 +152,23 @@ class Cohort:
         active = lookup(sessions, "user_id", users, self.hot).where("session_rows IS NOT NULL")
         return optional_lookup(active, "trip_id", trips, self.hot).selectExpr(*columns)
 
-    def _without_hot_copies(self) -> DataFrame:
-        """The rows, made safe to shuffle by session_id. Only hot sessions are moved for that."""
+    def _recent(self, rows: DataFrame) -> DataFrame:
+        """The recent rows, made safe to shuffle by session_id. Only hot sessions are moved."""
+        rows = recent(rows, self.warehouse)
         if self.hot is None or not self.hot.any_in(_COPIES_KEY):
-            return self.rows
-        rows, is_hot = _with_copies_key(self.rows), self.hot.is_hot(_COPIES_KEY)
+            return rows
+        rows, is_hot = _with_copies_key(rows), self.hot.is_hot(_COPIES_KEY)
         collapsed = rows.where(is_hot).dropDuplicates(["session_id"])
         return rows.where(~is_hot).unionByName(collapsed).drop(_COPIES_KEY)
 
 
 def recent(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The session rows that have a user and start after the warehouse's cut-off, if it has one."""
-    rows = rows.where("user_id IS NOT NULL")
+    return after_cutoff(rows.where("user_id IS NOT NULL"), warehouse)
+
+
+def after_cutoff(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The session rows that start after the warehouse's cut-off, if it has one."""
     if warehouse.cutoff is None:
         return rows
     return rows.where(F.col("session_start") > local_time(warehouse.cutoff))

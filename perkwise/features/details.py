@@ -22,7 +22,7 @@ class Details:
 
     Attributes:
         scope: if given, at most `MAX_BROADCAST_KEYS` sessions, to whose users and trips the
-            tables are filtered as they are scanned.
+            tables are narrowed down as they are read.
     """
 
     warehouse: Warehouse
@@ -62,10 +62,10 @@ class Details:
         return extras.dropDuplicates(["session_id"])
 
     def _table(self, name: str, key: str) -> DataFrame:
-        table = self.warehouse.table(name)
         if self.scope is None or self.warehouse.is_small(name):
-            return table
-        return table.join(F.broadcast(self.scope.select(key).distinct()), key, "left_semi")
+            return self.warehouse.table(name)
+        keys = self.scope.select(key).distinct()
+        return self.warehouse.rows_near(name, key, keys).join(F.broadcast(keys), key, "left_semi")
 
 
 def _latest_booking(bookings: DataFrame, time: str, wanted: Sequence[str]) -> DataFrame:

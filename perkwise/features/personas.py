@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +12,26 @@ from perkwise.features import profile, travel
 from perkwise.features.totals import Features, Sessions, UserTotals
 from perkwise.functions.columns import Expression, nth_name
 from perkwise.functions.numbers import or_zero
-from perkwise.operators.quantiles import exact_quantiles
+from perkwise.operators.quantiles import as_series, exact_quantiles, weighted_quantiles
+from perkwise.sources import schemas
+from perkwise.sources.sinks import small_frame
 from perkwise.workspace import materialize
 
 ASSIGNMENT = {"user_id": "bigint", "priority": "int", "persona": "string", "perk": "string"}
 
+USER_MEASURES = {
+    "user_id": "bigint",
+    "num_sessions": "bigint",
+    "revenue": "double",
+    "clicks": "double",
+    "cancel_share": "double",
+    "nights": "double",
+    "hotels": "bigint",
+    "is_parent": "boolean",
+    "bags": "double",
+    "discount_usage": "double",
+}
+
 Thresholds = Mapping[str, float | None]
 
 
@@ -112,6 +127,23 @@ def segment(users: DataFrame, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     return assign(users, fit_thresholds(users, levels))
 
 
+def segment_each(users: DataFrame, period: str, periods: Sequence, levels: Levels) -> DataFrame:
+    """`segment` the users of each of some few `periods`, under that period's own thresholds."""
+    users = materialize(users)
+    values = as_series(users, NUMERIC_MEASURES, by=[period])
+    values = values.selectExpr(f"concat_ws(' ', {period}, series) series", "value", "1 AS weight")
+    wanted = {
+        each: [(f"{each} {measure}", getattr(levels, level)) for level, measure in _THRESHOLDS]
+        for each in periods
+    }
+    found = weighted_quantiles(values, [quantile for own in wanted.values() for quantile in own])
+    names = [f"{level}_{measure}" for level, measure in _THRESHOLDS]
+    schema = schemas.ddl({period: dict(users.dtypes)[period], **dict.fromkeys(names, "double")})
+    rows = [(each, *map(found.get, own)) for each, own in wanted.items()]
+    thresholds = F.broadcast(small_frame(users.sparkSession, rows, schema))
+    return assign(users.join(thresholds, period), {}).drop(*names)
+
+
 def with_model_features(sessions: Sessions) -> DataFrame:
     """Each user's model features, priority, persona and perk, from one pass over the sessions."""
     totals = UserTotals(sessions)

@@ -96,8 +96,8 @@ def age_groups(totals: UserTotals) -> Features:
     """A user's whole age at the end of the data, and its band."""
     if not totals.has("birthdate", "session_end"):
         return {}
-    last_day = F.unix_date(F.to_date(totals.latest("session_end")))
-    age = ((last_day - totals.birth_day()) / DAYS_PER_YEAR).cast("int")
+    days = F.datediff(F.to_date(totals.latest("session_end")), totals.first_known("birthdate"))
+    age = (days / DAYS_PER_YEAR).cast("int")
     return {"age": age, "age_group": band(age, AGE_EDGES, AGE_LABELS)}
 
 
@@ -129,8 +129,8 @@ def text_attributes(totals: UserTotals) -> Features:
     """What describes a user in words: favourite destination, age group, gender and home."""
     return {
         "top_destination": totals.most_frequent("destination"),
-        "age_group": age_groups(totals)["age_group"],
-        **{name: totals.account(name) for name in ("gender", "home_country", "home_city")},
+        "age_group": age_groups(totals).get("age_group", F.lit(None).cast("string")),
+        **{name: totals.first_known(name) for name in ("gender", "home_country", "home_city")},
     }
 
 

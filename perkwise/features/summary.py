@@ -26,10 +26,10 @@ def summary_definitions(totals: UserTotals, as_of: date = AGE_DATE) -> Features:
     """The columns of `summary_features`."""
     # Per feature: the quantity that it needs, and how it is made of that quantity.
     recipes = {
-        "age": ("birthdate", lambda _: whole_years(totals.birth_day(), as_of)),
+        "age": ("birthdate", lambda x: whole_years(F.unix_date(totals.first_known(x)), as_of)),
         "avg_clicks": ("page_clicks", totals.mean),
         "total_cancellation": ("cancellation", totals.sum),
-        "gender": ("gender", lambda name: flag(totals.account(name) == "M")),
+        "gender": ("gender", lambda name: flag(totals.account_is(name, "M"))),
         "married": ("married", lambda name: flag(totals.account(name))),
         "session_duration_min": ("session_duration_min", totals.mean),
         "avg_flight_discount": ("flight_discount", totals.mean),

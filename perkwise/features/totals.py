@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,7 @@ class UserTotals:
         self._exact = exact
         self._totals: set[Total] = set()
         self._account_columns: set[str] = set()
+        self._account_figures: dict[str, tuple[Column, Callable[[Column], Column]]] = {}
         self._latest: dict[str, Column] = {}
         self._quantiles: dict[str, tuple[Column, float]] = {}
 
@@ -48,6 +49,11 @@ class UserTotals:
         """Whether the sessions supply all these columns or derived quantities."""
         return all(is_supplied(name, self.sessions.columns) for name in quantities)
 
+    def expects(self, quantity: str) -> bool:
+        """Whether the sessions are meant to supply a quantity, even if the tables lack it."""
+        is_cohort = isinstance(self.sessions, Cohort)
+        return is_supplied(quantity, self.sessions.wanted if is_cohort else self.sessions.columns)
+
     def row_count(self) -> Column:
         """The number of rows; in a cohort, each session is one row."""
         return self._ask(_ROW_COUNT)
@@ -99,17 +105,22 @@ class UserTotals:
 
     def account(self, name: str) -> Column:
         """A column of the user's account; the greatest value, if their rows disagree."""
-        if not self.has(name):
-            return F.lit(None).cast(_KINDS[name])
-        self._account_columns.add(name)
-        return F.col(name)
+        return self._of_account("greatest", name, F.col(name), F.max, _KINDS[name])
+
+    def first_known(self, name: str) -> Column:
+        """A column of the user's account; the first value by line_id, if their rows have one."""
+        if not self.has("line_id"):
+            return self.account(name)
+        first = partial(F.min_by, ord=F.when(F.isnotnull(name), F.col("line_id")))
+        return self._of_account("first", name, F.col(name), first, _KINDS[name])
+
+    def account_is(self, name: str, value: str) -> Column:
+        """Whether a column of the user's account has this value in any of their rows."""
+        return self._of_account(f"{value}_as", name, F.col(name) == value, F.max, "boolean")
 
     def birth_day(self) -> Column:
         """The birthdate in days since 1970; the mean, if the user's rows disagree."""
-        if not self.has("birthdate"):
-            return F.lit(None).cast("int")
-        self._account_columns.add("birthdate")
-        return F.col("birth_day")
+        return self._of_account("mean", "birthdate", F.unix_date("birthdate"), F.avg, "int")
 
     def is_active(self) -> Column:
         """Whether the user has enough sessions in their cohort."""
@@ -144,6 +155,15 @@ class UserTotals:
             return F.lit(None).cast(kind_if_absent)
         return self._ask(Total(quantity, statistic))
 
+    def _of_account(
+        self, label: str, name: str, value: Column, merge: Callable, kind_if_absent: str
+    ) -> Column:
+        if not self.has(name):
+            return F.lit(None).cast(kind_if_absent)
+        self._account_columns.add(name)
+        self._account_figures[f"{label}_{name}"] = value, merge
+        return F.col(f"{label}_{name}")
+
     def _ask(self, total: Total) -> Column:
         self._totals.add(total)
         return F.expr(total.name)
@@ -163,22 +183,23 @@ class UserTotals:
             for total in of_visits
         )
         visits = cohort.sessions if minds_copies else cohort.counted_rows
-        parts = [roll_up(visits(sorted(_inputs(of_visits) - {"copies"})), of_visits)]
+        parts = [(visits(sorted(self._inputs(of_visits) - {"copies"})), of_visits)]
         if of_trips:
-            parts.append(roll_up(cohort.trip_sessions(_inputs(of_trips)), of_trips))
+            parts.append((cohort.trip_sessions(self._inputs(of_trips)), of_trips))
         if tracked:
-            parts.append(roll_up(cohort.tracked_sessions(_inputs(tracked)), tracked))
-        users = _joined(parts + cohort.details.accounts(self._account_columns))
-        if "birthdate" in self._account_columns:
-            users = users.withColumn("birth_day", F.unix_date("birthdate"))
-        return users
+            parts.append((cohort.tracked_sessions(self._inputs(tracked)), tracked))
+        users = _joined([self._rolled_up(parts), *cohort.details.accounts(self._account_columns)])
+        return users.withColumns({name: x for name, (x, _) in self._account_figures.items()})
+
+    def _inputs(self, totals: Iterable[Total]) -> set[str]:
+        return {name for total in totals for name in total.inputs}
+
+    def _rolled_up(self, parts: Sequence[tuple[DataFrame, list[Total]]]) -> DataFrame:
+        return _joined([roll_up(sessions, totals) for sessions, totals in parts])
 
     def _frame_totals(self, rows: DataFrame) -> DataFrame:
         parts = [roll_up(with_finite_numbers(rows), sorted({_ROW_COUNT, *self._totals}))]
-        accounts = {name: F.max(name) for name in sorted(self._account_columns)}
-        if "birthdate" in accounts:
-            accounts["birth_day"] = F.avg(F.unix_date("birthdate"))
-        if accounts:
+        if accounts := {name: merge(x) for name, (x, merge) in self._account_figures.items()}:
             parts.append(rows.groupBy("user_id").agg(*named(accounts)))
         return _joined(parts)
 
@@ -197,9 +218,5 @@ class UserTotals:
         return users.withColumns(constants)
 
 
-def _inputs(totals: Iterable[Total]) -> set[str]:
-    return {name for total in totals for name in total.inputs}
-
-
 def _joined(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda users, more: users.join(more, "user_id", "left"), tables)

@@ -140,7 +140,7 @@ def _trips(totals: UserTotals) -> Features:
     }
     if "flight_distance_km" in totals.sessions.columns:
         features["avg_km_flown"] = totals.mean("flight_distance_km")
-    if totals.has("stay_days"):
+    if totals.expects("stay_days"):
         features["avg_trip_duration_days"] = totals.mean("stay_days")
     features["multi_booking_rate"] = F.try_divide(totals.combined_trips(), features["num_trips"])
     return features

@@ -35,7 +35,7 @@ class HotKeys:
     @classmethod
     def find(cls, keys: DataFrame, about_rows: int) -> HotKeys:
         """Look for hot values in every column of `keys`, with one scan."""
-        partitions = _shuffle_partitions(keys.sparkSession)
+        partitions = shuffle_partitions(keys.sparkSession)
         sampled_share = SAMPLED_ROWS_PER_PARTITION * partitions / max(about_rows, 1)
         sample = keys.sample(min(sampled_share, 1.0), seed=0)
         hashed = [F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in keys.columns]
@@ -133,7 +133,8 @@ def balanced_join(
     return lookup(facts, key, [dimension], HotKeys.among(facts.select(key)), how, spread_by)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session's shuffles go at first."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 

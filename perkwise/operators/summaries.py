@@ -114,10 +114,33 @@ def describe_texts(frame: DataFrame) -> DataFrame:
     return described.fillna(0, ["non_null_count", "distinct_count"])
 
 
-def segment_means(users: DataFrame, segment: str) -> DataFrame:
-    """Per value of the `segment` column: n_users and the mean of every numeric feature."""
-    means = {name: F.avg(name) for name in numeric_columns(users, ("user_id", segment))}
-    return users.groupBy(segment).agg(F.count("*").alias("n_users"), *named(means))
+def describe_columns(frame: DataFrame) -> DataFrame:
+    """`describe_numbers` and `describe_texts` in one table; other columns are only counted."""
+    frame = frame.drop("user_id")
+    others = frame.drop(*numeric_columns(frame), *text_columns(frame))
+    described = describe_numbers(frame)
+    if text_columns(frame):
+        described = describe_texts(frame).unionByName(described, allowMissingColumns=True)
+    if others.columns:
+        counted = value_presence(others).selectExpr("column_name", "present_values non_null_count")
+        described = described.unionByName(counted, allowMissingColumns=True)
+    return described
+
+
+def segment_means(users: DataFrame, *segment: str) -> DataFrame:
+    """Per value of the `segment` columns: n_users and the mean of every numeric feature."""
+    means = {name: F.avg(name) for name in numeric_columns(users, ("user_id", *segment))}
+    return users.groupBy(*segment).agg(F.count("*").alias("n_users"), *named(means))
+
+
+def text_profiles(users: DataFrame, segment: Sequence[str]) -> DataFrame:
+    """Per value of the `segment` columns: cluster_users, and each text column's commonest value."""
+    attributes = text_columns(users, ("user_id", *segment))
+    values = users.unpivot(list(segment), attributes, "attribute", "value")
+    counted = values.groupBy(*values.columns).count().groupBy(*segment, "attribute")
+    modes = counted.agg(F.sum("count").alias("size"), most_frequent("value", "count").alias("mode"))
+    columns = {x: F.max(F.when(F.col("attribute") == x, F.col("mode"))) for x in attributes}
+    return modes.groupBy(*segment).agg(F.max("size").alias("cluster_users"), *named(columns))
 
 
 def segment_modes(users: DataFrame, segment: str) -> DataFrame:

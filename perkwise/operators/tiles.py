@@ -14,8 +14,10 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from perkwise.workspace import materialize_in_turn
+from perkwise.operators.skew import balanced_join, shuffle_partitions
+from perkwise.workspace import materialize, materialize_in_turn
 
 MIN_BLOCK_ROWS = 2**11
 MAX_BLOCK_ROWS = 2**17
@@ -93,5 +95,37 @@ def map_tiles(
     return materialize_in_turn(map(reduced, waves))
 
 
+def map_groups(
+    rows: DataFrame,
+    shared: DataFrame,
+    key: str,
+    apply: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """What `apply` returns for each block of a key's `rows` together with its `shared` rows.
+
+    `rows` must be materialized and have an `id`. A key may hold any number of them, but only as
+    many shared rows as fit in a task.
+    """
+    blocks = F.ceil(F.count("*") / MAX_BLOCK_ROWS).alias("_blocks")
+    sizes = materialize(rows.groupBy(key).agg(blocks))
+    split = balanced_join(rows, key, sizes, "inner", spread_by="id")
+    split = split.select(*rows.columns, F.pmod(F.xxhash64("id"), "_blocks").alias("_block"))
+    copies = shared.join(sizes, key).selectExpr("*", "explode(sequence(0, _blocks - 1)) AS _block")
+
+    def on_block(block: pa.Table, own: pa.Table) -> pa.Table:
+        return apply(block.drop_columns("_block"), own) if block else pa.table({})
+
+    tiles = sizes.select(F.sum("_blocks")).first()[0] or 1
+    one, other = (spread_out(side, tiles, key, "_block") for side in (split, copies))
+    return one.cogroup(other).applyInArrow(on_block, schema)
+
+
+def spread_out(rows: DataFrame, tiles: int, *keys: str) -> GroupedData:
+    """The rows grouped into about so many tiles, in partitions that Spark will not merge."""
+    most = max(shuffle_partitions(rows.sparkSession), _wanted_tiles(rows))
+    return rows.repartition(min(tiles, most), *keys).groupBy(*keys)
+
+
 def _wanted_tiles(rows: DataFrame) -> int:
     return TILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.clustering.kmeans import fit_kmeans
-from perkwise.clustering.microclusters import MicroClusters
 from perkwise.clustering.pca import Projection
+from perkwise.clustering.precision import DEFAULT_PRECISION, Precision
 from perkwise.clustering.scaling import FeatureSpace
 from perkwise.clustering.storage import Model
 from perkwise.clustering.ward import merges
@@ -17,14 +18,20 @@ from perkwise.features import profile, travel
 from perkwise.features.cohort import Cohort
 from perkwise.features.totals import UserTotals
 from perkwise.operators.summaries import segment_modes
-from perkwise.plans.clusters import DEFAULT_CLUSTERS, train_kmeans
+from perkwise.plans.clusters import DEFAULT_CLUSTERS, store_leaves, train_kmeans
 from perkwise.sources.sinks import small_frame
 from perkwise.sources.warehouse import Source
-from perkwise.workspace import materialize
+from perkwise.workspace import materialize, output_folder
+
+GRID_CELLS = 50
 
 
 def cluster_scatter(
-    spark: SparkSession, source: Source, n_clusters: int = DEFAULT_CLUSTERS, cells: int = 50
+    spark: SparkSession,
+    source: Source,
+    n_clusters: int = DEFAULT_CLUSTERS,
+    cells: int = GRID_CELLS,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """A scatter plot of the k-means clusters on the first two components, for any number of users.
 
@@ -34,41 +41,55 @@ def cluster_scatter(
     users = travel.model_features(Cohort.of(spark, source))
     with FeatureSpace.of(users) as space:
         plane = Projection.fit(space.moments).leading(2)
-        model = Model(plane, space.scaler, fit_kmeans(space.scaled, n_clusters))
-    placed = materialize(model.transform(users).select("cluster", "pc1", "pc2"))
+        kmeans = fit_kmeans(space.scaled, n_clusters, precision=precision)
+    placed = Model(plane, space.scaler, kmeans).transform(users).select("cluster", "pc1", "pc2")
+    return scatter_markers(materialize(placed), ["cluster"], cells)
+
+
+def scatter_markers(placed: DataFrame, by: Sequence[str], cells: int = GRID_CELLS) -> DataFrame:
+    """Materialized users with `pc1` and `pc2`, as one marker per group and cell of a grid."""
     extent = placed.agg(F.min("pc1"), F.max("pc1"), F.min("pc2"), F.max("pc2")).first()
     grid_x = _grid_cell("pc1", *extent[:2], cells).alias("grid_x")
     grid_y = _grid_cell("pc2", *extent[2:], cells).alias("grid_y")
-    return placed.groupBy("cluster", grid_x, grid_y).agg(
+    return placed.groupBy(*by, grid_x, grid_y).agg(
         F.avg("pc1").alias("pc1"), F.avg("pc2").alias("pc2"), F.count("*").alias("n_users")
     )
 
 
 def cluster_profile_categorical(
-    spark: SparkSession, source: Source, n_clusters: int = DEFAULT_CLUSTERS
+    spark: SparkSession,
+    source: Source,
+    n_clusters: int = DEFAULT_CLUSTERS,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """The size of each k-means cluster, and the most common value of every text attribute in it."""
     totals = UserTotals(Cohort.of(spark, source))
     attributes = profile.text_attributes(totals)
     undated = materialize(totals.select({**travel.model_definitions(totals), **attributes}))
     users = travel.with_recency(undated, travel.horizon_of(undated))
-    model = train_kmeans(users, n_clusters)
+    model = train_kmeans(users, n_clusters, precision=precision)
     modes = segment_modes(model.transform(users).select("cluster", *attributes), "cluster")
     sizes = small_frame(spark, enumerate(model.steps[-1].sizes), "cluster int, n_users bigint")
     return F.broadcast(sizes).join(modes, "cluster")
 
 
-def ward_dendrogram(spark: SparkSession, source: Source) -> DataFrame:
-    """Every merge of Ward's hierarchy above the micro-clusters; a jump in height suggests a cut.
+def ward_dendrogram(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    leaves: int = DEFAULT_PRECISION.leaves,
+) -> DataFrame:
+    """The top of Ward's dendrogram, from `leaves` groups of users up; a jump suggests a cut.
 
-    Groups are named after their first micro-cluster. The height is the usual Ward distance, the
-    root of twice the rise in the sum of squares.
+    Groups are named after their first leaf. The `leaves` are stored with their sizes and sums of
+    squares, and each user's leaf as `user_leaves`, so any cut can be traced to its users. The
+    height is the usual Ward distance, the root of twice the rise in the sum of squares.
     """
-    with FeatureSpace.of(travel.model_features(Cohort.of(spark, source))) as space:
-        leaves = MicroClusters.of(space.scaled)
+    users = travel.model_features(Cohort.of(spark, source))
+    summary, _ = store_leaves(users, output_folder(spark, output_dir, "ward_dendrogram"), 1, leaves)
     rows = [
-        (step, len(leaves) - step, *groups_and_sizes, math.sqrt(2 * cost))
-        for step, (*groups_and_sizes, cost) in enumerate(merges(leaves), start=1)
+        (step, len(summary) - step, *groups_and_sizes, math.sqrt(2 * cost))
+        for step, (*groups_and_sizes, cost) in enumerate(merges(summary), start=1)
     ]
     schema = """step int, groups_left int, kept_group int, absorbed_group int, kept_users bigint,
                 absorbed_users bigint, height double"""

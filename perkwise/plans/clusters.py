@@ -9,15 +9,16 @@ from perkwise.clustering.dbscan import DEFAULT_MIN_NEIGHBOURS, DEFAULT_RADIUS, d
 from perkwise.clustering.kmeans import fit_kmeans
 from perkwise.clustering.microclusters import DEFAULT_SEED, MicroClusters
 from perkwise.clustering.mixture import fit_mixture
-from perkwise.clustering.points import Points
-from perkwise.clustering.scaling import FeatureSpace, Moments, Scaler
+from perkwise.clustering.nearby import neighbour_distances
+from perkwise.clustering.precision import DEFAULT_PRECISION, Precision
+from perkwise.clustering.scaling import FeatureSpace, Scaler
 from perkwise.clustering.storage import Model
 from perkwise.clustering.ward import fit_ward
 from perkwise.features import travel
 from perkwise.features.cohort import Cohort
 from perkwise.operators.summaries import segment_means
 from perkwise.sources import schemas
-from perkwise.sources.sinks import read_csv, write_csv
+from perkwise.sources.sinks import read_csv, small_frame, write_csv, write_table
 from perkwise.sources.warehouse import Source
 from perkwise.workspace import concurrently, materialize, output_folder
 
@@ -30,10 +31,11 @@ def kmeans_clusters(
     output_dir: str | None = None,
     n_clusters: int = DEFAULT_CLUSTERS,
     seed: int = DEFAULT_SEED,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """Each user's k-means cluster and distance to its mean. Stores the `model`."""
     users = travel.model_features(Cohort.of(spark, source))
-    model = train_kmeans(users, n_clusters, seed)
+    model = train_kmeans(users, n_clusters, seed, precision)
     model.save(spark, f"{output_folder(spark, output_dir, 'kmeans_clusters')}/model")
     return model.transform(users).select("user_id", "cluster", "distance")
 
@@ -44,25 +46,34 @@ def gmm_clusters(
     output_dir: str | None = None,
     n_clusters: int = DEFAULT_CLUSTERS,
     seed: int = DEFAULT_SEED,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """Each user's most probable component of a Gaussian mixture. Stores the `model`."""
     users = travel.model_features(Cohort.of(spark, source))
     with FeatureSpace.of(users) as space:
-        start = fit_kmeans(space.scaled, n_clusters, seed)
-        model = Model(space.scaler, fit_mixture(space.scaled, start))
+        start = fit_kmeans(space.scaled, n_clusters, seed, precision)
+        model = Model(space.scaler, fit_mixture(space.scaled, start, precision))
     model.save(spark, f"{output_folder(spark, output_dir, 'gmm_clusters')}/model")
     return model.transform(users).select("user_id", "cluster", "probability", "log_density")
 
 
 def ward_clusters(
-    spark: SparkSession, source: Source, n_clusters: int = DEFAULT_CLUSTERS
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    n_clusters: int = DEFAULT_CLUSTERS,
+    leaves: int = DEFAULT_PRECISION.leaves,
 ) -> DataFrame:
-    """Each user's group after bottom-up merging by Ward's criterion."""
+    """Each user's group after bottom-up merging by Ward's criterion, from `leaves` micro-clusters.
+
+    The `leaves` are stored with their sums of squares, and each user's leaf as `user_leaves`.
+    """
     users = travel.model_features(Cohort.of(spark, source))
-    with FeatureSpace.of(users) as space:
-        leaves = MicroClusters.of(space.scaled, n_clusters)
-    model = Model(space.scaler, fit_ward(space.scaled.columns, leaves, n_clusters))
-    return model.transform(users).select("user_id", "cluster")
+    folder = output_folder(spark, output_dir, "ward_clusters")
+    summary, members = store_leaves(users, folder, n_clusters, leaves)
+    clusters = enumerate(fit_ward(travel.MODEL_FEATURES, summary, n_clusters).clusters)
+    cut = F.broadcast(small_frame(spark, clusters, "leaf int, cluster int"))
+    return members.join(cut, "leaf").select("user_id", "cluster")
 
 
 def dbscan_clusters(
@@ -73,10 +84,19 @@ def dbscan_clusters(
 ) -> DataFrame:
     """Each user's dense group, or -1 for noise, and whether they are at its core."""
     users = travel.model_features(Cohort.of(spark, source))
-    scaler = Scaler.fit(Moments.of(Points.of(users)))
+    scaler = Scaler.of(users)
     return dbscan(scaler.transform(users), scaler.columns, radius, min_neighbours)
 
 
+def dbscan_radius_curve(
+    spark: SparkSession, source: Source, min_neighbours: int = DEFAULT_MIN_NEIGHBOURS
+) -> DataFrame:
+    """The least DBSCAN radius that makes each user core, and the share of users who then are."""
+    users = travel.model_features(Cohort.of(spark, source))
+    scaler = Scaler.of(users)
+    return neighbour_distances(scaler.transform(users), scaler.columns, min_neighbours)
+
+
 def saved_cluster_profiles(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
@@ -99,20 +119,47 @@ def profile_saved_run(spark: SparkSession, folder: str, method: str = "kmeans")
     Raises:
         ValueError: if a user has no label, or more than one.
     """
-    schema = schemas.ddl({"user_id": "bigint", **travel.MODEL_FEATURES})
-    features = read_csv(spark, f"{folder}/features", schema)
-    labels = read_csv(spark, f"{folder}/labels_{method}", f"user_id bigint, cluster_{method} int")
-    sole_label = F.when(F.count("*") == 1, F.max(f"cluster_{method}")).alias("cluster")
-    labelled = features.join(labels.groupBy("user_id").agg(sole_label), "user_id", "left")
+    labels = read_labels(spark, folder, method).toDF("user_id", "cluster")
+    labelled = read_features(spark, folder).join(labels, "user_id", "left")
     profiles = materialize(segment_means(labelled, "cluster"))
     if unlabelled := profiles.where("cluster IS NULL").first():
         raise ValueError(f"{unlabelled.n_users} users in {folder} do not have exactly one label.")
     return profiles
 
 
+def read_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The unscaled model features that a clustering run has stored."""
+    schema = schemas.ddl({"user_id": "bigint", **travel.MODEL_FEATURES})
+    return read_csv(spark, f"{folder}/features", schema)
+
+
+def read_labels(spark: SparkSession, folder: str, method: str) -> DataFrame:
+    """Each user's stored `cluster_<method>`; null if they have more than one."""
+    name = f"cluster_{method}"
+    labels = read_csv(spark, f"{folder}/labels_{method}", f"user_id bigint, {name} int")
+    return labels.groupBy("user_id").agg(F.when(F.count("*") == 1, F.max(name)).alias(name))
+
+
+def store_leaves(
+    users: DataFrame, folder: str, n_clusters: int, leaves: int
+) -> tuple[MicroClusters, DataFrame]:
+    """The leaves of Ward's hierarchy and each user's leaf, stored as `leaves` and `user_leaves`."""
+    with FeatureSpace.of(users) as space:
+        summary = MicroClusters.of(space.scaled, n_clusters, leaves=leaves)
+    uncut = Model(space.scaler, fit_ward(space.scaled.columns, summary, len(summary)))
+    members = uncut.transform(users).selectExpr("user_id", "cluster AS leaf")
+    rows = zip(range(len(summary)), summary.sizes, summary.squares, summary.means.tolist())
+    schema = "leaf int, n_users bigint, sum_of_squares double, centre array<double>"
+    write_table(small_frame(users.sparkSession, rows, schema), f"{folder}/leaves")
+    return summary, write_table(members, f"{folder}/user_leaves")
+
+
 def train_kmeans(
-    users: DataFrame, n_clusters: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED
+    users: DataFrame,
+    n_clusters: int = DEFAULT_CLUSTERS,
+    seed: int = DEFAULT_SEED,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> Model:
     """The scaler and the k-means partition of the users' model features."""
     with FeatureSpace.of(users, travel.MODEL_FEATURES) as space:
-        return Model(space.scaler, fit_kmeans(space.scaled, n_clusters, seed))
+        return Model(space.scaler, fit_kmeans(space.scaled, n_clusters, seed, precision))

@@ -10,14 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkwise.clustering import scores
 from perkwise.clustering.dbscan import DEFAULT_MIN_NEIGHBOURS, DEFAULT_RADIUS, dbscan
 from perkwise.clustering.evaluation import agreement, evaluate
 from perkwise.clustering.kmeans import fit_kmeans
-from perkwise.clustering.microclusters import DEFAULT_SEED, MicroClusters, draw_anchors
+from perkwise.clustering.microclusters import DEFAULT_SEED, MicroClusters
 from perkwise.clustering.mixture import fit_mixture
 from perkwise.clustering.pca import Projection
 from perkwise.clustering.points import Points
+from perkwise.clustering.precision import DEFAULT_PRECISION, Precision
 from perkwise.clustering.scaling import FeatureSpace
 from perkwise.clustering.storage import Model, Step
 from perkwise.clustering.ward import fit_ward
@@ -32,7 +32,7 @@ from perkwise.workspace import concurrently, materialize, output_folder
 log = logging.getLogger(__name__)
 
 METHODS = ("kmeans", "gmm", "agg", "dbscan")
-_SCORES = "n_clusters int, silhouette double, davies_bouldin double"
+METRICS = "method string, n_clusters int, silhouette double, davies_bouldin double"
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,7 @@ class Comparison:
     n_clusters: int = DEFAULT_CLUSTERS
     radius: float = DEFAULT_RADIUS
     min_neighbours: int = DEFAULT_MIN_NEIGHBOURS
+    precision: Precision = DEFAULT_PRECISION
     seed: int = DEFAULT_SEED
 
     def run(self, users: DataFrame, folder: str) -> DataFrame:
@@ -56,11 +57,10 @@ class Comparison:
         with FeatureSpace.of(users) as space:
             columns, scaled = space.scaled.columns, materialize(space.scaler.transform(users))
             plane = Projection.fit(space.moments).leading(2).transform(users)
-            steps, density_labels, anchors, *_ = concurrently(
+            steps, density_labels, *_ = concurrently(
                 spark,
                 partial(self.fit_models, space.scaled),
                 partial(self._density_labels, scaled, columns),
-                partial(draw_anchors, space.scaled, scores.SILHOUETTE_ANCHORS),
                 partial(write_csv, users, f"{folder}/features"),
                 partial(write_csv, scaled, f"{folder}/standardized"),
                 partial(write_csv, plane.select("user_id", "pc1", "pc2"), f"{folder}/projection"),
@@ -71,16 +71,16 @@ class Comparison:
         models["scaler"] = Model(space.scaler)
         found, *_ = concurrently(
             spark,
-            partial(evaluate, labelled, columns, methods, anchors),
+            partial(evaluate, labelled, columns, methods, self.precision.silhouette_tolerance),
             *(partial(_write_labels, labelled, method, folder) for method in methods),
             *(partial(models[name].save, spark, f"{folder}/models/{name}") for name in models),
         )
         rows = [(method, *found[method]) for method in methods]
-        metrics = small_frame(spark, rows, f"method string, {_SCORES}")
+        metrics = small_frame(spark, rows, METRICS)
         write_csv(metrics.coalesce(1), f"{folder}/metrics")
 
         if not methods:
-            return small_frame(spark, [], f"method string, user_id bigint, cluster int, {_SCORES}")
+            return small_frame(spark, [], f"user_id bigint, cluster int, {METRICS}")
         results = labelled.unpivot("user_id", methods, "method", "cluster")
         return results.join(F.broadcast(metrics), "method")
 
@@ -89,14 +89,15 @@ class Comparison:
         wanted = set(self.methods)
         if wanted.isdisjoint(["kmeans", "gmm", "agg"]):
             return {}
-        summary = MicroClusters.of(points, self.n_clusters, self.seed)
+        k, precision = self.n_clusters, self.precision
+        summary = MicroClusters.of(points, k, self.seed, precision.leaves)
         models: dict[str, Step] = {}
         if not wanted.isdisjoint(["kmeans", "gmm"]):
-            models["kmeans"] = fit_kmeans(points, self.n_clusters, self.seed, summary)
+            models["kmeans"] = fit_kmeans(points, k, self.seed, precision, summary)
         if "gmm" in wanted:
-            models["gmm"] = fit_mixture(points, models["kmeans"])
+            models["gmm"] = fit_mixture(points, models["kmeans"], precision)
         if "agg" in wanted:
-            models["agg"] = fit_ward(points.columns, summary, self.n_clusters)
+            models["agg"] = fit_ward(points.columns, summary, k)
         return {method: model for method, model in models.items() if method in wanted}
 
     def _known_methods(self) -> list[str]:
@@ -119,11 +120,12 @@ def compare_clustering_methods(
     n_clusters: int = DEFAULT_CLUSTERS,
     radius: float = DEFAULT_RADIUS,
     min_neighbours: int = DEFAULT_MIN_NEIGHBOURS,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """Cluster the active users by each method, score the methods, and store the whole run."""
     users = travel.model_features(Cohort.of(spark, source))
     folder = output_folder(spark, output_dir, "compare_clustering_methods")
-    return Comparison(methods, n_clusters, radius, min_neighbours).run(users, folder)
+    return Comparison(methods, n_clusters, radius, min_neighbours, precision).run(users, folder)
 
 
 def compare_export_clusterings(
@@ -134,24 +136,27 @@ def compare_export_clusterings(
     n_clusters: int = DEFAULT_CLUSTERS,
     radius: float = DEFAULT_RADIUS,
     min_neighbours: int = DEFAULT_MIN_NEIGHBOURS,
-    multiline: bool = False,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """The comparison of clustering methods for all users of a session-level CSV export.
 
-    `source` and `multiline` are as for `load_session_export`.
+    `source` is as for `load_session_export`.
     """
-    users = features_of_export(Warehouse.of(spark, source), multiline)
+    users = features_of_export(Warehouse.of(spark, source))
     folder = output_folder(spark, output_dir, "compare_export_clusterings")
-    return Comparison(methods, n_clusters, radius, min_neighbours).run(users, folder)
+    return Comparison(methods, n_clusters, radius, min_neighbours, precision).run(users, folder)
 
 
 def clustering_agreement(
-    spark: SparkSession, source: Source, n_clusters: int = DEFAULT_CLUSTERS
+    spark: SparkSession,
+    source: Source,
+    n_clusters: int = DEFAULT_CLUSTERS,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """Whether the personas, k-means, the mixture and Ward's hierarchy find the same segments."""
     users = personas.with_model_features(Cohort.of(spark, source))
     with FeatureSpace.of(users, travel.MODEL_FEATURES) as space:
-        steps = Comparison(n_clusters=n_clusters).fit_models(space.scaled)
+        steps = Comparison(n_clusters=n_clusters, precision=precision).fit_models(space.scaled)
     scaled = space.scaler.transform(users).withColumn("persona", F.col("priority"))
     return agreement(_with_labels(scaled, steps, None), ["persona", *steps])
 

@@ -46,15 +46,21 @@ def exploration_report(
     The base table is joined once; each report then reads only its own columns of it.
     """
     folder = output_folder(spark, output_dir, "exploration_report")
-
-    def store(report: Report, sessions: DataFrame) -> DataFrame:
-        return write_table(report(sessions), f"{folder}/{report.__name__}")
-
     reports = (completeness.headline_figures, *REPORTS)
     with staging_scope(spark):
         base = materialize(_slimmed(Cohort.of(spark, source).base_table(), reports))
-        headline, *_ = concurrently(spark, *(partial(store, report, base) for report in reports))
-    return headline
+        return store_reports(base, folder, reports)[0]
+
+
+def store_reports(
+    sessions: DataFrame, folder: str, reports: Iterable[Report] = REPORTS
+) -> list[DataFrame]:
+    """Run reports side by side on materialized sessions, and store each under its own name."""
+
+    def store(report: Report) -> DataFrame:
+        return write_table(report(sessions), f"{folder}/{report.__name__}")
+
+    return concurrently(sessions.sparkSession, *(partial(store, report) for report in reports))
 
 
 def discount_conversion(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perkwise.features import personas, profile, travel
-from perkwise.features.cohort import IS_BOOKED, Cohort
+from perkwise.features.cohort import IS_BOOKED, Cohort, after_cutoff
+from perkwise.features.history import MONTH, MonthlyTotals
 from perkwise.features.personas import DEFAULT_LEVELS, Levels
 from perkwise.features.totals import UserTotals
 from perkwise.functions.columns import named
 from perkwise.functions.numbers import or_zero
+from perkwise.functions.timing import month_start
 from perkwise.operators import summaries
 from perkwise.operators.ranking import first_per_key
 from perkwise.operators.skew import lookup
@@ -18,7 +20,7 @@ from perkwise.reports import conversion
 from perkwise.sources import feed
 from perkwise.sources.sinks import write_table
 from perkwise.sources.warehouse import Source, Warehouse
-from perkwise.workspace import output_folder
+from perkwise.workspace import output_folder, staging_scope
 
 ARMS = ("perk", "control")
 
@@ -39,6 +41,34 @@ def persona_perks(
     return write_table(assigned.select(*personas.ASSIGNMENT), f"{folder}/perks")
 
 
+def persona_history(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    typical_level: float = DEFAULT_LEVELS.typical,
+    high_level: float = DEFAULT_LEVELS.high,
+) -> DataFrame:
+    """The persona and perk that each user would have had at the end of every month with sessions.
+
+    Stores the `history`, and as `moves` the users per month, previous persona and persona.
+    """
+    cohort = Cohort.of(spark, source)
+    folder = output_folder(spark, output_dir, "persona_history")
+    starts = after_cutoff(cohort.warehouse.table("sessions"), cohort.warehouse)
+    calendar = starts.select(month_start("session_start").alias(MONTH)).dropna().distinct()
+    months = sorted(month for (month,) in calendar.collect())
+    totals = MonthlyTotals(cohort, months)
+    with staging_scope(spark):
+        measured = totals.select({MONTH: F.col(MONTH), **personas.measures(totals)})
+        assigned = personas.segment_each(measured, MONTH, months, Levels(typical_level, high_level))
+        previous = F.lag("persona").over(Window.partitionBy("user_id").orderBy(MONTH))
+        history = assigned.select(MONTH, *personas.ASSIGNMENT, previous.alias("previous_persona"))
+        history = write_table(history, f"{folder}/history")
+    moves = history.groupBy(MONTH, "previous_persona", "persona")
+    write_table(moves.agg(F.count("*").alias("n_users")), f"{folder}/moves")
+    return history
+
+
 def persona_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """What each perk would reach: every persona's users and revenue, and its share of both."""
     entries = []

@@ -14,10 +14,10 @@ from perkwise.functions.columns import Expression, column, named, names_that_hol
 from perkwise.functions.numbers import or_zero
 from perkwise.functions.timing import AGE_DATE
 from perkwise.sources import exports
-from perkwise.sources.schemas import NIGHTLY_PRICE
+from perkwise.sources.schemas import BASE, NIGHTLY_PRICE, TABLES
 from perkwise.sources.sinks import write_csv, write_table
 from perkwise.sources.warehouse import Source, Warehouse
-from perkwise.workspace import concurrently, materialize, output_folder
+from perkwise.workspace import concurrently, materialize, output_folder, staging_scope
 
 
 def base_sessions(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -36,20 +36,22 @@ def active_users(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def load_session_export(
-    spark: SparkSession, source: Source, output_dir: str | None = None, multiline: bool = False
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Load CSV exports into a typed table, and their broken lines into a quarantine.
 
-    `source` holds either an export_lines table or the CSV files themselves; `multiline` says
-    that quoted fields in those files may hold line breaks.
+    `source` holds either an export_lines table or the CSV files themselves.
     """
     folder = output_folder(spark, output_dir, "load_session_export")
-    lines = exports.read_lines(Warehouse.of(spark, source), multiline)
-    loaded, _ = concurrently(
-        spark,
-        lambda: write_table(exports.loaded_rows(lines), f"{folder}/sessions"),
-        lambda: write_table(exports.rejected_lines(lines), f"{folder}/quarantine"),
-    )
+    with staging_scope(spark):
+        lines = materialize(exports.parsed(exports.read_lines(Warehouse.of(spark, source))))
+        rows = exports.having(lines, exports.LOADED).select("line_id", *BASE)
+        rejected = exports.having(lines, exports.REJECTED).select(*TABLES["export_lines"])
+        loaded, _ = concurrently(
+            spark,
+            lambda: write_table(rows, f"{folder}/sessions"),
+            lambda: write_table(rejected, f"{folder}/quarantine"),
+        )
     return loaded
 
 

@@ -75,16 +75,7 @@ def describe_text(spark: SparkSession, source: Source) -> DataFrame:
 
 def feature_summary_report(spark: SparkSession, source: Source) -> DataFrame:
     """A summary of every feature of the user profiles, to look over before modelling."""
-    profiles = profile.profile_features(Cohort.of(spark, source)).drop("user_id")
-    others = profiles.drop(*summaries.numeric_columns(profiles), *summaries.text_columns(profiles))
-    counted = summaries.value_presence(others).selectExpr(
-        "column_name", "present_values AS non_null_count"
-    )
-    return (
-        summaries.describe_texts(profiles)
-        .unionByName(summaries.describe_numbers(profiles), allowMissingColumns=True)
-        .unionByName(counted, allowMissingColumns=True)
-    )
+    return summaries.describe_columns(profile.profile_features(Cohort.of(spark, source)))
 
 
 def source_integrity_audit(

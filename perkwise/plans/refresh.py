@@ -1,25 +1,26 @@
 """Jobs that bring stored tables up to date with the session feed.
 
-The first run into an output folder stores the starting table. Every run then writes only the
-rows that the feed affects, and can be repeated after a stop or when the feed has grown.
+The first run into an output folder stores the starting table. Every run then takes in the files
+of the feed that no earlier run has seen, however late their deliveries are, and writes only the
+rows that they affect. A run can be repeated after a stop; without new files it computes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import pairwise
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.features import personas, travel
 from perkwise.features.cohort import Cohort
-from perkwise.functions.timing import local_time
-from perkwise.sources import feed, schemas
+from perkwise.operators.ranking import first_per_key
+from perkwise.sources import feed, filesystem, schemas
+from perkwise.sources.batch_table import BatchTable
 from perkwise.sources.keyed_table import KeyedTable
-from perkwise.sources.sinks import write_table
+from perkwise.sources.sinks import write_document
 from perkwise.sources.warehouse import Source, Warehouse
+from perkwise.streaming.batches import catch_up, follow_feed
 from perkwise.workspace import concurrently, materialize, output_folder, staging_scope
 
 MERGED_SESSIONS = {
@@ -37,34 +38,35 @@ STORED_FEATURES = {
 
 
 def merge_session_feed(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert new, late and corrected sessions into the stored `sessions`, in order of arrival.
+    """Upsert new, late and corrected sessions into the stored `sessions`, batch by batch.
 
     Deliveries that name no session go to the `quarantine`.
     """
     warehouse = Warehouse.of(spark, source)
     folder = output_folder(spark, output_dir, "merge_session_feed")
-    deliveries = warehouse.table("session_feed")
     table = KeyedTable(spark, f"{folder}/sessions", MERGED_SESSIONS)
+    quarantine = BatchTable(spark, f"{folder}/quarantine", schemas.TABLES["session_feed"])
     undelivered = {name: F.lit(None).cast(kind) for name, kind in schemas.DELIVERY.items()}
     original = warehouse.table("sessions").distinct().withColumns(undelivered)
-    concurrently(
-        spark,
-        lambda: table.create(original.withColumn("merge_action", F.lit("kept"))),
-        lambda: write_table(feed.unusable_deliveries(deliveries), f"{folder}/quarantine"),
-    )
-    for batch in _by_arrival(deliveries, batches):
-        merge_deliveries(table, batch)
+    table.create(original.withColumn("merge_action", F.lit("kept")))
+
+    def process(batch: DataFrame, number: int) -> None:
+        action = F.expr("IF(old.merge_action IN ('kept', 'updated'), 'updated', 'inserted')")
+        changes = feed.superseding(batch, table, number - 1).withColumn("merge_action", action)
+        held = quarantine.with_batches().where(F.col("batch") < number)
+        unusable = batch.where("session_id IS NULL").distinct()
+        concurrently(
+            spark,
+            lambda: table.commit(number, changes),
+            lambda: quarantine.append(number, unusable.join(held, "delivery_id", "left_anti")),
+        )
+
+    catch_up(warehouse.stream("session_feed"), folder, process)
     return table.read().drop("received_at")
 
 
-def merge_deliveries(table: KeyedTable, batch: DataFrame) -> None:
-    """Upsert any deliveries into the stored sessions; an older one never overwrites a newer one."""
-    action = F.expr("IF(old.merge_action IN ('kept', 'updated'), 'updated', 'inserted')")
-    table.update(feed.superseding(batch, table.read()).withColumn("merge_action", action))
-
-
 def refresh_user_features(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
@@ -73,9 +75,27 @@ def refresh_user_features(
     Features are computed anew only for the users whom the feed touches.
     """
     folder = output_folder(spark, output_dir, "refresh_user_features")
+    cohort = Cohort.for_feed(spark, source, folder)
     table = KeyedTable(spark, f"{folder}/features", STORED_FEATURES)
-    with staging_scope(spark):
-        _refresh_features(table, Cohort.of(spark, source, expects_feed=True))
+
+    def store_original() -> None:
+        if not table.exists:
+            users = materialize(travel.undated_model_features(cohort))
+            recency = travel.recency_at(travel.horizon_of(users))
+            table.create(users.withColumn(travel.RECENCY, recency))
+
+    def publish(touched: DataFrame, rebuilt: DataFrame) -> None:
+        stored = table.read()
+        lapsed = stored.where(~cohort.stays_active()).select("user_id")
+        untouched = stored.where(cohort.stays_active()).join(touched, "user_id", "left_anti")
+        # Rebuilt users have no recency yet, and the others need a new one if the horizon has moved.
+        everyone = untouched.unionByName(rebuilt, allowMissingColumns=True)
+        recency = travel.recency_at(travel.horizon_of(everyone))
+        changed = everyone.where(~recency.eqNullSafe(F.col(travel.RECENCY)))
+        table.update(changed.withColumn(travel.RECENCY, recency), touched.union(lapsed).distinct())
+
+    undated = {name: kind for name, kind in STORED_FEATURES.items() if name != travel.RECENCY}
+    _refresh(cohort, folder, travel.undated_model_features, undated, store_original, publish)
     return table.read().drop(travel.LAST_CHECK_OUT)
 
 
@@ -87,10 +107,24 @@ def refresh_persona_perks(
     Only the users whom the feed touches are measured anew, but the thresholds move for everyone.
     """
     folder = output_folder(spark, output_dir, "refresh_persona_perks")
+    cohort = Cohort.for_feed(spark, source, folder)
+    measures = KeyedTable(spark, f"{folder}/measures", personas.USER_MEASURES)
     table = KeyedTable(spark, f"{folder}/perks", personas.ASSIGNMENT)
-    with staging_scope(spark):
-        _refresh_perks(table, Cohort.of(spark, source, expects_feed=True))
 
+    def store_original() -> None:
+        if not table.exists:
+            measures.create(personas.user_measures(cohort))
+            table.create(personas.assign(measures.read(), personas.fit_thresholds(measures.read())))
+
+    def publish(touched: DataFrame, rebuilt: DataFrame) -> None:
+        measures.update(rebuilt, replacing=touched)
+        new, stored = personas.segment(measures.read().where(cohort.stays_active())), table.read()
+        table.update(
+            new.join(stored, ["user_id", "priority"], "left_anti"),
+            replacing=stored.join(new, "user_id", "left_anti"),
+        )
+
+    _refresh(cohort, folder, personas.user_measures, measures.schema, store_original, publish)
     before = table.read(version=0).selectExpr("user_id", "persona AS old_persona")
     after = table.read().selectExpr("user_id", "persona AS new_persona", "perk")
     status = """CASE WHEN old_persona IS NULL THEN 'added' WHEN new_persona IS NULL THEN 'removed'
@@ -98,58 +132,31 @@ def refresh_persona_perks(
     return before.join(after, "user_id", "full").withColumn("status", F.expr(status))
 
 
-def _refresh_features(table: KeyedTable, cohort: Cohort) -> None:
-    def store_original() -> None:
-        if not table.exists:
-            users = materialize(travel.undated_model_features(cohort))
-            recency = travel.recency_at(travel.horizon_of(users))
-            table.create(users.withColumn(travel.RECENCY, recency))
+def _refresh(
+    cohort: Cohort,
+    folder: str,
+    build: Callable[[Cohort], DataFrame],
+    schema: schemas.Schema,
+    store_original: Callable[[], None],
+    publish: Callable[[DataFrame, DataFrame], None],
+) -> None:
+    """`build` the users anew whom new deliveries touch, and then `publish` them all at once.
 
-    recompute = partial(_rebuild_touched, cohort, travel.undated_model_features)
-    _, (touched, rebuilt) = concurrently(table.spark, store_original, recompute)
-    stored = table.read()
-    lapsed = stored.where(~cohort.stays_active()).select("user_id")
-    untouched = stored.where(cohort.stays_active()).join(touched, "user_id", "left_anti")
-    # Rebuilt users have no recency yet, and the others need a new one if the horizon has moved.
-    everyone = untouched.unionByName(rebuilt, allowMissingColumns=True)
-    recency = travel.recency_at(travel.horizon_of(everyone))
-    changed = everyone.where(~recency.eqNullSafe(F.col(travel.RECENCY)))
-    table.update(changed.withColumn(travel.RECENCY, recency), touched.union(lapsed).distinct())
-
-
-def _refresh_perks(table: KeyedTable, cohort: Cohort) -> None:
-    def store_original() -> DataFrame:
-        measured = materialize(personas.user_measures(cohort))
-        if not table.exists:
-            table.create(personas.assign(measured, personas.fit_thresholds(measured)))
-        return measured
-
-    remeasure = partial(_rebuild_touched, cohort, personas.user_measures)
-    original, (touched, rebuilt) = concurrently(table.spark, store_original, remeasure)
-    untouched = original.where(cohort.stays_active()).join(touched, "user_id", "left_anti")
-    new, stored = personas.segment(untouched.unionByName(rebuilt)), table.read()
-    table.update(
-        new.join(stored, ["user_id", "priority"], "left_anti"),
-        replacing=stored.join(new, "user_id", "left_anti"),
-    )
-
-
-def _by_arrival(deliveries: DataFrame, batches: int) -> Iterator[DataFrame]:
-    """The deliveries of each of some equally long periods, which together hold them all."""
-    first, last = deliveries.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        return
-    received_at = F.col("received_at")
-    borders = [local_time(first + (last - first) * at / batches) for at in range(1, batches)]
-    is_before = [F.lit(False), *(received_at < border for border in borders), F.lit(True)]
-    for before_start, before_end in pairwise(is_before):
-        yield deliveries.where(before_end & ~before_start)
-
-
-def _rebuild_touched(
-    cohort: Cohort, build: Callable[[Cohort], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The users whom the feed touches, and what `build` makes of their merged sessions."""
-    deliveries = cohort.warehouse.table("session_feed")
-    touched = cohort.users_touched_by(deliveries)
-    return touched, materialize(build(cohort.after(feed.newest_deliveries(deliveries), touched)))
+    That gets the touched users, and the rows of those among them who are active. The table
+    `rebuilt` keeps them by batch, and the folder `published` says how far they have been used.
+    """
+    spark = cohort.warehouse.spark
+    rebuilt = BatchTable(spark, f"{folder}/rebuilt", schema)
+
+    def rebuild(touched: DataFrame, sessions: Cohort, number: int) -> None:
+        rebuilt.append(number, touched.join(build(sessions), "user_id", "left"))
+
+    with staging_scope(spark):
+        concurrently(spark, store_original, lambda: follow_feed(cohort, folder, rebuild))
+        published = max(map(int, filesystem.child_names(spark, f"{folder}/published")), default=-1)
+        if published < (last := rebuilt.last_batch):
+            news = rebuilt.with_batches().where(F.col("batch") > published)
+            if last > max(published, 0) + 1:
+                news = materialize(first_per_key(news, "user_id", [F.desc("batch")]))
+            publish(news.select("user_id"), news.where("num_sessions IS NOT NULL").drop("batch"))
+            write_document(spark, last, f"{folder}/published/{last}")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from perkwise.clustering.kmeans import fit_kmeans
 from perkwise.clustering.microclusters import DEFAULT_SEED
 from perkwise.clustering.pca import Projection
+from perkwise.clustering.precision import DEFAULT_PRECISION, Precision
 from perkwise.clustering.scaling import FeatureSpace
-from perkwise.clustering.search import CLUSTER_COUNTS, Candidate, best_of, rate, sweep
+from perkwise.clustering.search import CLUSTER_COUNTS, Candidate, Search, best_of
 from perkwise.clustering.storage import Model
 from perkwise.features import summary, travel
 from perkwise.features.cohort import Cohort
@@ -33,6 +34,7 @@ def quick_segments(
     output_dir: str | None = None,
     n_clusters: int = 4,
     seed: int = DEFAULT_SEED,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """A first segmentation on the unscaled summary features, with its silhouette and a 2-D view.
 
@@ -40,7 +42,8 @@ def quick_segments(
     """
     users = _summaries(spark, source)
     with FeatureSpace.of(users) as space:
-        [(model, silhouette)] = rate(space.raw, [fit_kmeans(space.raw, n_clusters, seed)])
+        model = fit_kmeans(space.raw, n_clusters, seed, precision)
+        [(_, silhouette)] = Search(precision=precision).rate(space.raw, [model])
     view = Projection.fit(space.moments, standardize=False).leading(2)
     _write_components(spark, view, output_folder(spark, output_dir, "quick_segments"))
     score = F.lit(silhouette).cast("double").alias("silhouette")
@@ -53,6 +56,7 @@ def best_k_segments(
     output_dir: str | None = None,
     cluster_counts: Sequence[int] = CLUSTER_COUNTS,
     seed: int = DEFAULT_SEED,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """Segment users on the unscaled summary features, at the count with the best silhouette.
 
@@ -61,16 +65,7 @@ def best_k_segments(
     """
     folder = output_folder(spark, output_dir, "best_k_segments")
     users = _summaries(spark, source)
-    with FeatureSpace.of(users) as space:
-        candidates = rate(space.raw, sweep(space.raw, cluster_counts, seed))
-    segmented = _in_best_partition(users, candidates)
-    profiles = segment_means(segmented.select(*users.columns, "cluster"), "cluster")
-    concurrently(
-        spark,
-        lambda: _write_scores(spark, candidates, folder),
-        lambda: write_csv(profiles, f"{folder}/profiles"),
-    )
-    viewed = Projection.fit(space.moments).leading(2).transform(segmented)
+    viewed = segment_unscaled(users, folder, Search(cluster_counts, seed, precision))
     return viewed.select("user_id", "cluster", "best_k", "silhouette", "pc1", "pc2")
 
 
@@ -81,6 +76,7 @@ def cluster_report(
     components: float = DEFAULT_COMPONENTS,
     cluster_counts: Sequence[int] = CLUSTER_COUNTS,
     seed: int = DEFAULT_SEED,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """Segment users in the leading components of the summary features, and export the `report`.
 
@@ -88,9 +84,7 @@ def cluster_report(
     """
     folder = output_folder(spark, output_dir, "cluster_report")
     users = _summaries(spark, source)
-    report = segment_in_components(users, folder, components, cluster_counts, seed)
-    write_csv(report, f"{folder}/report")
-    return report
+    return store_report(users, folder, components, Search(cluster_counts, seed, precision))
 
 
 def travel_feature_segments(
@@ -100,6 +94,7 @@ def travel_feature_segments(
     components: float = DEFAULT_COMPONENTS,
     cluster_counts: Sequence[int] = CLUSTER_COUNTS,
     seed: int = DEFAULT_SEED,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """Segment users in the leading components of their numeric travel features.
 
@@ -107,8 +102,9 @@ def travel_feature_segments(
     """
     folder = output_folder(spark, output_dir, "travel_feature_segments")
     features = travel.travel_features(Cohort.of(spark, source))
-    users = materialize(features.drop("married", "has_children").fillna(0))
-    segmented = segment_in_components(users, folder, components, cluster_counts, seed)
+    users = features.drop("married", "has_children").fillna(0)
+    search = Search(cluster_counts, seed, precision)
+    segmented = segment_in_components(users, folder, components, search)
     return segmented.select("user_id", "cluster", "pc1", "pc2", "best_k", "silhouette")
 
 
@@ -119,6 +115,7 @@ def plane_kmeans_clusters(
     components: float = 2.0,
     n_clusters: int = 5,
     seed: int = DEFAULT_SEED,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """Cluster users in the plane of the first two components, and store it all as one `model`."""
     users = _summaries(spark, source)
@@ -135,11 +132,12 @@ def elbow_sweep(
     components: float = DEFAULT_COMPONENTS,
     cluster_counts: Sequence[int] = CLUSTER_COUNTS,
     seed: int = DEFAULT_SEED,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """The k-means inertia and centres per cluster count, in the leading summary components."""
     with FeatureSpace.of(_summaries(spark, source)) as space:
         projection = Projection.fit(space.moments).keeping(components)
-        models = sweep(space.raw.through(projection), cluster_counts, seed)
+        models = Search(cluster_counts, seed, precision).sweep(space.raw.through(projection))
     rows = [(model.k, model.inertia, model.centres.tolist()) for model in models]
     return small_frame(spark, rows, "k int, inertia double, centers array<array<double>>")
 
@@ -150,11 +148,12 @@ def silhouette_sweep(
     components: float = DEFAULT_COMPONENTS,
     cluster_counts: Sequence[int] = CLUSTER_COUNTS,
     seed: int = DEFAULT_SEED,
+    precision: Precision = DEFAULT_PRECISION,
 ) -> DataFrame:
     """The silhouette and centres per cluster count, and which count is best."""
     with FeatureSpace.of(_summaries(spark, source)) as space:
         projection = Projection.fit(space.moments).keeping(components)
-        candidates = _candidates_in(projection, space, cluster_counts, seed)
+        candidates = _candidates_in(projection, space, Search(cluster_counts, seed, precision))
     best = best_of(candidates)
     rows = [
         (each.model.k, each.silhouette, each is best, each.model.centres.tolist())
@@ -164,15 +163,37 @@ def silhouette_sweep(
     return small_frame(spark, rows, schema)
 
 
+def segment_unscaled(users: DataFrame, folder: str, search: Search) -> DataFrame:
+    """Add cluster, best_k, silhouette, pc1 and pc2 to materialized users, by their raw numbers."""
+    spark = users.sparkSession
+    with FeatureSpace.of(users) as space:
+        candidates = search.rate(space.raw, search.sweep(space.raw))
+    segmented = _in_best_partition(users, candidates)
+    profiles = segment_means(segmented.select(*users.columns, "cluster"), "cluster")
+    concurrently(
+        spark,
+        lambda: _write_scores(spark, candidates, folder),
+        lambda: write_csv(profiles, f"{folder}/profiles"),
+    )
+    return Projection.fit(space.moments).leading(2).transform(segmented)
+
+
+def store_report(users: DataFrame, folder: str, components: float, search: Search) -> DataFrame:
+    """`segment_in_components`, with the result exported as the CSV table `report`."""
+    report = segment_in_components(users, folder, components, search)
+    write_csv(report, f"{folder}/report")
+    return report
+
+
 def segment_in_components(
-    users: DataFrame, folder: str, components: float, cluster_counts: Sequence[int], seed: int
+    users: DataFrame, folder: str, components: float, search: Search
 ) -> DataFrame:
     """Add cluster, pc1, pc2, best_k and silhouette to any materialized table of user features."""
     spark = users.sparkSession
     with FeatureSpace.of(users) as space:
         all_axes = Projection.fit(space.moments)
         kept = all_axes.keeping(components)
-        candidates = _candidates_in(kept, space, cluster_counts, seed)
+        candidates = _candidates_in(kept, space, search)
     concurrently(
         spark,
         lambda: _write_components(spark, kept, folder),
@@ -187,12 +208,10 @@ def _summaries(spark: SparkSession, source: Source) -> DataFrame:
     return materialize(summary.summary_features(Cohort.of(spark, source)))
 
 
-def _candidates_in(
-    projection: Projection, space: FeatureSpace, cluster_counts: Sequence[int], seed: int
-) -> list[Candidate]:
+def _candidates_in(projection: Projection, space: FeatureSpace, search: Search) -> list[Candidate]:
     """Partitions of the projected users, scored on all their standardized features."""
-    models = sweep(space.raw.through(projection), cluster_counts, seed)
-    return rate(space.scaled, models, fitted_in=projection.of_scaled_features())
+    models = search.sweep(space.raw.through(projection))
+    return search.rate(space.scaled, models, fitted_in=projection.of_scaled_features())
 
 
 def _in_best_partition(users: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:

@@ -1,9 +1,8 @@
 -- The most common value of five text attributes per persona.
 WITH described AS (
-    SELECT persona, top_destination, age_group, gender, home_country, home_city
+    SELECT persona, attributes.* EXCLUDE (user_id)
     FROM ($persona_perks)
-    JOIN ($user_profile_features) USING (user_id)
-    LEFT JOIN users USING (user_id)
+    JOIN ($user_text_attributes) AS attributes USING (user_id)
 ),
 counted AS (
     SELECT persona, attribute, value, count(value) AS n

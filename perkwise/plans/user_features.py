@@ -7,8 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkwise.clustering.points import Points
-from perkwise.clustering.scaling import Moments, Scaler
+from perkwise.clustering.scaling import Scaler
 from perkwise.clustering.storage import Model
 from perkwise.features import profile, summary, travel
 from perkwise.features.cohort import Cohort
@@ -41,24 +40,24 @@ def standardized_features(
 ) -> DataFrame:
     """The model features at mean 0 and variance 1. Their means and deviations are stored."""
     features = travel.model_features(Cohort.of(spark, source))
-    model = _fit_scaling(features)
+    model = Model(Scaler.of(features))
     model.save(spark, f"{output_folder(spark, output_dir, 'standardized_features')}/model")
     return model.transform(features)
 
 
 def export_user_features(
-    spark: SparkSession, source: Source, output_dir: str | None = None, multiline: bool = False
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The model features of all users in a CSV export; stored as CSV, raw and standardized.
 
-    `source` and `multiline` are as for `load_session_export`.
+    `source` is as for `load_session_export`.
     """
     folder = output_folder(spark, output_dir, "export_user_features")
-    features = features_of_export(Warehouse.of(spark, source), multiline)
+    features = features_of_export(Warehouse.of(spark, source))
     concurrently(
         spark,
         lambda: write_csv(features, f"{folder}/features"),
-        lambda: write_csv(_fit_scaling(features).transform(features), f"{folder}/standardized"),
+        lambda: write_csv(Scaler.of(features).transform(features), f"{folder}/standardized"),
     )
     return features
 
@@ -130,11 +129,7 @@ def user_km_flown(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def features_of_export(warehouse: Warehouse, multiline: bool = False) -> DataFrame:
+def features_of_export(warehouse: Warehouse) -> DataFrame:
     """The model features of a CSV export, whose lines are parsed once and only as far as needed."""
-    rows = exports.loaded_rows(exports.read_lines(warehouse, multiline))
+    rows = exports.loaded_rows(exports.read_lines(warehouse))
     return travel.model_features(materialize(rows.selectExpr(*travel.MODEL_INPUTS)))
-
-
-def _fit_scaling(features: DataFrame) -> Model:
-    return Model(Scaler.fit(Moments.of(Points.of(features))))

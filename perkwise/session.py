@@ -15,10 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sorts and aggregations reserve whole pages, and the default of up to 64 MB slows short tasks.
     "spark.buffer.pageSize": "8m",
-    # The ids that a stream remembers in order to drop repeats must not fill the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # The JVM does not compile longer methods, so wide projections are faster in several parts.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The wide feature tables generate more classes than the default cache of 100 holds.

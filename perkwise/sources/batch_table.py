@@ -22,9 +22,19 @@ class BatchTable:
         """Store the rows of a batch, and return them as stored."""
         return write_table(rows.selectExpr(*self.schema), f"{self.path}/batch={batch}")
 
+    @property
+    def last_batch(self) -> int:
+        """The highest number that was appended, or 0."""
+        names = filesystem.child_names(self.spark, self.path)
+        return max((int(name.removeprefix("batch=")) for name in names), default=0)
+
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        declared = schemas.ddl(self.schema)
+        return self.with_batches().drop("batch")
+
+    def with_batches(self) -> DataFrame:
+        """The rows with the number of their `batch`; a filter on it skips whole folders."""
+        declared = schemas.ddl({**self.schema, "batch": "int"})
         if not filesystem.exists(self.spark, self.path):
             return small_frame(self.spark, [], declared)
-        return self.spark.read.schema(declared).parquet(self.path).drop("batch")
+        return self.spark.read.schema(declared).parquet(self.path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkwise.operators.ranking import first_per_key
+from perkwise.sources.keyed_table import KeyedTable
 
 
 def newest_deliveries(feed: DataFrame) -> DataFrame:
@@ -14,19 +15,13 @@ def newest_deliveries(feed: DataFrame) -> DataFrame:
     return first_per_key(usable, "session_id", [F.desc("received_at"), F.desc("delivery_id")])
 
 
-def unusable_deliveries(feed: DataFrame) -> DataFrame:
-    """The deliveries that name no session, each once."""
-    return feed.where("session_id IS NULL").distinct()
-
-
-def superseding(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest deliveries of `batch` that are newer than what `stored` has for their session.
+def superseding(batch: DataFrame, stored: KeyedTable, version: int) -> DataFrame:
+    """The newest deliveries of `batch` that are newer than their session in a stored version.
 
     Each comes with the stored row that it replaces, as the struct `old`; that is null for a new
     session. A stored row that came from no delivery is older than any.
     """
-    # Unlike the outer join, this one can broadcast a small batch and spare `stored` a shuffle.
-    named = stored.join(batch.select("session_id").distinct(), "session_id", "left_semi")
+    named = stored.rows_for(batch.select("session_id").distinct(), version)
     held = named.select("session_id", F.struct("*").alias("old"))
     compared = newest_deliveries(batch).join(held, "session_id", "left")
     return compared.where(

@@ -20,9 +20,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the file at `path`, or of all files below it."""
+    """The size of the file at `path`, or of all files below it; 0 if there is none."""
     store, location = _locate(spark, path)
-    return store.getContentSummary(location).getLength()
+    return store.getContentSummary(location).getLength() if store.exists(location) else 0
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

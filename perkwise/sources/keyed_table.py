@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.operators.ranking import first_per_key
-from perkwise.sources import filesystem, schemas
+from perkwise.sources import buckets, filesystem, schemas
 from perkwise.sources.sinks import small_frame
 
 FOLD_EVERY = 8
@@ -22,13 +22,18 @@ class KeyedTable:
 
     Every 8th version carries the 7 before it along, every 64th the 63 before it, and so on. A
     read therefore opens few folders, and a row is rewritten only a few times in its life.
+
+    Rows are sorted by the bucket of `sought_by`, which is the key or a part of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: schemas.Schema):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: schemas.Schema, sought_by: str | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = next(iter(schema))
+        self.sought_by = sought_by or self.key
         self.version = self._last_complete_version()
 
     @property
@@ -56,25 +61,39 @@ class KeyedTable:
             rows = rows.fillna({"is_deleted": True})
         rows = rows.withColumn("version", F.lit(version))
         if carried := [v for v in _change_versions(version - 1) if v > version - _span(version)]:
-            rows = self._newest(rows.unionByName(self._open(carried)))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(version))
+            rows = self._newest(rows.unionByName(self._open(carried).drop(buckets.BUCKET)))
+        spread_by = F.col(self.key) if carried or not version else None
+        buckets.write_by_key(rows, self.sought_by, self._folder(version), spread_by)
         self.version = version
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of `version`, by default the latest."""
-        start = self._open([0] if filesystem.is_complete(self.spark, self._folder(0)) else [])
-        versions = _change_versions(self.version if version is None else version)
-        if not versions:
-            return start.selectExpr(*self.schema)
-        changes = self._open(versions)
-        changed = (changes if len(versions) == 1 else self._newest(changes)).where("NOT is_deleted")
-        unchanged = start.join(changes, self.key, "left_anti")
-        return changed.unionByName(unchanged).selectExpr(*self.schema)
+        return self._current(self._versions(version), F.lit(True))
+
+    def rows_near(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """At least the rows with these values of `sought_by`, from as few row groups as can be."""
+        versions = self._versions(version)
+        is_small = buckets.is_small(self.spark, *map(self._folder, versions))
+        within = None if is_small else buckets.holding(keys, self.sought_by)
+        return self._current(versions, F.lit(True) if within is None else within)
 
     def rows_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows with these distinct keys. A few are broadcast, which spares a shuffle."""
-        return self.read(version).join(keys.select(self.key), self.key, "left_semi")
+        return self.rows_near(keys, version).join(keys.select(self.key), self.key, "left_semi")
+
+    def _versions(self, version: int | None) -> list[int]:
+        start = [0] if filesystem.is_complete(self.spark, self._folder(0)) else []
+        return start + _change_versions(self.version if version is None else version)
+
+    def _current(self, versions: list[int], within: Column) -> DataFrame:
+        later = [version for version in versions if version]
+        start = self._open([version for version in versions if not version]).where(within)
+        if not later:
+            return start.selectExpr(*self.schema)
+        changes = self._open(later).where(within)
+        changed = (changes if len(later) == 1 else self._newest(changes)).where("NOT is_deleted")
+        unchanged = start.join(changes, self.key, "left_anti")
+        return changed.unionByName(unchanged).selectExpr(*self.schema)
 
     def _last_complete_version(self) -> int:
         names = filesystem.child_names(self.spark, self.path)
@@ -86,7 +105,8 @@ class KeyedTable:
         return f"{self.path}/v{version:08d}"
 
     def _open(self, versions: list[int]) -> DataFrame:
-        stored = schemas.ddl({**self.schema, "is_deleted": "boolean", "version": "int"})
+        bookkeeping = {"is_deleted": "boolean", "version": "int", buckets.BUCKET: "int"}
+        stored = schemas.ddl({**self.schema, **bookkeeping})
         if not versions:
             return small_frame(self.spark, [], stored)
         return self.spark.read.schema(stored).parquet(*map(self._folder, versions))

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from perkwise.sources import filesystem, schemas
+from perkwise.sources import buckets, filesystem, schemas
+from perkwise.sources.sinks import small_frame
 
-_BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+log = logging.getLogger(__name__)
+
+# The tables that only add detail to sessions, and that a warehouse may lack.
+DETAIL_TABLES = ("users", "flights", "hotels", "session_extras")
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,6 +27,7 @@ class Warehouse:
         cutoff: only sessions that start strictly after this time are recent; all, if None.
         min_sessions: a user with at least this many recent session rows is active.
         batch_bytes: about how much input a stream takes in per micro-batch.
+        lookup_dir: where `rows_near` keeps copies of large tables, sorted by a key.
     """
 
     spark: SparkSession
@@ -28,6 +35,8 @@ class Warehouse:
     cutoff: datetime | None = datetime(2023, 1, 4)
     min_sessions: int = 8
     batch_bytes: int = 64 * 2**30
+    lookup_dir: str | None = None
+    _columns_at: dict[str, list[str]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Warehouse:
@@ -44,13 +53,45 @@ class Warehouse:
 
     def is_small(self, name: str) -> bool:
         """Whether a table is within the size that the session would broadcast."""
-        limit = self.spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-        amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
-        return self.stored_bytes(name) <= int(amount) * _BYTE_UNITS[unit]
+        return buckets.is_small(self.spark, self._path(name))
+
+    def stored_columns(self, name: str) -> list[str]:
+        """The columns that a table's files really have; none if the table is absent."""
+        path = self._path(name)
+        if path not in self._columns_at:
+            if not self.has_table(name):
+                log.warning("There is no table %s; what needs its columns is left out.", path)
+                self._columns_at[path] = []
+            elif self.stored_bytes(name):
+                self._columns_at[path] = self.spark.read.parquet(path).columns
+        return self._columns_at.get(path, list(schemas.TABLES[name]))
 
     def table(self, name: str) -> DataFrame:
-        """A stored table, as it is."""
-        return self.spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(self._path(name))
+        """A stored table with its declared columns: absent ones are null, absent details empty."""
+        declared = schemas.ddl(schemas.TABLES[name])
+        if name in DETAIL_TABLES and not self.has_table(name):
+            log.warning("There is no table %s; its columns are null.", self._path(name))
+            return small_frame(self.spark, [], declared)
+        return self.spark.read.schema(declared).parquet(self._path(name))
+
+    def rows_near(
+        self, name: str, key: str, keys: DataFrame, columns: Sequence[str] = ("*",)
+    ) -> DataFrame:
+        """A part of a table that holds at least the rows with these values of `key`.
+
+        The first lookup of few keys in a large table sorts a copy of it into `lookup_dir`, and
+        later ones read only some row groups of that copy. A table that has grown is copied anew.
+        """
+        table = self.table(name).select(*columns)
+        if self.lookup_dir is None or self.is_small(name):
+            return table
+        if (within := buckets.holding(keys, key)) is None:
+            return table
+        path = f"{self.lookup_dir}/{name}_by_{key}_{self.stored_bytes(name)}"
+        if not filesystem.is_complete(self.spark, path):
+            buckets.write_by_key(table, key, path, spread_by=F.spark_partition_id())
+        copy = self.spark.read.schema(f"{table.schema.toDDL()}, {buckets.BUCKET} int").parquet(path)
+        return copy.where(within).drop(buckets.BUCKET)
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files it has and will get."""

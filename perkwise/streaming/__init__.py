@@ -4,7 +4,7 @@ Each reads a table as a stream of files, works through what has arrived, and ret
 it has reached. Called again with the same `output_dir`, it goes on from its checkpoint there, so
 a stopped run loses and repeats nothing.
 
-No message is ever too late, which rules out watermarks. Only the ids of deliveries are kept in
-Spark's state store. All other state lives in tables beside the checkpoint, which take every
-micro-batch exactly once and can be read by other jobs.
+No message is ever too late, which rules out watermarks, so nothing is kept in Spark's state store.
+All state lives in tables beside the checkpoint. They take every micro-batch exactly once, can be
+read by other jobs, and are sorted by key, so that a small batch reads a small part of them.
 """

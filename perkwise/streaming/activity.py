@@ -62,7 +62,7 @@ def stream_hourly_conversion(
         hours.commit(number, summed.where("session_count > 0"), replacing=touched)
 
     def process(batch: DataFrame, number: int) -> None:
-        changes = materialize(feed.superseding(batch, contributions.read(number - 1)), spark)
+        changes = materialize(feed.superseding(batch, contributions, number - 1), spark)
         concurrently(
             spark,
             lambda: update_hours(changes, number),

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkwise.features.cohort import Cohort
+from perkwise.operators.ranking import first_per_key
 from perkwise.sources import feed, schemas
 from perkwise.sources.keyed_table import KeyedTable
 from perkwise.workspace import concurrently, materialize, staging_scope
 
+# Which delivery of each session is the newest, and whose session that makes it.
+DELIVERIES = {"session_id": "string", "user_id": "bigint", **schemas.DELIVERY}
+# Per user and session: its newest version, or a mark that it has left this user.
+FED_SESSIONS = {"entry": "string", **schemas.SESSIONS, "is_vacated": "boolean"}
+
 
 def catch_up(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> None:
     """Hand each micro-batch that has arrived to `process`, with its number from 1.
@@ -34,19 +40,32 @@ def follow_feed(
     """Stream the session feed on top of the stored sessions.
 
     For each batch, `update` gets the users whom it touches, their sessions as they now stand,
-    and the batch number. The newest delivery of each session is kept in the table `deliveries`.
+    and the batch number. The tables `deliveries` and `fed_sessions` keep what the feed has said,
+    by session and by user. Like the stored tables, they are looked up and not scanned.
     """
     spark = cohort.warehouse.spark
-    deliveries = KeyedTable(spark, f"{folder}/deliveries", schemas.SESSIONS | schemas.DELIVERY)
+    deliveries = KeyedTable(spark, f"{folder}/deliveries", DELIVERIES)
+    fed = KeyedTable(spark, f"{folder}/fed_sessions", FED_SESSIONS, sought_by="user_id")
+
+    def entries_for(changes: DataFrame) -> DataFrame:
+        owners = changes.select("session_id", "old.user_id").union(cohort.owners_of(changes))
+        both = changes.withColumn("is_vacated", F.lit(False)).unionByName(
+            owners.withColumn("is_vacated", F.lit(True)), allowMissingColumns=True
+        )
+        keyed = both.withColumn("entry", F.concat("user_id", F.lit(" "), "session_id"))
+        owned = keyed.where("user_id IS NOT NULL").select(*FED_SESSIONS)
+        return materialize(first_per_key(owned, "entry", ["is_vacated"]))
 
     def process(batch: DataFrame, number: int) -> None:
-        changes = materialize(feed.superseding(batch, deliveries.read(number - 1)), spark)
-        owners = F.explode(F.array("user_id", "old.user_id")).alias("user_id")
+        changes = materialize(feed.superseding(batch, deliveries, number - 1), spark)
+        entries, _ = concurrently(
+            spark, lambda: entries_for(changes), lambda: deliveries.commit(number, changes)
+        )
         touched, _ = concurrently(
             spark,
-            lambda: cohort.users_touched_by(changes.select("session_id", owners)),
-            lambda: deliveries.commit(number, changes),
+            lambda: materialize(entries.select("user_id").distinct()),
+            lambda: fed.commit(number, entries),
         )
-        update(touched, cohort.after(deliveries.read(number), touched), number)
+        update(touched, cohort.after(fed.rows_near(touched, number), touched), number)
 
     catch_up(cohort.warehouse.stream("session_feed"), folder, process)

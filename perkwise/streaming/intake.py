@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.features.details import Details
 from perkwise.functions.columns import named
-from perkwise.functions.numbers import or_zero, with_finite_numbers
+from perkwise.functions.numbers import flag, or_zero, with_finite_numbers
 from perkwise.operators.skew import HotKeys, optional_lookup
 from perkwise.sources import exports, schemas
 from perkwise.sources.batch_table import BatchTable
+from perkwise.sources.keyed_table import KeyedTable
 from perkwise.sources.warehouse import Source, Warehouse
 from perkwise.streaming.batches import catch_up
 from perkwise.workspace import concurrently, materialize, output_folder
@@ -43,19 +41,16 @@ def stream_export_intake(
     quarantine = BatchTable(spark, f"{folder}/quarantine", schemas.TABLES["export_lines"])
     tallies = BatchTable(spark, f"{folder}/tallies", TALLIES)
 
-    def process(lines: DataFrame, number: int) -> None:
-        loaded, rejected = concurrently(
+    def process(batch: DataFrame, number: int) -> None:
+        lines = materialize(exports.parsed(exports.judge_batch(batch, number)), spark)
+        statuses = exports.LOADED, exports.REJECTED, exports.SKIPPED
+        outcomes = {name: flag(F.col("status") == status) for name, status in zip(COUNTS, statuses)}
+        concurrently(
             spark,
-            lambda: sessions.append(number, exports.audited_rows(lines)),
-            lambda: quarantine.append(number, exports.rejected_lines(lines)),
+            lambda: sessions.append(number, exports.having(lines, exports.LOADED)),
+            lambda: quarantine.append(number, exports.having(lines, exports.REJECTED)),
+            lambda: tallies.append(number, _per_file(lines.withColumns(outcomes))),
         )
-        outcomes = [
-            loaded.selectExpr("file_name", "1 AS loaded_rows", "unparsable_fields"),
-            rejected.selectExpr("file_name", "1 AS rejected_lines"),
-            exports.skipped_lines(lines).selectExpr("file_name", "1 AS skipped_lines"),
-        ]
-        counted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), outcomes)
-        tallies.append(number, _per_file(counted))
 
     catch_up(exports.stream_lines(Warehouse.of(spark, source)), folder, process)
     return _per_file(tallies.read())
@@ -67,33 +62,29 @@ def stream_session_enrichment(
     """Widen the session feed to the columns of the base table, each delivery once.
 
     The rows are appended to `sessions`; deliveries that name no session go to the `quarantine`.
+    The table `seen` remembers the ids, since a repeat may come at any time.
     """
-    warehouse = Warehouse.of(spark, source)
     folder = output_folder(spark, output_dir, "stream_session_enrichment")
+    warehouse = replace(Warehouse.of(spark, source), lookup_dir=f"{folder}/lookups")
     sessions = BatchTable(spark, f"{folder}/sessions", schemas.DELIVERY | schemas.BASE)
     quarantine = BatchTable(spark, f"{folder}/quarantine", schemas.TABLES["session_feed"])
+    seen = KeyedTable(spark, f"{folder}/seen", {"delivery_id": "bigint"})
 
     def process(batch: DataFrame, number: int) -> None:
-        deliveries = materialize(batch, spark)
+        repeats = seen.rows_for(batch.select("delivery_id").distinct(), number - 1)
+        deliveries = materialize(batch.distinct().join(repeats, "delivery_id", "left_anti"), spark)
         usable = deliveries.where("session_id IS NOT NULL")
         concurrently(
             spark,
             lambda: sessions.append(number, _with_details(usable, warehouse)),
             lambda: quarantine.append(number, deliveries.where("session_id IS NULL")),
+            lambda: seen.commit(number, deliveries),
         )
 
-    feed = warehouse.stream("session_feed")
-    first_seen = feed.mapInArrow(_thin_out_repeats, feed.schema).dropDuplicates(["delivery_id"])
-    catch_up(first_seen, folder, process)
+    catch_up(warehouse.stream("session_feed"), folder, process)
     return sessions.read()
 
 
-def _thin_out_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeats within each task, since a stream would shuffle them all to a single one."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["delivery_id"], return_index=True)[1])
-
-
 def _per_file(counts: DataFrame) -> DataFrame:
     return counts.groupBy("file_name").agg(*named({name: or_zero(F.sum(name)) for name in COUNTS}))
 

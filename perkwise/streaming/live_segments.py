@@ -7,8 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkwise.clustering.kmeans import SETTLED_SHARE, KMeansModel, lloyd
+from perkwise.clustering.kmeans import KMeansModel, lloyd
 from perkwise.clustering.points import Points
+from perkwise.clustering.precision import DEFAULT_PRECISION
 from perkwise.clustering.storage import Model
 from perkwise.features import personas, travel
 from perkwise.features.cohort import Cohort
@@ -30,8 +31,8 @@ def stream_persona_perks(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the table `perks` current, under `thresholds` frozen from the stored sessions."""
-    cohort = Cohort.of(spark, source, expects_feed=True)
     folder = output_folder(spark, output_dir, "stream_persona_perks")
+    cohort = Cohort.for_feed(spark, source, folder)
     perks = KeyedTable(spark, f"{folder}/perks", personas.ASSIGNMENT)
     if not perks.exists:
         measured = materialize(personas.user_measures(cohort))
@@ -55,8 +56,8 @@ def stream_cluster_scoring(
 
     The result sets each user's live cluster beside the one that they were `trained` in.
     """
-    cohort = Cohort.of(spark, source, expects_feed=True)
     folder = output_folder(spark, output_dir, "stream_cluster_scoring")
+    cohort = Cohort.for_feed(spark, source, folder)
     scores = KeyedTable(spark, f"{folder}/scores", SCORES)
     if not scores.exists:
         fitted, users = _train(cohort, folder)
@@ -85,8 +86,8 @@ def stream_adaptive_segments(
         Per user: the trained_cluster, if they had one, the cluster whose centre is nearest now,
         the distance to it, and the centre_shift of that centre since training.
     """
-    cohort = Cohort.of(spark, source, expects_feed=True)
     folder = output_folder(spark, output_dir, "stream_adaptive_segments")
+    cohort = Cohort.for_feed(spark, source, folder)
     members = KeyedTable(spark, f"{folder}/members", MEMBERS)
     if not members.exists:
         fitted, users = _train(cohort, folder)
@@ -148,4 +149,4 @@ def _move_centres(model: KMeansModel, leaving: DataFrame, joining: DataFrame) ->
         sizes[cluster] -= lost_users
         sums[cluster] -= lost_sums
     with Points.of(joining, model.columns).cached() as points:
-        return lloyd(points, [model.means], SETTLED_SHARE, bystanders=(sizes, sums))[0]
+        return lloyd(points, [model.means], DEFAULT_PRECISION, bystanders=(sizes, sums))[0]

@@ -66,11 +66,15 @@ def ward(vectors, k):
     labels, sizes = np.arange(len(vectors)), np.ones(len(vectors))
     costs = distances(vectors, vectors) ** 2
     np.fill_diagonal(costs, np.inf)
+    least = costs.min(axis=1)
     for _ in range(len(vectors) - k):
-        a, b = divmod(costs.argmin(), len(vectors))
+        a = least.argmin()
+        b = costs[a].argmin()
+        changed = np.flatnonzero((np.minimum(costs[a], costs[b]) == least) & (least < np.inf))
         merged = (sizes + sizes[a]) * costs[a] + (sizes + sizes[b]) * costs[b] - sizes * costs[a, b]
         costs[a] = costs[:, a] = merged / (sizes + sizes[a] + sizes[b])
         costs[b] = costs[:, b] = np.inf
+        least[changed] = costs[changed].min(axis=1)
         sizes[a] += sizes[b]
         labels[labels == b] = a
     return labels

@@ -13,10 +13,15 @@ class Expected:
     """The results of the SQL statements on one folder of tables."""
 
     def __init__(self, folder):
+        self._folder = folder
         self._database = duckdb.connect()
         for table in schemas.TABLES:
-            path = f"{folder}/{table}.parquet"
-            self._database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+            self.add_view(table)
+
+    def add_view(self, table):
+        """Make a table of the folder known under its name."""
+        path = f"{self._folder}/{table}.parquet"
+        self._database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
 
     def query(self, sql):
         """The result of any SQL, as an Arrow table."""

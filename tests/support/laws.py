@@ -6,7 +6,7 @@ Each takes the result as a pandas frame and the `Expected` results on the same t
 import numpy as np
 from numpy.testing import assert_allclose, assert_array_equal
 
-from perkwise.clustering.microclusters import MICRO_CLUSTERS
+from perkwise.clustering.precision import DEFAULT_PRECISION
 from perkwise.definitions import statement
 from perkwise.features.travel import NO_TRIP_RECENCY, RECENCY
 from tests.support import brute_force
@@ -103,6 +103,13 @@ def dbscan_clusters(result, expected):
     assert_array_equal(result.is_core, is_core)
 
 
+def dbscan_radius_curve(result, expected):
+    result, vectors = _aligned(result, expected, "standardized_features")
+    fifth = np.sort(brute_force.distances(vectors, vectors))[:, 4]
+    assert_allclose(result.k_distance, fifth, atol=1e-6)
+    _assert_close(result.core_share, result.k_distance.rank(method="max") / len(result))
+
+
 def compare_clustering_methods(result, expected, features="user_model_features"):
     assert set(result.method) == {"kmeans", "gmm", "agg", "dbscan"}
     labels = {}
@@ -125,12 +132,38 @@ def compare_export_clusterings(result, expected):
     compare_clustering_methods(result, expected, features="export_user_features")
 
 
+def saved_run_review(result, expected):
+    compare_clustering_methods(result, expected)
+    for _, rows in result.groupby("method"):
+        pca_projection(rows, expected)
+        _assert_cluster_profiles(by_user(rows), expected.users("user_text_attributes"))
+
+
+def persona_history(result, expected):
+    months = expected.query(
+        """SELECT DISTINCT date_trunc('month', session_start)::DATE FROM sessions
+           WHERE session_start > TIMESTAMP '2023-01-04' ORDER BY 1"""
+    )[0].to_pylist()
+    wanted, previous = [], {}
+    for month in months:
+        assigned = expected.query(
+            f"""WITH earlier AS (
+                    FROM sessions WHERE session_start < DATE '{month}' + INTERVAL 1 MONTH
+                )
+                FROM (WITH sessions AS (FROM earlier) FROM ({statement("persona_perks")}))"""
+        )
+        for user in assigned.to_pylist():
+            wanted.append((month, *user.values(), previous.get(user["user_id"])))
+            previous[user["user_id"]] = user["persona"]
+    assert sorted(result.itertuples(index=False, name=None)) == sorted(wanted)
+
+
 def clustering_agreement(result, expected):
     indexes = result.set_index(["first", "second"], verify_integrity=True).adjusted_rand_index
     assert len(indexes) == 6 and indexes.between(-0.5, 1).all()
     vectors = expected.users("standardized_features").to_numpy()
     # Ward's groups are known beforehand only while every user is a micro-cluster.
-    if len(vectors) <= MICRO_CLUSTERS:
+    if len(vectors) <= DEFAULT_PRECISION.leaves:
         priorities = expected.users("persona_perks").priority.to_numpy()
         wanted = brute_force.adjusted_rand_index(priorities, brute_force.ward(vectors, 4))
         _assert_close(indexes["persona", "agg"], wanted)
@@ -184,15 +217,24 @@ def quick_segments(result, expected):
     _assert_plane(result, raw - raw.mean(axis=0))
 
 
-def best_k_segments(result, expected):
-    result, raw = _aligned(result, expected, "user_summary_features")
+def best_k_segments(result, expected, features="user_summary_features"):
+    result, raw = _aligned(result, expected, features)
     _assert_fair_kmeans(raw, result.cluster, _only(result.best_k))
     _assert_silhouette(result.silhouette, raw, result.cluster)
     _assert_plane(result, brute_force.standardize(raw))
 
 
-def cluster_report(result, expected):
-    result, raw = _aligned(result, expected, "user_summary_features")
+def export_best_k_profiles(result, expected):
+    best_k_segments(result, expected, "export_user_summaries")
+    _assert_cluster_profiles(by_user(result), expected.users("export_text_attributes"))
+
+
+def export_cluster_report(result, expected):
+    cluster_report(result, expected, "export_user_summaries")
+
+
+def cluster_report(result, expected, features="user_summary_features"):
+    result, raw = _aligned(result, expected, features)
     _assert_close(result.iloc[:, : raw.shape[1]], raw)
     _assert_segments_in_components(result, raw)
 
@@ -321,6 +363,19 @@ def stream_adaptive_segments(result, expected):
     assert_allclose(np.sum(result.distance**2), least_possible, rtol=0.03)
 
 
+def mode(values):
+    """The commonest of the known values, ties going to the smallest; None without any."""
+    counts = values.value_counts()
+    return min(counts.index, key=lambda value: (-counts[value], value), default=None)
+
+
+def _assert_cluster_profiles(result, attributes):
+    for _, members in result.groupby("cluster"):
+        assert _only(members.cluster_users) == len(members)
+        for name, values in attributes.loc[members.index].items():
+            assert _only(members[f"mode_{name}"]) == mode(values)
+
+
 def _only(values):
     [value] = set(values)
     return value

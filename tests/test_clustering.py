@@ -6,15 +6,19 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark import TaskContext
 
-from perkwise.clustering import microclusters, neighbours, pairwise, points, scores, search
+from perkwise.clustering import boxes, neighbours, pairwise, points, scores
 from perkwise.clustering.dbscan import dbscan
 from perkwise.clustering.evaluation import Scores, agreement, evaluate
 from perkwise.clustering.kmeans import fit_kmeans, lloyd
-from perkwise.clustering.microclusters import MICRO_CLUSTERS, MicroClusters, draw_anchors
+from perkwise.clustering.microclusters import MicroClusters
 from perkwise.clustering.mixture import fit_mixture
+from perkwise.clustering.nearby import Targets, neighbour_distances
 from perkwise.clustering.pca import Projection
 from perkwise.clustering.points import Points
+from perkwise.clustering.precision import DEFAULT_PRECISION
 from perkwise.clustering.scaling import FeatureSpace, Moments, Scaler
+from perkwise.clustering.search import Search, best_of
+from perkwise.clustering.sites import sites_of
 from perkwise.clustering.storage import Model
 from perkwise.clustering.ward import fit_ward
 from perkwise.operators import components, skew, tiles
@@ -54,9 +58,10 @@ def test_scaling_survives_offsets_constants_and_a_merge_in_stages(spark, monkeyp
     nearly_constant = np.where(draw.random(500) < 0.5, 0.1 + 0.2, 0.3)
     vectors = np.column_stack([1e9 + draw.integers(9, size=500), draw.random(500), nearly_constant])
     users = as_users(spark, vectors, partitions=7)
-    scaled = collected(Scaler.fit(Moments.of(Points.of(users))).transform(users))
-    assert_allclose(scaled[["x0", "x1"]], brute_force.standardize(vectors[:, :2]), atol=1e-6)
-    assert (scaled.x2 == 0).all()
+    for scaler in (Scaler.fit(Moments.of(Points.of(users))), Scaler.of(users)):
+        scaled = collected(scaler.transform(users))
+        assert_allclose(scaled[["x0", "x1"]], brute_force.standardize(vectors[:, :2]), atol=1e-6)
+        assert (scaled.x2 == 0).all()
 
 
 def test_failed_tasks_and_lost_blocks_change_no_sum(spark):
@@ -82,7 +87,7 @@ def test_components_stop_where_the_variance_does(spark):
 def test_micro_clusters_count_everyone_and_isolate_an_outlier(spark):
     vectors = np.vstack([blobs([5000], 6)[0], np.full(6, 300.0)])
     summary = MicroClusters.of(Points.of(as_users(spark, vectors)))
-    assert len(summary) == MICRO_CLUSTERS and summary.sizes.sum() == len(vectors)
+    assert len(summary) == DEFAULT_PRECISION.leaves and summary.sizes.sum() == len(vectors)
     assert_allclose(summary.sizes @ summary.means, vectors.sum(axis=0))
     assert summary.sizes[summary.means[:, 0].argmax()] == 1
 
@@ -103,19 +108,19 @@ def test_rare_vectors_are_found_among_many_equal_ones(spark):
     vectors = np.vstack([np.zeros((4000, 2)), np.full((4000, 2), 50.0), [[0.01, 0]]])
     with FeatureSpace.of(as_users(spark, vectors)) as space:
         assert list(fit_kmeans(space.scaled, 4).sizes) == [4000, 4000, 1]
-        assert [model.k for model in search.sweep(space.scaled)] == [2]
+        assert [model.k for model in Search().sweep(space.scaled)] == [2]
 
 
 def test_a_single_distinct_vector_gives_one_cluster_without_a_silhouette(spark):
     alike = Points.of(as_users(spark, np.ones((9, 3))))
-    [(model, silhouette)] = search.rate(alike, [fit_kmeans(alike, 4)])
+    [(model, silhouette)] = Search().rate(alike, [fit_kmeans(alike, 4)])
     assert (model.k, silhouette) == (1, None)
-    assert search.best_of(search.rate(alike, search.sweep(alike))) is None
+    assert best_of(Search().rate(alike, Search().sweep(alike))) is None
 
 
 def test_the_search_finds_the_true_number_of_clouds(spark):
     with FeatureSpace.of(as_users(spark, blobs([400] * 5, 6, spread=10)[0])) as space:
-        assert search.best_of(search.rate(space.raw, search.sweep(space.raw))).model.k == 5
+        assert best_of(Search().rate(space.raw, Search().sweep(space.raw))).model.k == 5
 
 
 def test_an_empty_centre_stays_or_is_revived_and_ties_go_to_the_lowest(spark):
@@ -151,11 +156,10 @@ def test_ward_is_exact_for_few_distinct_vectors(spark):
     assert_same_partition(collected(model.transform(users)).cluster, brute_force.ward(vectors, 5))
 
 
-def test_ward_on_micro_clusters_is_close_to_exact(spark, monkeypatch):
-    monkeypatch.setattr(microclusters, "MICRO_CLUSTERS", 128)
+def test_ward_on_micro_clusters_is_close_to_exact(spark):
     vectors, _ = blobs([600, 400, 200, 100, 50], 10, spread=1.0)
     users = as_users(spark, vectors)
-    model = fit_ward(names(vectors), MicroClusters.of(Points.of(users)), 4)
+    model = fit_ward(names(vectors), MicroClusters.of(Points.of(users), leaves=128), 4)
     labels = collected(model.transform(users)).cluster.to_numpy()
     exact = brute_force.sum_of_squares(vectors, brute_force.ward(vectors, 4))
     assert brute_force.sum_of_squares(vectors, labels) <= 1.1 * exact
@@ -196,8 +200,8 @@ def counts_and_flags():
 
 @pytest.mark.parametrize("make", [dense_shapes, counts_and_flags])
 def test_dbscan_is_exact_across_boxes_and_tiles(shuffling_spark, monkeypatch, make):
-    monkeypatch.setattr(neighbours, "BOX_ROWS", 100)
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(boxes, "BOX_ROWS", 100)
+    monkeypatch.setattr(boxes, "BLOCK_ROWS", 50)
     monkeypatch.setattr(skew, "FEW_ROWS", 0)
     vectors = make()
     result = collected(dbscan(as_users(shuffling_spark, vectors), names(vectors)))
@@ -207,6 +211,68 @@ def test_dbscan_is_exact_across_boxes_and_tiles(shuffling_spark, monkeypatch, ma
     assert_array_equal(result.cluster, labels)
 
 
+@pytest.fixture
+def small_boxes(monkeypatch):
+    """Boxes of about 64 rows, of which one level of cuts makes only a few."""
+    sizes = {"BOX_ROWS": 64, "SAMPLED_ROWS_PER_BOX": 32, "SAMPLED_ROWS_PER_LEVEL": 128}
+    for name, value in sizes.items():
+        monkeypatch.setattr(boxes, name, value)
+
+
+@pytest.mark.parametrize("n_rows", [1_000, 16_000])
+def test_the_largest_box_stays_bounded_as_rows_grow(spark, small_boxes, n_rows):
+    vectors = np.random.default_rng(0).lognormal(size=(n_rows, 3)) * n_rows
+    sites = sites_of(as_users(spark, vectors), names(vectors))
+    layout = boxes.Boxes.fit(sites, 0.5)
+    placed = layout.place(sites.selectExpr("*", "0.5D AS reach"), hosts=True).toPandas()
+    assert layout.levels and placed.is_host.sum() == n_rows
+    assert placed.box.value_counts().max() < 3 * boxes.BOX_ROWS
+
+
+def test_dbscan_is_exact_across_levels_of_boxes(spark, small_boxes, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", 100)
+    vectors = dense_shapes()
+    result = collected(dbscan(as_users(spark, vectors), names(vectors)))
+    assert_array_equal(result.T, brute_force.dbscan(vectors, 0.5, 5))
+
+
+def test_neighbour_distances_are_exact_across_boxes(spark, small_boxes, monkeypatch):
+    monkeypatch.setattr(boxes, "BLOCK_ROWS", 40)
+    vectors = np.vstack([dense_shapes(), [[900.0, 0, 0]]])
+    result = collected(neighbour_distances(as_users(spark, vectors), names(vectors), 7))
+    assert_allclose(result.k_distance, np.sort(brute_force.distances(vectors, vectors))[:, 6])
+    assert_allclose(result.core_share, result.k_distance.rank(method="max") / len(vectors))
+
+
+def test_too_few_users_have_no_neighbour_distance(spark):
+    result = collected(neighbour_distances(as_users(spark, np.eye(4)), names(np.eye(4)), 5))
+    assert len(result) == 4 and result.isna().all(axis=None)
+
+
+def test_users_meet_few_of_many_clusters(spark, monkeypatch):
+    monkeypatch.setattr(boxes, "SAMPLED_ROWS_PER_BOX", 16)
+    monkeypatch.setattr(boxes, "BOX_ROWS", 16)
+    monkeypatch.setattr(pairwise, "WIDEST_CLUSTERS", 3)
+    vectors, labels = blobs([3] * 400, 3, spread=100)
+    labels[:60] = -1
+    users, pairs = as_users(spark, vectors, group=labels), spark.sparkContext.accumulator(0)
+    meet = Targets.meet
+
+    def counting(targets, visitors, compare, *more):
+        def compare_and_count(some, near):
+            pairs.add(len(some) * len(near))
+            return compare(some, near)
+
+        return meet(targets, visitors, compare_and_count, *more)
+
+    monkeypatch.setattr(Targets, "meet", counting)
+    silhouette = pairwise.silhouette_of_many(users, names(vectors), "group", vectors)
+    index = pairwise.davies_bouldin_of_many(users, names(vectors), "group")
+    assert silhouette == pytest.approx(brute_force.silhouettes(vectors, labels)[2].mean())
+    assert index == pytest.approx(brute_force.davies_bouldin(vectors, labels))
+    assert pairs.value < 0.15 * len(vectors) ** 2
+
+
 def test_a_crowd_is_not_compared_pair_by_pair():
     crowd = np.random.default_rng(0).normal(0, 0.01, (5000, 4))
     rows = pa.table({"vector": list(crowd), "block": [0] * 5000, "is_host": [True] * 5000})
@@ -238,8 +304,13 @@ def odd_partition():
     return vectors, np.concatenate([labels, labels[:30][::-1], [3, 3, 3, 4, 4, -1]])
 
 
-def test_exact_silhouettes_across_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("in_waves", [False, True])
+def test_exact_silhouettes_across_tiles(spark, monkeypatch, in_waves):
     monkeypatch.setattr(tiles, "MIN_BLOCK_ROWS", 100)
+    if in_waves:
+        monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", 100)
+        monkeypatch.setattr(tiles, "TILES_PER_CORE", 0)
+        monkeypatch.setattr(tiles, "WAVE_BLOCKS", 2)
     vectors, labels = odd_partition()
     users = as_users(spark, vectors, group=labels)
     result = collected(pairwise.exact_silhouettes(users, names(vectors), "group"))
@@ -270,7 +341,7 @@ def test_silhouette_estimates_hold_for_heavy_tails_and_tiny_clusters(spark, widt
     vectors[0] = 500
     partitions = {"cloud": clouds, "side": (vectors[:, 0] > 0) * 1}
     labelled = Points.of(as_users(spark, vectors, **partitions), labels=list(partitions))
-    found = scores.silhouettes(labelled, draw_anchors(labelled, scores.SILHOUETTE_ANCHORS))
+    found = scores.silhouettes(labelled, DEFAULT_PRECISION.silhouette_tolerance)
     for labels, estimate in zip(partitions.values(), found, strict=True):
         exact = brute_force.silhouettes(vectors, labels)[2]
         assert estimate.overall == pytest.approx(exact.mean(), abs=0.01)
@@ -282,13 +353,13 @@ def test_many_clusters_are_scored_in_tiles_to_the_same_result(spark, monkeypatch
     vectors, labels = odd_partition()
     partitions = {"mixed": labels, "alone": np.arange(len(labels)), "one": (labels > 0) * -1}
     users = as_users(spark, vectors, **partitions)
-    anchors = draw_anchors(Points.of(users, names(vectors)), 32)
-    direct = evaluate(users, names(vectors), list(partitions), anchors)
+    monkeypatch.setattr(scores, "FIRST_ANCHORS", 32)
+    direct = evaluate(users, names(vectors), list(partitions), tolerance=1.0)
     assert (direct["alone"], direct["one"]) == (Scores(len(labels)), Scores(1))
 
     monkeypatch.setattr(scores, "MAX_CLUSTERS", 2)
     monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", 40)
-    tiled = evaluate(users, names(vectors), list(partitions), anchors)
+    tiled = evaluate(users, names(vectors), list(partitions), tolerance=1.0)
     for name in partitions:
         assert tiled[name] == pytest.approx(direct[name])
 

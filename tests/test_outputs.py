@@ -10,7 +10,18 @@ from perkwise import Cohort
 from perkwise.__main__ import main
 from perkwise.clustering.storage import Model
 from perkwise.features import summary, travel
-from perkwise.plans import clusters, comparison, exploration, quality, segments, user_features
+from perkwise.plans import (
+    cluster_views,
+    clusters,
+    comparison,
+    exploration,
+    export_analyses,
+    perks,
+    quality,
+    review,
+    segments,
+    user_features,
+)
 from tests.support import brute_force, laws
 from tests.support.expected import Expected, assert_same_rows, by_user
 
@@ -86,6 +97,64 @@ def test_fewer_methods_give_the_same_and_unknown_ones_are_reported(
     assert_same_users(fewer.toPandas(), full_run[1].query("method == 'gmm'"))
 
 
+def test_every_agreement_index_is_that_of_the_compared_labels(
+    spark, sample_tables, expected, full_run
+):
+    labels = full_run[1].pivot(index="user_id", columns="method", values="cluster")
+    labels["persona"] = expected.users("persona_perks").priority
+    found = comparison.clustering_agreement(spark, sample_tables).collect()
+    assert len(found) == 6
+    for first, second, index in found:
+        pair = labels[[first, second]].to_numpy().T
+        assert index == pytest.approx(brute_force.adjusted_rand_index(*pair))
+
+
+def test_text_profiles_hold_the_most_common_values(spark, sample_tables, expected, full_run):
+    labels = by_user(full_run[1].query("method == 'kmeans'")).cluster
+    attributes = expected.users("user_text_attributes")
+    for row in cluster_views.cluster_profile_categorical(spark, sample_tables).collect():
+        values = attributes[row.attribute][labels == row.cluster]
+        assert (row.top_value, row.top_count) == (laws.mode(values), values.value_counts().max())
+
+
+def test_a_review_only_reads_its_run(spark, sample_tables, expected, tmp_path):
+    run = tmp_path / "run"
+    saved = comparison.compare_clustering_methods(spark, sample_tables, run, ["agg", "dbscan"])
+    before = {path: path.stat().st_mtime_ns for path in run.rglob("*")}
+    result = review.saved_run_review(spark, sample_tables, tmp_path / "review", run)
+    assert_same_rows(result.select(saved.columns).toArrow(), saved.toArrow())
+    assert before == {path: path.stat().st_mtime_ns for path in run.rglob("*")}
+
+    labelled = saved.toPandas().join(expected.users("user_model_features"), on="user_id")
+    means = labelled.groupby(["method", "cluster"])[list(travel.MODEL_FEATURES)].mean()
+    stored = pd.read_parquet(tmp_path / "review" / "numeric_profiles")
+    stored = stored.sort_values(["method", "cluster"])[means.columns]
+    assert stored.to_numpy() == pytest.approx(means.to_numpy())
+    assert pd.read_parquet(tmp_path / "review" / "scatter").n_users.sum() == len(labelled)
+
+
+def test_the_analyses_of_an_export_store_their_tables(spark, sample_tables, expected, tmp_path):
+    export_analyses.export_exploration_report(spark, sample_tables, tmp_path)
+    assert all((tmp_path / report.__name__ / "_SUCCESS").exists() for report in exploration.REPORTS)
+    rows = expected.table("load_session_export").to_pandas()
+    days = pd.read_parquet(tmp_path / "sessions_per_day")
+    assert days.session_count.sum() == rows.session_start.count()
+
+    profiles = export_analyses.export_user_profiles(spark, sample_tables, tmp_path)
+    assert set(pd.read_parquet(tmp_path / "profile_summary").column_name) == {*profiles.columns[1:]}
+    stored = by_user(pd.read_parquet(tmp_path / "travel_features"))
+    alike = ["num_trips", "num_sessions", "multi_booking_rate", "age", "avg_lead_time_days"]
+    wanted = expected.users("export_user_features")[alike].to_numpy()
+    assert stored[alike].fillna(0).to_numpy() == pytest.approx(wanted)
+
+
+def test_the_history_counts_its_moves(spark, sample_tables, tmp_path):
+    history = perks.persona_history(spark, sample_tables, tmp_path)
+    counted = history.groupBy("month_start", "previous_persona", "persona").count()
+    moves = spark.read.parquet(str(tmp_path / "moves"))
+    assert_same_rows(moves.toArrow(), counted.withColumnRenamed("count", "n_users").toArrow())
+
+
 def test_saved_runs_are_profiled_by_key_and_need_one_label_per_user(spark, full_run):
     folder, result = full_run
     profiles = clusters.profile_saved_run(spark, folder, "agg")
@@ -121,6 +190,7 @@ def test_the_best_partition_is_profiled(spark, sample_tables, expected, tmp_path
 
 def test_the_command_line_runs_a_job_whose_model_labels_again(spark, sample_tables, tmp_path):
     options = ["--output-dir", tmp_path, "--result", tmp_path / "rows", "--n-clusters", 3]
+    options += ["--leaves", 64]
     main(["plane_kmeans_clusters", sample_tables, *map(str, options)])
     result = spark.read.parquet(str(tmp_path / "rows")).toPandas()
     assert set(result.cluster) == {0, 1, 2}

@@ -11,10 +11,12 @@ from perkwise.sources import keyed_table, schemas
 from perkwise.sources.batch_table import BatchTable
 from perkwise.sources.keyed_table import KeyedTable
 from perkwise.sources.sinks import small_frame
+from perkwise.streaming import intake
 from tests.support.expected import assert_same_rows
 from tests.support.tables import awkward_tables, csv_line, write_warehouse
 
 STOCK = {"key": "int", "value": "string"}
+OUTPUTS = ("sessions", "quarantine")
 
 
 def stock(spark, rows):
@@ -42,6 +44,31 @@ def test_a_folder_of_csv_files_loads_and_quarantines(spark, tmp_path):
     assert contents(quarantine.drop("line_id")) == sorted(("day 1+2.csv", line) for line in broken)
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_records_may_span_lines_and_a_cut_line_loses_only_itself(spark, tmp_path, ending):
+    # Made-up hotel names with line breaks, and lines that are cut inside a quote on purpose.
+    names = ["plain", "two\nlines", "gap\r\n\r\nsession_id,x", '\n"quoted"\n', "a\rb", "x,y"] * 9
+    records = [csv_line(session_id=i, hotel_name=name) for i, name in enumerate(names)]
+    cut = csv_line(hotel_name="cut, off").partition(" off")[0]
+    lines = [line for i, record in enumerate(records) for line in [cut] * (i % 5 == 0) + [record]]
+    (tmp_path / "in").mkdir()
+    for name, part in {"a.csv": [*lines[:30], cut], "b.csv": lines[30:]}.items():
+        (tmp_path / "in" / name).write_bytes(ending.join([",".join(schemas.BASE), *part]).encode())
+
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    preparation.load_session_export(spark, tmp_path / "in", tmp_path / "whole")
+    preparation.load_session_export(splitting, tmp_path / "in", tmp_path / "split")
+    intake.stream_export_intake(splitting, tmp_path / "in", tmp_path / "stream")
+    found = []
+    for run in ("whole", "split", "stream"):
+        rows, rejected = (spark.read.parquet(f"{tmp_path}/{run}/{x}") for x in OUTPUTS)
+        found.append(contents(rows.select("line_id", "session_id", "hotel_name")))
+        assert contents(rejected.select("csv_line")) == [(cut,)] * (lines.count(cut) + 1)
+    assert found[0] == found[1] == found[2]
+    assert [row[1:] for row in found[0]] == [(str(i), name) for i, name in enumerate(names)]
+
+
 def test_the_exported_base_table_loads_back_unchanged(spark, tmp_path):
     tables = awkward_tables()
     for stay in tables["hotels"][::3]:
@@ -57,7 +84,7 @@ def test_the_exported_base_table_loads_back_unchanged(spark, tmp_path):
     exported = preparation.base_sessions(spark, source, tmp_path / "out")
 
     files = tmp_path / "out" / "base_sessions"
-    loaded = preparation.load_session_export(spark, files, multiline=True).drop("line_id")
+    loaded = preparation.load_session_export(spark, files).drop("line_id")
     # An empty field is a missing value.
     assert_same_rows(loaded.toArrow(), exported.replace("", None).toArrow())
 
