@@ -50,7 +50,7 @@ def test_the_whole_text_decides(spark, model):
 
 def test_texts_without_a_known_language_are_rejected(spark, model):
     good = prose(7, 50, SYLLABLES["da"])
-    rows = [(1, None), (2, ""), (3, "12 + ٣ ́"), (4, prose(1, 200, tuple("山川田中日本大小")))]
+    rows = [(1, None), (2, ""), (3, "12 + ٣ \u0301"), (4, prose(1, 200, tuple("山川田中日本大小")))]
     docs = with_clashes(documents(spark, [*rows, (5, good), (5, good), (None, good)]))
     guesses = model.identify(docs).where("doc_id < 4")
     assert bag(guesses) == bag((i, None, "und", 0.0) for i in (1, 2, 3))

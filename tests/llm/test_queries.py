@@ -59,7 +59,8 @@ def test_a_query_equals_its_statement(spark, sample_tables, query, statement):
 def test_held_out_languages(spark, sample_tables, sample_docs):
     rows = queries.document_languages(spark, sample_tables).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
-    assert np.mean([x.lang_pred == sample_docs[x.doc_id]["lang"] for x in rows if x.held_out]) > 0.95
+    held_out = [row for row in rows if row.held_out]
+    assert np.mean([row.lang_pred == sample_docs[row.doc_id]["lang"] for row in held_out]) > 0.95
 
 
 def test_held_out_toxicity(spark, sample_tables):
@@ -89,7 +90,8 @@ def test_license_lines_are_found_and_nothing_else(spark, sample_tables, sample_d
 
 def test_mixing_runs_no_python(spark, sample_tables):
     docs = queries.read_table(spark, sample_tables, "documents")
-    for result in queries.source_mixture(spark, sample_tables), stages.mix_to_weights(spark, docs, ""):
+    mixed = stages.mix_to_weights(spark, docs, sample_tables)
+    for result in (queries.source_mixture(spark, sample_tables), mixed):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "RDD"))
 

@@ -59,7 +59,8 @@ def test_close_fingerprints_share_a_key_and_others_seldom(distance):
 def test_groups_of_odd_rows_equal_all_pairs(shuffling_spark):
     bases = [prose(seed, 400) for seed in range(12)]
     texts = [f"{base} {prose(i, i)}" for base in bases for i in range(8)]
-    texts += [None, "", " \t\n", "One", "one", "É", "é", "a b c", "a\vb\fc", "a\xa0b c", "a b c d e"]
+    texts += [None, "", " \t\n", "One", "one", "É", "é", "a b c", "a\vb\fc", "a\xa0b c"]
+    texts += ["a b c d", "a b c d e"]
     rows = [*enumerate(texts), (3, texts[3]), (None, bases[0]), (None, "alone"), (-5, bases[1])]
     rows.append((1_000, prose(99, 30_000)))
     docs = with_clashes(documents(shuffling_spark, rows))

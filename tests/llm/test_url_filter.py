@@ -52,7 +52,8 @@ def test_many_rules_in_several_files(shuffling_spark, monkeypatch):
     for page_id, (host, path) in enumerate(urls):
         fitting = [x for x in rules if f".{host}".endswith(f".{x[0]}") and path.startswith(x[1])]
         best = max(fitting, key=lambda x: (len(x[0] + x[1]), len(x[0]), x[2]), default=None)
-        expected.append((page_id, host, path, *((best[0] + best[1], best[2]) if best else (None, "?"))))
+        judged = (best[0] + best[1], best[2]) if best else (None, "?")
+        expected.append((page_id, host, path, *judged))
 
     odd = [(None, "/", "block"), ("", "", "block"), ("a", "", None), ("a", "", "maybe")]
     listed = [(host.replace("a", "A"), path or None, verdict) for host, path, verdict in rules]
