@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     Null texts, texts without a letter and texts that no language fits well go. A document whose
     own `lang` is null is judged like any other.
     """
-    return LanguageModel.fit(docs.where(~queries.is_held_out())).keep_recognized(docs)
+    return LanguageModel.fit(docs).keep_recognized(docs)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

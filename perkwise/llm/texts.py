@@ -33,9 +33,9 @@ def text_function(kernel: Callable[[list[bytes]], pa.Array], returns: str) -> Ca
 
 def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
     """The texts in order, as UTF-8, in lists of about `CHUNK_BYTES`."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
     encoded = texts.cast(pa.large_binary())
+    ends = np.cumsum(pc.binary_length(encoded).fill_null(0).to_numpy() + 1)
+    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
     for start, stop in pairwise([0, *cuts, len(texts)]):
         yield [text or b"" for text in encoded[start:stop].to_pylist()]
 
