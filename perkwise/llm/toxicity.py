@@ -25,16 +25,18 @@ from perkwise.workspace import materialize
 FOLDS = 3
 # A text's length counts this many more words, so that one word in a very short text is no proof.
 ADDED_WORDS = 25
+# The calibration levels margins off at about this, so that a few extreme texts cannot flatten it.
+TELLING_MARGIN = 0.03
 # What the calibration assumes before any evidence: the log-odds per unit of margin, how far that
 # may be off, and how far the log-odds at margin 0 may be from even.
-PRIOR_SLOPE, SLOPE_DEVIATION, INTERCEPT_DEVIATION = 100.0, 100.0, 5.0
+PRIOR_SLOPE, SLOPE_DEVIATION, INTERCEPT_DEVIATION = 150.0, 50.0, 5.0
 LEAST_SLOPE = 1.0
 CALIBRATION_STEPS = 500
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the log-odds of toxicity as a line in their margin."""
+    """The two language models, and the log-odds of toxicity as a line in their levelled margin."""
 
     models: ClassModels
     slope: float
@@ -65,7 +67,8 @@ class ToxicityModel:
         is toxic. A text that is null or has no words scores 0.
         """
         judged = _with_margins(docs.select("doc_id", "text"), self.models).drop("text")
-        probability = 0.5 + 0.5 * F.tanh((self.slope * F.col("margin") + self.intercept) / 2)
+        levelled = TELLING_MARGIN * F.tanh(F.col("margin") / TELLING_MARGIN)
+        probability = 0.5 + 0.5 * F.tanh((self.slope * levelled + self.intercept) / 2)
         return judged.withColumn("score", F.when(F.col("n_words") > 0, probability).otherwise(0.0))
 
 
@@ -137,7 +140,8 @@ def _calibrate(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]
     if not sizes.all():
         return 0.0, 0.0
     weights = (2 / (1 / sizes).sum() / sizes)[is_toxic]
-    inputs = np.column_stack([margins, np.ones(len(margins))])
+    levelled = TELLING_MARGIN * np.tanh(margins / TELLING_MARGIN)
+    inputs = np.column_stack([levelled, np.ones(len(margins))])
     prior = np.array([PRIOR_SLOPE, 0.0])
     precision = np.diag([SLOPE_DEVIATION**-2, INTERCEPT_DEVIATION**-2])
     line = prior
