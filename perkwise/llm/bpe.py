@@ -1,15 +1,16 @@
 """Byte-level BPE through a table of distinct words, so that each word is merged only once.
 
-Spark splits the texts into words, counts them, and encodes every distinct word once. The ids then
-return to their positions by two joins. The most frequent words, up to a fixed number of bytes, are
-broadcast, so no hot word is ever shuffled; all others are joined by a shuffle. Texts themselves do
-not move: a document travels to its rare words as the compressed numbers of its frequent ones.
-Decoding joins each id to its piece of the vocabulary.
+Spark splits the texts into words and encodes every distinct word once. The ids then return to their
+positions by two joins. The most frequent words, up to a fixed number of bytes, are broadcast, so no
+hot word is ever shuffled; all others are joined by a shuffle. Texts themselves do not move: a
+document travels to its rare words as the compressed numbers of its frequent ones. Decoding joins
+each id to its piece of the vocabulary.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,11 +26,15 @@ from tokenizers import Tokenizer
 
 from perkwise.llm.rows import DOCUMENT_KEY, document_key, whole_groups
 from perkwise.operators.ranking import numbered
-from perkwise.workspace import materialize
+from perkwise.workspace import materialize, materialize_result
 
-# What the frequent words may take in a broadcast: their text and ids, and this much for each entry.
-FREQUENT_WORD_BYTES = 2**25
+# What the frequent words may take in a broadcast: their text, an id per byte, and this per entry.
+FREQUENT_WORD_BYTES = 2**26
 ENTRY_BYTES = 48
+# One document in so many shows which words are frequent. That decides only how a word is joined.
+COUNTED_EVERY = 5
+# How many words or ids one row takes through a broadcast join.
+STRIP = 16
 MAX_VOCABULARY = 2**21
 SPLICED_DOCUMENTS = 256
 # The characters with Unicode's White_Space property, for use inside a character class.
@@ -68,37 +73,31 @@ class ByteBpe:
         special token becomes that token. Other columns are ignored.
         """
         split = docs.select("doc_id", *document_key(), self.words("text").alias("words"))
-        each_word = F.posexplode_outer("words").alias("position", "word")
-        words = split.select("doc_id", *DOCUMENT_KEY, each_word)
-        table = materialize(self.word_table(words), release_shuffles=True)
-        is_frequent = F.col("uses") >= _least_frequent_uses(table)
-        frequent = numbered(table.where(is_frequent), F.desc("uses"), "word")
+        frequent = self._frequent_words(split.where(F.col("text_key") % COUNTED_EVERY == 0))
         numbers = F.broadcast(frequent.selectExpr("word", "int(number) + 1 AS number"))
+        rare = materialize_result(docs.sparkSession, self._rare_ids, split, numbers)
 
-        rare = words.join(numbers, "word", "left_anti").join(table.where(~is_frequent), "word")
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        rare = rare.groupBy(DOCUMENT_KEY).agg(in_order.alias("rare"))
-        rare = materialize(rare, release_shuffles=True)
-
-        packed_schema = split.drop("words").withColumn("numbers", F.lit(b"")).schema
-        packed = words.join(numbers, "word", "left").selectExpr(
-            "doc_id", *DOCUMENT_KEY, "position", "if(isnull(word), 0, coalesce(number, -1)) number"
-        )
-        joined = packed.mapInArrow(_pack, packed_schema).join(rare, DOCUMENT_KEY, "left")
+        strips, joined = _join_elements(split, "words", numbers)
+        coded = [F.expr(f"if(isnull({word}), 0, coalesce({found}, -1))") for word, found in joined]
+        strips = strips.select("doc_id", *DOCUMENT_KEY, "strip", F.array(coded).alias("numbers"))
+        schema = strips.drop("strip").withColumn("numbers", F.lit(b"")).schema
+        packed = strips.mapInArrow(_pack, schema).join(rare, DOCUMENT_KEY, "left")
         frequent_ids = frequent.select("number", "ids").toArrow().sort_by("number")["ids"]
-        return _spliced(joined.select("doc_id", "numbers", "rare"), frequent_ids)
+        return _spliced(packed.select("doc_id", "numbers", "rare"), frequent_ids)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """One row per row of `encoded`: its `doc_id` and `token_ids`, and their `text`.
 
-        Null and unknown ids add nothing to the text, bytes that are not UTF-8 become U+FFFD, and
-        a null list is empty. Other columns are ignored.
+        Null ids are dropped, unknown ones add nothing to the text, bytes that are not UTF-8 become
+        U+FFFD, and a null list is empty. Other columns are ignored.
         """
-        pieces = F.broadcast(encoded.sparkSession.createDataFrame(self._pieces()))
-        token_ids = F.col("token_ids").cast("array<int>")
-        ids = encoded.select("doc_id", F.posexplode_outer(token_ids).alias("position", "id"))
-        schema = f"doc_id {dict(ids.dtypes)['doc_id']}, token_ids array<int>, text string"
-        return ids.join(pieces, "id", "left").mapInArrow(_join_pieces, schema)
+        pieces = F.broadcast(materialize(encoded.sparkSession.createDataFrame(self._pieces())))
+        lists = encoded.select("doc_id", F.col("token_ids").cast("array<int>"))
+        strips, joined = _join_elements(lists, "token_ids", pieces)
+        ids = F.array([token_id for token_id, _ in joined]).alias("ids")
+        text = F.concat(*(F.coalesce(piece, F.lit(b"")) for _, piece in joined)).alias("text")
+        schema = f"doc_id {dict(lists.dtypes)['doc_id']}, token_ids array<int>, text string"
+        return strips.select("doc_id", "strip", ids, text).mapInArrow(_join_strips, schema)
 
     def words(self, text: Column | str) -> Column:
         """The parts of a text across which no token reaches.
@@ -113,24 +112,41 @@ class ByteBpe:
         unknown = rf"\p{{Cn}}(?:(?!{token})[^{SPACE}])*+"
         run = rf" ?(?:(?:\p{{L}}++|\p{{N}}++|{signs})(?:{unknown})?|{unknown})"
         blank = rf"[{SPACE}]+(?=[{SPACE}]|{token}|\z)|[{SPACE}]+"
-        pattern = f"{token}|'(?:[stmd]|re|ve|ll)|{run}|{blank}"
+        # The second branch is a short cut for the usual kind of run.
+        pattern = rf"{token}| \p{{L}}++(?!\p{{Cn}})|'(?:[stmd]|re|ve|ll)|{run}|{blank}"
         return F.regexp_extract_all(text, F.lit(pattern), 0)
 
     def word_table(self, words: DataFrame) -> DataFrame:
-        """Each distinct `word` with the number of its `uses` and its token `ids`."""
+        """Rows with distinct values of `word`, each with its token `ids`."""
         definition = self.definition
 
         def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Spark gives a task one core, so the tokenizer must not start threads of its own.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             tokenizer = Tokenizer.from_str(definition)
             tokenizer.no_truncation()
             tokenizer.no_padding()
             for batch in batches:
                 distinct = batch["word"].to_pylist()
-                ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in distinct]
-                yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
-
-        counted = words.where("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("uses"))
-        return counted.mapInArrow(encode_words, "word string, uses bigint, ids array<int>")
+                encoded = tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
+                ids = pa.array([word.ids for word in encoded], pa.list_(pa.int32()))
+                yield batch.append_column("ids", ids)
+
+        return words.mapInArrow(encode_words, f"{words.schema.toDDL()}, ids array<int>")
+
+    def _frequent_words(self, split: DataFrame) -> DataFrame:
+        """The table of as many words as may be broadcast, with a `number` from the commonest on."""
+        counts = _each_word(split).groupBy("word").agg(F.count("*").alias("uses"))
+        counted = materialize(counts, release_shuffles=True)
+        chosen = counted.where(F.col("uses") >= _least_frequent_uses(counted))
+        return materialize(self.word_table(numbered(chosen, F.desc("uses"), "word")))
+
+    def _rare_ids(self, split: DataFrame, frequent: DataFrame) -> DataFrame:
+        """Per document, as `rare`, the ids of each of its other words in order."""
+        words = materialize(_each_word(split).join(frequent, "word", "left_anti"))
+        table = materialize(self.word_table(words.select("word").distinct()), release_shuffles=True)
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+        return words.join(table, "word").groupBy(DOCUMENT_KEY).agg(in_order.alias("rare"))
 
     def _pieces(self) -> pa.Table:
         """The bytes of every `id`. The vocabulary writes unprintable ones as U+0100 and onward."""
@@ -145,9 +161,15 @@ class ByteBpe:
         return pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())})
 
 
+def _each_word(split: DataFrame) -> DataFrame:
+    # Without `outer`, Spark would split every text once more to leave out the empty ones.
+    words = split.select(*DOCUMENT_KEY, F.posexplode_outer("words").alias("position", "word"))
+    return words.where("word IS NOT NULL")
+
+
 def _least_frequent_uses(table: DataFrame) -> float:
     """The fewest uses from which on all words fit into `FREQUENT_WORD_BYTES`."""
-    size = F.sum(F.octet_length("word") + 4 * F.array_size("ids") + ENTRY_BYTES)
+    size = F.sum(5 * F.octet_length("word") + ENTRY_BYTES)
     bands = table.groupBy(F.floor(16 * F.log2("uses"))).agg(F.min("uses"), size).collect()
     least, total = float("inf"), 0
     for _, uses, band_bytes in sorted(bands, reverse=True):
@@ -156,20 +178,39 @@ def _least_frequent_uses(table: DataFrame) -> float:
     return least
 
 
+def _join_elements(
+    rows: DataFrame, array: str, table: DataFrame
+) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Left-join every element of an array to a broadcast table of a key and a value.
+
+    Gathering a row costs far more than joining it, so each numbered `strip` is one row with
+    `STRIP` elements, which meet the table in turn. Returns the strips, at least one per row, and
+    the column names of each element and its value.
+    """
+    last = F.greatest(F.array_size(array) - 1, F.lit(0))
+    starts = F.posexplode_outer(F.sequence(F.lit(0), last, F.lit(STRIP))).alias("strip", "start")
+    joined = [(f"element_{place}", f"value_{place}") for place in range(STRIP)]
+    elements = (f"get({array}, start + {place}) AS element_{place}" for place in range(STRIP))
+    strips = rows.select("*", starts).selectExpr(*rows.drop(array).columns, "strip", *elements)
+    for element, value in joined:
+        strips = strips.join(table.toDF(element, value), element, "left")
+    return strips, joined
+
+
 def _opens_document(rows: pa.RecordBatch) -> np.ndarray:
-    """A broadcast join keeps exploded rows in order, so a document starts wherever positions do."""
-    positions = rows["position"].fill_null(0).to_numpy()
-    if ((np.diff(positions, prepend=-1) != 1) & (positions != 0)).any():
+    """A broadcast join keeps exploded rows in order, so a document starts wherever strips do."""
+    strips = rows["strip"].to_numpy()
+    if ((np.diff(strips, prepend=-1) != 1) & (strips != 0)).any():
         raise RuntimeError("The rows of a document were reordered on their way through a join.")
-    return positions == 0
+    return strips == 0
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather each document's word numbers: 0 stands for no word at all, and -1 for a rare one."""
     for rows, offsets in whole_groups(batches, _opens_document):
         # Like bytes of all numbers are put together, since the high ones are mostly the same.
-        planes = rows["number"].to_numpy().astype("<i4").view(np.uint8).reshape(-1, 4).T
-        packed = [zlib.compress(planes[:, a:b].tobytes(), 1) for a, b in pairwise(offsets)]
+        planes = rows["numbers"].flatten().to_numpy().astype("<i4").view(np.uint8).reshape(-1, 4).T
+        packed = [zlib.compress(planes[:, a:b].tobytes(), 1) for a, b in pairwise(STRIP * offsets)]
         heads = rows.select(["doc_id", *DOCUMENT_KEY]).take(offsets[:-1])
         yield heads.append_column("numbers", pa.array(packed, pa.binary()))
 
@@ -201,16 +242,17 @@ def _spliced(docs: DataFrame, frequent_ids: pa.ChunkedArray) -> DataFrame:
     return docs.mapInArrow(splice_all, schema)
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, offsets in whole_groups(batches, _opens_document):
-        pieces = pa.ListArray.from_arrays(offsets, rows["piece"].fill_null(b""))
-        joined = pc.binary_join(pieces, pa.scalar(b"", rows["piece"].type)).to_pylist()
-        is_token = np.asarray(rows["position"].is_valid())
-        token_offsets = np.append(0, np.cumsum(is_token))[offsets]
+        parts = pa.ListArray.from_arrays(offsets, rows["text"])
+        texts = pc.binary_join(parts, pa.scalar(b"", rows["text"].type)).to_pylist()
+        ids = rows["ids"].flatten()
+        counts = np.asarray(ids.is_valid()).reshape(-1, STRIP).sum(axis=1)
+        id_offsets = np.append(0, np.cumsum(counts))[offsets]
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(offsets[:-1]),
-                "token_ids": pa.ListArray.from_arrays(token_offsets, rows["id"].filter(is_token)),
-                "text": pa.array([text.decode(errors="replace") for text in joined], pa.string()),
+                "token_ids": pa.ListArray.from_arrays(id_offsets, ids.drop_null()),
+                "text": pa.array([text.decode(errors="replace") for text in texts], pa.string()),
             }
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # A document is its id and its text. The two columns are never null and tell documents apart even
 # where ids are missing or used twice; repeated rows share them.
 DOCUMENT_KEY = ["id_key", "text_key"]
-REGROUPED_ROWS = 2**17
+REGROUPED_ROWS = 2**16
 
 
 def document_key() -> list[Column]:

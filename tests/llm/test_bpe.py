@@ -11,8 +11,8 @@ from perkwise.llm.queries import load_tokenizer
 from tests.llm.support import bag, documents, prose, with_clashes
 
 # Signs, kinds of white space, a special token, and letters that only recent Unicode versions have.
-FRAGMENTS = [*"ab Z9'.<|é中😀́\0", "  ", "\n", "\t", "\r\n", "\x85", "\xa0", " ", "\x1c"]
-FRAGMENTS += ["'s", "'LL", "'ll", "<|endoftext|>", "<|endof", "٣", "\U0001e290", "Ꟁ", "͸"]
+FRAGMENTS = [*"ab Z9'.<|é中😀\u0301\0", "  ", "\n", "\t", "\r\n", "\x85", "\xa0", " ", "\x1c"]
+FRAGMENTS += ["'s", "'LL", "'ll", "<|endoftext|>", "<|endof", "٣", "\U0001e290", "\ua7c0", "\u0378"]
 
 
 @pytest.fixture(scope="module")
@@ -51,9 +51,9 @@ def test_any_ids_decode_like_the_library(spark, tokenizer, library):
     assert texts == {**expected, -1: "", -2: "a"}
 
 
-def test_each_distinct_word_has_one_row(spark, tokenizer):
-    words = spark.createDataFrame([(" the",), (" the",), ("a",), (None,)], "word string")
-    assert bag(tokenizer.word_table(words)) == bag([(" the", 2, [262]), ("a", 1, [64])])
+def test_the_word_table_holds_the_ids_of_each_word(spark, tokenizer):
+    words = spark.createDataFrame([(" the",), ("a",)], "word string")
+    assert bag(tokenizer.word_table(words)) == bag([(" the", [262]), ("a", [64])])
 
 
 def test_other_kinds_of_tokenizer_are_refused():
