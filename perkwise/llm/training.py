@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkwise.llm.rows import DOCUMENT_KEY, document_key
+from perkwise.operators.ranking import running_total
 from perkwise.workspace import materialize
 
 # A shorter text is charged this much, so a budget of bytes bounds the number of texts as well.
@@ -49,15 +50,17 @@ def _draw(candidates: DataFrame, budget: int) -> DataFrame:
         raise ValueError(f"A classifier can learn at most {MAX_LABELS} labels.")
     if not counts:
         return candidates
-    # Thinning first leaves the window below with twice the texts that a label could take.
+    # Thinning first leaves only twice the texts that a label could take to be put in order.
     wanted = 2 * budget / LEAST_CHARGED_BYTES + 32
     shares = F.create_map(*(F.lit(x) for label, n in counts for x in (label, wanted / n)))
     draw = F.col("text_key") / 2.0**64 + 0.5
     thinned = candidates.where(draw <= shares[F.col("label")])
-    in_turn = Window.partitionBy("label").orderBy(F.col("size") > budget / 8, "text_key")
+    turn = F.struct("label", (F.col("size") > budget / 8).alias("is_long"), "text_key")
     charge = F.greatest("size", F.lit(LEAST_CHARGED_BYTES))
-    spent = thinned.withColumn("spent", F.sum(charge).over(in_turn) - charge)
-    return spent.where(F.col("spent") < budget)
+    charged = thinned.withColumns({"turn": turn, "charge": charge})
+    spent = materialize(running_total(charged, "turn", "charge", "total"))
+    starts = spent.groupBy("label").agg(F.expr("min(total - charge) AS start"))
+    return spent.join(F.broadcast(starts), "label").where(F.expr("total - charge - start") < budget)
 
 
 def logistic(values: np.ndarray | float) -> np.ndarray | float:
