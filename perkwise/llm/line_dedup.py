@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from perkwise.llm.cuckoo import CuckooFilter
 from perkwise.llm.rows import DOCUMENT_KEY, document_key
 from perkwise.llm.texts import text_function
-from perkwise.operators.skew import balanced_join
+from perkwise.operators.skew import HotKeys, lookup
 from perkwise.workspace import materialize
 
 DIGEST_BYTES = 16
@@ -137,7 +137,8 @@ class LineIndex:
         lines = lines.where("digest IS NOT NULL").select("*", _filter_key())
         hits = materialize(self.common.screen(lines, spread_by="id_key").drop("key"))
         asked = self.counts.join(hits.select("digest").distinct(), "digest", "left_semi")
-        confirmed = balanced_join(hits, "digest", self._common_digests(asked), "inner", "id_key")
+        hot = HotKeys.find(hits.select("digest"), hits.count())
+        confirmed = lookup(hits, "digest", [self._common_digests(asked)], hot, "inner", "id_key")
         positions = F.sort_array(F.collect_set("position")).alias("dropped")
         return confirmed.groupBy(DOCUMENT_KEY).agg(positions)
 
