@@ -32,3 +32,8 @@ def shuffling_spark(spark):
 @pytest.fixture(scope="session")
 def sample_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_sample_tables():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")

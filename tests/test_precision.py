@@ -26,11 +26,11 @@ JOBS = (
 
 
 @pytest.fixture(scope="module")
-def many_users(sample_tables, tmp_path_factory):
+def many_users(large_sample_tables, tmp_path_factory):
     """The largest sample tables, with the sessions of about a third of their users."""
     folder = tmp_path_factory.mktemp("many")
     for name in schemas.TABLES:
-        table = pq.read_table(f"{sample_tables.replace('sf0.001', 'sf0.1')}/{name}.parquet")
+        table = pq.read_table(f"{large_sample_tables}/{name}.parquet")
         if name == "sessions":
             table = table.filter(table["user_id"].fill_null(0).to_numpy() % 20 < 7)
         pq.write_table(table, folder / f"{name}.parquet")
