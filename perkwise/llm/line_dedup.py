@@ -9,6 +9,7 @@ place, so deleting documents brings back exactly the lines that they had made co
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from hashlib import sha256
 
@@ -64,9 +65,8 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """Add documents by `doc_id` and `text`; those already present change nothing."""
-        digests = F.array_distinct(F.array_compact("digests")).alias("digests")
-        offered = docs.select(*document_key(), _line_digests().alias("digests"))
-        offered = offered.select(*DOCUMENT_KEY, digests).dropDuplicates(DOCUMENT_KEY)
+        offered = docs.select(*document_key(), _line_digests(_distinct_keys))
+        offered = offered.dropDuplicates(DOCUMENT_KEY)
         added = materialize(offered.join(self.members, DOCUMENT_KEY, "left_anti"))
         return replace(self._recounted(added, 1), members=self.members.unionByName(added))
 
@@ -132,7 +132,7 @@ class LineIndex:
         return _summed(counts).where(F.col("n_docs") >= self.min_docs).select("digest")
 
     def _dropped_positions(self, docs: DataFrame) -> DataFrame:
-        digests = docs.select(*document_key(), _line_digests().alias("digests"))
+        digests = docs.select(*document_key(), _line_digests(_keys))
         lines = digests.select(*DOCUMENT_KEY, F.posexplode("digests").alias("position", "digest"))
         lines = lines.where("digest IS NOT NULL").select("*", _filter_key())
         hits = materialize(self.common.screen(lines, spread_by="id_key").drop("key"))
@@ -160,15 +160,23 @@ class LineIndex:
         )
 
 
-def _line_digests() -> Column:
-    """The digest of each line's key, and null for a blank line."""
+def _keys(text: bytes) -> list[bytes]:
+    return [line.strip() for line in text.lower().split(b"\n")]
+
+
+def _distinct_keys(text: bytes) -> list[bytes]:
+    return [key for key in dict.fromkeys(_keys(text)) if key]
+
+
+def _line_digests(keys_of: Callable[[bytes], list[bytes]]) -> Column:
+    """The `digests` of these keys of a text, with null for an empty one."""
 
     def digests(texts: list[bytes]) -> pa.Array:
-        keys = (map(bytes.strip, text.lower().split(b"\n")) for text in texts)
+        keys = map(keys_of, texts)
         found = [[sha256(k).digest()[:DIGEST_BYTES] if k else None for k in own] for own in keys]
         return pa.array(found, pa.list_(pa.binary()))
 
-    return text_function(digests, "array<binary>")("text")
+    return text_function(digests, "array<binary>")("text").alias("digests")
 
 
 def _filter_key() -> Column:

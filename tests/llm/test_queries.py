@@ -63,10 +63,9 @@ def test_held_out_languages(spark, sample_tables, sample_docs):
     assert np.mean([row.lang_pred == sample_docs[row.doc_id]["lang"] for row in held_out]) > 0.95
 
 
-def test_held_out_toxicity(spark, sample_tables):
-    tables = sample_tables.replace("sf0.001", "sf0.1")
-    scores = queries.toxicity_scores(spark, tables).where("held_out")
-    labelled = scores.join(queries.read_table(spark, tables, "labels"), "doc_id")
+def test_held_out_toxicity(spark, large_sample_tables):
+    scores = queries.toxicity_scores(spark, large_sample_tables).where("held_out")
+    labelled = scores.join(queries.read_table(spark, large_sample_tables, "labels"), "doc_id")
     counts = bag(labelled.select("toxic", "predicted"))
     assert counts[1, 1] > 9 * counts[1, 0] and counts[1, 1] > 9 * counts[0, 1]
 
