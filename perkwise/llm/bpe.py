@@ -36,7 +36,7 @@ COUNTED_EVERY = 5
 # How many words or ids one row takes through a broadcast join.
 STRIP = 16
 MAX_VOCABULARY = 2**21
-SPLICED_DOCUMENTS = 256
+SPLICED_DOCUMENTS = 128
 # The characters with Unicode's White_Space property, for use inside a character class.
 SPACE = r"\x20\t-\r\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
@@ -88,6 +88,7 @@ class ByteBpe:
     def decode(self, encoded: DataFrame) -> DataFrame:
         """One row per row of `encoded`: its `doc_id` and `token_ids`, and their `text`.
 
+        The ids also come as `packed_ids`, the little-endian 32-bit form that training jobs read.
         Null ids are dropped, unknown ones add nothing to the text, bytes that are not UTF-8 become
         U+FFFD, and a null list is empty. Other columns are ignored.
         """
@@ -96,7 +97,7 @@ class ByteBpe:
         strips, joined = _join_elements(lists, "token_ids", pieces)
         ids = F.array([token_id for token_id, _ in joined]).alias("ids")
         text = F.concat(*(F.coalesce(piece, F.lit(b"")) for _, piece in joined)).alias("text")
-        schema = f"doc_id {dict(lists.dtypes)['doc_id']}, token_ids array<int>, text string"
+        schema = f"{lists.schema.toNullable().toDDL()}, packed_ids binary, text string"
         return strips.select("doc_id", "strip", ids, text).mapInArrow(_join_strips, schema)
 
     def words(self, text: Column | str) -> Column:
@@ -249,10 +250,12 @@ def _join_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = rows["ids"].flatten()
         counts = np.asarray(ids.is_valid()).reshape(-1, STRIP).sum(axis=1)
         id_offsets = np.append(0, np.cumsum(counts))[offsets]
+        ids = ids.drop_null().to_numpy().astype("<i4", copy=False)
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(offsets[:-1]),
-                "token_ids": pa.ListArray.from_arrays(id_offsets, ids.drop_null()),
+                "token_ids": pa.ListArray.from_arrays(id_offsets, ids),
+                "packed_ids": [ids[start:end].tobytes() for start, end in pairwise(id_offsets)],
                 "text": pa.array([text.decode(errors="replace") for text in texts], pa.string()),
             }
         )

@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 import os
-from hashlib import sha256
-from itertools import pairwise
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +94,7 @@ def token_round_trip(
     return decoded.select(
         "doc_id",
         F.array_size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 
@@ -129,9 +125,3 @@ def is_held_out() -> Column:
 def load_tokenizer(folder: str | None = None) -> ByteBpe:
     """The corpus tokenizer from this folder, or else from the one that TOKENIZER_DIR names."""
     return ByteBpe.load(Path(folder or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
-
-
-def _id_digests(token_ids: pa.Array) -> pa.Array:
-    ids = token_ids.flatten().to_numpy().astype("<i4", copy=False)
-    offsets = np.cumsum([0, *token_ids.value_lengths().to_numpy()])
-    return pa.array([sha256(ids[a:b]).hexdigest() for a, b in pairwise(offsets)], pa.string())

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 # A document is its id and its text. The two columns are never null and tell documents apart even
 # where ids are missing or used twice; repeated rows share them.
 DOCUMENT_KEY = ["id_key", "text_key"]
-REGROUPED_ROWS = 2**16
 
 
 def document_key() -> list[Column]:
@@ -24,14 +23,16 @@ def document_key() -> list[Column]:
 
 
 def whole_groups(
-    batches: Iterator[pa.RecordBatch], opens_group: Callable[[pa.RecordBatch], np.ndarray]
+    batches: Iterator[pa.RecordBatch],
+    opens_group: Callable[[pa.RecordBatch], np.ndarray],
+    least_rows: int = 1,
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Cut a task's rows anew, so that no group of adjacent rows is split between two batches.
 
     `opens_group` marks the first row of each group. Every batch comes with the offsets of its
-    groups, followed by its length.
+    groups, followed by its length. Batches are put together until they have about `least_rows`.
     """
-    held, size, enough = [], 0, REGROUPED_ROWS
+    held, size, enough = [], 0, least_rows
     for batch in batches:
         held.append(batch)
         size += len(batch)
@@ -41,7 +42,7 @@ def whole_groups(
             if len(offsets) > 1:
                 yield rows[: offsets[-1]], offsets
             held, size = [rows[offsets[-1] :]], size - offsets[-1]
-            enough = max(REGROUPED_ROWS, 2 * size)
+            enough = max(least_rows, 2 * size)
     if size:
         rows = pa.concat_batches(held)
         yield rows, np.append(np.flatnonzero(opens_group(rows)), size)

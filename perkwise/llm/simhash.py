@@ -29,6 +29,7 @@ HASH_SEED = 42
 BLOCK_ROWS = 2048
 # Crowded keys are found from so many fingerprints per block. This steers only the partitioning.
 PROBES_PER_BLOCK = 32
+VERIFIED_ROWS = 2**17
 LINKS_PER_TASK = 500_000
 
 
@@ -98,7 +99,7 @@ def close_components(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError(f"Golay keys cover distances from 0 to {golay.MAX_DISTANCE} bits.")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles, offsets in whole_groups(batches, _opens_tile):
+        for tiles, offsets in whole_groups(batches, _opens_tile, VERIFIED_ROWS):
             yield _spanning_links(tiles["fingerprint"].to_numpy(), offsets, max_distance)
 
     tiles = _tiles(fingerprints, max_distance).repartition("key", "tile")

@@ -2,6 +2,7 @@
 
 import os
 import random
+import struct
 
 import pytest
 from tokenizers import Tokenizer
@@ -37,7 +38,10 @@ def test_odd_texts_encode_and_decode_alike(
     docs = with_clashes(documents(shuffling_spark, rows))
 
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
-    expected = [(doc_id, own, text or "") for (doc_id, text), own in zip(rows, ids)]
+    expected = [
+        (doc_id, own, struct.pack(f"<{len(own)}I", *own), text or "")
+        for (doc_id, text), own in zip(rows, ids)
+    ]
     assert bag(tokenizer.decode(with_clashes(tokenizer.encode(docs)))) == bag(expected)
 
 
