@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.features.details import Details
+from perkwise.features.quantities import is_supplied
 from perkwise.functions.numbers import with_finite_numbers
 from perkwise.functions.timing import local_time
 from perkwise.operators.skew import HotKeys, lookup, optional_lookup
@@ -69,14 +70,14 @@ class Cohort:
 
     @cached_property
     def columns(self) -> tuple[str, ...]:
-        """Those of the wanted columns that the stored tables really have."""
+        """Those of the wanted columns that the stored tables really have, or have the inputs of."""
         details = set(self.wanted).difference(schemas.SESSIONS)
         tables = ["sessions", *(x for x in DETAIL_TABLES if details & schemas.TABLES[x].keys())]
         reads = (partial(self.warehouse.stored_columns, name) for name in tables)
         stored = {name for names in concurrently(self.warehouse.spark, *reads) for name in names}
         if schemas.STORED_NIGHTLY_PRICE in stored:
             stored.add(schemas.NIGHTLY_PRICE)
-        return tuple(name for name in self.wanted if name in stored)
+        return tuple(name for name in self.wanted if is_supplied(name, stored))
 
     def using(self, columns: Collection[str]) -> Cohort:
         """The same sessions with more or fewer columns on offer to the feature builders."""
