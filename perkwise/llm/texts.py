@@ -13,16 +13,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2**17
+# Python workers outlive their tasks, and keep the memory of the largest batches they were sent.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
 # Odd, and therefore invertible modulo 2**64.
 HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def text_function(kernel: Callable[[list[bytes]], pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that gives `kernel` chunks of UTF-8 texts, with null as the empty text."""
+    """A column function that gives `kernel` chunks of UTF-8 texts, with null as the empty text.
+
+    It limits the session's Arrow batches to `BATCH_BYTES`, unless that has a limit of its own.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
 
     def on_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(chunk) for chunk in chunks(texts)])
