@@ -21,7 +21,8 @@ from perkwise.operators.ranking import numbered
 from perkwise.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-ROWS_PER_SLICE = 100_000
+# Documents of one source and size are dealt out to slices, which hold at most about so many rows.
+ROWS_PER_SLICE, LEAST_SLICES = 100_000, 16
 COPIES = "decimal(25, 12)"
 CELL = ["source_key", "size", "slice"]
 
@@ -74,7 +75,7 @@ def _measured(docs: DataFrame, payload: Column, mix: Mix) -> DataFrame:
 
 
 def _with_copies(rows: DataFrame, mix: Mix) -> DataFrame:
-    slices = max(math.ceil(rows.count() / ROWS_PER_SLICE), 1)
+    slices = max(math.ceil(rows.count() / ROWS_PER_SLICE), LEAST_SLICES)
     rows = rows.withColumn("slice", F.pmod("draw", F.lit(slices)))
     cells = materialize(rows.groupBy("source", *CELL).agg(F.count("*").alias("n")))
 
