@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar, copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,9 @@ CONCURRENT_ACTIONS = 8
 single_machine_folder: str | None = None
 
 _scope: ContextVar[list[StagingFolder] | None] = ContextVar("staging_scope", default=None)
+# Per session: how many writes are releasing their shuffles, and its setting before the first.
+_releases: dict[SparkSession, tuple[int, str]] = {}
+_releases_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -96,12 +100,20 @@ def _read_staged(spark: SparkSession, folder: StagingFolder, schema: StructType)
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    """All threads share the session's setting, so only the last of them to leave restores it."""
+    with _releases_lock:
+        writes, before = _releases.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        _releases[spark] = writes + 1, before
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _releases_lock:
+            writes, before = _releases.pop(spark)
+            if writes > 1:
+                _releases[spark] = writes - 1, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager

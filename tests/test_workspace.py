@@ -1,6 +1,7 @@
 """Where intermediate results go, and when they are removed."""
 
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 
 import pytest
@@ -31,3 +32,24 @@ def test_concurrent_actions_keep_their_order_and_raise(spark):
     assert workspace.concurrently(spark, spark.range(5).count, lambda: "quick") == [5, "quick"]
     with pytest.raises(ZeroDivisionError):
         workspace.concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_overlapping_writes_leave_the_shuffle_setting_as_it_was(spark):
+    session, setting = spark.newSession(), workspace.SHUFFLE_CLEANUP_SETTING
+    first_began, second_began, first_ended = Event(), Event(), Event()
+
+    def first():
+        with workspace._releasing_shuffles(session):
+            first_began.set()
+            assert second_began.wait(60)
+        first_ended.set()
+
+    def second():
+        assert first_began.wait(60)
+        with workspace._releasing_shuffles(session):
+            second_began.set()
+            assert first_ended.wait(60)
+            return session.conf.get(setting)
+
+    assert workspace.concurrently(session, first, second) == [None, "true"]
+    assert session.conf.get(setting) == "false"
