@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
@@ -16,6 +16,13 @@ from perkwise.sources.sinks import write_table
 from perkwise.sources.warehouse import Source
 from perkwise.workspace import concurrently, materialize, output_folder, staging_scope
 
+# These take the hourly traffic, so that all of them share one scan of the sessions.
+CALENDAR_REPORTS = (
+    seasons.sessions_per_day,
+    seasons.monthly_activity,
+    seasons.booking_seasonality,
+    seasons.booking_heatmap,
+)
 REPORTS = (
     completeness.null_profile,
     conversion.discount_conversion,
@@ -23,10 +30,7 @@ REPORTS = (
     conversion.clicks_distribution,
     conversion.age_histogram,
     conversion.booking_share_by_children,
-    seasons.sessions_per_day,
-    seasons.monthly_activity,
-    seasons.booking_seasonality,
-    seasons.booking_heatmap,
+    *CALENDAR_REPORTS,
     seasons.departures_by_month,
     seasons.nights_histogram,
     seasons.lead_time_histogram,
@@ -53,12 +57,14 @@ def exploration_report(
 
 
 def store_reports(
-    sessions: DataFrame, folder: str, reports: Iterable[Report] = REPORTS
+    sessions: DataFrame, folder: str, reports: Iterable[Callable[..., DataFrame]] = REPORTS
 ) -> list[DataFrame]:
     """Run reports side by side on materialized sessions, and store each under its own name."""
+    traffic = materialize(seasons.hourly_traffic(sessions))
 
-    def store(report: Report) -> DataFrame:
-        return write_table(report(sessions), f"{folder}/{report.__name__}")
+    def store(report: Callable[..., DataFrame]) -> DataFrame:
+        rows = traffic if report in CALENDAR_REPORTS else sessions
+        return write_table(report(rows), f"{folder}/{report.__name__}")
 
     return concurrently(sessions.sparkSession, *(partial(store, report) for report in reports))
 
@@ -90,22 +96,22 @@ def booking_share_by_children(spark: SparkSession, source: Source) -> DataFrame:
 
 def sessions_per_day(spark: SparkSession, source: Source) -> DataFrame:
     """The daily traffic of active users, which shows trends and gaps in the data."""
-    return _on_base_table(seasons.sessions_per_day, spark, source)
+    return seasons.sessions_per_day(_on_base_table(seasons.hourly_traffic, spark, source))
 
 
 def monthly_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Whether flight bookings keep pace with traffic: both counts for each month."""
-    return _on_base_table(seasons.monthly_activity, spark, source)
+    return seasons.monthly_activity(_on_base_table(seasons.hourly_traffic, spark, source))
 
 
 def booking_seasonality(spark: SparkSession, source: Source) -> DataFrame:
     """When people book, for timing campaigns: bookings per weekday, hour and calendar month."""
-    return _on_base_table(seasons.booking_seasonality, spark, source)
+    return seasons.booking_seasonality(_on_base_table(seasons.hourly_traffic, spark, source))
 
 
 def booking_heatmap(spark: SparkSession, source: Source) -> DataFrame:
     """The booking week at a glance: a row per weekday and a column per hour."""
-    return _on_base_table(seasons.booking_heatmap, spark, source)
+    return seasons.booking_heatmap(_on_base_table(seasons.hourly_traffic, spark, source))
 
 
 def departures_by_month(spark: SparkSession, source: Source) -> DataFrame:
@@ -148,9 +154,9 @@ def month_destination_crosstab(spark: SparkSession, source: Source) -> DataFrame
     return _on_base_table(destinations.month_destination_crosstab, spark, source)
 
 
-def _slimmed(sessions: DataFrame, reports: Iterable[Report]) -> DataFrame:
+def _slimmed(sessions: DataFrame, reports: Iterable[Callable[..., DataFrame]]) -> DataFrame:
     """Of the columns that only the null profile reads, keep just whether they hold a value."""
-    readers = (report for report in reports if report is not completeness.null_profile)
+    readers = {seasons.hourly_traffic, *reports} - {completeness.null_profile, *CALENDAR_REPORTS}
     unread = set(sessions.columns).difference(*(report.columns for report in readers))
     return sessions.withColumns({name: F.when(F.isnotnull(name), True) for name in unread})
 

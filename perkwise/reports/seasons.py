@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.features.cohort import IS_BOOKED
@@ -13,40 +13,48 @@ from perkwise.reports import reads
 from perkwise.sources.sinks import small_frame
 
 
-@reads("session_start")
-def sessions_per_day(sessions: DataFrame) -> DataFrame:
+@reads("session_start", "flight_booked", "hotel_booked")
+def hourly_traffic(sessions: DataFrame) -> DataFrame:
+    """Sessions, flight bookings and all bookings per date and hour; undated sessions are left out.
+
+    The four calendar reports below take these counts in place of the sessions.
+    """
+    clock = {"session_date": F.to_date("session_start"), "hour": F.hour("session_start")}
+    counts = {
+        "session_count": F.count("*"),
+        "flight_bookings": F.count_if("flight_booked"),
+        "bookings": F.count_if(F.expr(IS_BOOKED)),
+    }
+    return sessions.where("session_start IS NOT NULL").groupBy(*named(clock)).agg(*named(counts))
+
+
+def sessions_per_day(traffic: DataFrame) -> DataFrame:
     """The number of sessions that start on each calendar day."""
-    days = _timed(sessions).groupBy(F.to_date("session_start").alias("session_date"))
-    return days.agg(F.count("*").alias("session_count"))
+    return traffic.groupBy("session_date").agg(*_sums("session_count"))
 
 
-@reads("session_start", "flight_booked")
-def monthly_activity(sessions: DataFrame) -> DataFrame:
+def monthly_activity(traffic: DataFrame) -> DataFrame:
     """Sessions and flight bookings, month by month."""
-    months = _timed(sessions).groupBy(month_start("session_start").alias("month_start"))
-    return months.agg(
-        F.count("*").alias("session_count"), F.count_if("flight_booked").alias("flight_bookings")
-    )
+    months = traffic.groupBy(month_start("session_date").alias("month_start"))
+    return months.agg(*_sums("session_count", "flight_bookings"))
 
 
-@reads("session_start", "flight_booked", "hotel_booked")
-def booking_seasonality(sessions: DataFrame) -> DataFrame:
+def booking_seasonality(traffic: DataFrame) -> DataFrame:
     """Booked sessions by weekday, by hour of the day and by month of the year."""
-    slots = _booking_times(sessions).unpivot([], None, "dimension", "slot")
-    counted = slots.groupBy("dimension", "slot").agg(F.count("*").alias("bookings"))
+    slots = _booking_times(traffic).unpivot("bookings", None, "dimension", "slot")
+    counted = slots.groupBy("dimension", "slot").agg(*_sums("bookings"))
     dimension = F.col("dimension")
     name = F.when(dimension == "weekday", nth_name("slot", WEEKDAYS))
     name = name.when(dimension == "month", nth_name("slot", MONTHS))
     return counted.select("dimension", "slot", name.alias("slot_name"), "bookings")
 
 
-@reads("session_start", "flight_booked", "hotel_booked")
-def booking_heatmap(sessions: DataFrame) -> DataFrame:
+def booking_heatmap(traffic: DataFrame) -> DataFrame:
     """Booked sessions as a table of weekday by hour, with null in the empty cells."""
     hours = list(range(24))
-    table = _booking_times(sessions).groupBy("weekday").pivot("hour", hours).count()
+    table = _booking_times(traffic).groupBy("weekday").pivot("hour", hours).sum("bookings")
     table = table.toDF("weekday_number", *(f"h{hour:02d}" for hour in hours))
-    weekdays = _calendar(sessions.sparkSession, "weekday", WEEKDAYS)
+    weekdays = _calendar(traffic.sparkSession, "weekday", WEEKDAYS)
     return weekdays.join(table, "weekday_number", "left")
 
 
@@ -74,14 +82,13 @@ def lead_time_histogram(sessions: DataFrame, bins: int = 10) -> DataFrame:
     return histogram(sessions.where("departure_time IS NOT NULL"), lead_days, bins, "session_count")
 
 
-def _timed(sessions: DataFrame) -> DataFrame:
-    return sessions.where("session_start IS NOT NULL")
+def _sums(*counts: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in counts]
 
 
-def _booking_times(sessions: DataFrame) -> DataFrame:
-    parts = {"weekday": weekday_number, "hour": F.hour, "month": F.month}
-    booked = _timed(sessions).where(IS_BOOKED)
-    return booked.select(*named({name: part("session_start") for name, part in parts.items()}))
+def _booking_times(traffic: DataFrame) -> DataFrame:
+    parts = {"weekday": weekday_number("session_date"), "month": F.month("session_date")}
+    return traffic.where("bookings > 0").select("bookings", "hour", *named(parts))
 
 
 def _calendar(spark: SparkSession, unit: str, names: Sequence[str]) -> DataFrame:
