@@ -13,6 +13,7 @@ from perkwise.features.cohort import Cohort
 from perkwise.features.quantities import with_quantities
 from perkwise.features.rollup import Total
 from perkwise.features.totals import UserTotals
+from perkwise.functions.columns import named
 from perkwise.functions.timing import month_start
 
 MONTH = "month_start"
@@ -47,6 +48,39 @@ class MonthlyTotals(UserTotals):
         return stood.select("user_id", F.explode(months).alias(MONTH), *names)
 
 
+def spell_figures(history: DataFrame, segment: str) -> DataFrame:
+    """How long users stay in each `segment`, from one row per user and `MONTH` that names theirs.
+
+    A spell is a run of a user's successive rows in one segment, and it may still be going on. Per
+    segment that anyone held, the columns are `n_users`, `user_months`, `spells`, `comebacks` (the
+    spells after a user's first), `mean_spell_months`, and `retention`: how often a month that has
+    a next one is followed by the same segment, or null if none has.
+    """
+    in_order = Window.partitionBy("user_id").orderBy(MONTH)
+    steps = {
+        "opens": ~F.lag(segment).over(in_order).eqNullSafe(F.col(segment)),
+        "stays": F.lead(segment).over(in_order) == F.col(segment),
+    }
+    own = {
+        "months": F.count("*"),
+        "opened": F.count_if("opens"),
+        "stayed": F.count_if("stays"),
+        "followed": F.count("stays"),
+    }
+    figures = {
+        "n_users": F.count("*"),
+        "user_months": F.sum("months"),
+        "spells": F.sum("opened"),
+        "comebacks": F.sum("opened") - F.count("*"),
+        "mean_spell_months": F.try_divide(F.sum("months"), F.sum("opened")),
+        "retention": F.try_divide(F.sum("stayed"), F.sum("followed")),
+    }
+    # Adding up per user first reuses the window's shuffle, and spares a distinct count.
+    stepped = history.select("user_id", segment, *named(steps))
+    users = stepped.groupBy("user_id", segment).agg(*named(own))
+    return users.groupBy(segment).agg(*named(figures))
+
+
 def _monthly_gains(sessions: DataFrame, totals: list[Total]) -> Iterator[DataFrame]:
     """What each month adds to a user's totals. A distinct value counts when it first appears."""
     if any(total.statistic not in ("sum", "count", "squares", "distinct") for total in totals):

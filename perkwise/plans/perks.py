@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perkwise.features import personas, profile, travel
 from perkwise.features.cohort import IS_BOOKED, Cohort, after_cutoff
-from perkwise.features.history import MONTH, MonthlyTotals
+from perkwise.features.history import MONTH, MonthlyTotals, spell_figures
 from perkwise.features.personas import DEFAULT_LEVELS, Levels
 from perkwise.features.totals import UserTotals
 from perkwise.functions.columns import named
@@ -69,6 +69,23 @@ def persona_history(
     return history
 
 
+def persona_stability(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    typical_level: float = DEFAULT_LEVELS.typical,
+    high_level: float = DEFAULT_LEVELS.high,
+) -> DataFrame:
+    """How long users keep each persona and how often they return, to pace the updates of perks.
+
+    Stores the tables of `persona_history`, and the result, which `spell_figures` explains, as
+    `stability`.
+    """
+    folder = output_folder(spark, output_dir, "persona_stability")
+    history = persona_history(spark, source, folder, typical_level, high_level)
+    return write_table(spell_figures(history, "persona"), f"{folder}/stability")
+
+
 def persona_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """What each perk would reach: every persona's users and revenue, and its share of both."""
     entries = []

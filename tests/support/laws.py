@@ -3,6 +3,9 @@
 Each takes the result as a pandas frame and the `Expected` results on the same tables.
 """
 
+from collections import defaultdict
+from itertools import groupby, pairwise
+
 import numpy as np
 from numpy.testing import assert_allclose, assert_array_equal
 
@@ -140,22 +143,21 @@ def saved_run_review(result, expected):
 
 
 def persona_history(result, expected):
-    months = expected.query(
-        """SELECT DISTINCT date_trunc('month', session_start)::DATE FROM sessions
-           WHERE session_start > TIMESTAMP '2023-01-04' ORDER BY 1"""
-    )[0].to_pylist()
-    wanted, previous = [], {}
-    for month in months:
-        assigned = expected.query(
-            f"""WITH earlier AS (
-                    FROM sessions WHERE session_start < DATE '{month}' + INTERVAL 1 MONTH
-                )
-                FROM (WITH sessions AS (FROM earlier) FROM ({statement("persona_perks")}))"""
-        )
-        for user in assigned.to_pylist():
-            wanted.append((month, *user.values(), previous.get(user["user_id"])))
-            previous[user["user_id"]] = user["persona"]
-    assert sorted(result.itertuples(index=False, name=None)) == sorted(wanted)
+    assert sorted(result.itertuples(index=False, name=None)) == sorted(_history(expected))
+
+
+def persona_stability(result, expected):
+    paths = defaultdict(list)
+    for _, user_id, _, persona, *_ in _history(expected):
+        paths[user_id].append(persona)
+    spells = [(user, x, len(list(run))) for user in paths for x, run in groupby(paths[user])]
+    steps = [step for path in paths.values() for step in pairwise(path)]
+    assert sorted(result.persona) == sorted({persona for _, persona, _ in spells})
+    for persona, *figures in result.itertuples(index=False):
+        users, _, lengths = zip(*(spell for spell in spells if spell[1] == persona))
+        stays = [later == persona for earlier, later in steps if earlier == persona]
+        counts = [len(set(users)), sum(lengths), len(users), len(users) - len(set(users))]
+        _assert_close(figures, [*counts, np.mean(lengths), np.mean(stays) if stays else np.nan])
 
 
 def clustering_agreement(result, expected):
@@ -482,3 +484,23 @@ def _gaps_to_trained_means(features, trained_labels, expected):
     raw = expected.users("user_model_features").to_numpy(float)
     means = brute_force.cluster_means(brute_force.standardize(raw), trained_labels.to_numpy())
     return brute_force.distances(brute_force.standardize(features.to_numpy(float), raw), means)
+
+
+def _history(expected):
+    """The rows of the persona history in the order of their months, each month made anew."""
+    months = expected.query(
+        """SELECT DISTINCT date_trunc('month', session_start)::DATE FROM sessions
+           WHERE session_start > TIMESTAMP '2023-01-04' ORDER BY 1"""
+    )[0].to_pylist()
+    wanted, previous = [], {}
+    for month in months:
+        assigned = expected.query(
+            f"""WITH earlier AS (
+                    FROM sessions WHERE session_start < DATE '{month}' + INTERVAL 1 MONTH
+                )
+                FROM (WITH sessions AS (FROM earlier) FROM ({statement("persona_perks")}))"""
+        )
+        for user in assigned.to_pylist():
+            wanted.append((month, *user.values(), previous.get(user["user_id"])))
+            previous[user["user_id"]] = user["persona"]
+    return wanted
