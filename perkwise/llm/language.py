@@ -11,6 +11,7 @@ import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -39,6 +40,8 @@ FEATURE_BITS = 17
 MAX_MODEL_WEIGHTS = 2**24
 # Training examples are passages of this many characters, so that short texts are told apart too.
 PASSAGE_LENGTH = 32
+# A text that no single language wins is judged again in sections of about this many characters.
+SECTION_LENGTH = 96
 SVM_COST = 1.0
 SVM_EPOCHS = 4
 # The log-odds of a decision that lies exactly on a machine's margin.
@@ -81,6 +84,21 @@ class Hierarchy:
         fields = {"family": pa.string(), "lang_pred": pa.string(), "score": pa.float64()}
         return pa.array(guesses, pa.struct(fields))
 
+    def recognize(self, texts: list[bytes], min_score: float) -> pa.Array:
+        """Whether each text reaches this score, as a whole or else in most of its sections."""
+        features, offsets = _ngrams(texts, self.feature_bits)
+        found = [self._is_known(features[start:end], min_score) for start, end in pairwise(offsets)]
+        return pa.array(found, pa.bool_())
+
+    def _is_known(self, features: np.ndarray, min_score: float) -> bool:
+        def is_clear(part: np.ndarray) -> bool:
+            return self._decide(part)[-1] >= min_score
+
+        if is_clear(features):
+            return True
+        sections = np.array_split(features, max(round(len(features) / SECTION_LENGTH), 1))
+        return sum(map(is_clear, sections)) > len(sections) / 2
+
     def _decide(self, features: np.ndarray) -> tuple[str, str, float]:
         family, lead = self.families[0], np.inf
         if self.machines:
@@ -137,11 +155,14 @@ class LanguageModel:
     def keep_recognized(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The rows of `docs`, unchanged, whose text is in a learned language with this score.
 
-        A model that has learned no language rejects only texts without a letter.
+        A text in several learned languages scores low as a whole, since none of them wins. It
+        stays if most of its sections reach the score, each in its own language. A model that has
+        learned no language rejects only texts without a letter.
         """
         if not self.hierarchy.families:
             return docs.where(_has_letter())
-        return docs.where(_has_letter()).where(self._guess()["score"] >= min_score)
+        is_known = text_function(partial(self.hierarchy.recognize, min_score=min_score), "boolean")
+        return docs.where(_has_letter()).where(is_known("text"))
 
     def _guess(self) -> Column:
         returns = "struct<family: string, lang_pred: string, score: double>"

@@ -22,10 +22,10 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep, unchanged, the documents written in one of the languages that `lang` names.
+    """Keep, unchanged, the documents written in one or more of the languages that `lang` names.
 
-    Null texts, texts without a letter and texts that no language fits well go. A document whose
-    own `lang` is null is judged like any other.
+    Null texts, texts without a letter and texts that these languages mostly do not fit go. A
+    document whose own `lang` is null is judged like any other.
     """
     return LanguageModel.fit(docs).keep_recognized(docs)
 

@@ -58,6 +58,16 @@ def test_texts_without_a_known_language_are_rejected(spark, model):
     assert kept.dtypes == docs.dtypes and bag(kept.select("doc_id")) == bag([(5,), (5,), (None,)])
 
 
+def test_a_text_in_several_learned_languages_is_kept(spark, model):
+    def mixed(seed):
+        return " ".join(prose(seed, 60, SYLLABLES[lang]) for lang in ("da", "it", "no"))
+
+    foreign = prose(0, 10, SYLLABLES["da"]) + " " + prose(1, 600, tuple("山川田中日本大小"))
+    docs = documents(spark, [(-1, foreign), *((i, mixed(i)) for i in range(20))])
+    assert model.identify(docs).where("doc_id >= 0 AND score < 0.5").count() > 5
+    assert bag(model.keep_recognized(docs).select("doc_id")) == bag((i,) for i in range(20))
+
+
 @pytest.mark.parametrize(
     "labels, expected", [((None, None), "und"), (("da", None), "da"), (("da", "it"), "da")]
 )
