@@ -73,7 +73,7 @@ class ByteBpe:
         special token becomes that token. Other columns are ignored.
         """
         split = docs.select("doc_id", *document_key(), self.words("text").alias("words"))
-        frequent = self._frequent_words(split.where(F.col("text_key") % COUNTED_EVERY == 0))
+        frequent = self._frequent_words(split)
         numbers = F.broadcast(frequent.selectExpr("word", "int(number) + 1 AS number"))
         rare = materialize_result(docs.sparkSession, self._rare_ids, split, numbers)
 
@@ -137,7 +137,9 @@ class ByteBpe:
 
     def _frequent_words(self, split: DataFrame) -> DataFrame:
         """The table of as many words as may be broadcast, with a `number` from the commonest on."""
-        counts = _each_word(split).groupBy("word").agg(F.count("*").alias("uses"))
+        # Drawn by id as well as text, or a large group of copies would mostly be missed as a whole.
+        drawn = split.where(F.xxhash64(*DOCUMENT_KEY) % COUNTED_EVERY == 0)
+        counts = _each_word(drawn).groupBy("word").agg(F.count("*").alias("uses"))
         counted = materialize(counts, release_shuffles=True)
         chosen = counted.where(F.col("uses") >= _least_frequent_uses(counted))
         return materialize(self.word_table(numbered(chosen, F.desc("uses"), "word")))

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from perkwise.llm import bpe
 from perkwise.llm.queries import load_tokenizer
+from perkwise.llm.rows import document_key
 from tests.llm.support import bag, documents, prose, with_clashes
 
 # Signs, kinds of white space, a special token, and letters that only recent Unicode versions have.
@@ -60,6 +61,13 @@ def test_the_word_table_holds_the_ids_of_each_word(spark, tokenizer):
     assert bag(tokenizer.word_table(words)) == bag([(" the", [262]), ("a", [64])])
 
 
+def test_the_words_of_every_large_group_of_copies_are_broadcast(spark, tokenizer):
+    texts = [f"copied{letter}" for letter in "abcdefghijkl"]
+    docs = documents(spark, enumerate(texts * 100))
+    split = docs.select(*document_key(), tokenizer.words("text").alias("words"))
+    assert sorted(row.word for row in tokenizer._frequent_words(split).collect()) == texts
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.ByteBpe.load(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
