@@ -14,7 +14,7 @@ from perkwise.functions.columns import Expression, column, named, names_that_hol
 from perkwise.functions.numbers import or_zero
 from perkwise.functions.timing import AGE_DATE
 from perkwise.sources import exports
-from perkwise.sources.schemas import BASE, NIGHTLY_PRICE, TABLES
+from perkwise.sources.schemas import NIGHTLY_PRICE, TABLES
 from perkwise.sources.sinks import write_csv, write_table
 from perkwise.sources.warehouse import Source, Warehouse
 from perkwise.workspace import concurrently, materialize, output_folder, staging_scope
@@ -44,8 +44,8 @@ def load_session_export(
     """
     folder = output_folder(spark, output_dir, "load_session_export")
     with staging_scope(spark):
-        lines = materialize(exports.parsed(exports.read_lines(Warehouse.of(spark, source))))
-        rows = exports.having(lines, exports.LOADED).select("line_id", *BASE)
+        lines = materialize(exports.read_lines(Warehouse.of(spark, source)))
+        rows = exports.loaded_rows(lines)
         rejected = exports.having(lines, exports.REJECTED).select(*TABLES["export_lines"])
         loaded, _ = concurrently(
             spark,
