@@ -317,6 +317,17 @@ def test_exact_silhouettes_across_tiles(spark, monkeypatch, in_waves):
     assert_allclose(result.drop(columns="group").T, brute_force.silhouettes(vectors, labels))
 
 
+@pytest.mark.parametrize("run_rows", [1, 16, 512])
+def test_exact_silhouettes_of_users_who_share_flags_and_counts(spark, monkeypatch, run_rows):
+    monkeypatch.setattr(pairwise, "_RUN_ROWS", run_rows)
+    vectors = np.vstack([counts_and_flags(), counts_and_flags()[:200]])
+    labels = np.random.default_rng(0).integers(0, 3, len(vectors))
+    users = as_users(spark, vectors, group=labels)
+    result = collected(pairwise.exact_silhouettes(users, names(vectors), "group"))
+    wanted = brute_force.silhouettes(vectors, labels)
+    assert_allclose(result.drop(columns="group").T, wanted, rtol=0, atol=1e-12)
+
+
 def test_linear_scores_are_exact(spark):
     vectors, labels = odd_partition()
     labelled = Points.of(as_users(spark, vectors, group=labels), labels=["group"])

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from perkwise.operators import components, quantiles, ranking, skew, summaries, tiles
@@ -111,6 +112,18 @@ def test_tiles_cover_every_pair_once(spark, rows, blocks):
     assert total(some, tiles.Blocks(spark.range(7), "id", 2)) == rows * 7
 
 
+@pytest.mark.parametrize(("right_blocks", "n_tiles"), [(None, 21), (4, 24)])
+def test_no_task_works_more_than_one_tile(spark, right_blocks, n_tiles):
+    def task_of(one, other):
+        return pa.table({"task": [TaskContext.get().partitionId()], "is_half": [one is other]})
+
+    left = tiles.Blocks(spark.range(200), "id", 6)
+    right = tiles.Blocks(spark.range(100), "id", right_blocks) if right_blocks else left
+    found = sorted(tiles.map_tiles(left, right, task_of, "task bigint, is_half boolean").collect())
+    assert len(found) == len({tile.task for tile in found}) == n_tiles
+    assert found == sorted(found, key=lambda tile: tile.is_half)
+
+
 def test_long_chains_and_hubs_are_connected(shuffling_spark, monkeypatch):
     # Tiny batches keep tasks from solving it alone, and a low row limit brings in the salting.
     monkeypatch.setattr(components, "CONTRACTED_BATCHES", 1)
