@@ -34,6 +34,8 @@ SAMPLED_ROWS_PER_BOX = 64
 # The sample behind one set of cuts. It bounds the boxes made in one step, not their total.
 SAMPLED_ROWS_PER_LEVEL = 65_536
 CUTS_TRIED_PER_AXIS = 15
+# A row may go to any number of boxes, so a task hands its copies on as soon as it has this many.
+COPIES_AT_A_TIME = 8_192
 # The `blocks` of a box that the next level cuts again.
 _UNFINISHED = 0
 
@@ -80,7 +82,8 @@ class Boxes:
 
         def place_at_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                yield from _placed(pa.table(batch), top).to_batches()
+                for copies in _placed(pa.table(batch), top):
+                    yield from copies.to_batches()
 
         rows = rows.withColumns({"box": F.lit(""), "blocks": F.lit(1), "is_host": F.lit(hosts)})
         placed = rows.mapInArrow(place_at_top, rows.schema.toNullable())
@@ -112,7 +115,8 @@ def _next_level(rows: DataFrame, reach: float) -> DataFrame:
 def _placed_deeper(rows: DataFrame, level: DataFrame) -> DataFrame:
     def place(part: pa.Table, own: pa.Table) -> pa.Table:
         uncut = _Box(0, np.zeros(0), np.zeros(0))
-        return _placed(part, cloudpickle.loads(own["cuts"][0].as_py()) if own else uncut)
+        space = cloudpickle.loads(own["cuts"][0].as_py()) if own else uncut
+        return pa.concat_tables(_placed(part, space))
 
     return map_groups(rows, level, "box", place, rows.schema.toNullable())
 
@@ -186,19 +190,29 @@ def _descend(
     yield upper, hosts[to_cut <= 0], np.concatenate([in_reach(upper), crossing])
 
 
-def _placed(rows: pa.Table, space: _Box) -> pa.Table:
-    """The rows of one box, each once per part of it that it is host or guest in."""
+def _placed(rows: pa.Table, space: _Box) -> Iterator[pa.Table]:
+    """Chunks of the rows of one box, each once per part of it that it is host or guest in."""
     vectors, reaches = as_matrix(rows["vector"]), rows["reach"].to_numpy()
     is_host = rows["is_host"].to_numpy()
-    pending, groups, places = [(space, np.flatnonzero(is_host), np.flatnonzero(~is_host))], [], []
+    pending = [(space, np.flatnonzero(is_host), np.flatnonzero(~is_host))]
+    groups, places, n_copies = [], [], 0
     while pending:
         box, hosts, guests = pending.pop()
         if not box.halves:
+            if n_copies >= COPIES_AT_A_TIME:
+                yield _copies(rows, groups, places)
+                groups, places, n_copies = [], [], 0
             groups += [hosts, guests]
+            n_copies += len(hosts) + len(guests)
             place = {"box": f"{rows['box'][0]}/{box.number}", "blocks": np.int32(box.blocks)}
             places += [place | {"is_host": True}, place | {"is_host": False}]
         elif len(hosts) or len(guests):
             pending += _descend(box, vectors, reaches, hosts, guests)
+    yield _copies(rows, groups, places)
+
+
+def _copies(rows: pa.Table, groups: list[np.ndarray], places: list[dict]) -> pa.Table:
+    """The rows at each group of positions, with the columns of that group's place."""
     places = pa.Table.from_pylist(places).take(np.repeat(range(len(groups)), [*map(len, groups)]))
     copies = rows.drop_columns(places.column_names).take(np.concatenate(groups))
     return pa.table([*copies.columns, *places.columns], copies.column_names + places.column_names)

@@ -183,17 +183,19 @@ def mean_distances(users: Members, pieces: Pieces) -> tuple[np.ndarray, np.ndarr
         # The user's own zero distance is part of their piece's mean square; this takes it out.
         without_self = 1 - (keys[own_pieces] == own_keys) / pieces.sizes[own_pieces]
 
-    totals = np.empty((len(users.labels), len(clusters)))
+    # Clusters multiply as users do, so only a chunk of users is ever held against all of them.
+    own, other = np.empty((2, len(users.labels)))
     for rows, distances in squared_distances(users.vectors, pieces.means, pieces.spreads):
         if users.anchors is not None:
             distances[np.arange(len(distances)), own_pieces[rows]] *= without_self[rows]
             np.sqrt(distances, out=distances)
         distances *= pieces.sizes
-        totals[rows] = np.add.reduceat(distances, starts, axis=1)
-    is_own = users.labels[:, None] == clusters
-    peers = is_own @ (sizes - 1)
-    own = totals.sum(axis=1, where=is_own) / np.where(peers > 0, peers, np.nan)
-    return own, np.min(totals / sizes, axis=1, where=~is_own, initial=np.inf)
+        totals = np.add.reduceat(distances, starts, axis=1)
+        is_own = users.labels[rows, None] == clusters
+        peers = is_own @ (sizes - 1)
+        own[rows] = totals.sum(axis=1, where=is_own) / np.where(peers > 0, peers, np.nan)
+        other[rows] = np.min(totals / sizes, axis=1, where=~is_own, initial=np.inf)
+    return own, other
 
 
 def worst_ratios(

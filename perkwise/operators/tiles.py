@@ -21,6 +21,8 @@ from perkwise.workspace import materialize, materialize_in_turn
 
 MIN_BLOCK_ROWS = 2**11
 MAX_BLOCK_ROWS = 2**17
+# A further block of a group costs only a copy of its few shared rows, so these blocks are smaller.
+GROUP_BLOCK_ROWS = 2**14
 TILES_PER_CORE = 4
 # A wave has at most this many blocks of each table, or as many as keep all cores busy.
 WAVE_BLOCKS = 32
@@ -110,7 +112,7 @@ def map_groups(
     `rows` must be materialized and have an `id`. A key may hold any number of them, but only as
     many shared rows as fit in a task.
     """
-    blocks = F.ceil(F.count("*") / MAX_BLOCK_ROWS).alias("_blocks")
+    blocks = F.ceil(F.count("*") / min(GROUP_BLOCK_ROWS, MAX_BLOCK_ROWS)).alias("_blocks")
     sizes = materialize(rows.groupBy(key).agg(blocks))
     split = balanced_join(rows, key, sizes, "inner", spread_by="id")
     split = split.select(*rows.columns, F.pmod(F.xxhash64("id"), "_blocks").alias("_block"))

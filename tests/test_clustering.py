@@ -1,5 +1,8 @@
 """The clustering methods and scores against brute force, on made-up points."""
 
+import tracemalloc
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -229,6 +232,23 @@ def test_the_largest_box_stays_bounded_as_rows_grow(spark, small_boxes, n_rows):
     assert placed.box.value_counts().max() < 3 * boxes.BOX_ROWS
 
 
+def test_rows_that_reach_every_box_are_not_copied_all_at_once(spark, monkeypatch):
+    monkeypatch.setattr(boxes, "BOX_ROWS", 64)
+    vectors = np.random.default_rng(0).normal(size=(4_000, 29))
+    sites = sites_of(as_users(spark, vectors), names(vectors)).select("id", "vector")
+    layout, steps = boxes.Boxes.fit(sites, 0.0), []
+    monkeypatch.setattr(type(sites), "mapInArrow", lambda *step: steps.append(step))
+    layout.place(sites.selectExpr("*", "double('inf') AS reach"), hosts=False)
+    [(rows, place, _)] = steps
+    batches = rows.toArrow().combine_chunks().to_batches()
+    before, most, visitors = pa.total_allocated_bytes(), 0, Counter()
+    for copies in place(iter(batches)):
+        most = max(most, pa.total_allocated_bytes() - before)
+        visitors.update(copies["box"].to_pylist())
+    assert len(visitors) > 60 and set(visitors.values()) == {len(vectors)}
+    assert most < 10 * vectors.nbytes
+
+
 def test_dbscan_is_exact_across_levels_of_boxes(spark, small_boxes, monkeypatch):
     monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", 100)
     vectors = dense_shapes()
@@ -338,6 +358,23 @@ def test_linear_scores_are_exact(spark):
     assert index == pytest.approx(brute_force.davies_bouldin(vectors, labels))
 
 
+def test_mean_distances_hold_no_table_of_users_by_clusters():
+    vectors, labels = blobs([10] * 1_000, 3, spread=100)
+    singles = labels, np.zeros_like(labels), np.ones(len(labels)), vectors, np.zeros(len(labels))
+    clusters = scores.Pieces(*singles).merged()
+    tracemalloc.start()
+    try:
+        own, other = scores.mean_distances(scores.Members(vectors, labels, None), clusters)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < len(labels) * len(clusters.labels)
+    for user in range(0, len(labels), 99):
+        totals = np.bincount(labels, ((vectors - vectors[user]) ** 2).sum(axis=1))
+        assert own[user] == pytest.approx(totals[labels[user]] / 9)
+        assert other[user] == pytest.approx(np.delete(totals, labels[user]).min() / 10)
+
+
 def test_clusters_around_the_same_mean_have_the_ratio_zero(spark):
     vectors = np.array([[0.1], [0.2], [-0.3], [-7.0], [7.0]])
     labelled = Points.of(as_users(spark, vectors, group=[4, 4, 4, 9, 9]), labels=["group"])

@@ -124,6 +124,16 @@ def test_no_task_works_more_than_one_tile(spark, right_blocks, n_tiles):
     assert found == sorted(found, key=lambda tile: tile.is_half)
 
 
+def test_a_large_group_meets_its_shared_rows_in_small_blocks(spark):
+    def sizes(block, shared):
+        return pa.table({"rows": [len(block)], "shared": [len(shared)]})
+
+    rows, shared = (spark.range(size).selectExpr("id", "0 AS key") for size in (100_000, 3))
+    blocks = tiles.map_groups(rows, shared, "key", sizes, "rows bigint, shared bigint").toPandas()
+    assert blocks.rows.sum() == 100_000 and set(blocks.shared) == {3}
+    assert blocks.rows.max() < 20_000
+
+
 def test_long_chains_and_hubs_are_connected(shuffling_spark, monkeypatch):
     # Tiny batches keep tasks from solving it alone, and a low row limit brings in the salting.
     monkeypatch.setattr(components, "CONTRACTED_BATCHES", 1)
